@@ -18,7 +18,7 @@ def wall_clock(moment: datetime | date) -> Column:
 
 def weekday_name(moment: Column | str) -> Column:
     """The full English name of the day."""
-    return F.lit(WEEKDAYS)[F.weekday(moment)]
+    return F.get(F.lit(WEEKDAYS), F.weekday(moment))
 
 
 def month_start(day: Column | str) -> Column:

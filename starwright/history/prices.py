@@ -10,11 +10,11 @@ from starwright.functions.money import revenue
 from starwright.model import DIM_TRACK, WEB
 from starwright.operators.joins import lookup
 from starwright.operators.snapshots import newest_stamp, one_per_load
-from starwright.operators.versions import changes_only, classify_changes, compare_to_current, open_versions
+from starwright.operators.versions import classify_changes, compare_to_current
 from starwright.plans.dimensions import merge_loads
 from starwright.plans.extracts import Extracts, open_extracts, per_load
 from starwright.plans.sales import dated_sales, sales
-from starwright.plans.tracks import TRACKED
+from starwright.plans.tracks import TRACKED, price_versions
 from starwright.schema import STAMP
 from starwright.sources.catalog import Layer
 
@@ -35,7 +35,7 @@ def point_in_time_keys(spark: SparkSession, extracts: Extracts) -> DataFrame:
     Sales that are undated, or older than the track's first load, take the first version.
     """
     tables = open_extracts(spark, extracts)
-    versions = open_versions(per_load(tables, "track", TRACKED), TRACK_ID, TRACKED)
+    versions = price_versions(tables)
     day, is_first = F.col("date_"), F.col("version_no") == 1
     has_started = is_first | (F.col("start_date") <= day)
     has_not_ended = (F.col("is_active") == 1) | day.isNull() | (day < F.col("end_date"))
@@ -54,7 +54,7 @@ def price_change_impact(spark: SparkSession, extracts: Extracts, days: int = 28)
     """For every price change, the track's web sales in the ``days`` before it and the ``days`` from it."""
     tables = open_extracts(spark, extracts)
     changes = (
-        changes_only(per_load(tables, "track", TRACKED), TRACK_ID, TRACKED)
+        price_versions(tables)
         .where(F.col("change") == "changed")
         .select(
             TRACK_ID,

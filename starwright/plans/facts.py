@@ -89,7 +89,7 @@ def append_facts(ods: Tables, warehouse: Layer, channel: Channel = STORE) -> Cou
     Loaded lines never change, refused ones are tried again by the next run, and a rerun adds nothing.
     """
     facts = open_facts(warehouse)
-    lines = _not_loaded(latest(ods, channel.lines, LINE_COLUMNS), facts, channel)
+    lines = not_loaded(latest(ods, channel.lines, LINE_COLUMNS), facts.read(), channel)
     lines = resolve_lines(lines, latest(ods, channel.invoices, HEADER_COLUMNS), *key_maps(warehouse))
     return report(f"{facts.name} {channel.name}", _append(facts, lines, ods, channel)[None])
 
@@ -101,7 +101,7 @@ def append_extracts(extracts: Tables, warehouse: Layer, channel: Channel = STORE
     sale. Returns the counts of each extract that had lines to offer.
     """
     facts = open_facts(warehouse)
-    lines = _not_loaded(per_load(extracts, channel.lines, LINE_COLUMNS), facts, channel)
+    lines = not_loaded(per_load(extracts, channel.lines, LINE_COLUMNS), facts.read(), channel)
     invoices = per_load(extracts, channel.invoices, HEADER_COLUMNS)
     lines = until_first_accepted(resolve_lines(lines, invoices, *key_maps(warehouse), within=[STAMP]))
     tallies = _append(facts, lines, extracts, channel, by_extract=True)
@@ -121,8 +121,9 @@ def as_facts(sold: DataFrame, channel: Channel) -> DataFrame:
     return sold.withColumns({CHANNEL: F.lit(channel.name), "unit_price": price}).select(*FACT_SALES.columns)
 
 
-def _not_loaded(lines: DataFrame, facts: Table, channel: Channel) -> DataFrame:
-    return lines.join(facts.read().where(in_channel(channel)), LINE_ID, "anti")
+def not_loaded(lines: DataFrame, facts: DataFrame, channel: Channel) -> DataFrame:
+    """The lines that have no fact in this channel. The same id in another channel is another sale."""
+    return lines.join(facts.where(in_channel(channel)), LINE_ID, "anti")
 
 
 def _append(

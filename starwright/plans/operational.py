@@ -21,6 +21,11 @@ from starwright.sources.catalog import Layer, Table, overwrite_together
 from starwright.sources.tables import Tables
 
 
+def stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
+    """``rows`` with the time of the load that brings them."""
+    return rows.withColumn(STAMP, wall_clock(run_time))
+
+
 def history_table(ods: Layer, name: str, like: DataFrame) -> Table:
     """The table that stacks snapshots with the columns of ``like``; it is created or widened as needed."""
     spec = TableSpec.of(name, like.drop(STAMP), partition_by=STAMP).stamped()
@@ -61,8 +66,7 @@ def replace_snapshot(
 ) -> dict[str, Counts]:
     """Replace the rows of operational tables with the staged ones, stamped with the one ``run_time``."""
     tables = {name: ods.ensure(TableSpec.of(name, staging[name]).stamped()) for name in names}
-    stamp = wall_clock(run_time)
-    overwrite_together(ods.spark, {table: staging[name].withColumn(STAMP, stamp) for name, table in tables.items()})
+    overwrite_together(ods.spark, {table: stamped(staging[name], run_time) for name, table in tables.items()})
 
     def count(name: str) -> Counts:
         return report(tables[name].name, {"extracted": staging[name].count(), "loaded": ods[name].count()})

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from starwright.defaults import EARLIER_RUN_DATE, RUN_DATE
 from starwright.model import DIM_TRACK
 from starwright.operators.joins import flatten_snowflake
+from starwright.operators.versions import open_versions
 from starwright.plans.dimensions import merge_snapshot
-from starwright.plans.extracts import Extracts, latest, open_extracts, stamped_before
+from starwright.plans.extracts import Extracts, latest, open_extracts, per_load, stamped_before
 from starwright.plans.reporting import Counts
 from starwright.schema import STAMP
 from starwright.sources.catalog import Layer
@@ -51,6 +52,11 @@ def current_tracks(ods: Tables) -> DataFrame:
     return tracks.withColumn("album_name", F.col("album_title"))
 
 
+def price_versions(ods: Tables) -> DataFrame:
+    """Every price that a track has had in any load, as numbered versions with their validity."""
+    return open_versions(per_load(ods, "track", TRACKED), "nk_track_id", TRACKED)
+
+
 def load_tracks(ods: Tables, warehouse: Layer, run_date: date) -> Counts:
     """Open a version for each new or repriced track, and close the versions that they replace."""
     return merge_snapshot(warehouse.ensure(DIM_TRACK), current_tracks(ods), "nk_track_id", TRACKED, run_date)

@@ -13,7 +13,14 @@ from starwright.model import CHANNEL, CHANNELS, Channel
 from starwright.operators.joins import union_by_name
 from starwright.plans.extracts import Extracts, latest, open_extracts
 from starwright.plans.reporting import as_frame
-from starwright.plans.sales import INVOICE_COLUMNS, LINE_COLUMNS, resolve_lines, unidentified_lines
+from starwright.plans.sales import (
+    INVOICE_COLUMNS,
+    LINE_COLUMNS,
+    LINE_ID,
+    is_accepted,
+    resolve_lines,
+    unidentified_lines,
+)
 from starwright.sources.tables import Tables
 
 EXACT_TOTAL = "decimal(32,2)"
@@ -44,21 +51,29 @@ FOREIGN_KEYS = [
 ]
 
 
-def reconcile_orphans(spark: SparkSession, extracts: Extracts) -> DataFrame:
-    """Account for every invoice line of both channels: lines and revenue accepted, or lost and why."""
-    tables = open_extracts(spark, extracts)
+def line_outcomes(tables: Tables) -> DataFrame:
+    """Every invoice line of both channels, once, with the ``outcome`` that a load by the latest rows gives it."""
     tracks, customers = latest(tables, "track", []), latest(tables, "web_customer", [])
 
-    def outcomes(channel: Channel) -> DataFrame:
+    def of_channel(channel: Channel) -> DataFrame:
         lines, invoices = latest(tables, channel.lines, LINE_COLUMNS), latest(tables, channel.invoices, INVOICE_COLUMNS)
-        every_line = union_by_name([resolve_lines(lines, invoices, tracks, customers), unidentified_lines(tables, channel)])
-        return every_line.select(F.lit(channel.name).alias(CHANNEL), "outcome", "amount")
+        resolved = resolve_lines(lines, invoices, tracks, customers)
+        return union_by_name([resolved, unidentified_lines(tables, channel)]).withColumn(CHANNEL, F.lit(channel.name))
 
-    return (
-        union_by_name(outcomes(channel) for channel in CHANNELS)
-        .groupBy(CHANNEL, "outcome")
-        .agg(F.count("*").alias("lines"), revenue().alias("revenue"))
-    )
+    return union_by_name(of_channel(channel) for channel in CHANNELS)
+
+
+def reconcile_orphans(spark: SparkSession, extracts: Extracts) -> DataFrame:
+    """Account for every invoice line of both channels: lines and revenue accepted, or lost and why."""
+    outcomes = line_outcomes(open_extracts(spark, extracts)).groupBy(CHANNEL, "outcome")
+    return outcomes.agg(F.count("*").alias("lines"), revenue().alias("revenue"))
+
+
+def rejected_sales(spark: SparkSession, extracts: Extracts) -> DataFrame:
+    """The work list behind ``reconcile_orphans``: each line that misses the facts, with the ids to chase."""
+    rejected = line_outcomes(open_extracts(spark, extracts)).where(~is_accepted())
+    keys = [LINE_ID, "nk_invoice_id", "nk_track_id", "nk_customer_id"]
+    return rejected.select(CHANNEL, *keys, "date_", "amount", "outcome")
 
 
 def invoice_total_reconciliation(spark: SparkSession, extracts: Extracts) -> DataFrame:
@@ -106,7 +121,7 @@ def audit_foreign_keys(tables: Tables, foreign_keys: Sequence[ForeignKey]) -> Da
     """Per foreign key: all rows, those where it is null, those where it dangles, and the distinct dangling values.
 
     Uses and targets of every key go through one aggregation by value, so there is no join for a
-    hot value to skew.
+    hot value to skew. The keys must all have one type.
     """
 
     def tagged(number: int, rows: DataFrame, column: str, uses: int) -> DataFrame:
