@@ -14,7 +14,10 @@ from pathlib import Path
 def sql_for(job: Callable) -> str | None:
     """The complete statement for a job, or ``None`` if SQL cannot state its result."""
     statement = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
-    if not statement.exists():
-        return None
-    common = Path(__file__).with_name("common.sql")
-    return f"{common.read_text(encoding='utf-8')}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    return with_common_definitions(statement.read_text(encoding="utf-8")) if statement.exists() else None
+
+
+def with_common_definitions(statement: str) -> str:
+    """``statement``, preceded by the definitions that all cross-checks share."""
+    common = Path(__file__).with_name("common.sql").read_text(encoding="utf-8")
+    return f"{common}SELECT * FROM (\n{statement})"

@@ -44,4 +44,4 @@ def hour_start(moment: Column) -> Column:
 
 def as_instant(moment: Column) -> Column:
     """A wall-clock time read as UTC, for watermarks, which accept only instants."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", wall_clock(date(1970, 1, 1)), moment))
+    return F.concat(moment.cast("string"), F.lit("Z")).cast("timestamp_ltz")

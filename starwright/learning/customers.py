@@ -46,12 +46,19 @@ def segment_customers(spark: SparkSession, extracts: Extracts, segments: int = 5
         return buyers.withColumn("segment", F.lit(0))
 
     features = _standardised(buyers, [log_scale(name) for name in ("recency_days", "invoices", "revenue")])
-    model = KMeans(k=segments, seed=SEED, maxIter=100, tol=0.005).fit(buyers.select(feature_vector(features)))
-    centres = sorted(model.clusterCenters(), key=lambda centre: centre[-1])
+    centres = sorted(_centres(buyers, features, segments), key=lambda centre: centre[-1])
     distances = F.array([sum((feature - float(at)) ** 2 for feature, at in zip(features, centre)) for centre in centres])
     return buyers.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 
+def _centres(rows: DataFrame, features: Sequence[Column], segments: int) -> list[Sequence[float]]:
+    """The k-means centres. With no more distinct points than segments, which MLlib cannot fit, each point is one."""
+    points = rows.select(*features).distinct().take(segments + 1)
+    if len(points) <= segments:
+        return points
+    return KMeans(k=segments, seed=SEED, maxIter=100, tol=0.005).fit(rows.select(feature_vector(features))).clusterCenters()
+
+
 def _standardised(rows: DataFrame, features: Sequence[Column]) -> list[Column]:
     """The features with mean 0 and variance 1 over ``rows``; a constant one becomes 0."""
     moments = rows.agg(*[F.struct(F.avg(feature), F.stddev_pop(feature)) for feature in features]).first()

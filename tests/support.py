@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import inspect
+import io
 import os
+import pkgutil
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from starwright.crosscheck import sql_for
+import starwright
+from starwright.crosscheck import sql_for, with_common_definitions
 from starwright.model import SOURCE_TABLES
 from starwright.plans.reporting import as_frame
 
@@ -49,6 +56,15 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def query_table(statement: str, folder: str) -> pa.Table:
+    """The result of a statement that may use the cross-checks' common definitions."""
+    return run_sql(with_common_definitions(statement), folder)
+
+
+def query_pandas(statement: str, folder: str) -> pd.DataFrame:
+    return query_table(statement, folder).to_pandas()
+
+
 def assert_matches_sql(spark: SparkSession, job: Callable, folder: str) -> None:
     """The job returns the columns, types and rows of its cross-check statement."""
     assert_same_table(job(spark, folder).toArrow(), run_sql(sql_for(job), folder))
@@ -72,3 +88,23 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None
 
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns]))
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan as text; after an action on ``frame``, the one that really ran."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+def library_jobs() -> list[Callable]:
+    """Every one-call job: the functions that take a session and extracts, and return a DataFrame."""
+    modules = [import_module(found.name) for found in pkgutil.walk_packages(starwright.__path__, "starwright.")]
+    return [
+        function
+        for module in modules
+        for _, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "extracts"]
+        and function.__annotations__["return"] == "DataFrame"
+    ]
