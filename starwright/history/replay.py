@@ -35,8 +35,8 @@ from starwright.sources.tables import Tables
 
 def replay_history(history: Tables, warehouse: Layer) -> None:
     """Fill an empty warehouse with the six tables that the loads in ``history`` would have produced."""
-    if filled := [name for name, spec in WAREHOUSE_TABLES.items() if not warehouse.ensure(spec).is_new()]:
-        raise ValueError(f"a replay needs an empty warehouse; reset it first, as these tables were loaded: {filled}")
+    if filled := [name for name, spec in WAREHOUSE_TABLES.items() if not warehouse.ensure(spec).is_empty()]:
+        raise ValueError(f"a replay needs an empty warehouse; reset it first, as these tables have rows: {filled}")
     steps = (_replay_tracks, _replay_customers, _replay_dates, load_playlists)
     done = concurrently(warehouse.spark, {step: partial(step, history, warehouse) for step in steps})
     replay_facts = partial(_replay_facts, versions=done[_replay_tracks], customers=done[_replay_customers])

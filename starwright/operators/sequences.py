@@ -25,17 +25,19 @@ def assign_surrogate_keys(
 ) -> DataFrame:
     """Give rows without a ``key`` the consecutive integers that follow ``after``, in ``order_by`` order.
 
-    Rows that have a key keep it, and rows that fail ``where`` get none. ``order_by`` should tell all
-    rows apart: the keys then don't depend on how the input is split. The result is materialized,
-    so it can be counted and written without being computed again.
+    Rows that fail ``where`` get no key. Rows that have one keep it and are not sorted, which spares
+    a reload the shuffle. ``order_by`` should tell all rows apart: the keys then don't depend on how
+    the input is split. The result is materialized, so it can be counted and written at little cost.
     """
-    if key not in rows.columns:
-        rows = rows.withColumn(key, F.lit(None).cast("bigint"))
-    unkeyed = F.isnull(key) if where is None else F.isnull(key) & where.eqNullSafe(True)
-    ranges = _sorted_ranges(rows, order_by, first=unkeyed)
-    (counts,) = _per_range(ranges, F.count_if(unkeyed))
+    if key in rows.columns:
+        rows = materialize(rows)
+        numbered = assign_surrogate_keys(rows.where(F.isnull(key)).drop(key), key, order_by, after, where)
+        return rows.where(F.isnotnull(key)).unionByName(numbered)
+    wanted = F.lit(True) if where is None else where.eqNullSafe(True)
+    ranges = _sorted_ranges(rows, order_by, first=wanted)
+    (counts,) = _per_range(ranges, F.count_if(wanted))
     issued = _sum_of_earlier_ranges(counts, "bigint") + F.col(_POSITION) + F.lit(after + 1)
-    return ranges.withColumn(key, F.when(unkeyed, issued).otherwise(F.col(key))).drop(_RANGE, _POSITION)
+    return ranges.withColumn(key, F.when(wanted, issued)).drop(_RANGE, _POSITION)
 
 
 def rank_with_running_total(

@@ -36,7 +36,7 @@ def load_dates(ods: Tables, warehouse: Layer, keep_other_days: bool = True) -> C
     """Rebuild the web's days. The other stored days stay by default, because other channels' facts use them."""
     table = warehouse.ensure(DIM_DATE)
     days = invoice_days(ods[WEB.invoices])
-    if keep_other_days and not table.is_new():
+    if keep_other_days and not table.is_empty():
         days = days.unionByName(table.read().join(days, "invoice_date", "anti"))
     return report(table.name, {"loaded": table.overwrite(days).count()})
 

@@ -37,12 +37,12 @@ def merge_loads(table: Table, incoming: DataFrame, key: str, tracked: Sequence[s
 
     Closed versions and their successors are published together. Without a change nothing is written.
     """
-    stored = table.read()
-    opened = open_versions(incoming, key, tracked, active_versions(stored))
+    stored, is_first_load = table.read(), table.is_empty()
+    opened = open_versions(incoming, key, tracked, None if is_first_load else active_versions(stored))
     opened = assign_surrogate_keys(opened, table.spec.key[0], version_order(key), after=table.last_key())
     inserted, closed = opened.agg(F.count("*"), F.count_if(F.col("change") == "changed")).first()
     if inserted:
-        table.overwrite(apply_versions(stored, opened, key))
+        table.overwrite(opened if is_first_load else apply_versions(stored, opened, key))
     return report(table.name, {"inserted": inserted, "closed": closed})
 
 
@@ -52,6 +52,8 @@ def overwrite_members(table: Table, members: DataFrame, key: str) -> DataFrame:
     Known members keep their surrogate key and absent ones stay, since facts may point at them.
     """
     surrogate = table.spec.key[0]
+    if table.is_empty():
+        return table.overwrite(assign_surrogate_keys(members, surrogate, [key], after=table.last_key()))
     stored = table.read()
     members = members.join(stored.select(key, surrogate), key, "left")
     members = assign_surrogate_keys(members, surrogate, [key], after=table.last_key())

@@ -66,8 +66,9 @@ def reload_facts(ods: Tables, warehouse: Layer, channel: Channel = WEB, keep_oth
     """
     facts = open_facts(warehouse)
     stored, last_key = facts.read(), facts.last_key()
-    known = stored.where(in_channel(channel)).select(LINE_ID, "tk_sales")
-    lines = latest(ods, channel.lines, LINE_COLUMNS).join(known, LINE_ID, "left")
+    lines = latest(ods, channel.lines, LINE_COLUMNS)
+    if last_key:
+        lines = lines.join(stored.where(in_channel(channel)).select(LINE_ID, "tk_sales"), LINE_ID, "left")
     lines = resolve_lines(lines, latest(ods, channel.invoices, HEADER_COLUMNS), *key_maps(warehouse))
     lines = assign_surrogate_keys(lines, "tk_sales", [LINE_ID], after=last_key, where=is_accepted())
     rows = as_facts(lines.where(is_accepted()), channel)

@@ -92,9 +92,9 @@ class Table:
         """The stored rows."""
         return self.spark.table(self.name)
 
-    def is_new(self) -> bool:
-        """Whether nothing has been written to the table yet. This costs no Spark job."""
-        return not self.read().inputFiles()
+    def is_empty(self) -> bool:
+        """Whether the table has no rows. One that cannot be read raises instead."""
+        return self.read().isEmpty()
 
     @property
     def location(self) -> str:
@@ -167,7 +167,7 @@ class Table:
 
     def greatest(self, column: str) -> object | None:
         """The greatest stored value of a column, or ``None``."""
-        return None if self.is_new() else self.read().agg(F.max(column)).first()[0]
+        return self.read().agg(F.max(column)).first()[0]
 
     def last_key(self) -> int:
         """The greatest surrogate key issued so far, 0 if none was."""
