@@ -40,8 +40,3 @@ def calendar_parts(moment: Column) -> dict[str, Column]:
 def hour_start(moment: Column) -> Column:
     """The start of the clock hour. ``date_trunc`` would move hours that daylight saving skips."""
     return F.timestamp_add("HOUR", F.hour(moment), moment.cast("date").cast("timestamp_ntz"))
-
-
-def as_instant(moment: Column) -> Column:
-    """A wall-clock time read as UTC, for watermarks, which accept only instants."""
-    return F.concat(moment.cast("string"), F.lit("Z")).cast("timestamp_ltz")

@@ -146,6 +146,11 @@ class Table:
         self._point_partitions(column, {text: self.write_folder(conform(rows, fields))})
         return self.read().where(F.col(column) == text)
 
+    def drop_partition(self, value: object) -> None:
+        """Remove a partition from the table."""
+        clause = _partition_clause(self.partition_column, _partition_text(value))
+        self.spark.sql(f"ALTER TABLE {self.name} DROP {clause}")
+
     def has_partition(self, value: object) -> bool:
         """Whether a partition with this value has been published."""
         return _partition_text(value) in self._partitions()
@@ -161,7 +166,7 @@ class Table:
             written = {_partition_value(name): f"{folder}/{name}" for name in _subfolders(self.spark, folder)}
             self._point_partitions(column, written)
             for value in self._partitions() - written.keys():
-                self.spark.sql(f"ALTER TABLE {self.name} DROP {_partition_clause(column, value)}")
+                self.drop_partition(value)
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(folder)}")
         self.spark.catalog.refreshTable(self.name)
 

@@ -9,6 +9,9 @@ from starwright.model import SOURCE_TABLES
 from starwright.schema import TableSpec
 from starwright.sources.catalog import Layer
 
+BATCH_ID = "batch_id"
+"""The column that holds the number of the micro-batch that wrote a row."""
+
 
 def read_arrivals(spark: SparkSession, landing: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The stamped rows of a source table, as its Parquet files arrive in ``<landing>/<name>``."""

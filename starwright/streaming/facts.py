@@ -1,4 +1,4 @@
-"""Store sales from streams: loading lines as facts, and matching them with their invoices."""
+"""Loading store lines as facts while they arrive."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starwright.functions.dates import as_instant
 from starwright.model import CHANNEL, MONEY, STORE, ids
 from starwright.operators.sequences import assign_surrogate_keys
 from starwright.plans.dates import add_new_dates
@@ -22,7 +21,6 @@ from starwright.session import concurrently
 from starwright.sources.catalog import Layer
 from starwright.sources.tables import Tables
 from starwright.streaming.arrivals import writer_for
-from starwright.streaming.ingest import append_writer
 from starwright.streaming.playback import play_in_load_order
 
 LIVE_STORE_SALES = TableSpec(
@@ -38,7 +36,6 @@ LIVE_STORE_SALES = TableSpec(
     ],
     key=["tk_sales"],
 )
-MATCHES = "store_line_matches"
 
 
 def load_line_batch(batch: DataFrame, ods: Tables, warehouse: Layer) -> Counts:
@@ -76,62 +73,8 @@ def store_fact_writer(
     return writer_for(lines, warehouse, LIVE_STORE_SALES).foreachBatch(load)
 
 
-def match_streams(
-    invoices: DataFrame, lines: DataFrame, max_gap_days: int = 130, lateness: str = "1 day", shards: int = 8
-) -> DataFrame:
-    """The stream of matches between lines and invoices whose stamps are at most ``max_gap_days`` apart.
-
-    Rows are forgotten once both streams have moved too far on for them to match; stamps may run
-    behind by ``lateness``. Stateful joins cannot split a hot key, so an invoice's lines are spread
-    over ``shards``, each with a copy of the invoice. Repeats are dropped first, or they would multiply.
-    """
-
-    def distinct_arrivals(rows: DataFrame, key: list[str], side: str) -> DataFrame:
-        stamp = F.col(STAMP)
-        timed = rows.dropna(subset=key).select(*key, stamp.alias(f"{side}_at"), as_instant(stamp).alias(f"{side}_time"))
-        return timed.withWatermark(f"{side}_time", lateness).distinct()
-
-    lines = distinct_arrivals(lines, ["invoice_line_id", "invoice_id"], "line")
-    lines = lines.withColumn("shard", F.pmod(F.hash("invoice_line_id"), shards))
-    invoices = distinct_arrivals(invoices, ["invoice_id"], "invoice").withColumnRenamed("invoice_id", "header_id")
-    invoices = invoices.withColumn("header_shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-
-    # Adding days to an instant follows the session's daylight saving. So the instants only bound the
-    # state, with a day to spare, and the wall-clock stamps decide the match.
-    kept, gap = (F.expr(f"INTERVAL {days:d} DAYS") for days in (max_gap_days + 1, max_gap_days))
-    matching = [
-        F.col("invoice_id") == F.col("header_id"),
-        F.col("shard") == F.col("header_shard"),
-        F.col("invoice_time") >= F.col("line_time") - kept,
-        F.col("invoice_time") <= F.col("line_time") + kept,
-        F.abs(F.col("invoice_at") - F.col("line_at")) <= gap,
-    ]
-    return lines.join(invoices, matching).select("invoice_line_id", "invoice_id", "line_at", "invoice_at")
-
-
-def match_writer(invoices: DataFrame, lines: DataFrame, ods: Layer) -> DataStreamWriter:
-    """Store every match of a line with its invoice, whichever of the two arrives first."""
-    return append_writer(match_streams(invoices, lines), ods, MATCHES)
-
-
 def stream_store_facts(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """Stream the store's lines into a fact table, restarting between batches, and return the facts."""
     tables, warehouse = open_extracts(spark, extracts), Layer.scratch(spark)
     play_in_load_order(tables, [STORE.lines], warehouse, partial(store_fact_writer, ods=tables, warehouse=warehouse))
     return warehouse[LIVE_STORE_SALES.name]
-
-
-def stream_header_line_join(spark: SparkSession, extracts: Extracts) -> DataFrame:
-    """Stream both store tables, and return when each line first met its invoice and whether it had to wait."""
-    ods = Layer.scratch(spark, "ods")
-    play_in_load_order(open_extracts(spark, extracts), [STORE.invoices, STORE.lines], ods, partial(match_writer, ods=ods))
-    return (
-        ods.refreshed(MATCHES)
-        .groupBy("invoice_line_id", "invoice_id")
-        .agg(
-            F.min(F.greatest("line_at", "invoice_at")).alias("matched_at"),
-            F.min("line_at").alias("line_at"),
-            F.min("invoice_at").alias("invoice_at"),
-        )
-        .withColumn("waited", F.col("invoice_at") > F.col("line_at"))
-    )

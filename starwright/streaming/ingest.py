@@ -11,28 +11,27 @@ from pyspark.sql.streaming import DataStreamWriter
 from starwright.functions.money import revenue
 from starwright.model import WEB
 from starwright.plans.extracts import Extracts, open_extracts
-from starwright.schema import STAMP, TableSpec
+from starwright.plans.operational import history_table
+from starwright.schema import STAMP
 from starwright.sources.catalog import Layer
 from starwright.streaming.arrivals import writer_for
 from starwright.streaming.playback import play_in_any_order
 
 
-def append_writer(rows: DataFrame, layer: Layer, name: str, partition_by: str | None = None) -> DataStreamWriter:
-    """Append a stream's rows, unchanged and exactly once, to a table that nothing else writes.
+def ingest_writer(rows: DataFrame, ods: Layer, name: str) -> DataStreamWriter:
+    """Append stamped rows, unchanged and exactly once, to an operational table that nothing else writes.
 
     Spark's file sink logs the files of each finished batch, and readers see only those. Read the
     table with ``Layer.refreshed`` to see the newest batches.
     """
-    spec = TableSpec.of(name, rows, partition_by=partition_by)
-    writer = writer_for(rows, layer, spec).format("parquet").option("path", layer.ensure(spec).location)
-    return writer.partitionBy(partition_by) if partition_by else writer
+    table = history_table(ods, name, rows)
+    return writer_for(rows, ods, table.spec).format("parquet").partitionBy(STAMP).option("path", table.location)
 
 
 def stream_ods_ingest(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """Stream the web's invoice lines into the operational store across a restart, and return its totals per load."""
     ods = Layer.scratch(spark, "ods")
-    job = partial(append_writer, layer=ods, name=WEB.lines, partition_by=STAMP)
-    play_in_any_order(open_extracts(spark, extracts), WEB.lines, ods, job)
+    play_in_any_order(open_extracts(spark, extracts), WEB.lines, ods, partial(ingest_writer, ods=ods, name=WEB.lines))
     return (
         ods.refreshed(WEB.lines)
         .groupBy(STAMP)

@@ -16,16 +16,13 @@ from starwright.plans.extracts import Extracts, first_seen, open_extracts
 from starwright.schema import STAMP, Field, TableSpec
 from starwright.sources.catalog import Layer, Table
 from starwright.sources.tables import Tables
-from starwright.streaming.arrivals import writer_for
+from starwright.streaming.arrivals import BATCH_ID, writer_for
 from starwright.streaming.playback import play_in_any_order
 
-BATCH_ID = Field("batch_id", "bigint")
-"""In running totals, the last batch that they include. It is published with them, so no batch is added twice."""
-
 RECEIPTS = TableSpec(
     "store_receipts",
-    [*ids("invoice_id"), Field("invoice_date", "timestamp_ntz"), Field("total", MONEY), BATCH_ID],
-    partition_by=BATCH_ID.name,
+    [*ids("invoice_id"), Field("invoice_date", "timestamp_ntz"), Field("total", MONEY), *ids(BATCH_ID)],
+    partition_by=BATCH_ID,
 )
 HOURLY_TAKINGS = TableSpec(
     "hourly_store_takings",
@@ -35,7 +32,7 @@ HOURLY_TAKINGS = TableSpec(
         Field("receipts", "bigint"),
         Field("takings", REVENUE_TYPE),
         Field("largest", MONEY),
-        BATCH_ID,
+        *ids(BATCH_ID),
     ],
 )
 _PROBLEMS = ["no_track", "unknown_track", "early_track"]
@@ -45,13 +42,14 @@ ORPHAN_COUNTS = TableSpec(
         Field(STAMP, "timestamp_ntz"),
         *[Field(name, "bigint") for name in ("lines", *_PROBLEMS)],
         Field("warning", "boolean"),
-        BATCH_ID,
+        *ids(BATCH_ID),
     ],
 )
 
 
 def _includes(totals: Table, batch_id: int) -> bool:
-    last = totals.greatest(BATCH_ID.name)
+    """Running totals are published together with their last batch's number, so no batch is added twice."""
+    last = totals.greatest(BATCH_ID)
     return last is not None and batch_id <= last
 
 
@@ -65,7 +63,7 @@ def add_takings(batch: DataFrame, batch_id: int, warehouse: Layer) -> None:
     if _includes(hourly, batch_id):
         return
     arrived = batch.select("invoice_id", "invoice_date", F.col("total").try_cast(MONEY)).dropna().distinct()
-    earlier = receipts.read().where(F.col(BATCH_ID.name) < batch_id)
+    earlier = receipts.read().where(F.col(BATCH_ID) < batch_id)
     unseen = receipts.overwrite_partition(arrived.join(earlier, arrived.columns, "anti"), batch_id).select(
         hour_start(F.col("invoice_date")).alias("hour_start"),
         F.lit(1).alias("receipts"),
@@ -76,7 +74,7 @@ def add_takings(batch: DataFrame, batch_id: int, warehouse: Layer) -> None:
         union_by_name([hourly.read(), unseen])
         .groupBy("hour_start")
         .agg(F.sum("receipts").alias("receipts"), revenue("takings").alias("takings"), F.max("largest").alias("largest"))
-        .withColumns({"weekday": weekday_name("hour_start"), BATCH_ID.name: F.lit(batch_id)})
+        .withColumns({"weekday": weekday_name("hour_start"), BATCH_ID: F.lit(batch_id)})
     )
 
 
@@ -104,7 +102,7 @@ def add_orphan_counts(batch: DataFrame, batch_id: int, ods: Tables, warehouse: L
         union_by_name([published.read(), arrived])
         .groupBy(STAMP)
         .agg(*[F.sum(name).alias(name) for name in ("lines", *_PROBLEMS)])
-        .withColumns({"warning": F.greatest(*_PROBLEMS) > 0, BATCH_ID.name: F.lit(batch_id)})
+        .withColumns({"warning": F.greatest(*_PROBLEMS) > 0, BATCH_ID: F.lit(batch_id)})
     )
 
 
@@ -119,11 +117,11 @@ def stream_hourly_store_takings(spark: SparkSession, extracts: Extracts) -> Data
     """Stream the store's invoices out of order, across a restart, and return its takings per clock hour."""
     tables, warehouse = open_extracts(spark, extracts), Layer.scratch(spark)
     play_in_any_order(tables, STORE.invoices, warehouse, partial(takings_writer, warehouse=warehouse))
-    return warehouse[HOURLY_TAKINGS.name].drop(BATCH_ID.name)
+    return warehouse[HOURLY_TAKINGS.name].drop(BATCH_ID)
 
 
 def stream_orphan_monitor(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """Stream the store's lines out of order, and return each extract's counts of lines ahead of the catalogue."""
     tables, warehouse = open_extracts(spark, extracts), Layer.scratch(spark)
     play_in_any_order(tables, STORE.lines, warehouse, partial(orphan_writer, ods=tables, warehouse=warehouse))
-    return warehouse[ORPHAN_COUNTS.name].drop(BATCH_ID.name)
+    return warehouse[ORPHAN_COUNTS.name].drop(BATCH_ID)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from starwright.functions.dates import as_instant, calendar_parts, hour_start, wall_clock, weekday_name
+from starwright.functions.dates import calendar_parts, hour_start, wall_clock, weekday_name
 from starwright.functions.money import line_amount, revenue
 from starwright.functions.timestamps import parse_timestamp, render_timestamp
 from starwright.plans.reporting import as_frame
@@ -49,9 +49,8 @@ def test_strict_parsing_accepts_null_but_raises_on_junk(spark):
 
 def test_wall_clock_times_survive_daylight_saving(spark):
     moment = wall_clock(SKIPPED_HOUR)
-    row = spark.range(1).select(hour_start(moment), F.unix_seconds(as_instant(moment)), *calendar_parts(moment).values())
-    since_epoch = (SKIPPED_HOUR - datetime(1970, 1, 1)).total_seconds()
-    assert tuple(row.first()) == (datetime(2024, 3, 10, 2), since_epoch, 10, 3, 2024, 2, "Sunday")
+    row = spark.range(1).select(hour_start(moment), *calendar_parts(moment).values())
+    assert tuple(row.first()) == (datetime(2024, 3, 10, 2), 10, 3, 2024, 2, "Sunday")
 
 
 def test_a_null_day_has_no_weekday(spark):

@@ -10,6 +10,7 @@ from starwright.model import STORE, WEB
 from starwright.plans.customers import EMPLOYEE_COLUMNS
 from starwright.plans.extracts import latest, open_extracts
 from starwright.schema import STAMP
+from starwright.session import materialize
 from starwright.streaming.arrivals import drain, read_arrivals, run_one_batch
 from starwright.streaming.dimensions import (
     LIVE_CUSTOMERS,
@@ -20,8 +21,9 @@ from starwright.streaming.dimensions import (
     track_history_writer,
     upsert_customer_batch,
 )
-from starwright.streaming.facts import MATCHES, match_writer, store_fact_writer
-from starwright.streaming.ingest import append_writer
+from starwright.streaming.facts import store_fact_writer
+from starwright.streaming.ingest import ingest_writer
+from starwright.streaming.matching import MATCHES, WAITING, match_batch, match_writer
 from starwright.streaming.monitors import HOURLY_TAKINGS, ORPHAN_COUNTS, add_orphan_counts, add_takings
 from starwright.streaming.playback import play_in_load_order
 from tests.shop import FEB, JAN, MAR, SOLD, customer, invoice, line, track
@@ -39,7 +41,7 @@ def test_ingestion_stops_with_input_left_and_resumes_without_loss_or_doubling(sp
         deliver(WEB.lines, line(1, stamp), line(1, stamp))
     stored = []
     for run in (run_one_batch, drain, drain, run_one_batch):
-        run(append_writer(read_arrivals(spark, str(tmp_path), WEB.lines, files_per_batch=1), layer, "lines", STAMP))
+        run(ingest_writer(read_arrivals(spark, str(tmp_path), WEB.lines, files_per_batch=1), layer, "lines"))
         stored.append(layer.refreshed("lines").count())
     assert stored == [2, 6, 6, 6]
 
@@ -122,17 +124,20 @@ def test_orphan_counts_are_published_after_each_batch_and_skip_a_replay(spark, l
 
 def test_matching_waits_exactly_130_days_either_way_and_then_forgets(spark, layer, tmp_path, deliver):
     def run():
-        streams = [read_arrivals(spark, str(tmp_path), name) for name in (STORE.invoices, STORE.lines)]
-        query = match_writer(*streams, layer).trigger(availableNow=True).start()
-        query.awaitTermination()
-        return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+        drain(match_writer(*[read_arrivals(spark, str(tmp_path), name) for name in (STORE.invoices, STORE.lines)], layer))
 
     in_time = JAN + timedelta(days=130)
     too_late, much_later = in_time + timedelta(microseconds=1), JAN + timedelta(days=999)
-    deliver(STORE.invoices, invoice(1), invoice(2))
-    deliver(STORE.lines, line(3, invoice_id=3), line(4, invoice_id=4))
-    remembered_at_first = run()
+    deliver(STORE.invoices, invoice(1), invoice(1), invoice(2), invoice(None))
+    deliver(STORE.lines, line(3, invoice_id=3), line(4, invoice_id=4), line(None))
+    run()
     deliver(STORE.invoices, invoice(3, in_time), invoice(4, too_late), invoice(9, much_later))
     deliver(STORE.lines, line(1, in_time), line(2, too_late, invoice_id=2), line(8, much_later, invoice_id=8))
-    assert run() == remembered_at_first / 2
-    assert rows_of(layer.refreshed(MATCHES)) == [(1, 1, in_time, JAN), (3, 3, JAN, in_time)]
+    run()
+    replayed = materialize(layer[WAITING.name].where("batch_id = 1").drop("batch_id"))
+    match_batch(replayed, 1, layer)
+    deliver(STORE.invoices, invoice(8, much_later))
+    run()
+    expected = [(1, 1, in_time, JAN, 1), (3, 3, JAN, in_time, 1), (8, 8, much_later, much_later, 2)]
+    assert rows_of(layer[MATCHES.name]) == expected
+    assert rows_of(layer[WAITING.name].select("batch_id").distinct()) == [(1,), (2,)]
