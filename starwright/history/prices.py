@@ -13,7 +13,7 @@ from starwright.operators.snapshots import newest_stamp, one_per_load
 from starwright.operators.versions import classify_changes, compare_to_current
 from starwright.plans.dimensions import merge_loads
 from starwright.plans.extracts import Extracts, open_extracts, per_load
-from starwright.plans.sales import dated_sales, sales
+from starwright.plans.sales import invoiced_lines
 from starwright.plans.tracks import TRACKED, price_versions
 from starwright.schema import STAMP
 from starwright.sources.catalog import Layer
@@ -39,7 +39,8 @@ def point_in_time_keys(spark: SparkSession, extracts: Extracts) -> DataFrame:
     day, is_first = F.col("date_"), F.col("version_no") == 1
     has_started = is_first | (F.col("start_date") <= day)
     has_not_ended = (F.col("is_active") == 1) | day.isNull() | (day < F.col("end_date"))
-    return lookup(sales(tables, [WEB]), versions, TRACK_ID, "inner", where=has_started & has_not_ended).select(
+    sold = lookup(invoiced_lines(tables, [WEB]), versions, TRACK_ID, "inner", where=has_started & has_not_ended)
+    return sold.select(
         "nk_invoice_line_id",
         TRACK_ID,
         "date_",
@@ -64,7 +65,7 @@ def price_change_impact(spark: SparkSession, extracts: Extracts, days: int = 28)
         )
     )
     # Summing by day first leaves even a hit track with one row per day.
-    daily = dated_sales(tables, [WEB]).groupBy(TRACK_ID, "date_")
+    daily = invoiced_lines(tables, [WEB]).groupBy(TRACK_ID, "date_")
     daily = daily.agg(F.count("*").alias("lines"), revenue().alias("revenue"))
 
     offset = F.datediff("date_", F.col("changed_at").cast("date"))

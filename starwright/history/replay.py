@@ -56,8 +56,8 @@ def _replay_tracks(history: Tables, warehouse: Layer) -> DataFrame:
         versions = lookup(versions, states, key, where=holds_at(F.col(STAMP))).drop("valid_from", "valid_until")
     versions = assign_surrogate_keys(versions, "tk_track", version_order("nk_track_id"))
     warehouse.ensure(DIM_TRACK).overwrite(versions.withColumn("album_name", F.col("album_title")))
-    replaced_at = F.lead(STAMP).over(by_load("nk_track_id"))
-    return versions.select("nk_track_id", "tk_track", F.col(STAMP).alias("valid_from"), replaced_at.alias("valid_until"))
+    replaced_at = F.lead(STAMP).over(by_load("nk_track_id")).alias("valid_until")
+    return versions.select("nk_track_id", "tk_track", F.col(STAMP).alias("valid_from"), replaced_at)
 
 
 def _replay_customers(history: Tables, warehouse: Layer) -> DataFrame:

@@ -33,7 +33,8 @@ def compact_history(history: DataFrame, archive: Layer, name: str) -> DataFrame:
         name: snapshots.unbroken_stretches(history, loads).drop("next_load"),
         f"{name}_loads": as_frame(archive.spark, [(load,) for load in loads], f"{STAMP} timestamp_ntz"),
     }
-    overwrite_together(archive.spark, {archive.ensure(TableSpec.of(table, rows)): rows for table, rows in contents.items()})
+    targets = {archive.ensure(TableSpec.of(table, rows)): rows for table, rows in contents.items()}
+    overwrite_together(archive.spark, targets)
     return archive[name]
 
 

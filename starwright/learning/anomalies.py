@@ -6,44 +6,45 @@ nearly always the same, such as a gap of zero, where a distance in standard devi
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections import defaultdict
+from functools import partial
+from math import log
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.model import CHANNEL, CHANNELS, Channel
 from starwright.operators.joins import lookup, union_by_name
 from starwright.plans.extracts import Extracts, latest, open_extracts
 from starwright.plans.sales import INVOICE_COLUMNS, LINE_COLUMNS
-from starwright.session import materialize
+from starwright.session import concurrently, materialize
 from starwright.sources.tables import Tables
 
-INVOICE = [CHANNEL, "nk_invoice_id", "total", "lines"]
+MISSING = -999
+"""The bin of a trait that has no value."""
+
+Histograms = dict[str, dict[int, int]]
+"""Invoices by trait and bin. Bins double in width, so a trait has a few hundred at the very most."""
 
 
 def score_unusual_invoices(spark: SparkSession, extracts: Extracts, flagged_share: float = 0.01) -> DataFrame:
-    """Score the latest row of every invoice of both channels; 0 is entirely ordinary.
+    """Score the latest row of every invoice against the others of its channel; 0 is entirely ordinary.
 
-    Each trait adds the logarithm of how much rarer its value is than the channel's commonest.
-    ``reason`` names the trait that adds most, and about ``flagged_share`` of each channel is ``flagged``.
+    ``reason`` names the most unusual trait, and about ``flagged_share`` of each channel is ``flagged``.
     """
     tables = open_extracts(spark, extracts)
-    described = materialize(union_by_name(describe_invoices(tables, channel) for channel in CHANNELS))
-    observed = described.select(*INVOICE, F.explode("traits").alias("trait", "bin"))
-
-    histograms = observed.groupBy(CHANNEL, "trait", "bin").agg(F.count("*").alias("invoices"))
-    commonest = F.max("invoices").over(Window.partitionBy(CHANNEL, "trait"))
-    surprises = histograms.withColumn("surprise", F.log(commonest / F.col("invoices")).cast("decimal(9,6)"))
-    main_trait = F.max(F.when(F.col("surprise") > 0, F.struct("surprise", "trait")))["trait"]
-    scored = materialize(
-        lookup(observed, surprises, [CHANNEL, "trait", "bin"], "inner")
-        .groupBy(*INVOICE)
-        .agg(F.sum("surprise").cast("double").alias("score"), main_trait.alias("reason"))
-    )
-    limits = scored.groupBy(CHANNEL).agg(F.percentile_approx("score", 1 - flagged_share).alias("limit"))
-    return lookup(scored, limits, CHANNEL).withColumn("flagged", F.col("score") > F.col("limit")).drop("limit")
+
+    def of_channel(channel: Channel) -> DataFrame:
+        described = materialize(describe_invoices(tables, channel))
+        scored = score_invoices(described, fit_histograms(described))
+        limit = scored.agg(F.percentile_approx("score", 1 - flagged_share)).scalar()
+        return scored.select(F.lit(channel.name).alias(CHANNEL), "*", (F.col("score") > limit).alias("flagged"))
+
+    return union_by_name(concurrently(spark, {channel: partial(of_channel, channel) for channel in CHANNELS}).values())
 
 
 def describe_invoices(tables: Tables, channel: Channel) -> DataFrame:
-    """Each invoice with ``traits``, which maps a trait's name to the histogram bin of its value."""
+    """Each invoice with its total, its number of lines and ``traits``, a struct of histogram bins."""
     price, quantity = F.col("unit_price"), F.col("quantity")
     tracks = latest(tables, "track", ["track_unitprice"]).withColumn("catalogued", F.lit(True))
     contents = (
@@ -55,7 +56,7 @@ def describe_invoices(tables: Tables, channel: Channel) -> DataFrame:
             F.max(quantity).alias("largest_quantity"),
             F.count_if(quantity < 0).alias("returns"),
             F.count_if(F.isnull("catalogued")).alias("unknown_tracks"),
-            F.min(F.try_divide(price, F.col("track_unitprice"))).alias("lowest_price_ratio"),
+            F.min(F.try_divide(price.cast("double"), F.col("track_unitprice"))).alias("lowest_price_ratio"),
         )
     )
     customers = latest(tables, "web_customer", []).withColumn("registered", F.lit(True))
@@ -72,14 +73,37 @@ def describe_invoices(tables: Tables, channel: Channel) -> DataFrame:
         "hour": F.hour("invoice_date"),
         "weekday": F.weekday("invoice_date"),
     }
-    bins = [F.coalesce(value.cast("string"), F.lit("missing")) for value in traits.values()]
-    return (
-        lookup(invoices, customers, "nk_customer_id")
-        .withColumns({CHANNEL: F.lit(channel.name), "lines": F.zeroifnull("lines")})
-        .select(*INVOICE, F.map_from_arrays(F.lit(list(traits)), F.array(bins)).alias("traits"))
+    bins = [F.coalesce(value.cast("int"), F.lit(MISSING)).alias(name) for name, value in traits.items()]
+    return lookup(invoices, customers, "nk_customer_id").select(
+        "nk_invoice_id", "total", F.zeroifnull("lines").alias("lines"), F.struct(*bins).alias("traits")
     )
 
 
+def fit_histograms(described: DataFrame) -> Histograms:
+    """Learn what is usual: count the invoices in each bin of each trait."""
+    counts = described.select("traits.*").unpivot([], None, "trait", "bin").groupBy("trait", "bin").count()
+    histograms = defaultdict(dict)
+    for trait, bin_, invoices in sorted(counts.collect()):
+        histograms[trait][bin_] = invoices
+    return histograms
+
+
+def score_invoices(described: DataFrame, histograms: Histograms) -> DataFrame:
+    """Replace ``traits`` with a ``score`` and its main ``reason``, for these invoices or for newer ones.
+
+    Each trait adds the logarithm of how much rarer its bin is than the commonest. A bin that was
+    never seen counts as holding half an invoice.
+    """
+    surprises = {None: F.lit(0.0)}
+    for trait, counts in histograms.items():
+        commonest = max(counts.values())
+        known = F.map_from_arrays(F.lit(list(counts)), F.lit([log(commonest / count) for count in counts.values()]))
+        surprises[trait] = F.coalesce(F.try_element_at(known, F.col("traits")[trait]), F.lit(log(2 * commonest)))
+    named = [F.struct(surprise, F.lit(trait).cast("string").alias("trait")) for trait, surprise in surprises.items()]
+    scored = described.withColumn("score", sum(surprises.values()))
+    return scored.withColumn("reason", F.when(F.col("score") > 0, F.array_max(F.array(named))["trait"])).drop("traits")
+
+
 def _magnitude(value: Column) -> Column:
     """A bin that doubles in width away from zero, on both sides; zero has a bin to itself."""
     return F.signum(value) * F.ceil(F.log2(1 + F.abs(value.cast("double"))))

@@ -47,7 +47,7 @@ def segment_customers(spark: SparkSession, extracts: Extracts, segments: int = 5
 
     features = _standardised(buyers, [log_scale(name) for name in ("recency_days", "invoices", "revenue")])
     centres = sorted(_centres(buyers, features, segments), key=lambda centre: centre[-1])
-    distances = F.array([sum((feature - float(at)) ** 2 for feature, at in zip(features, centre)) for centre in centres])
+    distances = F.array([sum((value - float(at)) ** 2 for value, at in zip(features, centre)) for centre in centres])
     return buyers.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 
@@ -56,7 +56,8 @@ def _centres(rows: DataFrame, features: Sequence[Column], segments: int) -> list
     points = rows.select(*features).distinct().take(segments + 1)
     if len(points) <= segments:
         return points
-    return KMeans(k=segments, seed=SEED, maxIter=100, tol=0.005).fit(rows.select(feature_vector(features))).clusterCenters()
+    model = KMeans(k=segments, seed=SEED, maxIter=100, tol=0.005).fit(rows.select(feature_vector(features)))
+    return model.clusterCenters()
 
 
 def _standardised(rows: DataFrame, features: Sequence[Column]) -> list[Column]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.defaults import FORECAST_START
@@ -23,8 +23,8 @@ from starwright.session import materialize
 GENRE_ID = "nk_genre_id"
 LEVEL_HALF_LIFE_DAYS = 120
 SHAPE_HALF_LIFE_DAYS = 730
-SPIKE_QUANTILE = 0.99
-"""A genre's days beyond this quantile, or its mirror, count as the quantile: one mistyped quantity must not set a level."""
+RARE = 0.01
+"""Mistyped quantities and years are taken to be a smaller share than this, and must not steer the model."""
 
 
 def forecast_genre_revenue(
@@ -32,8 +32,10 @@ def forecast_genre_revenue(
 ) -> DataFrame:
     """Each genre's ``forecast`` for the ``days`` from ``start``, learnt from earlier sales, beside the ``actual``."""
     sold = dated_sales(open_extracts(spark, extracts), [WEB], track=[GENRE_ID]).where(F.isnotnull(GENRE_ID))
-    daily = materialize(sold.groupBy(GENRE_ID, "date_").agg(revenue().alias("actual")))
-    past = _without_spikes(daily.where(F.col("date_") < start))
+    digits = F.floor(F.log10(1 + F.abs("amount"))).alias("digits")
+    takings = sold.groupBy(GENRE_ID, "date_", digits).agg(F.count("*").alias("lines"), revenue().alias("amount"))
+    takings = materialize(takings)
+    past = _without_typos(takings.where(F.col("date_") < start))
     totals = materialize(_every_day(past, start))
     shape = _fit_shape(totals, start)
 
@@ -44,7 +46,7 @@ def forecast_genre_revenue(
     forecast = F.zeroifnull(F.try_divide("earned", expected)) * shape
     return (
         levels.withColumn("date_", ahead)
-        .join(daily, [GENRE_ID, "date_"], "left")
+        .join(takings.groupBy(GENRE_ID, "date_").agg(revenue().alias("actual")), [GENRE_ID, "date_"], "left")
         .select(GENRE_ID, "date_", as_revenue("actual").alias("actual"), forecast.alias("forecast"))
     )
 
@@ -53,15 +55,19 @@ def _decay(start: date, half_life_days: int) -> Column:
     return F.pow(0.5, F.datediff(F.lit(start), "date_") / half_life_days)
 
 
-def _without_spikes(daily: DataFrame) -> DataFrame:
-    actual = F.col("actual").cast("double")
-    limits = F.percentile(actual, [1 - SPIKE_QUANTILE, SPIKE_QUANTILE]).over(Window.partitionBy(GENRE_ID))
-    return daily.withColumn("earned", F.least(F.greatest(actual, limits[0]), limits[1]))
+def _without_typos(takings: DataFrame) -> DataFrame:
+    """What was ``earned``, not counting lines with two more digits than all but the rarest amounts have."""
+    usual_digits = takings.agg(F.floor(F.percentile("digits", 1 - RARE, F.col("lines")))).scalar()
+    plausible = F.when(F.col("digits") < usual_digits + 2, F.col("amount").cast("double"))
+    return takings.withColumn("earned", F.zeroifnull(plausible))
 
 
 def _every_day(past: DataFrame, start: date) -> DataFrame:
-    """What all genres ``earned`` on each day from the first sale up to ``start``, days without sales included."""
-    calendar = past.agg(F.min("date_").alias("first")).select(
+    """What all genres ``earned`` on each day up to ``start``, days without sales included.
+
+    The calendar starts at a low quantile of the days, so one mistyped year doesn't add years of zeros.
+    """
+    calendar = past.agg(F.percentile_approx("date_", RARE).alias("first")).select(
         F.explode(F.sequence("first", F.lit(start - timedelta(1)))).alias("date_"), F.lit(0.0).alias("earned")
     )
     days = past.select(*calendar.columns).union(calendar).groupBy("date_")
@@ -80,5 +86,5 @@ def _fit_shape(totals: DataFrame, start: date) -> Column:
         *[F.month(day) == month for month in range(1, 13)],
     ]
     training = totals.select(feature_vector(features), (F.col("earned") / mean).alias("label"), weight.alias("weight"))
-    model = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=0.005, tol=1e-4).fit(training)
+    model = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=0.001, tol=1e-4).fit(training)
     return F.exp(linear_score(model, features))

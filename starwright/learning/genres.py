@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,38 +27,43 @@ def impute_track_genre(spark: SparkSession, extracts: Extracts) -> DataFrame:
 
     named = [F.concat(F.lit(f"{name} "), F.nullif(F.col(name).cast("string"), F.lit(""))) for name in CLUES]
     clues = tracks.select(TRACK_ID, GENRE_ID, F.explode(F.array(named)).alias("clue")).where(F.isnotnull("clue"))
-    votes = lookup(clues, _tallies(clues, ["clue"]), "clue", "inner").select(TRACK_ID, _vote(F.col("tally")).alias("vote"))
+    votes = lookup(clues, _tallies(clues), "clue", "inner").select(TRACK_ID, _vote().alias("vote")).dropna()
+
+    catalogue = _tallies(tracks.withColumn("clue", F.lit("catalogue"))).select("tally").scalar()
+    return (
+        tracks.join(_winners(votes), TRACK_ID, "left")
+        .withColumn("tally", catalogue)
+        .withColumn("prediction", F.coalesce("winner", _vote()))
+        .select(TRACK_ID, GENRE_ID, "prediction.*")
+        .withColumnsRenamed({"genre": "predicted_genre_id", "share": "confidence"})
+    )
 
-    # Votes add up as independent evidence. The winner's confidence shrinks by what rival genres got.
-    support = votes.dropna().groupBy(TRACK_ID, "vote.genre").agg(F.sum(-F.log1p(-F.col("vote.share"))).alias("support"))
+
+def _winners(votes: DataFrame) -> DataFrame:
+    """Each track's ``winner``. Votes add up as independent evidence, and rival genres take from its share."""
+    support = votes.groupBy(TRACK_ID, "vote.genre").agg(F.sum(-F.log1p(-F.col("vote.share"))).alias("support"))
     strongest = F.max("support")
     winner = F.struct(
-        F.min(F.struct(-F.round("support", 9), "genre"))["genre"].alias("genre"),
+        F.min(F.struct(-F.col("support").cast("decimal(12,9)"), "genre"))["genre"].alias("genre"),
         (-F.expm1(-strongest) * strongest / F.sum("support")).alias("share"),
     )
-    catalogue = _tallies(tracks.withColumn("clue", F.lit("catalogue")), ["clue"]).select("tally").scalar()
-    prediction = F.coalesce("winner", _vote(F.col("catalogue")))
-    return (
-        tracks.join(support.groupBy(TRACK_ID).agg(winner.alias("winner")), TRACK_ID, "left")
-        .withColumn("catalogue", catalogue)
-        .select(TRACK_ID, GENRE_ID, prediction["genre"].alias("predicted_genre_id"), prediction["share"].alias("confidence"))
-    )
+    return support.groupBy(TRACK_ID).agg(winner.alias("winner"))
 
 
-def _tallies(clues: DataFrame, by: Sequence[str]) -> DataFrame:
+def _tallies(clues: DataFrame) -> DataFrame:
     """Per clue, a ``tally`` of its tracks that have a genre and of its two commonest genres.
 
     Leaving one track out can only promote the runner-up, so two are all that any vote needs.
     """
-    counts = clues.where(F.isnotnull(GENRE_ID)).groupBy(*by, GENRE_ID).agg(F.count("*").alias("tracks"))
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("tracks"), GENRE_ID))
+    counts = clues.where(F.isnotnull(GENRE_ID)).groupBy("clue", GENRE_ID).agg(F.count("*").alias("tracks"))
+    place = F.row_number().over(Window.partitionBy("clue").orderBy(F.desc("tracks"), GENRE_ID))
     leaders = F.collect_list(F.when(F.col("place") <= 2, F.struct(F.col(GENRE_ID).alias("genre"), "tracks")))
     tally = F.struct(F.sum("tracks").alias("tracks"), leaders.alias("leaders"))
-    return counts.withColumn("place", place).groupBy(*by).agg(tally.alias("tally"))
+    return counts.withColumn("place", place).groupBy("clue").agg(tally.alias("tally"))
 
 
-def _vote(tally: Column) -> Column:
-    """The commonest ``genre`` of a tally without this track, and its ``share``; null if no other track has a genre.
+def _vote() -> Column:
+    """The commonest ``genre`` of ``tally`` without this track, and its ``share``; null if no other track has one.
 
     The share counts one dissenting track in, so that few tracks never give certainty.
     """
@@ -69,6 +72,6 @@ def _vote(tally: Column) -> Column:
         others = leader["tracks"] - leader["genre"].eqNullSafe(F.col(GENRE_ID)).cast("int")
         return F.struct((-others).alias("fewer"), leader["genre"].alias("genre"))
 
-    best = F.array_min(F.transform(tally["leaders"], without_this_track))
-    share = -best["fewer"] / (tally["tracks"] - F.isnotnull(GENRE_ID).cast("int") + 1)
+    best = F.array_min(F.transform("tally.leaders", without_this_track))
+    share = -best["fewer"] / (F.col("tally.tracks") - F.isnotnull(GENRE_ID).cast("int") + 1)
     return F.when(best["fewer"] < 0, F.struct(best["genre"].alias("genre"), share.alias("share")))

@@ -21,7 +21,9 @@ def log_scale(value: Column | str) -> Column:
     return F.log1p(F.greatest(value, F.lit(0)).cast("double"))
 
 
-def linear_score(model: LogisticRegressionModel | GeneralizedLinearRegressionModel, features: Sequence[Column]) -> Column:
+def linear_score(
+    model: LogisticRegressionModel | GeneralizedLinearRegressionModel, features: Sequence[Column]
+) -> Column:
     """The model's output before its link function. Unlike ``transform``, this stays in generated code."""
     terms = [float(weight) * feature.cast("double") for weight, feature in zip(model.coefficients, features)]
     return sum(terms, F.lit(model.intercept))

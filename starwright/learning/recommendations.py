@@ -70,7 +70,7 @@ def _shelve_tracks(purchases: DataFrame) -> DataFrame:
 
 
 def _tastes(owned: DataFrame, shelved: DataFrame, validation_start: date) -> DataFrame:
-    """Per customer and shelf: the tracks bought there and in all, the same before validation, and the shelf's extent."""
+    """Per customer and shelf: tracks bought there and in all, the same before validation, and the shelf's extent."""
     shelves = shelved.groupBy("shelf").agg(
         F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"), F.sum("buyers").alias("shelf_purchases")
     )

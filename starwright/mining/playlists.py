@@ -10,7 +10,9 @@ from starwright.plans.extracts import Extracts, open_extracts
 from starwright.plans.playlists import current_links
 
 
-def track_playlist_rank(spark: SparkSession, extracts: Extracts, damping: float = 0.85, iterations: int = 20) -> DataFrame:
+def track_playlist_rank(
+    spark: SparkSession, extracts: Extracts, damping: float = 0.85, iterations: int = 20
+) -> DataFrame:
     """Score how central each track is by PageRank; the scores of all tracks and playlists add up to 1."""
     scores = bipartite_pagerank(current_links(open_extracts(spark, extracts)), "nk_track_id", damping, iterations)
     return scores.withColumnRenamed("degree", "playlists")

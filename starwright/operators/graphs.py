@@ -57,14 +57,14 @@ def ancestors(parents: DataFrame) -> DataFrame:
     ``parents`` has one row per ``node`` with its ``parent``; a root's parent is null or unknown. Each
     pair appears once, also in cycles. The distance covered doubles with each iteration.
     """
-    known = lookup(parents, parents.select(F.col("node").alias("parent"), F.lit(True).alias("found")), "parent")
-    paths = materialize(
-        known.select("node", F.col("node").alias("ancestor"), F.lit(0).alias("steps"), F.when(F.col("found"), F.col("parent")).alias("beyond"))
-    )
+    # ``beyond`` is the known parent of a path's end, where the path can be continued.
+    known = lookup(parents, parents.select(F.col("node").alias("parent"), F.col("node").alias("beyond")), "parent")
+    paths = materialize(known.select("node", F.col("node").alias("ancestor"), F.lit(0).alias("steps"), "beyond"))
     reach = 1
-    while not (frontier := paths.where((F.col("steps") == reach - 1) & F.isnotnull("beyond"))).isEmpty():
-        onward = lookup(frontier.select("node", F.col("beyond").alias("via")), paths.withColumnRenamed("node", "via"), "via", "inner")
-        longer = onward.drop("via").withColumn("steps", F.col("steps") + reach)
+    while not (longest := paths.where((F.col("steps") == reach - 1) & F.isnotnull("beyond"))).isEmpty():
+        starts = longest.select("node", F.col("beyond").alias("via"))
+        continued = lookup(starts, paths.withColumnRenamed("node", "via"), "via", "inner")
+        longer = continued.drop("via").withColumn("steps", F.col("steps") + reach)
         shortest = paths.unionByName(longer).groupBy("node", "ancestor", "beyond").agg(F.min("steps").alias("steps"))
         paths, reach = materialize(shortest), 2 * reach
     return paths.select("node", "ancestor", "steps", F.isnull("beyond").alias("is_root"))
@@ -82,10 +82,10 @@ def bipartite_pagerank(edges: DataFrame, side: str, damping: float = 0.85, itera
 
     source, target = (side, other) if iterations % 2 == 0 else (other, side)
     scores = edges.groupBy(source).agg(F.count("*").alias("degree"), F.lit(1 / nodes).alias("score"))
-    received = (1 - damping) / nodes + damping * F.sum("share")
+    received = ((1 - damping) / nodes + damping * F.sum("share")).alias("score")
     for iteration in range(1, iterations + 1):
         shares = scores.select(source, (F.col("score") / F.col("degree")).alias("share"))
-        scores = lookup(edges, shares, source).groupBy(target).agg(F.count("*").alias("degree"), received.alias("score"))
+        scores = lookup(edges, shares, source).groupBy(target).agg(F.count("*").alias("degree"), received)
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0 and iteration < iterations:
             scores = materialize(scores)
         source, target = target, source

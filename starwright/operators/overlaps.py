@@ -101,7 +101,7 @@ def _with_levels(members: DataFrame) -> DataFrame:
 
 
 def _tails(leveled: DataFrame, needed_by_set: Callable[[Column], Column]) -> DataFrame:
-    """For each set large enough for a partner: its ``size``, its head's last level ``cutoff``, and its ``tail`` size."""
+    """Per set large enough for a partner: its ``size``, its head's last level ``cutoff``, and its ``tail`` size."""
     levels = leveled.groupBy("set", F.col("level").alias("cutoff")).agg(F.count("*").alias("items"))
     rare_first = Window.partitionBy("set").orderBy("cutoff")
     size = F.sum("items").over(rare_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))

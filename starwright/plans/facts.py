@@ -133,10 +133,13 @@ def _append(
     order = [STAMP, LINE_ID] if by_extract else [LINE_ID]
     lines = assign_surrogate_keys(lines, "tk_sales", order, after=facts.last_key(), where=is_accepted())
     write = partial(facts.append, as_facts(lines.where(is_accepted()), channel))
-    return concurrently(facts.spark, {"write": write, "tally": partial(tally_lines, lines, ods, channel, by_extract)})["tally"]
+    tally = partial(tally_lines, lines, ods, channel, by_extract)
+    return concurrently(facts.spark, {"write": write, "tally": tally})["tally"]
 
 
-def tally_lines(lines: DataFrame, ods: Tables, channel: Channel, by_extract: bool = False) -> dict[datetime | None, Counts]:
+def tally_lines(
+    lines: DataFrame, ods: Tables, channel: Channel, by_extract: bool = False
+) -> dict[datetime | None, Counts]:
     """Lines by outcome, and sales whose amount overflows: per extract, or all under ``None``."""
     overflows = is_accepted() & F.isnull("amount") & F.isnotnull("unit_price") & F.isnotnull("quantity")
     groups = (

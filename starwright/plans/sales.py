@@ -1,7 +1,7 @@
 """What counts as a sale: an invoice line whose invoice, track and customer are all known.
 
-Customers are looked up per invoice and tracks per line, before the two are joined. That keeps the
-customer join small and the billing text out of the track join's shuffle.
+Customers are looked up per invoice rather than per line. The loads look tracks up before they join
+the invoices, which keeps the billing text out of that shuffle.
 """
 
 from __future__ import annotations
@@ -29,6 +29,20 @@ def measures() -> dict[str, Column]:
     return {"date_": F.col("invoice_date").cast("date"), "amount": line_amount()}
 
 
+def invoiced_lines(
+    tables: Tables, channels: Sequence[Channel] = CHANNELS, invoice: Sequence[str] = (), customer: Sequence[str] = ()
+) -> DataFrame:
+    """``sales`` before their track is checked, for callers that join the tracks later, once they have summed."""
+    customers = latest(tables, "web_customer", customer)
+
+    def of_channel(channel: Channel) -> DataFrame:
+        invoices = latest(tables, channel.invoices, [*INVOICE_COLUMNS, *invoice])
+        lines = _join_invoices(latest(tables, channel.lines, LINE_COLUMNS), invoices, customers)
+        return lines.withColumn(CHANNEL, F.lit(channel.name))
+
+    return union_by_name(of_channel(channel) for channel in channels)
+
+
 def sales(
     tables: Tables,
     channels: Sequence[Channel] = CHANNELS,
@@ -40,15 +54,8 @@ def sales(
 
     ``invoice``, ``track`` and ``customer`` name further columns to bring along from those tables.
     """
-    tracks = latest(tables, "track", track)
-    customers = latest(tables, "web_customer", customer)
-
-    def of_channel(channel: Channel) -> DataFrame:
-        invoices = latest(tables, channel.invoices, [*INVOICE_COLUMNS, *invoice])
-        sold = accepted_lines(latest(tables, channel.lines, LINE_COLUMNS), invoices, tracks, customers)
-        return sold.withColumn(CHANNEL, F.lit(channel.name))
-
-    return union_by_name(of_channel(channel) for channel in channels)
+    lines = invoiced_lines(tables, channels, invoice, customer)
+    return lookup(lines, latest(tables, "track", track), "nk_track_id", "inner")
 
 
 def dated_sales(tables: Tables, channels: Sequence[Channel] = CHANNELS, **columns: Sequence[str]) -> DataFrame:
@@ -60,9 +67,7 @@ def accepted_lines(
     lines: DataFrame, invoices: DataFrame, tracks: DataFrame, customers: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:
     """The lines that are sales, joined to their invoice, which must agree with them in the ``within`` columns."""
-    invoices = lookup(invoices, customers, "nk_customer_id", "inner")
-    lines = lookup(lines, tracks, "nk_track_id", "inner")
-    return lookup(lines, invoices, ["nk_invoice_id", *within], "inner").withColumns(measures())
+    return _join_invoices(lookup(lines, tracks, "nk_track_id", "inner"), invoices, customers, within)
 
 
 def resolve_lines(
@@ -91,3 +96,10 @@ def unidentified_lines(tables: Tables, channel: Channel) -> DataFrame:
     """The rows without a line id, with outcome ``no_id``. Loading them could never be made repeatable."""
     lines = renamed(tables, channel.lines).where(F.isnull("nk_invoice_line_id"))
     return lines.withColumns({"amount": line_amount(), "outcome": F.lit("no_id")})
+
+
+def _join_invoices(
+    lines: DataFrame, invoices: DataFrame, customers: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
+    invoices = lookup(invoices, customers, "nk_customer_id", "inner")
+    return lookup(lines, invoices, ["nk_invoice_id", *within], "inner").withColumns(measures())

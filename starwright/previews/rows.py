@@ -19,7 +19,9 @@ def scan_table(spark: SparkSession, extracts: Extracts, table: str = WEB.lines)
     return current_source(open_extracts(spark, extracts))[table]
 
 
-def stamp_load(spark: SparkSession, extracts: Extracts, table: str = WEB.lines, run_time: datetime = RUN_TIME) -> DataFrame:
+def stamp_load(
+    spark: SparkSession, extracts: Extracts, table: str = WEB.lines, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """The rows that a load at ``run_time`` would put in the operational store."""
     return stamped(scan_table(spark, extracts, table), run_time)
 

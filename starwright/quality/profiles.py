@@ -6,13 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.model import CHANNELS, SOURCE_TABLES, WEB_TABLES
-from starwright.operators.joins import lookup, union_by_name
+from starwright.operators.joins import union_by_name
 from starwright.plans.extracts import Extracts, open_extracts
 from starwright.schema import STAMP, quoted
 
 SKETCH_BITS = 13
 """A distinct-count sketch has 2 ** 13 registers, for a standard error of about 1.2%."""
 
+JOIN_KEYS = [
+    *[(channel.lines, "track_id") for channel in CHANNELS],
+    *[(channel.invoices, "customer_id") for channel in CHANNELS],
+]
+
 
 def load_counts(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """Audit every web load: rows, ids, exact repeats and ids with conflicting rows, per table.
@@ -36,12 +41,13 @@ def load_counts(spark: SparkSession, extracts: Extracts) -> DataFrame:
     }
     present = union_by_name(count(name) for name in WEB_TABLES).groupBy("table_name", STAMP)
     present = present.agg(F.struct(*[figure.alias(name) for name, figure in figures.items()]).alias("figures"))
-    loads = present.groupBy(STAMP).agg(F.map_from_entries(F.collect_list(F.struct("table_name", "figures"))).alias("found"))
+    by_table = F.map_from_entries(F.collect_list(F.struct("table_name", "figures")))
+    loads = present.groupBy(STAMP).agg(by_table.alias("found"))
 
     found = F.try_element_at("found", F.col("table_name"))
-    grid = loads.withColumn("table_name", F.explode(F.lit(list(WEB_TABLES)))).select(
-        "table_name", STAMP, *[F.zeroifnull(found[name]).alias(name) for name in figures], found.isNull().alias("missing")
-    )
+    or_zero = [F.zeroifnull(found[name]).alias(name) for name in figures]
+    grid = loads.withColumn("table_name", F.explode(F.lit(list(WEB_TABLES))))
+    grid = grid.select("table_name", STAMP, *or_zero, found.isNull().alias("missing"))
     rows = F.nullifzero("row_count")
     earlier = Window.partitionBy("table_name").orderBy(STAMP).rowsBetween(Window.unboundedPreceding, -1)
     return grid.withColumn("row_change", rows - F.last(rows, ignorenulls=True).over(earlier))
@@ -82,14 +88,14 @@ def heavy_hitter_keys(spark: SparkSession, extracts: Extracts, percent: float =
     Each task counts its own rows before the shuffle, so ``estimated_rows`` comes out exact.
     """
     tables = open_extracts(spark, extracts)
-    examined = [pair for channel in CHANNELS for pair in ((channel.lines, "track_id"), (channel.invoices, "customer_id"))]
     values = union_by_name(
         tables[name].select(
             F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), F.col(column).alias("key_value")
         )
-        for name, column in examined
+        for name, column in JOIN_KEYS
     )
     counts = values.dropna().groupBy(*values.columns).agg(F.count("*").alias("estimated_rows"))
     totals = counts.groupBy("table_name", "column_name").agg(F.sum("estimated_rows").alias("total_rows"))
-    shares = lookup(counts, totals, ["table_name", "column_name"], "inner")
+    # There is one total per examined column, whatever the size of the tables.
+    shares = counts.join(F.broadcast(totals), ["table_name", "column_name"])
     return shares.where(F.col("estimated_rows") * 100 >= F.col("total_rows") * percent)

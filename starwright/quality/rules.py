@@ -34,10 +34,11 @@ def check_constraints(
 ) -> DataFrame:
     """Count, per extract, the rows that break each declared key, required column, width and range."""
     tables = open_extracts(spark, extracts)
-    return union_by_name(
-        count_violations(tables[name], spec, [STAMP]).select(F.lit(name).alias("table_name"), STAMP, F.inline("violations"))
+    findings = union_by_name(
+        count_violations(tables[name], spec, [STAMP]).withColumn("table_name", F.lit(name))
         for name, spec in specs.items()
     )
+    return findings.select("table_name", STAMP, F.inline("violations"))
 
 
 def store_rows_with_reasons(extracts: Tables) -> dict[str, DataFrame]:
@@ -48,7 +49,8 @@ def store_rows_with_reasons(extracts: Tables) -> dict[str, DataFrame]:
     rules = [DUPLICATE_KEY, *VALUE_RULES]
 
     def explained(flagged: DataFrame, names: list[str]) -> DataFrame:
-        return flagged.withColumn("reasons", labels_that_apply({name: F.col(name) for name in sorted(names)})).drop(*names)
+        reasons = labels_that_apply({name: F.col(name) for name in sorted(names)})
+        return flagged.withColumn("reasons", reasons).drop(*names)
 
     flagged = {name: flag_violations(extracts[name], spec, [STAMP]) for name, spec in STORE_STAGING.items()}
     invoices = explained(flagged[STORE.invoices], rules)
@@ -91,8 +93,8 @@ def check_warehouse_widths(spark: SparkSession, extracts: Extracts) -> DataFrame
             )
             for column in checked
         ]
-        row_id = F.col(natural_key(name)[0]).alias("row_id")
-        values = latest(tables, name, checked).select(F.lit(name).alias("table_name"), row_id, F.inline(F.array(measured)))
+        origin = [F.lit(name).alias("table_name"), F.col(natural_key(name)[0]).alias("row_id")]
+        values = latest(tables, name, checked).select(*origin, F.inline(F.array(measured)))
         return values.where(F.col("actual") > F.col("allowed"))
 
     return union_by_name(too_long(name, target) for name, target in _TEXT_TARGETS.items())

@@ -48,7 +48,8 @@ def check_star(warehouse: Tables) -> DataFrame:
         & (F.col("is_active") == next_start.isNull().cast("int"))
     )
     versions = warehouse[DIM_TRACK.name].select(chained.eqNullSafe(True).alias("chained"))
-    return union_by_name([*repeated, dangling, _finding(DIM_TRACK.name, "chained versions", versions, ~F.col("chained"))])
+    unchained = _finding(DIM_TRACK.name, "chained versions", versions, ~F.col("chained"))
+    return union_by_name([*repeated, dangling, unchained])
 
 
 def _finding(table: str, rule: str, rows: DataFrame, broken: Column) -> DataFrame:

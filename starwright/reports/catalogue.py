@@ -1,6 +1,6 @@
 """What sells: tracks, artists and playlists, over both channels.
 
-Sales are summed per track before anything else is joined, so a hit track is one row from then on.
+Lines are summed per track before the catalogue is joined, so a hit track is one row from then on.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from starwright.operators.joins import lookup
 from starwright.operators.sequences import rank_with_running_total
 from starwright.plans.extracts import Extracts, latest, open_extracts
 from starwright.plans.playlists import all_links
-from starwright.plans.sales import dated_sales, sales
+from starwright.plans.sales import invoiced_lines
+from starwright.sources.tables import Tables
 
 
 def top_tracks_by_genre(spark: SparkSession, extracts: Extracts, places: int = 10) -> DataFrame:
@@ -22,7 +23,8 @@ def top_tracks_by_genre(spark: SparkSession, extracts: Extracts, places: int = 1
     Spark cuts each task's rows down to the top ``places`` before the ranking shuffle.
     """
     tables = open_extracts(spark, extracts)
-    earned = dated_sales(tables).groupBy(F.year("date_").alias("year_"), "nk_track_id").agg(revenue().alias("revenue"))
+    dated = invoiced_lines(tables).where(F.isnotnull("date_"))
+    earned = dated.groupBy(F.year("date_").alias("year_"), "nk_track_id").agg(revenue().alias("revenue"))
     named = lookup(earned, latest(tables, "track", ["track_name", "nk_genre_id"]), "nk_track_id", "inner")
     chart = Window.partitionBy("year_", "nk_genre_id").orderBy(F.desc("revenue"), "nk_track_id")
     ranked = named.withColumn("place", F.row_number().over(chart)).where(F.col("place") <= places)
@@ -32,7 +34,7 @@ def top_tracks_by_genre(spark: SparkSession, extracts: Extracts, places: int = 1
 def artist_revenue_ranking(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """All artists with sales, ranked by revenue with a running total that shows how concentrated sales are."""
     tables = open_extracts(spark, extracts)
-    per_track = sales(tables, track=["nk_album_id"]).groupBy("nk_track_id", "nk_album_id").agg(revenue().alias("amount"))
+    per_track = _amount_per_track(tables).join(latest(tables, "track", ["nk_album_id"]), "nk_track_id")
     per_artist = (
         lookup(per_track, latest(tables, "album", ["nk_artist_id"]).dropna(), "nk_album_id", "inner")
         .groupBy("nk_artist_id")
@@ -57,7 +59,7 @@ def playlist_revenue(spark: SparkSession, extracts: Extracts) -> DataFrame:
         links.groupBy("nk_track_id")
         .agg(F.count("*").alias("links"))
         .join(latest(tables, "track", []), "nk_track_id", "semi")
-        .join(sales(tables).groupBy("nk_track_id").agg(revenue().alias("amount")), "nk_track_id", "left")
+        .join(_amount_per_track(tables), "nk_track_id", "left")
     )
     totals = (
         lookup(links, tracks, "nk_track_id", "inner")
@@ -69,3 +71,7 @@ def playlist_revenue(spark: SparkSession, extracts: Extracts) -> DataFrame:
         )
     )
     return playlists.join(totals, "nk_playlist_id", "left").fillna(0, ["tracks", "revenue", "allocated_revenue"])
+
+
+def _amount_per_track(tables: Tables) -> DataFrame:
+    return invoiced_lines(tables).groupBy("nk_track_id").agg(revenue().alias("amount"))

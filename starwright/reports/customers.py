@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import month_start
 from starwright.functions.money import revenue
-from starwright.model import CHANNEL, STORE, WEB
+from starwright.model import CHANNEL, STORE, WEB, Channel
 from starwright.plans.extracts import Extracts, latest, open_extracts
 from starwright.plans.sales import dated_sales, sales
 
@@ -15,30 +15,34 @@ from starwright.plans.sales import dated_sales, sales
 def customer_channel_summary(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """Every customer, buyer or not: invoices per channel, first and last day, distinct tracks and revenue."""
     tables = open_extracts(spark, extracts)
-    invoice = F.col("nk_invoice_id")
     bought = (
         sales(tables)
         .groupBy("nk_customer_id")
         .agg(
-            F.count_distinct(F.when(F.col(CHANNEL) == WEB.name, invoice)).alias("web_invoices"),
-            F.count_distinct(F.when(F.col(CHANNEL) == STORE.name, invoice)).alias("store_invoices"),
+            _invoices_in(WEB).alias("web_invoices"),
+            _invoices_in(STORE).alias("store_invoices"),
             F.min("date_").alias("first_day"),
             F.max("date_").alias("last_day"),
             F.count_distinct("nk_track_id").alias("tracks"),
             revenue().alias("revenue"),
         )
     )
-    on_web, in_store = F.col("web_invoices") > 0, F.col("store_invoices") > 0
+    invoices = ["web_invoices", "store_invoices"]
+    on_web, in_store = (F.col(name) > 0 for name in invoices)
     channels = F.when(on_web & in_store, "both").when(on_web, WEB.name).when(in_store, STORE.name).otherwise("none")
     return (
         latest(tables, "web_customer", [])
         .join(bought, "nk_customer_id", "left")
-        .fillna(0, ["web_invoices", "store_invoices", "tracks", "revenue"])
-        .withColumn("channels", channels)
-        .select("nk_customer_id", "web_invoices", "store_invoices", "channels", "first_day", "last_day", "tracks", "revenue")
+        .fillna(0, [*invoices, "tracks", "revenue"])
+        .select("nk_customer_id", *invoices, channels.alias("channels"), "first_day", "last_day", "tracks", "revenue")
     )
 
 
+def _invoices_in(channel: Channel) -> Column:
+    """Aggregate: a channel's distinct invoices. With ``FILTER``, both channels share one deduplication."""
+    return F.expr(f"count(DISTINCT nk_invoice_id) FILTER (WHERE {CHANNEL} = '{channel.name}')")
+
+
 def cohort_retention(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """Follow each month's first-time buyers through later months: how many came back, and what they spent."""
     monthly = dated_sales(open_extracts(spark, extracts)).groupBy("nk_customer_id", month_start("date_").alias("month"))

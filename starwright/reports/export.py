@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starwright.model import CHANNEL, MONEY, ids, texts
 from starwright.operators.joins import flatten_snowflake, lookup
 from starwright.plans.extracts import Extracts, latest, open_extracts
-from starwright.plans.sales import LINE_ID, sales
+from starwright.plans.sales import LINE_ID, invoiced_lines
 from starwright.schema import Field
 from starwright.sources.catalog import Layer, Table
 from starwright.sources.delimited import delimited_table
@@ -35,7 +35,7 @@ def export_sales(ods: Tables, exports: Layer) -> Table:
         (latest(ods, "artist", ["artist_name"]), "nk_artist_id"),
     ]
     tracks = flatten_snowflake(latest(ods, "track", ["track_name", "nk_album_id"]), parents)
-    rows = lookup(sales(ods, customer=["country"]), tracks, "nk_track_id", "inner")
+    rows = lookup(invoiced_lines(ods, customer=["country"]), tracks, "nk_track_id", "inner")
     table = exports.ensure(SALES_EXTRACT)
     table.overwrite(rows.withColumns({"year_": F.year("date_"), "customer_country": F.col("country")}))
     return table

@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from datetime import datetime, timezone
 from functools import partial
 from urllib.parse import unquote
@@ -211,8 +210,8 @@ class Table:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} {partition_clause} AS JSON").first()[0])
 
     def _stored_fields(self) -> list[Field]:
-        declared = {column.name.lower(): column for column in self.spec.fields}
-        return [replace(declared.get(name.lower(), Field(name)), name=name, type=kind) for name, kind in self.read().dtypes]
+        defaults = {column.name.lower(): column.default for column in self.spec.fields}
+        return [Field(name, kind, default=defaults.get(name.lower())) for name, kind in self.read().dtypes]
 
     def _partitions(self) -> set[str]:
         return {_partition_value(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}

@@ -52,7 +52,8 @@ def upsert_customer_batch(table: Table, batch: DataFrame, employees: DataFrame)
     arrived, stored = renamed({"web_customer": batch}, "web_customer"), table.read()
     touched = arrived.select("nk_customer_id").distinct()
     rivals = union_by_name([arrived, stored.join(touched, "nk_customer_id", "semi")])
-    winners = latest_per_key(rivals, ["nk_customer_id"], arrived.columns[1:], [F.max("tk_customer").alias("tk_customer")])
+    known_key = F.max("tk_customer").alias("tk_customer")
+    winners = latest_per_key(rivals, ["nk_customer_id"], arrived.columns[1:], also=[known_key])
     winners = lookup(winners, employees, "nk_employee_id")
     winners = assign_surrogate_keys(winners, "tk_customer", ["nk_customer_id"], after=table.last_key())
     table.overwrite(union_by_name([winners, stored.join(winners, "nk_customer_id", "anti")]))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starwright.functions.dates import hour_start, weekday_name
-from starwright.functions.money import REVENUE_TYPE, revenue
+from starwright.functions.money import REVENUE_TYPE
 from starwright.model import MONEY, STORE, ids
 from starwright.operators.joins import lookup, union_by_name
 from starwright.plans.extracts import Extracts, first_seen, open_extracts
@@ -73,7 +73,7 @@ def add_takings(batch: DataFrame, batch_id: int, warehouse: Layer) -> None:
     hourly.overwrite(
         union_by_name([hourly.read(), unseen])
         .groupBy("hour_start")
-        .agg(F.sum("receipts").alias("receipts"), revenue("takings").alias("takings"), F.max("largest").alias("largest"))
+        .agg(*[F.sum(name).alias(name) for name in ("receipts", "takings")], F.max("largest").alias("largest"))
         .withColumns({"weekday": weekday_name("hour_start"), BATCH_ID: F.lit(batch_id)})
     )
 

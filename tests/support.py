@@ -6,6 +6,7 @@ import inspect
 import io
 import os
 import pkgutil
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import redirect_stdout
@@ -23,6 +24,9 @@ from starwright.crosscheck import sql_for, with_common_definitions
 from starwright.model import SOURCE_TABLES
 from starwright.plans.reporting import as_frame
 
+# Joins without a key, Python per row, and windows over a whole table.
+UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|Sort .*\n(?:.*Stage.*\n)?.*SinglePartition")
+
 
 def data_folder(name: str) -> str:
     """One of the folders of sample extracts."""
@@ -66,8 +70,10 @@ def query_pandas(statement: str, folder: str) -> pd.DataFrame:
 
 
 def assert_matches_sql(spark: SparkSession, job: Callable, folder: str) -> None:
-    """The job returns the columns, types and rows of its cross-check statement."""
-    assert_same_table(job(spark, folder).toArrow(), run_sql(sql_for(job), folder))
+    """The job returns the columns, types and rows of its cross-check statement, with a plan that scales."""
+    result = job(spark, folder)
+    assert_same_table(result.toArrow(), run_sql(sql_for(job), folder))
+    assert not UNSCALABLE.findall(final_plan(result))
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

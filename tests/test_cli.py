@@ -18,7 +18,9 @@ def test_ingest_build_reprice_add_the_store_and_publish(spark, tmp_path):
 
     def export(folder, store_lines):
         sales = {"web_invoice": [invoice(1)], "web_invoice_line": [line(1)], "store_invoice": [invoice(1)]}
-        tables = source_tables(spark, track=[track(1)], web_customer=[customer(1)], store_invoice_line=store_lines, **sales)
+        tables = source_tables(
+            spark, track=[track(1)], web_customer=[customer(1)], store_invoice_line=store_lines, **sales
+        )
         for table, rows in tables.items():
             rows.drop(STAMP).write.parquet(str(tmp_path / folder / f"{table}.parquet"))
         return tmp_path / folder
@@ -50,6 +52,6 @@ def test_ingest_build_reprice_add_the_store_and_publish(spark, tmp_path):
 
 
 def test_a_job_runs_by_name(spark, tmp_path):
-    output = str(tmp_path / "result")
-    assert main(["job", "quality.reconciliation.referential_integrity_audit", data_folder("sf0.001"), "--output", output]) == 0
+    job, output = "quality.reconciliation.referential_integrity_audit", str(tmp_path / "result")
+    assert main(["job", job, data_folder("sf0.001"), "--output", output]) == 0
     assert spark.read.parquet(output).count() == 14

@@ -74,7 +74,8 @@ def test_upserts_continue_the_stored_dimension_and_can_be_repeated(spark, layer)
 
 
 def test_a_key_table_is_continued_by_later_runs(spark, layer):
-    tables = source_tables(spark, web_invoice_line=[line(8), line(8), line(5), line(1, FEB), line(8, MAR), line(2, MAR)])
+    lines = [line(8), line(8), line(5), line(1, FEB), line(8, MAR), line(2, MAR)]
+    tables = source_tables(spark, web_invoice_line=lines)
     keys = layer.ensure(LINE_KEYS)
     for load in (JAN, FEB, MAR):
         issue_keys(keys, identified(stamped_at(tables, load), "web_invoice_line"), "nk_invoice_line_id")

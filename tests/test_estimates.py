@@ -44,7 +44,8 @@ def test_quantiles_are_totals_of_nearly_the_right_rank(spark, folder):
         row, count = found[group], len(totals)
         assert (row.invoices, row.smallest, row.largest) == (count, totals[0], totals[-1])
         for name, quantile in QUANTILES.items():
-            assert row[name] in [t for rank, t in enumerate(totals, 1) if abs(rank - quantile * count) <= 0.002 * count + 1]
+            near = [total for rank, total in enumerate(totals, 1) if abs(rank - quantile * count) <= 0.002 * count + 1]
+            assert row[name] in near
 
 
 def test_profiles_match_pandas(spark, folder):

@@ -57,7 +57,8 @@ def test_a_web_reload_keeps_the_store_and_every_key_and_reuses_none(layer, shop)
 
 
 def test_a_reload_accounts_for_every_line_once(layer, shop):
-    lines = [line(1), line(1, FEB), line(2, invoice_id=7), line(3, track_id=None), line(4, quantity=2**31 - 1), line(None)]
+    lost = [line(2, invoice_id=7), line(3, track_id=None), line(None)]
+    lines = [line(1), line(1, FEB), line(4, quantity=2**31 - 1), *lost]
     expected = {"accepted": 2, "overflowing_amount": 1, "no_invoice": 1, "unknown_track": 1, "no_id": 1}
     assert reload_facts(shop(*lines), layer) == expected
 
@@ -137,7 +138,7 @@ def test_ensuring_keeps_rows_and_resetting_empties_all_six_tables(layer, shop):
     assert rows_of(table_inventory(layer).where("row_count > 0")) == [("dim_customer", 17, 1), ("dim_track", 19, 1)]
     reload_facts(shop(line(1)), layer)
     reset_tables(layer)
-    assert rows_of(table_inventory(layer), "table_name", "row_count") == [(name, 0) for name in sorted(WAREHOUSE_TABLES)]
+    assert dict(rows_of(table_inventory(layer), "table_name", "row_count")) == dict.fromkeys(WAREHOUSE_TABLES, 0)
 
 
 def test_a_built_star_passes_its_audit(spark, awkward):
@@ -146,7 +147,7 @@ def test_a_built_star_passes_its_audit(spark, awkward):
 
 def test_the_audit_finds_damage(spark, layer, shop):
     build_star(shop(line(1)), layer, JAN.date())
-    stray = spark.sql("SELECT 1 AS tk_sales, 8 AS tk_track, 1 AS tk_customer, DATE '2000-01-01' AS date_, 'web' AS canal_vente")
+    stray = spark.sql("VALUES (1, 'web', 2, 8, 1, DATE '2000-01-01')").toDF(*KEYS, "tk_track", "tk_customer", "date_")
     layer.ensure(FACT_SALES).append(stray)
     layer.ensure(WAREHOUSE_TABLES["dim_track"]).append(spark.sql("SELECT 2 AS tk_track, 1 AS nk_track_id"))
     assert rows_of(check_star(layer).where("violations > 0"), "table_name", "rule") == [

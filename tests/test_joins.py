@@ -46,7 +46,8 @@ def test_an_update_changes_every_row_of_a_listed_key_and_can_set_null(spark):
     changes = as_frame(spark, [(1, 9), (1, 9), (2, None), (77, 1), (None, 1)], "id bigint, price bigint")
     once = update_by_key(rows, changes, "id")
     assert once.dtypes == rows.dtypes
-    assert rows_of(once) == rows_of(update_by_key(once, changes, "id")) == [(None, 5), (1, 9), (1, 9), (2, None), (3, 5)]
+    assert rows_of(once) == [(None, 5), (1, 9), (1, 9), (2, None), (3, 5)]
+    assert rows_of(update_by_key(once, changes, "id")) == rows_of(once)
 
 
 def test_an_update_refuses_unknown_columns(spark):

@@ -1,7 +1,6 @@
 """The models: their inputs exactly, and their quality on sales that they have not seen."""
 
-from datetime import date, datetime, timedelta
-from decimal import Decimal
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -38,9 +37,8 @@ def sample():
 @pytest.mark.parametrize("model", MODELS, ids=lambda model: model.__name__)
 def test_models_cope_with_no_sales_and_with_a_single_one(spark, empty, model):
     assert model(spark, empty).count() == 0
-    tables = source_tables(
-        spark, track=[track(1, genre_id=1)], web_customer=[customer(1)], web_invoice=[invoice(1)], web_invoice_line=[line(1)]
-    )
+    one_sale = {"web_invoice": [invoice(1)], "web_invoice_line": [line(1)]}
+    tables = source_tables(spark, track=[track(1, genre_id=1)], web_customer=[customer(1)], **one_sale)
     values = [value for row in model(spark, tables).collect() for value in row if isinstance(value, float)]
     assert np.isfinite(values).all()
 
@@ -51,7 +49,9 @@ def test_recommendations_beat_the_best_sellers_on_later_sales(spark, sample):
     owned = earlier.groupby("customer_id").track_id.agg(set)
     chart = earlier.groupby("track_id").customer_id.nunique().sort_values(ascending=False, kind="stable").index
     best_sellers = {
-        (buyer, offer) for buyer, tracks in owned.items() for offer in [t for t in chart[: len(tracks) + 10] if t not in tracks][:10]
+        (buyer, offer)
+        for buyer, tracks in owned.items()
+        for offer in [hit for hit in chart[: len(tracks) + 10] if hit not in tracks][:10]
     }
     offered = set(rows_of(recommend_tracks(spark, sample), "nk_customer_id", "nk_track_id"))
     bought = set(zip(later.customer_id, later.track_id))
@@ -106,6 +106,23 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sample):
     assert ((found.forecast - found.actual) ** 2).sum() < 0.7 * ((repeated - found.actual) ** 2).sum()
 
 
+def test_the_forecast_follows_a_weekly_pattern_despite_a_mistyped_year_and_quantity(spark):
+    def sold_on(day):
+        return 30 if day.weekday() == 5 else 10
+
+    days = [datetime(2024, 5, 31) - timedelta(back) for back in range(300)]
+    sales = [*[(day, sold_on(day)) for day in days], (datetime(1924, 5, 1), 10), (days[3], 1_000_000)]
+    tables = source_tables(
+        spark,
+        track=[track(1, genre_id=1)],
+        web_customer=[customer(1)],
+        web_invoice=[invoice(id_, invoice_date=day) for id_, (day, _) in enumerate(sales)],
+        web_invoice_line=[line(id_, invoice_id=id_, quantity=units) for id_, (_, units) in enumerate(sales)],
+    )
+    found = dict(rows_of(forecast_genre_revenue(spark, tables), "date_", "forecast"))
+    assert found == {day: pytest.approx(0.99 * sold_on(day), rel=0.1) for day in found} and len(found) == 28
+
+
 EXACT_COLUMNS = {
     segment_customers: f"""
         SELECT customer_id AS nk_customer_id, (max(max(date_)) OVER () - max(date_))::INTEGER AS recency_days,
@@ -176,10 +193,8 @@ def test_genres_are_mostly_right_and_more_often_when_confident(spark, sample):
 @pytest.mark.parametrize("album_id", [1, None])
 def test_a_tracks_own_genre_never_affects_its_prediction(spark, album_id):
     others = [track(2, album_id=1, genre_id=5), track(3, album_id=1, genre_id=6), track(4, album_id=1, genre_id=7)]
-    predictions = {
-        rows_of(impute_track_genre(spark, source_tables(spark, track=[track(1, album_id=album_id, genre_id=own), *others])))[0][2:]
-        for own in (None, 1, 5, 7)
-    }
+    catalogues = [[track(1, album_id=album_id, genre_id=own), *others] for own in (None, 1, 5, 7)]
+    predictions = {rows_of(impute_track_genre(spark, source_tables(spark, track=rows)))[0][2:] for rows in catalogues}
     assert len(predictions) == 1 and predictions.pop() == (5, pytest.approx(0.25))
 
 

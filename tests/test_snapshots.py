@@ -27,11 +27,8 @@ LOADS = [datetime(2024, 1, 1, 8), datetime(2024, 1, 1, 9, 0, 0, 5), datetime(202
 SCHEMA = f"id bigint, name string, price int, {STAMP} timestamp_ntz"
 VERSION = ["id", "name", "price", "start_date", "end_date", "is_active"]
 
-histories = st.lists(
-    st.tuples(st.integers(0, 4), st.sampled_from([None, "", "～", "😀"]), st.sampled_from([None, 1, 2]), st.sampled_from(LOADS)),
-    min_size=10,
-    max_size=30,
-)
+names, prices = st.sampled_from([None, "", "～", "😀"]), st.sampled_from([None, 1, 2])
+histories = st.lists(st.tuples(st.integers(0, 4), names, prices, st.sampled_from(LOADS)), min_size=10, max_size=30)
 few_examples = settings(max_examples=6, deadline=None, database=None, derandomize=True)
 
 
@@ -51,7 +48,7 @@ def as_loads(spark, history):
 @few_examples
 @given(history=histories)
 def test_the_latest_row_is_the_greatest_of_the_last_load(spark, history):
-    expected = {id_: (id_, *values, load) for load, held in snapshots_of(history).items() for id_, values in held.items()}
+    expected = {id_: (id_, *held[id_], load) for load, held in snapshots_of(history).items() for id_ in held}
     rows = as_frame(spark, history, SCHEMA).repartition(3)
     assert rows_of(latest_per_key(rows, ["id"])) == in_order(expected.values())
     assert rows_of(latest_per_key(rows, ["id"], ["price"])) == in_order((row[0], row[2]) for row in expected.values())

@@ -106,7 +106,8 @@ def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
 
 def test_delimited_files_keep_any_text_for_spark_and_for_other_tools(spark, layer):
     # Deliberately troublesome text, made up for the test.
-    texts = [*TEXTS, None, '"', '""', ",", "\n", "\r", "\r\n", "\t", "\\", '\\"', "\\N", "null", "#x", "﻿x", "y" * 50_000]
+    syntax = ['"', '""', ",", "\n", "\r", "\r\n", "\t", "\\", '\\"', "\\N", "null", "#x", "\N{BYTE ORDER MARK}x"]
+    texts = [*TEXTS, *syntax, None, "y" * 50_000]
     records = [(text, number, date(1, 1, 1), text) for number, text in enumerate(texts)]
     spec = delimited_table("export", [Field("first"), Field("number", "int"), Field("day", "date"), Field("last")])
     table = layer.replace(spec, as_frame(spark, [("stale", 0, None, None)], spec.ddl))
@@ -126,7 +127,8 @@ def database(spark):
 def test_a_database_round_trip_loses_nothing_and_keeps_the_definition(spark, database):
     schema = "id bigint, note string, total decimal(14,2), sold timestamp_ntz"
     ids = [None, -5, 1, 1, 2**40]
-    records = [(id_, text, Decimal("0.01"), datetime(2024, 3, 10, 2, 30, 0, 7)) for id_ in ids for text in [*TEXTS, None]]
+    sold = datetime(2024, 3, 10, 2, 30, 0, 7)
+    records = [(id_, text, Decimal("0.01"), sold) for id_ in ids for text in [*TEXTS, None]]
     rows = as_frame(spark, records, schema)
     database.replace(rows.withColumn("spare", F.length("note")), "sales")
     assert database.reload(rows, "sales", batch_size=7) == len(records)

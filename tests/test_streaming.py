@@ -124,7 +124,8 @@ def test_orphan_counts_are_published_after_each_batch_and_skip_a_replay(spark, l
 
 def test_matching_waits_exactly_130_days_either_way_and_then_forgets(spark, layer, tmp_path, deliver):
     def run():
-        drain(match_writer(*[read_arrivals(spark, str(tmp_path), name) for name in (STORE.invoices, STORE.lines)], layer))
+        invoices, lines = (read_arrivals(spark, str(tmp_path), name) for name in (STORE.invoices, STORE.lines))
+        drain(match_writer(invoices, lines, layer))
 
     in_time = JAN + timedelta(days=130)
     too_late, much_later = in_time + timedelta(microseconds=1), JAN + timedelta(days=999)
