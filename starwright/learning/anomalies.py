@@ -23,8 +23,11 @@ from starwright.sources.tables import Tables
 MISSING = -999
 """The bin of a trait that has no value."""
 
+MAGNITUDES = ("lines", "total", "quantity")
+"""The traits whose bins double in width."""
+
 Histograms = dict[str, dict[int, int]]
-"""Invoices by trait and bin. Bins double in width, so a trait has a few hundred at the very most."""
+"""Invoices by trait and bin. Whatever the data, a trait has at most a few hundred bins."""
 
 
 def score_unusual_invoices(spark: SparkSession, extracts: Extracts, flagged_share: float = 0.01) -> DataFrame:
@@ -53,22 +56,26 @@ def describe_invoices(tables: Tables, channel: Channel) -> DataFrame:
         .agg(
             F.count("*").alias("lines"),
             F.sum(price * quantity).alias("lines_total"),
-            F.max(quantity).alias("largest_quantity"),
-            F.count_if(quantity < 0).alias("returns"),
-            F.count_if(F.isnull("catalogued")).alias("unknown_tracks"),
-            F.min(F.try_divide(price.cast("double"), F.col("track_unitprice"))).alias("lowest_price_ratio"),
+            F.avg(F.abs(quantity.cast("double"))).alias("units_per_line"),
+            F.avg((quantity < 0).cast("int")).alias("returned_share"),
+            F.avg(F.isnull("catalogued").cast("int")).alias("unknown_share"),
+            F.avg((price < F.col("track_unitprice")).cast("int")).alias("discounted_share"),
         )
     )
     customers = latest(tables, "web_customer", []).withColumn("registered", F.lit(True))
     invoices = latest(tables, channel.invoices, [*INVOICE_COLUMNS, "total"]).join(contents, "nk_invoice_id", "left")
+    gap = (F.col("total") - F.zeroifnull("lines_total")).cast("double")
+    relative_gap = F.try_divide(F.abs(gap), F.greatest(F.abs("total"), F.abs("lines_total")))
+    # Traits are relative, or one long invoice or one wrong number would be unusual in all of them at once.
+    size = F.coalesce("lines", F.lit(1))
     traits = {
-        "total": _magnitude(F.col("total")),
-        "gap_to_lines": _magnitude(F.col("total") - F.zeroifnull("lines_total")),
         "lines": _magnitude(F.col("lines")),
-        "quantity": _magnitude(F.coalesce("largest_quantity", F.lit(1))),
-        "returns": _magnitude(F.zeroifnull("returns")),
-        "unknown_tracks": _magnitude(F.zeroifnull("unknown_tracks")),
-        "discount": F.floor(4 * F.greatest(F.least("lowest_price_ratio", F.lit(1)), F.lit(0))),
+        "total": _magnitude(F.col("total") / size),
+        "gap_to_lines": F.signum(gap) * F.zeroifnull(F.ceil(4 * relative_gap)),
+        "quantity": _magnitude(F.rint(F.coalesce("units_per_line", F.lit(1)))),
+        "returns": _quarter("returned_share"),
+        "unknown_tracks": _quarter("unknown_share"),
+        "discounts": _quarter("discounted_share"),
         "unknown_customer": F.isnull("registered"),
         "hour": F.hour("invoice_date"),
         "weekday": F.weekday("invoice_date"),
@@ -92,13 +99,16 @@ def score_invoices(described: DataFrame, histograms: Histograms) -> DataFrame:
     """Replace ``traits`` with a ``score`` and its main ``reason``, for these invoices or for newer ones.
 
     Each trait adds the logarithm of how much rarer its bin is than the commonest. A bin that was
-    never seen counts as holding half an invoice.
+    never seen counts as holding half an invoice, and a magnitude that is a thousand times the usual
+    one counts as at least a thousand times rarer.
     """
     surprises = {None: F.lit(0.0)}
     for trait, counts in histograms.items():
-        commonest = max(counts.values())
-        known = F.map_from_arrays(F.lit(list(counts)), F.lit([log(commonest / count) for count in counts.values()]))
-        surprises[trait] = F.coalesce(F.try_element_at(known, F.col("traits")[trait]), F.lit(log(2 * commonest)))
+        bin_, usual = F.col("traits")[trait], max(counts, key=counts.get)
+        known = F.map_from_arrays(F.lit(list(counts)), F.lit([log(counts[usual] / count) for count in counts.values()]))
+        surprises[trait] = F.coalesce(F.try_element_at(known, bin_), F.lit(log(2 * counts[usual])))
+        if trait in MAGNITUDES and usual != MISSING:
+            surprises[trait] = F.greatest(surprises[trait], F.when(bin_ != MISSING, F.abs(bin_ - usual) * log(2)))
     named = [F.struct(surprise, F.lit(trait).cast("string").alias("trait")) for trait, surprise in surprises.items()]
     scored = described.withColumn("score", sum(surprises.values()))
     return scored.withColumn("reason", F.when(F.col("score") > 0, F.array_max(F.array(named))["trait"])).drop("traits")
@@ -107,3 +117,7 @@ def score_invoices(described: DataFrame, histograms: Histograms) -> DataFrame:
 def _magnitude(value: Column) -> Column:
     """A bin that doubles in width away from zero, on both sides; zero has a bin to itself."""
     return F.signum(value) * F.ceil(F.log2(1 + F.abs(value.cast("double"))))
+
+
+def _quarter(share: str) -> Column:
+    return F.rint(4 * F.zeroifnull(share))

@@ -23,8 +23,9 @@ from starwright.session import materialize
 GENRE_ID = "nk_genre_id"
 LEVEL_HALF_LIFE_DAYS = 120
 SHAPE_HALF_LIFE_DAYS = 730
-RARE = 0.01
-"""Mistyped quantities and years are taken to be a smaller share than this, and must not steer the model."""
+
+FREAK_FACTOR = 5
+"""A day that earns this many times a busy day's revenue holds a typo or a one-off order, and teaches nothing."""
 
 
 def forecast_genre_revenue(
@@ -32,21 +33,19 @@ def forecast_genre_revenue(
 ) -> DataFrame:
     """Each genre's ``forecast`` for the ``days`` from ``start``, learnt from earlier sales, beside the ``actual``."""
     sold = dated_sales(open_extracts(spark, extracts), [WEB], track=[GENRE_ID]).where(F.isnotnull(GENRE_ID))
-    digits = F.floor(F.log10(1 + F.abs("amount"))).alias("digits")
-    takings = sold.groupBy(GENRE_ID, "date_", digits).agg(F.count("*").alias("lines"), revenue().alias("amount"))
-    takings = materialize(takings)
-    past = _without_typos(takings.where(F.col("date_") < start))
-    totals = materialize(_every_day(past, start))
+    daily = materialize(sold.groupBy(GENRE_ID, "date_").agg(revenue().alias("actual")))
+    past = daily.where(F.col("date_") < start).withColumn("earned", F.col("actual").cast("double"))
+    totals = materialize(_ordinary_days(past, start))
     shape = _fit_shape(totals, start)
 
-    recent = _decay(start, LEVEL_HALF_LIFE_DAYS)
-    expected = totals.agg(F.sum(recent * shape)).scalar()
-    levels = past.groupBy(GENRE_ID).agg(F.sum(recent * F.col("earned")).alias("earned"))
-    ahead = F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days - 1))))
+    recent = totals.select("date_", _decay(start, LEVEL_HALF_LIFE_DAYS).alias("weight"))
+    expected = recent.agg(F.sum(F.col("weight") * shape)).scalar()
+    weighted = F.sum(F.col("weight") * F.col("earned")).alias("earned")
+    levels = past.join(recent, "date_", "left").groupBy(GENRE_ID).agg(weighted)
     forecast = F.zeroifnull(F.try_divide("earned", expected)) * shape
     return (
-        levels.withColumn("date_", ahead)
-        .join(takings.groupBy(GENRE_ID, "date_").agg(revenue().alias("actual")), [GENRE_ID, "date_"], "left")
+        levels.withColumn("date_", F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days - 1)))))
+        .join(daily, [GENRE_ID, "date_"], "left")
         .select(GENRE_ID, "date_", as_revenue("actual").alias("actual"), forecast.alias("forecast"))
     )
 
@@ -55,23 +54,18 @@ def _decay(start: date, half_life_days: int) -> Column:
     return F.pow(0.5, F.datediff(F.lit(start), "date_") / half_life_days)
 
 
-def _without_typos(takings: DataFrame) -> DataFrame:
-    """What was ``earned``, not counting lines with two more digits than all but the rarest amounts have."""
-    usual_digits = takings.agg(F.floor(F.percentile("digits", 1 - RARE, F.col("lines")))).scalar()
-    plausible = F.when(F.col("digits") < usual_digits + 2, F.col("amount").cast("double"))
-    return takings.withColumn("earned", F.zeroifnull(plausible))
-
-
-def _every_day(past: DataFrame, start: date) -> DataFrame:
-    """What all genres ``earned`` on each day up to ``start``, days without sales included.
+def _ordinary_days(past: DataFrame, start: date) -> DataFrame:
+    """What all genres ``earned`` on each day up to ``start``: days without sales included, freak days left out.
 
     The calendar starts at a low quantile of the days, so one mistyped year doesn't add years of zeros.
     """
-    calendar = past.agg(F.percentile_approx("date_", RARE).alias("first")).select(
+    calendar = past.agg(F.percentile_approx("date_", 0.01).alias("first")).select(
         F.explode(F.sequence("first", F.lit(start - timedelta(1)))).alias("date_"), F.lit(0.0).alias("earned")
     )
-    days = past.select(*calendar.columns).union(calendar).groupBy("date_")
-    return days.agg(F.greatest(F.sum("earned"), F.lit(0.0)).alias("earned"))
+    days = past.select(*calendar.columns).union(calendar).groupBy("date_").agg(F.sum("earned").alias("earned"))
+    busy_day = days.agg(F.zeroifnull(F.percentile_approx(F.nullifzero(F.abs("earned")), 0.9))).scalar()
+    ordinary = days.where(F.abs("earned") <= FREAK_FACTOR * busy_day)
+    return ordinary.withColumn("earned", F.greatest("earned", F.lit(0.0)))
 
 
 def _fit_shape(totals: DataFrame, start: date) -> Column:

@@ -106,12 +106,13 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sample):
     assert ((found.forecast - found.actual) ** 2).sum() < 0.7 * ((repeated - found.actual) ** 2).sum()
 
 
-def test_the_forecast_follows_a_weekly_pattern_despite_a_mistyped_year_and_quantity(spark):
+def test_the_forecast_follows_a_weekly_pattern_despite_typos_and_a_one_off_rush(spark):
     def sold_on(day):
         return 30 if day.weekday() == 5 else 10
 
     days = [datetime(2024, 5, 31) - timedelta(back) for back in range(300)]
     sales = [*[(day, sold_on(day)) for day in days], (datetime(1924, 5, 1), 10), (days[3], 1_000_000)]
+    sales += [(days[20], 1)] * 500
     tables = source_tables(
         spark,
         track=[track(1, genre_id=1)],
