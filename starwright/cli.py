@@ -16,9 +16,10 @@ from pyspark.sql import SparkSession
 from starwright.history.replay import replay_history
 from starwright.model import MONEY
 from starwright.plans import warehouse
-from starwright.plans.extracts import open_extracts
+from starwright.plans.extracts import Extracts, open_extracts
 from starwright.plans.operational import update_history
 from starwright.plans.reporting import log
+from starwright.plans.sales import StoredSales
 from starwright.plans.shop_database import shop_source
 from starwright.plans.staging import ExtractRefused
 from starwright.quality.star import check_star
@@ -97,12 +98,14 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def job(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a report, audit or model over a folder of stamped history."""
-    result = pkgutil.resolve_name(f"starwright.{args.function}")(spark, args.extracts)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    """Run a one-call job over a folder of stamped history."""
+    _run_job(spark, args, args.extracts)
+
+
+def report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a report or a model over the stored facts."""
+    layers = _layers(spark, args)
+    _run_job(spark, args, StoredSales(layers.ods, layers.warehouse))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -116,6 +119,9 @@ def build_parser() -> argparse.ArgumentParser:
     connected = argparse.ArgumentParser(add_help=False)
     connected.add_argument("--jdbc-options", type=Path, help="JSON file of JDBC options, such as user and password")
     connected.add_argument("--connections", type=int, default=8, help="connections per table (default: 8)")
+    running = argparse.ArgumentParser(add_help=False)
+    running.add_argument("function", help="for example reports.revenue.daily_revenue_trend")
+    running.add_argument("--output", help="new folder for the result as Parquet (default: print the first rows)")
 
     def add(command: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
@@ -138,10 +144,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(replay, stored).add_argument("extracts", help="folder of stamped <table>.parquet")
     add(audit, stored)
     add(publish, stored, connected).add_argument("target", help="JDBC URL")
-    running = add(job)
-    running.add_argument("function", help="for example reports.revenue.daily_revenue_trend")
-    running.add_argument("extracts", help="folder of stamped <table>.parquet")
-    running.add_argument("--output", help="new folder for the result as Parquet (default: print the first rows)")
+    add(report, stored, running)
+    add(job, running).add_argument("extracts", help="folder of stamped <table>.parquet")
     return parser
 
 
@@ -154,6 +158,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     return args.command(spark, args) or 0
 
 
+def _run_job(spark: SparkSession, args: argparse.Namespace, extracts: Extracts) -> None:
+    result = pkgutil.resolve_name(f"starwright.{args.function}")(spark, extracts)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
 def _layers(spark: SparkSession, args: argparse.Namespace) -> warehouse.Layers:
     return warehouse.Layers.under(spark, args.name, args.folder)
 

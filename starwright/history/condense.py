@@ -1,0 +1,55 @@
+"""A condensed operational store, from which a build costs the same however many loads there have been.
+
+Every web load adds a full snapshot, and a build reads them all. But the latest of several rows is
+also the latest among the earlier winner and the new ones, so each snapshot needs reading only once.
+"""
+
+from __future__ import annotations
+
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starwright.defaults import EARLIER_RUN_DATE
+from starwright.model import WEB, WEB_TABLES
+from starwright.operators.joins import union_by_name
+from starwright.operators.snapshots import keep_first, latest_per_key
+from starwright.plans.extracts import Extracts, open_extracts, stamped_after, stamped_before
+from starwright.schema import STAMP
+from starwright.session import concurrently
+from starwright.sources.catalog import Layer
+from starwright.sources.tables import Tables
+
+
+def condense_new_loads(ods: Tables, condensed: Layer) -> None:
+    """Fold the web snapshots that ``condensed`` hasn't seen into it; ``build_star`` gives the same star from either.
+
+    It keeps each id's latest row, and each day's earliest invoice for the date dimension. Old
+    snapshots are not read again, so a price list must be applied to both layers.
+    """
+
+    def fold(name: str) -> None:
+        table = condensed.ensure(WEB_TABLES[name].stamped())
+        unseen = stamped_after(ods, table.greatest(STAMP))[name]
+        rows = union_by_name([table.read(), unseen]).select(*table.spec.columns)
+        kept = latest_per_key(rows, table.spec.key)
+        table.overwrite(_with_day_openers(kept, rows) if name == WEB.invoices else kept)
+
+    concurrently(condensed.spark, {name: partial(fold, name) for name in WEB_TABLES})
+
+
+def _with_day_openers(kept: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Add each day's earliest invoice. If it is a latest row too it is there twice, which no load minds."""
+    dated = invoices.withColumn("day", F.col("invoice_date").cast("date")).where(F.isnotnull("day"))
+    return kept.unionByName(keep_first(dated, ["day"], ["invoice_date", STAMP]).drop("day"))
+
+
+def condense_ods(spark: SparkSession, extracts: Extracts, first_run: date = EARLIER_RUN_DATE) -> DataFrame:
+    """Condense the loads before ``first_run``, fold in the later ones, and count the rows kept from each load."""
+    tables, condensed = open_extracts(spark, extracts), Layer.scratch(spark, "condensed")
+    condense_new_loads(stamped_before(tables, first_run), condensed)
+    condense_new_loads(tables, condensed)
+    kept = union_by_name(condensed[name].select(F.lit(name).alias("table_name"), STAMP) for name in WEB_TABLES)
+    return kept.groupBy(*kept.columns).agg(F.count("*").alias("rows_kept"))

@@ -13,12 +13,20 @@ from starwright.history.timeline import runs_within, sale_periods
 from starwright.model import STORE, ids
 from starwright.operators.joins import union_by_name
 from starwright.operators.snapshots import latest_per_key, load_times, stamp_array
-from starwright.plans.extracts import Extracts, latest, open_extracts, per_load, renamed_fields, stamped_through
+from starwright.plans.extracts import (
+    Extracts,
+    latest,
+    open_extracts,
+    per_load,
+    renamed_fields,
+    stamped_after,
+    stamped_through,
+)
 from starwright.plans.sales import INVOICE_COLUMNS, LINE_COLUMNS, LINE_ID, resolve_lines
 from starwright.schema import STAMP, Field, TableSpec
 from starwright.session import materialize
 from starwright.sources.catalog import Layer
-from starwright.sources.tables import Tables, filtered
+from starwright.sources.tables import Tables
 
 _TRIED_LINE = [*renamed_fields(STORE.lines), Field("first_seen", "timestamp_ntz"), Field("attempts", "int")]
 LOADED_LINES = TableSpec(
@@ -38,8 +46,7 @@ def retry_lines(tables: Tables, warehouse: Layer) -> None:
     extract. Loaded lines are stored before the parked ones are replaced, so a stop loses nothing.
     """
     loaded, parked = warehouse.ensure(LOADED_LINES), warehouse.ensure(PARKED_LINES)
-    last_run = parked.greatest("last_tried")
-    due = tables if last_run is None else filtered(tables, F.col(STAMP) > wall_clock(last_run))
+    due = stamped_after(tables, parked.greatest("last_tried"))
     runs = load_times(due[STORE.invoices], due[STORE.lines])
     if not runs:
         return

@@ -65,6 +65,11 @@ def stamped_through(tables: Tables, moment: datetime) -> Tables:
     return filtered(tables, F.col(STAMP) <= wall_clock(moment))
 
 
+def stamped_after(tables: Tables, moment: datetime | None) -> Tables:
+    """The rows of the loads after ``moment``; all rows if there is none."""
+    return tables if moment is None else filtered(tables, F.col(STAMP) > wall_clock(moment))
+
+
 def stamped_at(tables: Tables, moment: datetime) -> Tables:
     """The rows of one load."""
     return filtered(tables, F.col(STAMP) == wall_clock(moment))

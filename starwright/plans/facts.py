@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.defaults import RUN_DATE
@@ -31,6 +31,7 @@ from starwright.plans.sales import (
     resolve_lines,
     unidentified_lines,
 )
+from starwright.plans.star import in_channel
 from starwright.plans.tracks import load_tracks
 from starwright.schema import STAMP
 from starwright.session import concurrently
@@ -47,11 +48,6 @@ def open_facts(warehouse: Layer) -> Table:
     return facts
 
 
-def in_channel(channel: Channel) -> Column:
-    """Whether a fact belongs to the channel. Facts stored before there were channels are web sales."""
-    return F.coalesce(CHANNEL, F.lit(WEB.name)) == channel.name
-
-
 def key_maps(warehouse: Tables) -> tuple[DataFrame, DataFrame]:
     """The stored surrogate key of each track, at its newest version, and of each customer."""
     tracks = active_versions(warehouse[DIM_TRACK.name]).select("nk_track_id", "tk_track")

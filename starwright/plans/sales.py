@@ -7,6 +7,7 @@ the invoices, which keeps the billing text out of that shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from starwright.functions.money import line_amount
 from starwright.model import CHANNEL, CHANNELS, Channel
 from starwright.operators.joins import lookup, union_by_name
 from starwright.plans.extracts import latest, renamed
+from starwright.plans.star import facts_with, in_channel
 from starwright.sources.tables import Tables
 
 ACCEPTED = "accepted"
@@ -24,6 +26,21 @@ INVOICE_COLUMNS = ["nk_customer_id", "invoice_date"]
 BILLING_COLUMNS = ["billing_address", "billing_city", "billing_country", "billing_postal_code"]
 
 
+@dataclass(frozen=True)
+class StoredSales:
+    """An operational store together with its star, to give to a report in place of the extracts.
+
+    The report then reads the stored facts instead of working out the sales again, and so also sees
+    the store's older sales, which the operational store no longer holds.
+    """
+
+    ods: Tables
+    warehouse: Tables
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.ods[name]
+
+
 def measures() -> dict[str, Column]:
     """What a line joined to its invoice adds to a fact: its day and its amount at the price paid."""
     return {"date_": F.col("invoice_date").cast("date"), "amount": line_amount()}
@@ -36,11 +53,13 @@ def invoiced_lines(
     customers = latest(tables, "web_customer", customer)
 
     def of_channel(channel: Channel) -> DataFrame:
+        if isinstance(tables, StoredSales):
+            facts = facts_with(tables.warehouse, ["nk_track_id"], ["nk_customer_id", *customer])
+            return facts.where(in_channel(channel))
         invoices = latest(tables, channel.invoices, [*INVOICE_COLUMNS, *invoice])
-        lines = _join_invoices(latest(tables, channel.lines, LINE_COLUMNS), invoices, customers)
-        return lines.withColumn(CHANNEL, F.lit(channel.name))
+        return _join_invoices(latest(tables, channel.lines, LINE_COLUMNS), invoices, customers)
 
-    return union_by_name(of_channel(channel) for channel in channels)
+    return union_by_name(of_channel(channel).withColumn(CHANNEL, F.lit(channel.name)) for channel in channels)
 
 
 def sales(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 STAMP = "date_integration"
 """The column that holds the time of the load that brought a row."""
 
-RUN_TIME = "localtimestamp()"
+NOW = "localtimestamp()"
 """The default of a column that takes the time of the run when a batch omits it."""
 
 
@@ -62,7 +62,7 @@ class TableSpec:
 
     def stamped(self) -> TableSpec:
         """This table with the load stamp as its last column."""
-        return replace(self, fields=[*self.fields, Field(STAMP, "timestamp_ntz", default=RUN_TIME)])
+        return replace(self, fields=[*self.fields, Field(STAMP, "timestamp_ntz", default=NOW)])
 
 
 def conform(rows: DataFrame, fields: Sequence[Field], run_time: datetime | None = None) -> DataFrame:
@@ -76,7 +76,7 @@ def conform(rows: DataFrame, fields: Sequence[Field], run_time: datetime | None
     def value(column: Field) -> str:
         if column.name.lower() in supplied:
             return supplied[column.name.lower()]
-        if column.default == RUN_TIME and run_time is not None:
+        if column.default == NOW and run_time is not None:
             return f"'{run_time.isoformat()}'"
         return column.default or "NULL"
 

@@ -19,7 +19,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.schema import RUN_TIME, Field, TableSpec, conform, quoted
+from starwright.schema import NOW, Field, TableSpec, conform, quoted
 from starwright.session import concurrently, shared_folder
 
 _LAST_KEY_PROPERTY = "starwright.last_key"
@@ -109,7 +109,7 @@ class Table:
         """Declare the table over ``folder``. Constant defaults go in the catalog, so SQL inserts get them too."""
         spec = self.spec
         columns = [
-            column.ddl if column.default in (None, RUN_TIME) else f"{column.ddl} DEFAULT {column.default}"
+            column.ddl if column.default in (None, NOW) else f"{column.ddl} DEFAULT {column.default}"
             for column in spec.fields
         ]
         options = [f"{_literal(name)} {_literal(value)}" for name, value in spec.read_options.items()]
@@ -171,10 +171,17 @@ class Table:
 
     def greatest(self, column: str) -> object | None:
         """The greatest stored value of a column, or ``None``."""
-        return self.read().agg(F.max(column)).first()[0]
+        return None if self.is_empty() else self.read().agg(F.max(column)).first()[0]
 
     def last_key(self) -> int:
-        """The greatest surrogate key issued so far, 0 if none was."""
+        """The greatest surrogate key issued so far, 0 if none was.
+
+        Spark reads a table whose folder has vanished as empty, which would have keys issued twice.
+        """
+        for folder in self._live_folders():
+            file_system, path = _hadoop_path(self.spark, folder)
+            if not file_system.exists(path):
+                raise FileNotFoundError(f"{self.name} has lost its folder {folder}")
         reserved = self._describe().get("table_properties", {}).get(_LAST_KEY_PROPERTY, 0)
         return max(self.greatest(self.spec.key[0]) or 0, int(reserved))
 
@@ -187,9 +194,7 @@ class Table:
 
         Ask only while no load is running: a folder that is still being written is listed too.
         """
-        column = self.partition_column
-        clauses = ["", *[_partition_clause(column, value) for value in self._partitions()]] if column else [""]
-        in_use = {part for clause in clauses for part in self._describe(clause)["location"].split("/")}
+        in_use = {part for folder in self._live_folders() for part in folder.split("/")}
         return [f"{self._root}/{name}" for name in _subfolders(self.spark, self._root) if name not in in_use]
 
     def new_folder(self) -> str:
@@ -207,7 +212,12 @@ class Table:
         return folder
 
     def _describe(self, partition_clause: str = "") -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} {partition_clause} AS JSON").first()[0])
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} {partition_clause} AS JSON").collect()[0][0])
+
+    def _live_folders(self) -> list[str]:
+        column = self.partition_column
+        partitions = [_partition_clause(column, value) for value in self._partitions()] if column else []
+        return [self._describe(clause)["location"] for clause in ["", *partitions]]
 
     def _stored_fields(self) -> list[Field]:
         defaults = {column.name.lower(): column.default for column in self.spec.fields}

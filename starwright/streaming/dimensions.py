@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starwright.functions.dates import wall_clock
 from starwright.model import MONEY, VALIDITY, ids, texts
 from starwright.operators.joins import lookup, union_by_name
 from starwright.operators.sequences import assign_surrogate_keys
@@ -16,7 +15,7 @@ from starwright.operators.snapshots import latest_per_key
 from starwright.operators.versions import apply_versions, open_versions
 from starwright.plans.customers import EMPLOYEE_COLUMNS
 from starwright.plans.dimensions import active_versions
-from starwright.plans.extracts import Extracts, latest, open_extracts, per_load, renamed, renamed_fields
+from starwright.plans.extracts import Extracts, latest, open_extracts, per_load, renamed, renamed_fields, stamped_after
 from starwright.plans.tracks import TRACKED
 from starwright.schema import STAMP, Field, TableSpec
 from starwright.session import materialize
@@ -70,10 +69,7 @@ def merge_track_batch(table: Table, batch: DataFrame) -> None:
     """Store the versions that a batch of whole loads opens. Loads that already opened a version are skipped."""
     stored = table.read()
     active = active_versions(stored)
-    merged_up_to = table.greatest(STAMP)
-    if merged_up_to is not None:
-        batch = batch.where(F.col(STAMP) > wall_clock(merged_up_to))
-    incoming = per_load({"track": batch}, "track", ["track_name", *TRACKED])
+    incoming = per_load(stamped_after({"track": batch}, table.greatest(STAMP)), "track", ["track_name", *TRACKED])
     earlier_versions = active.select("nk_track_id", F.col("version_no").alias("earlier_versions"))
     opened = materialize(
         open_versions(incoming, "nk_track_id", TRACKED, active)

@@ -40,10 +40,12 @@ def test_ingest_build_reprice_add_the_store_and_publish(spark, tmp_path):
         run("ingest-web", source, "--run-time", "2024-03-01 08:00:00"),
         run("build", "--run-date", "2024-03-01"),
         run("audit"),
+        run("report", "reports.revenue.daily_revenue_trend", "--output", tmp_path / "trend"),
         run("publish", target),
         run("reset"),
     ]
-    assert statuses == [0] * 6 + [DATA_REFUSED] + [0] * 6
+    assert statuses == [0] * 6 + [DATA_REFUSED] + [0] * 7
+    assert rows_of(spark.read.parquet(str(tmp_path / "trend")), "canal_vente") == [("magasin",), ("web",)]
     published = Database(spark, target)
     prices = [(1, Decimal("0.99"), 0), (2, Decimal("0.49"), 0), (3, Decimal("0.99"), 1)]
     assert rows_of(published["dim_track"], "tk_track", "track_unitprice", "is_active") == prices

@@ -80,6 +80,14 @@ def test_unreadable_facts_are_not_taken_for_none(layer, shop):
         append_facts(shop(), layer)
 
 
+def test_facts_whose_folder_is_gone_are_not_taken_for_none(spark, layer, shop, tmp_path):
+    append_facts(shop(), layer)
+    partition = f"{layer.qualify('fact_sales')} PARTITION ({CHANNEL} = 'magasin')"
+    spark.sql(f"ALTER TABLE {partition} SET LOCATION '{tmp_path / 'nowhere'}'")
+    with pytest.raises(FileNotFoundError, match="has lost its folder"):
+        append_facts(shop(), layer)
+
+
 def test_store_orphans_enter_later_while_loaded_lines_never_change(spark, layer):
     tables = source_tables(
         spark,

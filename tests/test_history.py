@@ -2,6 +2,7 @@
 
 import pytest
 
+from starwright.history.condense import condense_new_loads
 from starwright.history.corrections import merge_corrections, store_corrections_merge
 from starwright.history.replay import replay_history, replay_warehouse_history
 from starwright.history.retries import PARKED_LINES, late_dimension_retry, retry_lines, retry_status
@@ -76,3 +77,13 @@ def test_a_compacted_history_restores_every_distinct_row(spark, layer, awkward):
     invoices = open_extracts(spark, awkward)["web_invoice"]
     assert compact_history(invoices, layer, "invoices").count() < invoices.distinct().count()
     assert rows_of(restore_history(layer, "invoices")) == rows_of(invoices.distinct())
+
+
+def test_a_condensed_store_builds_the_same_star_as_the_whole_history(spark, layer, awkward):
+    tables, stars = open_extracts(spark, awkward), [Layer.scratch(spark), Layer.scratch(spark)]
+    for loads in (stamped_through(tables, WEB_LOADS[1]), tables, tables):
+        condense_new_loads(loads, layer)
+    for ods, star in zip((tables, layer), stars):
+        build_star(ods, star, WEB_LOADS[-1].date())
+    assert layer["web_invoice_line"].count() < tables["web_invoice_line"].count() / 2
+    assert rows_of(table_fingerprints(stars[0])) == rows_of(table_fingerprints(stars[1]))
