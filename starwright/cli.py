@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from starwright.history.replay import replay_history
-from starwright.model import MONEY
+from starwright.model import MONEY, SOURCE_TABLES, WAREHOUSE_TABLES
 from starwright.plans import warehouse
 from starwright.plans.extracts import Extracts, open_extracts
 from starwright.plans.operational import update_history
@@ -97,6 +97,15 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse.publish_star(_layers(spark, args).warehouse, _database(spark, args.target, args))
 
 
+def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that no table uses any more, for a retention policy. No load may be running."""
+    layers = _layers(spark, args)
+    for layer in (layers.staging, layers.ods, layers.warehouse):
+        for name, spec in (SOURCE_TABLES | WAREHOUSE_TABLES).items():
+            for folder in layer.ensure(spec).superseded_folders() if name in layer else []:
+                print(folder)
+
+
 def job(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a one-call job over a folder of stamped history."""
     _run_job(spark, args, args.extracts)
@@ -144,6 +153,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(replay, stored).add_argument("extracts", help="folder of stamped <table>.parquet")
     add(audit, stored)
     add(publish, stored, connected).add_argument("target", help="JDBC URL")
+    add(superseded, stored)
     add(report, stored, running)
     add(job, running).add_argument("extracts", help="folder of stamped <table>.parquet")
     return parser

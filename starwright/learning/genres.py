@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators.joins import lookup
@@ -54,12 +54,13 @@ def _tallies(clues: DataFrame) -> DataFrame:
     """Per clue, a ``tally`` of its tracks that have a genre and of its two commonest genres.
 
     Leaving one track out can only promote the runner-up, so two are all that any vote needs.
+    Tracks are counted first, so a clue's group holds one row per genre.
     """
     counts = clues.where(F.isnotnull(GENRE_ID)).groupBy("clue", GENRE_ID).agg(F.count("*").alias("tracks"))
-    place = F.row_number().over(Window.partitionBy("clue").orderBy(F.desc("tracks"), GENRE_ID))
-    leaders = F.collect_list(F.when(F.col("place") <= 2, F.struct(F.col(GENRE_ID).alias("genre"), "tracks")))
+    entry = F.struct((-F.col("tracks")).alias("minus_tracks"), F.col(GENRE_ID).alias("genre"))
+    leaders = F.slice(F.sort_array(F.collect_list(entry)), 1, 2)
     tally = F.struct(F.sum("tracks").alias("tracks"), leaders.alias("leaders"))
-    return counts.withColumn("place", place).groupBy("clue").agg(tally.alias("tally"))
+    return counts.groupBy("clue").agg(tally.alias("tally"))
 
 
 def _vote() -> Column:
@@ -69,9 +70,9 @@ def _vote() -> Column:
     """
 
     def without_this_track(leader: Column) -> Column:
-        others = leader["tracks"] - leader["genre"].eqNullSafe(F.col(GENRE_ID)).cast("int")
-        return F.struct((-others).alias("fewer"), leader["genre"].alias("genre"))
+        is_own = leader["genre"].eqNullSafe(F.col(GENRE_ID))
+        return leader.withField("minus_tracks", leader["minus_tracks"] + is_own.cast("int"))
 
     best = F.array_min(F.transform("tally.leaders", without_this_track))
-    share = -best["fewer"] / (F.col("tally.tracks") - F.isnotnull(GENRE_ID).cast("int") + 1)
-    return F.when(best["fewer"] < 0, F.struct(best["genre"].alias("genre"), share.alias("share")))
+    share = -best["minus_tracks"] / (F.col("tally.tracks") - F.isnotnull(GENRE_ID).cast("int") + 1)
+    return F.when(best["minus_tracks"] < 0, F.struct(best["genre"].alias("genre"), share.alias("share")))

@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins and aggregations.
 
 Neighbourhoods are never gathered into one row or task, so a hub costs no more than its edges.
-Progress is checkpointed, which keeps plans short and survives the loss of executors.
+Progress is written to the shared folder, which keeps plans short and survives the loss of executors.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.joins import lookup
-from starwright.session import materialize
+from starwright.session import materialize, written
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
@@ -23,9 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    links = materialize(links.where(F.col("high") != F.col("low")).distinct())
+    links = written(links.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(links):
-        links = materialize(_link_lower_neighbours(_link_higher_neighbours(links)))
+        links = written(_link_lower_neighbours(_link_higher_neighbours(links)))
     return links.toDF("node", "component")
 
 
@@ -59,14 +59,14 @@ def ancestors(parents: DataFrame) -> DataFrame:
     """
     # ``beyond`` is the known parent of a path's end, where the path can be continued.
     known = lookup(parents, parents.select(F.col("node").alias("parent"), F.col("node").alias("beyond")), "parent")
-    paths = materialize(known.select("node", F.col("node").alias("ancestor"), F.lit(0).alias("steps"), "beyond"))
+    paths = written(known.select("node", F.col("node").alias("ancestor"), F.lit(0).alias("steps"), "beyond"))
     reach = 1
     while not (longest := paths.where((F.col("steps") == reach - 1) & F.isnotnull("beyond"))).isEmpty():
         starts = longest.select("node", F.col("beyond").alias("via"))
         continued = lookup(starts, paths.withColumnRenamed("node", "via"), "via", "inner")
         longer = continued.drop("via").withColumn("steps", F.col("steps") + reach)
         shortest = paths.unionByName(longer).groupBy("node", "ancestor", "beyond").agg(F.min("steps").alias("steps"))
-        paths, reach = materialize(shortest), 2 * reach
+        paths, reach = written(shortest), 2 * reach
     return paths.select("node", "ancestor", "steps", F.isnull("beyond").alias("is_root"))
 
 

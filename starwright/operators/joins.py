@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwright.schema import quoted
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", where: Column | None = None
@@ -25,10 +27,10 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     theirs = {key: f"_their_{key}" for key in keys}
-    conditions = [F.greatest(key, key) == F.greatest(their, their) for key, their in theirs.items()]
-    if where is not None:
-        conditions.append(where)
-    return rows.join(table.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())
+    pairs = [(quoted(key), quoted(their)) for key, their in theirs.items()]
+    same_keys = F.expr(" AND ".join(f"greatest({a}, {a}) = greatest({b}, {b})" for a, b in pairs))
+    condition = same_keys if where is None else same_keys & where
+    return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
 def flatten_snowflake(base: DataFrame, parents: Iterable[tuple[DataFrame, str]]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.labels import differing_fields
 from starwright.operators.joins import union_by_name
-from starwright.schema import STAMP
+from starwright.schema import STAMP, quoted
 
 
 def keep_last(
@@ -35,8 +35,9 @@ def keep_last(
         return rows.select(*key).distinct()
     ranking = [*order_by, *[name for name in others if name not in order_by]]
     deciding = ranking[: max((ranking.index(name) + 1 for name in wanted), default=0)]
-    best = rows.groupBy(*key).agg(F.max(F.struct(*deciding)).alias("_row"), *also)
-    return best.select(*key, *[F.col("_row")[name].alias(name) for name in wanted], *best.columns[len(key) + 1 :])
+    best = rows.groupBy(*key).agg(F.expr(f"max(struct({', '.join(map(quoted, deciding))})) AS _row"), *also)
+    aggregates = best.columns[len(key) + 1 :]
+    return best.selectExpr(*map(quoted, key), *[f"_row.{quoted(name)}" for name in wanted], *map(quoted, aggregates))
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:

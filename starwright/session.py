@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +58,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for loops: the rows are written as Parquet and read back, and removed at exit.
+
+    A checkpoint keeps the planner's size estimate. Every self-join multiplies that by itself, and after
+    a dozen iterations planning stalls on numbers with millions of digits. Files have their true size.
+    """
+    spark = rows.sparkSession
+    folder = f"{shared_folder(spark)}/iteration_{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    file_system, path = hadoop_path(spark, folder)
+    file_system.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def hadoop_path(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
+    """The file system and the path of a folder, on any storage that Spark can reach."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def concurrently(spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
     """Submit independent Spark actions together, so that small tables don't idle the cluster.
 

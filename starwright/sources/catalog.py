@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.schema import NOW, Field, TableSpec, conform, quoted
-from starwright.session import concurrently, shared_folder
+from starwright.session import concurrently, hadoop_path, shared_folder
 
 _LAST_KEY_PROPERTY = "starwright.last_key"
 
@@ -31,7 +31,7 @@ class Layer:
     def __init__(self, spark: SparkSession, name: str, folder: str):
         self.spark = spark
         self.name = name
-        file_system, path = _hadoop_path(spark, folder)
+        file_system, path = hadoop_path(spark, folder)
         self.folder = file_system.makeQualified(path).toString()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {_literal(self.folder)}")
 
@@ -179,7 +179,7 @@ class Table:
         Spark reads a table whose folder has vanished as empty, which would have keys issued twice.
         """
         for folder in self._live_folders():
-            file_system, path = _hadoop_path(self.spark, folder)
+            file_system, path = hadoop_path(self.spark, folder)
             if not file_system.exists(path):
                 raise FileNotFoundError(f"{self.name} has lost its folder {folder}")
         reserved = self._describe().get("table_properties", {}).get(_LAST_KEY_PROPERTY, 0)
@@ -200,7 +200,7 @@ class Table:
     def new_folder(self) -> str:
         """Make an empty folder for one state of the table; names sort by time."""
         folder = f"{self._root}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        file_system, path = _hadoop_path(self.spark, folder)
+        file_system, path = hadoop_path(self.spark, folder)
         file_system.mkdirs(path)
         return folder
 
@@ -259,12 +259,6 @@ def _partition_clause(column: str, value: str) -> str:
     return f"PARTITION ({quoted(column)} = {_literal(value)})"
 
 
-def _hadoop_path(spark: SparkSession, folder: str):
-    """The file system and path of a folder on any storage that Spark can reach."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
 def _subfolders(spark: SparkSession, folder: str) -> list[str]:
-    file_system, path = _hadoop_path(spark, folder)
+    file_system, path = hadoop_path(spark, folder)
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path) if entry.isDirectory())

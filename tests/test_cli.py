@@ -10,7 +10,7 @@ from tests.shop import customer, invoice, line, track
 from tests.support import data_folder, rows_of, source_tables
 
 
-def test_ingest_build_reprice_add_the_store_and_publish(spark, tmp_path):
+def test_ingest_build_reprice_add_the_store_and_publish(spark, tmp_path, capsys):
     name = f"shop_{uuid.uuid4().hex}"
 
     def run(command, *arguments):
@@ -52,6 +52,13 @@ def test_ingest_build_reprice_add_the_store_and_publish(spark, tmp_path):
     assert rows_of(published["fact_sales"], "tk_sales", "canal_vente", "tk_track") == [(1, "web", 3), (2, "magasin", 2)]
     assert spark.table(f"{name}_warehouse.fact_sales").count() == 0
 
+    capsys.readouterr()
+    assert run("superseded") == 0
+    expired = tuple(capsys.readouterr().out.split())
+    live = [file.replace("file://", "file:") for file in spark.table(f"{name}_ods.track").inputFiles()]
+    assert any("/ods/track/" in folder for folder in expired)
+    assert live and not any(file.startswith(expired) for file in live)
+
 
 def test_a_job_runs_by_name(spark, tmp_path):
     job, output = "quality.reconciliation.referential_integrity_audit", str(tmp_path / "result")

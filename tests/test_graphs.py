@@ -27,6 +27,11 @@ def test_components_of_a_long_chain_a_hub_and_loose_edges(spark):
     assert rows_of(found) == sorted((node, label) for node, label in labels.items() if node != label)
 
 
+def test_a_chain_of_fifty_thousand_is_one_component(spark):
+    chain = spark.range(50_000).withColumn("next", F.col("id") + 1)
+    assert rows_of(connected_components(chain).groupBy("component").count()) == [(0, 50_000)]
+
+
 def test_ancestors_in_chains_cycles_and_under_unknown_parents(spark):
     parents = {**{node: node - 1 for node in range(1, 20)}, 0: None, 30: 31, 31: 32, 32: 30, 33: 30, 40: 40, 50: 99}
     expected = []

@@ -134,10 +134,17 @@ def test_a_database_round_trip_loses_nothing_and_keeps_the_definition(spark, dat
     assert database.reload(rows, "sales", batch_size=7) == len(records)
     assert database["sales"].dtypes == [*rows.dtypes, ("spare", "int")]
     assert database["sales"].rdd.getNumPartitions() == 3
-    for extracted in (database["sales"], database.scan_table("sales"), database.scan_table("sales", "id", (0, 3))):
+    for extracted in (database["sales"], database.scan_table("sales"), database.scan_table("sales", "id", [0, 3])):
         assert rows_of(extracted.drop("spare")) == in_order(records)
 
 
+def test_a_stray_high_id_does_not_put_a_whole_table_in_one_range(spark, database):
+    database.replace(items(spark, *[(id_, "a") for id_ in (*range(299), 2**50)]), "items")
+    sizes = [size for _, size in rows_of(database["items"].groupBy(F.spark_partition_id()).count())]
+    assert sizes == pytest.approx([100, 100, 100], abs=20)
+    assert database["items"].where("id > 5").count() == 294
+
+
 def test_the_database_evaluates_a_query(spark, database):
     database.append(items(spark), "items")
     assert rows_of(database.scan_table("items", "id")) == []
