@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import wall_clock
 from starwright.history.timeline import runs_within, sale_periods
 from starwright.model import STORE, ids
-from starwright.operators.joins import union_by_name
+from starwright.operators.joins import union_by_name, unseen
 from starwright.operators.snapshots import latest_per_key, load_times, stamp_array
 from starwright.plans.extracts import (
     Extracts,
@@ -51,7 +51,7 @@ def retry_lines(tables: Tables, warehouse: Layer) -> None:
     if not runs:
         return
     waiting = parked.read().drop("outcome").withColumnRenamed("last_tried", STAMP)
-    pending = union_by_name([waiting, per_load(due, STORE.lines)]).join(loaded.read(), LINE_ID, "anti")
+    pending = unseen(union_by_name([waiting, per_load(due, STORE.lines)]), loaded.read(), [LINE_ID])
     tried = materialize(_try_lines(pending, stamped_through(tables, runs[-1]), runs))
     loaded.append(tried.where(F.isnotnull("sale")).select(LINE_ID, "first_seen", "attempts", "sale.*"))
     parked.overwrite(tried.where(F.isnull("sale")).withColumn("last_tried", wall_clock(runs[-1])))

@@ -41,6 +41,16 @@ def flatten_snowflake(base: DataFrame, parents: Iterable[tuple[DataFrame, str]])
     return reduce(lambda rows, parent: lookup(rows, *parent), parents, base)
 
 
+def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key is not among the ``stored`` ones.
+
+    Stored rows below the least incoming value of the first key column cannot match. That bound
+    reaches the scan, so with ids that rise over time a small delta reads only the recent files.
+    """
+    lowest = rows.agg(F.min(key[0])).scalar()
+    return rows.join(stored.where(F.col(key[0]) >= lowest), list(key), "anti")
+
+
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, repeats kept; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starwright.defaults import RUN_DATE
 from starwright.model import CHANNEL, DIM_CUSTOMER, DIM_TRACK, FACT_SALES, STORE, WEB, Channel
-from starwright.operators.joins import union_by_name
+from starwright.operators.joins import union_by_name, unseen
 from starwright.operators.sequences import assign_surrogate_keys
 from starwright.operators.versions import by_load
 from starwright.plans.customers import load_customers
@@ -120,7 +120,7 @@ def as_facts(sold: DataFrame, channel: Channel) -> DataFrame:
 
 def not_loaded(lines: DataFrame, facts: DataFrame, channel: Channel) -> DataFrame:
     """The lines that have no fact in this channel. The same id in another channel is another sale."""
-    return lines.join(facts.where(in_channel(channel)), LINE_ID, "anti")
+    return unseen(lines, facts.where(in_channel(channel)), [LINE_ID])
 
 
 def _append(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starwright.model import CHANNEL, MONEY, STORE, ids
-from starwright.operators.joins import lookup
+from starwright.operators.joins import lookup, unseen
 from starwright.operators.sequences import assign_surrogate_keys
 from starwright.plans.dates import add_new_dates
 from starwright.plans.extracts import Extracts, latest, open_extracts, per_load
@@ -45,7 +45,7 @@ def load_line_batch(batch: DataFrame, ods: Tables, warehouse: Layer) -> Counts:
     invoices = lookup(ods[STORE.invoices], batch.select("invoice_id").distinct(), "invoice_id", "semi")
     facts, arrived = warehouse.ensure(LIVE_STORE_SALES), {STORE.lines: batch, STORE.invoices: invoices}
     lines = resolve_lines(
-        per_load(arrived, STORE.lines, LINE_COLUMNS).join(facts.read(), LINE_ID, "anti"),
+        unseen(per_load(arrived, STORE.lines, LINE_COLUMNS), facts.read(), [LINE_ID]),
         latest(arrived, STORE.invoices, INVOICE_COLUMNS),
         latest(ods, "track", []),
         latest(ods, "web_customer", []),

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starwright.functions.dates import hour_start, weekday_name
 from starwright.functions.money import REVENUE_TYPE
 from starwright.model import MONEY, STORE, ids
-from starwright.operators.joins import lookup, union_by_name
+from starwright.operators.joins import lookup, union_by_name, unseen
 from starwright.plans.extracts import Extracts, first_seen, open_extracts
 from starwright.schema import STAMP, Field, TableSpec
 from starwright.sources.catalog import Layer, Table
@@ -64,14 +64,14 @@ def add_takings(batch: DataFrame, batch_id: int, warehouse: Layer) -> None:
         return
     arrived = batch.select("invoice_id", "invoice_date", F.col("total").try_cast(MONEY)).dropna().distinct()
     earlier = receipts.read().where(F.col(BATCH_ID) < batch_id)
-    unseen = receipts.overwrite_partition(arrived.join(earlier, arrived.columns, "anti"), batch_id).select(
+    added = receipts.overwrite_partition(unseen(arrived, earlier, arrived.columns), batch_id).select(
         hour_start(F.col("invoice_date")).alias("hour_start"),
         F.lit(1).alias("receipts"),
         F.col("total").alias("takings"),
         F.col("total").alias("largest"),
     )
     hourly.overwrite(
-        union_by_name([hourly.read(), unseen])
+        union_by_name([hourly.read(), added])
         .groupBy("hour_start")
         .agg(*[F.sum(name).alias(name) for name in ("receipts", "takings")], F.max("largest").alias("largest"))
         .withColumns({"weekday": weekday_name("hour_start"), BATCH_ID: F.lit(batch_id)})

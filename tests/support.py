@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import inspect
-import io
 import os
 import pkgutil
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
 from importlib import import_module
 from pathlib import Path
 
@@ -98,9 +96,7 @@ def _tuples(table: pa.Table) -> list[tuple]:
 
 def final_plan(frame: DataFrame) -> str:
     """The physical plan as text; after an action on ``frame``, the one that really ran."""
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue().split("== Initial Plan ==")[0]
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def library_jobs() -> list[Callable]:

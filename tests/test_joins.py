@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starwright.operators.joins import flatten_snowflake, lookup, union_by_name, update_by_key
+from starwright.operators.joins import flatten_snowflake, lookup, union_by_name, unseen, update_by_key
 from starwright.plans.reporting import as_frame
 from tests.support import final_plan, rows_of
 
@@ -36,6 +36,12 @@ def test_flattening_keeps_rows_whose_parents_are_missing(spark):
     assert rows_of(flat) == [(1, 10, 100, "x"), (2, 11, 999, None), (3, 99, None, None), (4, None, None, None)]
 
 
+@pytest.mark.parametrize("ids", [[950, 999, 1000, None], [-1, 0], [None], []])
+def test_unseen_rows_are_those_of_a_plain_anti_join(spark, ids):
+    incoming, stored = as_frame(spark, [(id_,) for id_ in ids], "id bigint"), spark.range(1000)
+    assert rows_of(unseen(incoming, stored, ["id"])) == rows_of(incoming.join(stored, "id", "anti"))
+
+
 def test_a_union_keeps_repeats_and_fills_missing_columns(spark):
     left, right = as_frame(spark, [(1, 2)], "a int, b int"), as_frame(spark, [(2,)], "b int")
     assert rows_of(union_by_name([left, right, left])) == [(None, 2), (1, 2), (1, 2)]

@@ -3,11 +3,12 @@ from decimal import Decimal
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starwright.operators.sequences import assign_surrogate_keys, rank_with_running_total
 from starwright.plans.reporting import as_frame
-from tests.support import final_plan, rows_of
+from tests.support import UNSCALABLE, final_plan, rows_of
 
 
 @pytest.mark.parametrize("partitions", [1, 13])
@@ -39,4 +40,8 @@ def test_a_running_total_carries_over_between_ranges(spark, at_scale):
     ranked = rank_with_running_total(rows, [F.desc("id")], "amount", "place", "total")
     totals = accumulate(amount or 0 for _, amount in reversed(records))
     assert rows_of(ranked, "place", "total") == list(enumerate(totals, 1))
-    assert "SinglePartition" not in final_plan(ranked)
+    assert not UNSCALABLE.search(final_plan(ranked))
+
+    in_one_task = rows.select(F.sum("amount").over(Window.orderBy(F.desc("id"))))
+    in_one_task.collect()
+    assert UNSCALABLE.search(final_plan(in_one_task))
