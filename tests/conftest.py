@@ -21,7 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(home / "catalog"),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={home}",
         "spark.ui.showConsoleProgress": "false",
     }
     session = session_builder("tests").master("local[*]").config(map=settings).getOrCreate()
