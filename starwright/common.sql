@@ -6,7 +6,9 @@ latest_artist AS (
 ),
 latest_album AS (
     FROM album
-    QUALIFY row_number() OVER (PARTITION BY album_id ORDER BY date_integration DESC, album_title DESC, artist_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY album_id ORDER BY date_integration DESC, album_title DESC, artist_id DESC
+    ) = 1
 ),
 latest_code AS (
     FROM track_code
@@ -15,7 +17,8 @@ latest_code AS (
 latest_employee AS (
     FROM employee
     QUALIFY row_number() OVER (
-        PARTITION BY employee_id ORDER BY date_integration DESC, first_name DESC, last_name DESC, title DESC, reports_to DESC
+        PARTITION BY employee_id
+        ORDER BY date_integration DESC, first_name DESC, last_name DESC, title DESC, reports_to DESC
     ) = 1
 ),
 latest_playlist AS (

@@ -56,6 +56,7 @@ def refresh_daily_revenue(ods: Tables, warehouse: Layer) -> DataFrame:
     """Merge the effect of new loads into the stored summary, and return every group with the ``action`` taken.
 
     A full snapshot can correct any past sale, so all of them are summed to find the groups that differ.
+    With a condensed store as ``ods``, that doesn't reread the earlier loads.
     """
     summary = warehouse.ensure(DAILY_REVENUE)
     figures = F.struct("lines", "revenue")

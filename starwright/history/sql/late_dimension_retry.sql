@@ -11,7 +11,8 @@ invoices AS (
 tries AS (
     SELECT invoice_line_id, first_seen, l.run, CASE
         WHEN i.invoice_id IS NULL THEN 'no_invoice'
-        WHEN NOT EXISTS (FROM track t WHERE t.track_id = l.track_id AND t.date_integration <= l.run) THEN 'unknown_track'
+        WHEN NOT EXISTS (FROM track t WHERE t.track_id = l.track_id AND t.date_integration <= l.run)
+            THEN 'unknown_track'
         WHEN NOT EXISTS (FROM web_customer c WHERE c.customer_id = i.customer_id AND c.date_integration <= l.run)
             THEN 'unknown_customer'
         ELSE 'loaded'

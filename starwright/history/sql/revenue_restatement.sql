@@ -16,4 +16,5 @@ months AS (
         AND EXISTS (FROM web_customer c WHERE c.customer_id = i.customer_id AND c.date_integration <= l.known_at)
     GROUP BY ALL
 )
-SELECT *, (revenue - lag(revenue) OVER (PARTITION BY month ORDER BY known_at))::DECIMAL(20, 2) AS restated_by FROM months
+SELECT *, (revenue - lag(revenue) OVER (PARTITION BY month ORDER BY known_at))::DECIMAL(20, 2) AS restated_by
+FROM months

@@ -5,7 +5,9 @@ steps AS (
 ),
 compared AS (
     SELECT invoice_line_id, later,
-        CASE WHEN a.canal_vente IS NULL THEN 'insert' WHEN b.canal_vente IS NULL THEN 'delete' ELSE 'update' END AS change,
+        CASE
+            WHEN a.canal_vente IS NULL THEN 'insert' WHEN b.canal_vente IS NULL THEN 'delete' ELSE 'update'
+        END AS change,
         if(b.canal_vente IS NULL, a, b) AS shown,
         concat_ws(',',
             CASE WHEN a.invoice_id IS DISTINCT FROM b.invoice_id THEN 'invoice_id' END,

@@ -1,8 +1,10 @@
 WITH RECURSIVE contacts AS (
-    SELECT customer_id, translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS contact
+    SELECT customer_id,
+        translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS contact
     FROM latest_customer WHERE contains(email, '@')
     UNION ALL
-    SELECT customer_id, regexp_replace(phone, '[^0-9]', '', 'g') AS contact FROM latest_customer WHERE length(contact) >= 7
+    SELECT customer_id, regexp_replace(phone, '[^0-9]', '', 'g') AS contact FROM latest_customer
+    WHERE length(contact) >= 7
 ),
 reached(customer_id, other) AS (
     SELECT customer_id, customer_id FROM latest_customer

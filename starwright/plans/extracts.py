@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,13 +36,13 @@ _ATTRIBUTES = {
 }
 _STAMPED_SPECS = {name: spec.stamped() for name, spec in SOURCE_TABLES.items()}
 
-Extracts = str | Tables
+Extracts = str | PathLike | Tables
 """A folder of stamped source tables, or any set of such tables, like an operational store's layer."""
 
 
 def open_extracts(spark: SparkSession, extracts: Extracts) -> Tables:
     """The stamped source tables; a folder holds them as ``<name>.parquet``."""
-    return parquet_folder(spark, extracts, _STAMPED_SPECS) if isinstance(extracts, str) else extracts
+    return parquet_folder(spark, str(extracts), _STAMPED_SPECS) if isinstance(extracts, str | PathLike) else extracts
 
 
 def restricted_to(tables: Tables, names: Sequence[str]) -> Tables:

@@ -1,3 +1,3 @@
-SELECT invoice_line_id AS nk_invoice_line_id, invoice_id AS nk_invoice_id, track_id AS nk_track_id, unit_price, quantity,
-    date_integration, 'magasin' AS canal_vente
+SELECT invoice_line_id AS nk_invoice_line_id, invoice_id AS nk_invoice_id, track_id AS nk_track_id, unit_price,
+    quantity, date_integration, 'magasin' AS canal_vente
 FROM store_invoice_line

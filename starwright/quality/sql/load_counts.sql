@@ -15,7 +15,9 @@ WITH distinct_rows(table_name, date_integration, id, copies) AS (
     UNION ALL SELECT 'web_invoice_line', date_integration, [invoice_line_id::VARCHAR], count(*)
         FROM web_invoice_line t GROUP BY 2, 3, t
 ),
-ids AS (SELECT table_name, date_integration, id, sum(copies) AS n, count(*) AS variants FROM distinct_rows GROUP BY ALL),
+ids AS (
+    SELECT table_name, date_integration, id, sum(copies) AS n, count(*) AS variants FROM distinct_rows GROUP BY ALL
+),
 grid AS (
     SELECT date_integration, unnest([
         'artist', 'album', 'track', 'track_code', 'employee', 'web_customer', 'playlist', 'playlist_track',

@@ -13,7 +13,8 @@ FROM (
         FROM track
     )
     UNION ALL SELECT 'track', 'media_type_id', count(*), count(*) - count(v), count(d), count(DISTINCT d) FROM (
-        SELECT media_type_id AS v, if(v IN (SELECT t.code_id FROM track_code t WHERE code_kind = 'media_type'), NULL, v) AS d
+        SELECT media_type_id AS v,
+            if(v IN (SELECT t.code_id FROM track_code t WHERE code_kind = 'media_type'), NULL, v) AS d
         FROM track
     )
     UNION ALL SELECT 'employee', 'reports_to', count(*), count(*) - count(v), count(d), count(DISTINCT d) FROM (
@@ -44,7 +45,8 @@ FROM (
         SELECT invoice_id AS v, if(v IN (SELECT t.invoice_id FROM web_invoice t), NULL, v) AS d
         FROM web_invoice_line
     )
-    UNION ALL SELECT 'store_invoice_line', 'invoice_id', count(*), count(*) - count(v), count(d), count(DISTINCT d) FROM (
+    UNION ALL SELECT 'store_invoice_line', 'invoice_id', count(*), count(*) - count(v), count(d), count(DISTINCT d)
+    FROM (
         SELECT invoice_id AS v, if(v IN (SELECT t.invoice_id FROM store_invoice t), NULL, v) AS d
         FROM store_invoice_line
     )

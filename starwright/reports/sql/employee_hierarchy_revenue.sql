@@ -2,7 +2,8 @@ WITH RECURSIVE chains(member, manager, path) AS (
     SELECT employee_id, employee_id, [employee_id] FROM latest_employee
     UNION ALL
     SELECT member, boss.employee_id, list_append(path, boss.employee_id)
-    FROM chains JOIN latest_employee e ON e.employee_id = manager JOIN latest_employee boss ON boss.employee_id = e.reports_to
+    FROM chains JOIN latest_employee e ON e.employee_id = manager
+    JOIN latest_employee boss ON boss.employee_id = e.reports_to
     WHERE NOT list_contains(path, boss.employee_id)
 ),
 heads AS (SELECT e.employee_id AS manager FROM latest_employee e ANTI JOIN employee b ON b.employee_id = e.reports_to),

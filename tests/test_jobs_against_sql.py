@@ -15,6 +15,8 @@ def comparisons(request, spark, awkward, empty):
     """All selected comparisons, started together: one small job at a time would leave most cores idle."""
     folders = {"sample": data_folder("sf0.001"), "awkward": awkward, "empty": empty}
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    # The first foreachBatch of a process sets up its callbacks, which two threads must not do at once.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
     with ThreadPoolExecutor(max_workers=6) as pool:
         yield {
             (case["job"], case["tables"]): pool.submit(assert_matches_sql, spark, case["job"], folders[case["tables"]])
