@@ -1,6 +1,8 @@
 """A shop's whole routine, from the command line."""
 
+import json
 import uuid
+from datetime import datetime
 from decimal import Decimal
 
 from starwright.cli import DATA_REFUSED, main
@@ -60,6 +62,23 @@ def test_ingest_build_reprice_add_the_store_and_publish(spark, tmp_path, capsys)
     assert live and not any(file.startswith(expired) for file in live)
 
 
+def test_the_store_is_ingested_from_its_own_database(spark, tmp_path):
+    name = f"shop_{uuid.uuid4().hex}"
+    url, options = f"jdbc:derby:memory:{name};create=true", {"fetchsize": "2"}
+    tables = {
+        "Invoice": "int(id) AS InvoiceId, 1 AS CustomerId, '13/05/2024 8:15' AS InvoiceDate, 0.99 AS Total",
+        "InvoiceLine": "int(id) AS InvoiceLineId, 1 AS InvoiceId, 1 AS TrackId, 0.99 AS UnitPrice, 1 AS Quantity",
+    }
+    for table, columns in tables.items():
+        Database(spark, url).replace(spark.sql(f"SELECT {columns} FROM range(20)"), table)
+    (tmp_path / "options.json").write_text(json.dumps(options))
+
+    arguments = ["--folder", str(tmp_path), "--name", name, "--jdbc-options", str(tmp_path / "options.json")]
+    assert main(["ingest-store", url, *arguments, "--connections", "3"]) == 0
+    stored = rows_of(spark.table(f"{name}_ods.store_invoice"), "invoice_id", "invoice_date", "total")
+    assert stored == [(id_, datetime(2024, 5, 13, 8, 15), Decimal("0.99")) for id_ in range(20)]
+
+
 def test_a_job_runs_by_name(spark, tmp_path):
     job, output = "quality.reconciliation.referential_integrity_audit", str(tmp_path / "result")
     assert main(["job", job, data_folder("sf0.001"), "--output", output]) == 0

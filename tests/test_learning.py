@@ -7,11 +7,12 @@ import pandas as pd
 import pytest
 
 from starwright.defaults import FORECAST_START, LEARNING_CUTOFF
-from starwright.learning.anomalies import score_unusual_invoices
+from starwright.learning.anomalies import describe_invoices, fit_histograms, score_invoices, score_unusual_invoices
 from starwright.learning.customers import predict_repeat_purchase, segment_customers
 from starwright.learning.forecast import forecast_genre_revenue
 from starwright.learning.genres import impute_track_genre
 from starwright.learning.recommendations import PRIOR_WEIGHTS, recommend_tracks
+from starwright.model import STORE
 from tests.shop import customer, invoice, line, track
 from tests.support import assert_same_table, data_folder, query_pandas, query_table, rows_of, source_tables
 
@@ -209,3 +210,13 @@ def test_a_mistyped_quantity_is_the_most_unusual_invoice(spark):
     )
     unusual = score_unusual_invoices(spark, tables).where("flagged OR score > 0")
     assert rows_of(unusual, "nk_invoice_id", "reason", "flagged") == [(7, "quantity", True)]
+
+
+def test_new_invoices_are_scored_against_what_was_learnt_before(spark):
+    def described(*hours):
+        invoices = [invoice(id_, invoice_date=datetime(2024, 1, 5, hour)) for id_, hour in enumerate(hours)]
+        return describe_invoices(source_tables(spark, store_invoice=invoices), STORE)
+
+    scored = score_invoices(described(10, 11, 3), fit_histograms(described(*[10] * 8, 11, 11)))
+    expected = [(0, 0, None), (1, pytest.approx(np.log(4)), "hour"), (2, pytest.approx(np.log(16)), "hour")]
+    assert rows_of(scored, "nk_invoice_id", "score", "reason") == expected

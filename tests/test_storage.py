@@ -2,6 +2,7 @@ import uuid
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import Mock
 
 import duckdb
 import pytest
@@ -97,6 +98,13 @@ def test_scratch_layers_live_in_the_shared_folder(spark, layer):
     assert shared_folder(spark).removeprefix("file:") in layer.ensure(ITEMS).location
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+
+
 def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
@@ -138,6 +146,23 @@ def test_a_database_round_trip_loses_nothing_and_keeps_the_definition(spark, dat
         assert rows_of(extracted.drop("spare")) == in_order(records)
 
 
+def test_a_reload_starts_over_if_rows_were_inserted_twice(spark, database, monkeypatch):
+    rows, count_rows = items(spark, (1, "a"), (2, "b")), Database._one_row
+    repeats = [rows]
+
+    def count_after_a_repeated_task(self, query):
+        if repeats:
+            self.append(repeats.pop(), "items")
+        return count_rows(self, query)
+
+    monkeypatch.setattr(Database, "_one_row", count_after_a_repeated_task)
+    assert database.reload(rows, "items") == 2
+    assert rows_of(database.scan_table("items")) == rows_of(rows)
+    repeats.append(rows)
+    with pytest.raises(RuntimeError, match="does not hold the 2 rows"):
+        database.reload(rows, "items", attempts=1)
+
+
 def test_a_stray_high_id_does_not_put_a_whole_table_in_one_range(spark, database):
     database.replace(items(spark, *[(id_, "a") for id_ in (*range(299), 2**50)]), "items")
     sizes = [size for _, size in rows_of(database["items"].groupBy(F.spark_partition_id()).count())]
