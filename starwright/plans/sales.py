@@ -74,7 +74,7 @@ def sales(
     ``invoice``, ``track`` and ``customer`` name further columns to bring along from those tables.
     """
     lines = invoiced_lines(tables, channels, invoice, customer)
-    return lookup(lines, latest(tables, "track", track), "nk_track_id", "inner")
+    return _known(lines, latest(tables, "track", track), "nk_track_id")
 
 
 def dated_sales(tables: Tables, channels: Sequence[Channel] = CHANNELS, **columns: Sequence[str]) -> DataFrame:
@@ -86,7 +86,7 @@ def accepted_lines(
     lines: DataFrame, invoices: DataFrame, tracks: DataFrame, customers: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:
     """The lines that are sales, joined to their invoice, which must agree with them in the ``within`` columns."""
-    return _join_invoices(lookup(lines, tracks, "nk_track_id", "inner"), invoices, customers, within)
+    return _join_invoices(_known(lines, tracks, "nk_track_id"), invoices, customers, within)
 
 
 def resolve_lines(
@@ -120,5 +120,10 @@ def unidentified_lines(tables: Tables, channel: Channel) -> DataFrame:
 def _join_invoices(
     lines: DataFrame, invoices: DataFrame, customers: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:
-    invoices = lookup(invoices, customers, "nk_customer_id", "inner")
+    invoices = _known(invoices, customers, "nk_customer_id")
     return lookup(lines, invoices, ["nk_invoice_id", *within], "inner").withColumns(measures())
+
+
+def _known(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """The rows of known members, with their columns. Without any, a semi join tells the planner that nothing grows."""
+    return lookup(rows, members, key, "semi" if members.columns == [key] else "inner")
