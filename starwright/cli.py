@@ -87,8 +87,8 @@ def replay(spark: SparkSession, args: argparse.Namespace) -> None:
 def audit(spark: SparkSession, args: argparse.Namespace) -> int | None:
     """Check the star's keys, links and versions."""
     findings = check_star(_layers(spark, args).warehouse).collect()
-    for table, rule, violations in findings:
-        print(f"{table}: {rule}: {violations} violations")
+    for table, rule, checked, violations in findings:
+        print(f"{table}: {rule}: {violations} violations in {checked}")
     return DATA_REFUSED if any(finding.violations for finding in findings) else None
 
 

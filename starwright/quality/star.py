@@ -29,13 +29,16 @@ DATE_LINKS = [ForeignKey(FACT_SALES.name, "date_", DIM_DATE.name, "invoice_date"
 
 
 def check_star(warehouse: Tables) -> DataFrame:
-    """One row per table and ``rule`` with its number of ``violations``, all 0 in a sound star.
+    """One row per table and ``rule`` with the rows or keys ``checked`` and its ``violations``, all 0 if sound.
 
     Keys are unique, facts and links point at dimension rows, and a track's versions follow each
     other without gap or overlap, with only the last one active.
     """
     dangling = union_by_name(audit_foreign_keys(warehouse, links) for links in (SURROGATE_LINKS, DATE_LINKS)).select(
-        "table_name", F.concat(F.lit("known "), "column_name").alias("rule"), F.col("dangling_rows").alias("violations")
+        "table_name",
+        F.concat(F.lit("known "), "column_name").alias("rule"),
+        F.col("row_count").alias("checked"),
+        F.col("dangling_rows").alias("violations"),
     )
     repeated = [
         _finding(name, f"unique {','.join(key)}", warehouse[name].groupBy(*key).count(), F.col("count") > 1)
@@ -53,7 +56,8 @@ def check_star(warehouse: Tables) -> DataFrame:
 
 
 def _finding(table: str, rule: str, rows: DataFrame, broken: Column) -> DataFrame:
-    return rows.agg(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.count_if(broken).alias("violations"))
+    figures = rows.agg(F.lit(table), F.lit(rule), F.count("*"), F.count_if(broken))
+    return figures.toDF("table_name", "rule", "checked", "violations")
 
 
 def audit_warehouse(spark: SparkSession, extracts: Extracts) -> DataFrame:
