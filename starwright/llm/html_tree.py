@@ -40,6 +40,7 @@ FURNITURE_WORDS = frozenset(
 
 _MAX_DEPTH = 100
 _MAX_OPEN_INLINE = 300
+_UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # Classes such as has-sidebar or tag-social tell of an element's state or topic, not of what it is.
@@ -127,7 +128,8 @@ class _TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(i)
 
     def close(self) -> None:
-        super().close()
+        if not _UNFINISHED_MARKUP.match(self.rawdata):  # A page that was cut off may end inside a tag or comment.
+            super().close()
         while self._open:
             self._end_element()
         self._end_run()

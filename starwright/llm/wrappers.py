@@ -15,6 +15,8 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import chain
+from statistics import fmean
 
 from starwright.llm.html_tree import PROSE, TEXT, Node
 
@@ -131,28 +133,37 @@ class Wrapper:
         if node.tag in _LANDMARKS or not self._landmarks.isdisjoint(counted):
             self._landmarks.add(node)
 
-    def _is_constant(self, slot: Slot) -> bool:
-        seen = [nodes for page, nodes in slot.fillers.items() if page in self._witnesses]
+    def _constants(self, values: dict[int, set]) -> set:
+        """Those of the values, given by page, that nearly all of these pages have."""
+        seen = [own for page, own in values.items() if page in self._witnesses]
         if len(seen) < max(2, min(len(self._witnesses), _LEAST_PAGES_FOR_OPTIONAL_TEMPLATE)):
-            return False
-        versions = Counter(tuple(self._contents[node] for node in nodes) for nodes in seen)
-        return max(versions.values()) >= _CONSTANT_SHARE * len(seen)
-
-    def _weigh(self, slot: Slot) -> float:
-        """Mark the template below a slot, and return the slot's shares of each page's prose that vary, summed."""
-        varying = [child for child in slot.children if not self._is_constant(child)]
-        varying_labels = {child.label for child in varying}
+            return set()
+        return {value for value, pages in Counter(chain(*seen)).items() if pages >= _CONSTANT_SHARE * len(seen)}
+
+    def _varies(self, slot: Slot) -> bool:
+        contents = {page: {tuple(map(self._contents.get, nodes))} for page, nodes in slot.fillers.items()}
+        return not self._constants(contents)
+
+    def _weigh(self, slot: Slot) -> Counter[int]:
+        """Mark the template below a slot, and return how many characters of varying prose it has on each page."""
+        varying, characters = [child for child in slot.children if self._varies(child)], Counter()
+        # A title, or a plain paragraph of an article, belongs to it even if many articles have the same.
+        kept_labels = {child.label for child in varying} | PROSE | {TEXT}
         for child in slot.children:
-            # A title, or a plain paragraph of an article, belongs to it even if many articles have the same.
-            if child.label not in varying_labels | PROSE | {TEXT} and child.sample.tag not in _LANDMARKS:
+            if child.label not in kept_labels and child.sample.tag not in _LANDMARKS:
                 self._template.update(*child.fillers.values())
-        weight = sum(self._weigh(child) for child in varying if not child.sample.is_furniture)
+        for child in varying:
+            if not child.sample.is_furniture:
+                characters += self._weigh(child)
         if slot.label == TEXT:
+            fixed = self._constants({page: {node.text for node in nodes} for page, nodes in slot.fillers.items()})
             for page, nodes in slot.fillers.items():
-                weight += min(1, sum(map(self._prose.get, nodes)) / max(self._prose[self._pages[page]], 1))
+                characters[page] = sum(self._prose[node] for node in nodes if node.text not in fixed)
+        witnessed = [characters[page] for page in slot.fillers if page in self._witnesses]
+        usual = fmean(witnessed or [characters[page] for page in slot.fillers])
         for nodes in slot.fillers.values():
-            self._weights |= dict.fromkeys(nodes, weight / len(slot.fillers) / len(nodes))
-        return weight
+            self._weights |= dict.fromkeys(nodes, usual / len(nodes))
+        return characters
 
     def _article(self, node: Node) -> list[Node]:
         """Go down while one container dominates and no running text is left behind. A title on the way is kept."""
