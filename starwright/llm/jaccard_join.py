@@ -90,16 +90,19 @@ def jaccard_pairs(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> tuple[D
     The pairs of a large group of near copies are many; ``jaccard_components`` finds groups without listing them.
     """
     index = _Index.build(docs, join)
-    links = index.verified(index.pairs_across(index.postings.withColumn("group", F.col("node"))))
+    crowded = index.matches_across(index.crowded.withColumn("group", F.col("node")))
+    links = index.verified(_with_enough_matches(index.sparse_matches.union(crowded)))
     return links.toDF("class_a", "class_b", "similarity"), index.members.select("doc_id", F.col("node").alias("class"))
 
 
 def _grouped_members(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     """Stars around central documents merge most of each crowd. Only pairs that they left apart are then joined."""
     index = _Index.build(docs, join)
-    stars = connected_components(index.verified(index.pairs_with_leaders()).select("a", "b"))
-    others = index.verified(index.pairs_across(_with_group(index.postings, stars))).select("a", "b")
-    return _with_group(index.members, connected_components(others.union(stars)))
+    first = _with_enough_matches(index.sparse_matches.union(index.matches_with_leaders()))
+    groups = connected_components(index.verified(first).select("a", "b"))
+    crowded = written(index.matches_across(_with_group(index.crowded, groups)))
+    second = _with_enough_matches(index.sparse_matches.join(crowded, ["a", "b"], "semi").union(crowded))
+    return _with_group(index.members, connected_components(index.verified(second).select("a", "b").union(groups)))
 
 
 def _with_group(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -116,11 +119,16 @@ def _row_key(doc_id: Column, text_key: Column) -> Column:
 
 @dataclass(frozen=True)
 class _Index:
-    """Equal sets are one ``node``. ``postings`` are the prefix shingles that nodes share, ``texts`` those nodes'."""
+    """Equal sets are one ``node``, and a posting is a shingle that the prefixes of several nodes hold.
+
+    The postings of shingles with few holders are already joined into ``sparse_matches``; the others are ``crowded``.
+    ``texts`` has the text of each node that can become a candidate.
+    """
 
     join: JaccardJoin
     members: DataFrame
-    postings: DataFrame
+    sparse_matches: DataFrame
+    crowded: DataFrame
     texts: DataFrame
 
     @classmethod
@@ -136,59 +144,37 @@ class _Index:
         members = lookup(worded, classes, "set_key").unionByName(wordless)
 
         nodes = worded.withColumnsRenamed({"row": "node", "n_shingles": "size"})
-        prefixes = nodes.select("node", "prefix").join(classes, "node", "semi")
-        entries = prefixes.select("node", F.posexplode("prefix").alias("place", "token"))
-        shared = entries.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
-        contested = written(lookup(entries, shared, "token", "inner"))
-        sized = lookup(contested, nodes.select("node", "size", "parity", "text_key"), "node", "inner")
-        plans = written(choose_matches(sized, join))
-        postings = written(lookup(contested, plans.drop("text_key"), "node", "inner"))
-        needed = lookup(texts.drop("doc_id"), plans.select("text_key", "node"), "text_key", "inner")
-        members = members.select("doc_id", "text_key", "n_shingles", "node")
-        return cls(join, members, postings, written(needed.select("node", "text").distinct()))
-
-    def pairs_with_leaders(self) -> DataFrame:
-        """Each holder of a crowded shingle with the one that has the smallest share of shingles to itself."""
-        crowded = self.postings.where(F.col("holders") > self.join.crowd)
-        centrality = F.struct(F.col("own") / F.col("size"), -F.col("size"), "node")
-        leaders = crowded.groupBy("token").agg(F.min_by(F.struct("*"), centrality).alias("y"))
-        pairs = lookup(crowded.select("token", F.struct("*").alias("x")), leaders, "token", "inner", self._may_link())
-        return self._with_enough_matches(pairs)
-
-    def pairs_across(self, postings: DataFrame) -> DataFrame:
-        """All candidates whose nodes differ in ``group``. The largest group of a shingle is never paired in itself."""
+        postings = _postings(nodes.select("node", "size", "prefix").join(classes, "node", "semi"), join)
+        is_crowded = F.col("holders") > join.crowd
+        sparse = postings.where(~is_crowded)
+        one_way = F.expr("x.node < y.node") & _may_match(join)
+        matches = written(_count_matches(_as(sparse, "x").join(_as(sparse, "y"), "token").where(one_way), join))
+        crowded = written(lookup(postings.where(is_crowded), nodes.select("node", "parity"), "node", "inner"))
+
+        ends = _with_enough_matches(matches).select(F.explode(F.array("a", "b")))
+        wanted = nodes.select("node", "text_key").join(crowded.select("node").union(ends).distinct(), "node", "semi")
+        fetched = lookup(texts.drop("doc_id"), wanted, "text_key", "inner").select("node", "text").distinct()
+        return cls(join, members.select("doc_id", "text_key", "n_shingles", "node"), matches, crowded, written(fetched))
+
+    def matches_with_leaders(self) -> DataFrame:
+        """Each holder of a crowded shingle against the one that has the smallest share of shingles to itself."""
+        centrality = F.struct(F.col("y.own") / F.col("y.size"), -F.col("y.size"), "y.node")
+        leaders = _as(self.crowded, "y").groupBy("token").agg(F.min_by("y", centrality).alias("y"))
+        possible = F.expr("x.node != y.node") & _may_match(self.join) & _parities_allow(self.join)
+        return _count_matches(lookup(_as(self.crowded, "x"), leaders, "token", "inner", possible), self.join)
+
+    def matches_across(self, postings: DataFrame) -> DataFrame:
+        """All holders of a shingle that differ in ``group``. Its largest group is never paired within itself."""
         sizes = postings.groupBy("token", "group").count()
         largest = F.max_by("group", F.struct("count", "group")).alias("largest")
         mixed = sizes.groupBy("token").agg(largest, F.count("*").alias("groups")).where("groups > 1").drop("groups")
-        rows = written(lookup(postings, mixed, "token", "inner"))
-        tiles = F.ceil(F.col("holders") / self.join.tile)
-        every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
-        outsiders = rows.where("group != largest").select("token", every_tile, F.struct("*").alias("x"))
-        everyone = rows.select("token", F.pmod(F.xxhash64("node"), tiles).alias("tile"), F.struct("*").alias("y"))
+        rows, tiles = written(lookup(postings, mixed, "token", "inner")), F.ceil(F.col("holders") / self.join.tile)
+        outsiders = rows.where("group != largest").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        everyone = rows.withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
         once = F.expr("y.group = y.largest OR x.group < y.group")
-        pairs = lookup(outsiders, everyone, ["token", "tile"], "inner", once & self._may_link())
-        return self._with_enough_matches(pairs)
-
-    def _overlap_and_matches(self) -> tuple[Column, Column]:
-        """How many shingles postings ``x`` and ``y`` need in common, and how many of those in their prefixes."""
-        above, below = self.join.ratio
-        overlap = F.expr(f"({above} * (x.size + y.size) + {above + below - 1}) div {above + below}")
-        return overlap, F.least(F.greatest("x.matches", "y.matches"), overlap)
-
-    def _may_link(self) -> Column:
-        """Whether the shingle can be one of the first that two linked sets share, by sizes, places and parities."""
-        overlap, matches = self._overlap_and_matches()
-        differing = " + ".join(f"bit_count(x.parity[{word}] ^ y.parity[{word}])" for word in range(_PARITY_WORDS))
-        possible = F.expr("x.node != y.node") & (F.expr(f"x.size + y.size - ({differing})") >= 2 * overlap)
-        for side in map(F.col, "xy"):
-            spare = side["size"] - overlap
-            possible = (side["own"] <= spare) & (side["place"] < spare + matches) & possible
-        return possible
-
-    def _with_enough_matches(self, pairs: DataFrame) -> DataFrame:
-        ends = [F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")]
-        counted = pairs.groupBy(*ends, self._overlap_and_matches()[1].alias("matches")).count()
-        return counted.where("count >= matches").select("a", "b")
+        possible = once & _may_match(self.join) & _parities_allow(self.join)
+        pairs = lookup(_as(outsiders, "x", "tile"), _as(everyone, "y", "tile"), ["token", "tile"], "inner", possible)
+        return _count_matches(pairs, self.join)
 
     def verified(self, candidates: DataFrame) -> DataFrame:
         """The candidates ``a`` and ``b`` that link, with their ``similarity``."""
@@ -197,6 +183,49 @@ class _Index:
         return map_texts(with_both, partial(_verify, self.join), "a long, b long, similarity double")
 
 
+def _postings(prefixes: DataFrame, join: JaccardJoin) -> DataFrame:
+    entries = prefixes.select("node", "size", F.posexplode("prefix").alias("place", "token"))
+    shared = entries.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
+    contested = written(lookup(entries, shared, "token", "inner"))
+    return lookup(contested, written(choose_matches(contested, join).drop("size")), "node", "inner")
+
+
+def _as(postings: DataFrame, side: str, *keys: str) -> DataFrame:
+    return postings.select("token", *keys, F.struct(*postings.drop("token", "holders", *keys).columns).alias(side))
+
+
+def _overlap_and_matches(join: JaccardJoin) -> tuple[Column, Column]:
+    """How many shingles the sets of postings ``x`` and ``y`` need in common, and how many in their prefixes."""
+    above, below = join.ratio
+    overlap = F.expr(f"({above} * (x.size + y.size) + {above + below - 1}) div {above + below}")
+    return overlap, F.least(F.greatest("x.matches", "y.matches"), overlap)
+
+
+def _may_match(join: JaccardJoin) -> Column:
+    """Whether, by sizes and places, the shingle can be one of the first that two linked sets share."""
+    overlap, matches = _overlap_and_matches(join)
+    x, y = [
+        (side["own"] <= side["size"] - overlap) & (side["place"] < side["size"] - overlap + matches)
+        for side in map(F.col, "xy")
+    ]
+    return x & y
+
+
+def _parities_allow(join: JaccardJoin) -> Column:
+    differing = " + ".join(f"bit_count(x.parity[{word}] ^ y.parity[{word}])" for word in range(_PARITY_WORDS))
+    return F.expr(f"x.size + y.size - ({differing})") >= 2 * _overlap_and_matches(join)[0]
+
+
+def _count_matches(pairs: DataFrame, join: JaccardJoin) -> DataFrame:
+    ends = [F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")]
+    return pairs.groupBy(*ends, _overlap_and_matches(join)[1].alias("needed")).count()
+
+
+def _with_enough_matches(counted: DataFrame) -> DataFrame:
+    summed = counted.groupBy("a", "b", "needed").agg(F.sum("count").alias("count"))
+    return summed.where("count >= needed").select("a", "b")
+
+
 def choose_matches(postings: DataFrame, join: JaccardJoin) -> DataFrame:
     """For each node, the cheapest number of ``matches``, and how many leading shingles are its ``own``.
 
@@ -213,7 +242,7 @@ def choose_matches(postings: DataFrame, join: JaccardJoin) -> DataFrame:
         cost = probes + 2 * F.col("size") * F.floor(candidates)
         costs.append(F.struct(cost.alias("cost"), F.lit(matches).alias("matches")))
     cheapest = F.array_min(F.array(*costs))["matches"].alias("matches")
-    plans = postings.groupBy("node", "size", "parity", "text_key").agg(cheapest, F.min("place").alias("own"))
+    plans = postings.groupBy("node", "size").agg(cheapest, F.min("place").alias("own"))
     return plans.where(F.col("own") <= spare)
 
 
