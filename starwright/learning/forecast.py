@@ -1,84 +1,74 @@
 """Forecasting daily web revenue per genre.
 
-One genre's days are too noisy to show a season. So the calendar's shape, with its trend, weekdays
-and months, is fitted once on all genres together, and each genre contributes only its recent level.
+One genre's days are too noisy to show a level or a season. So the revenue of all genres together is forecast,
+and each genre gets its recent share of that. How far back "recent" reaches is decided for both by a backtest
+inside the training period: a steady shop averages over months, and one that has just grown over days.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.defaults import FORECAST_START
 from starwright.functions.money import as_revenue, revenue
-from starwright.learning.linear import feature_vector, linear_score
+from starwright.learning.smoothing import HALF_LIVES, forecast_days
 from starwright.model import WEB
 from starwright.plans.extracts import Extracts, open_extracts
 from starwright.plans.sales import dated_sales
 from starwright.session import materialize
 
 GENRE_ID = "nk_genre_id"
-LEVEL_HALF_LIFE_DAYS = 120
-SHAPE_HALF_LIFE_DAYS = 730
-
-FREAK_FACTOR = 5
-"""A day that earns this many times a busy day's revenue holds a typo or a one-off order, and teaches nothing."""
+HELD_BACK_DAYS = (7, 14, 28)
 
 
 def forecast_genre_revenue(
     spark: SparkSession, extracts: Extracts, start: date = FORECAST_START, days: int = 28
 ) -> DataFrame:
-    """Each genre's ``forecast`` for the ``days`` from ``start``, learnt from earlier sales, beside the ``actual``."""
+    """Each genre's ``forecast`` for the ``days`` from ``start``, learnt from all earlier sales, and the ``actual``."""
     sold = dated_sales(open_extracts(spark, extracts), [WEB], track=[GENRE_ID]).where(F.isnotnull(GENRE_ID))
-    daily = materialize(sold.groupBy(GENRE_ID, "date_").agg(revenue().alias("actual")))
-    past = daily.where(F.col("date_") < start).withColumn("earned", F.col("actual").cast("double"))
-    totals = materialize(_ordinary_days(past, start))
-    shape = _fit_shape(totals, start)
-
-    recent = totals.select("date_", _decay(start, LEVEL_HALF_LIFE_DAYS).alias("weight"))
-    expected = recent.agg(F.sum(F.col("weight") * shape)).scalar()
-    weighted = F.sum(F.col("weight") * F.col("earned")).alias("earned")
-    levels = past.join(recent, "date_", "left").groupBy(GENRE_ID).agg(weighted)
-    forecast = F.zeroifnull(F.try_divide("earned", expected)) * shape
+    daily = materialize(sold.groupBy(GENRE_ID, "date_").agg(revenue().alias("actual"), F.count("*").alias("lines")))
+    measures = {"earned": F.col("actual").cast("double"), "age": F.datediff(F.lit(start), "date_")}
+    past = daily.where(F.col("date_") < start).withColumns(measures)
+    totals = F.lit(forecast_days(_daily_totals(past), days).tolist())
+    ahead = F.posexplode(F.sequence(F.lit(start), F.lit(start + timedelta(days - 1)))).alias("ahead", "date_")
+    forecast = F.col("share") * totals[F.col("ahead")]
     return (
-        levels.withColumn("date_", F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days - 1)))))
+        _genre_shares(past)
+        .select("*", ahead)
         .join(daily, [GENRE_ID, "date_"], "left")
         .select(GENRE_ID, "date_", as_revenue("actual").alias("actual"), forecast.alias("forecast"))
     )
 
 
-def _decay(start: date, half_life_days: int) -> Column:
-    return F.pow(0.5, F.datediff(F.lit(start), "date_") / half_life_days)
-
-
-def _ordinary_days(past: DataFrame, start: date) -> DataFrame:
-    """What all genres ``earned`` on each day up to ``start``: days without sales included, freak days left out.
-
-    The calendar starts at a low quantile of the days, so one mistyped year doesn't add years of zeros.
-    """
-    calendar = past.agg(F.percentile_approx("date_", 0.01).alias("first")).select(
-        F.explode(F.sequence("first", F.lit(start - timedelta(1)))).alias("date_"), F.lit(0.0).alias("earned")
+def _daily_totals(past: DataFrame) -> np.ndarray:
+    """What all genres earned on each calendar day from the first sale on: one number per day, however many sales."""
+    found = past.groupBy("age").agg(F.sum("earned").alias("earned")).toArrow()
+    ages = found["age"].to_numpy()
+    totals = np.zeros(ages.max(initial=0))
+    totals[-ages] = found["earned"].to_numpy()
+    return totals
+
+
+def _genre_shares(past: DataFrame) -> DataFrame:
+    """Each genre's recent ``share`` of revenue. A day counts by its number of sales, so one typo cannot dominate."""
+    day, trial = Window.partitionBy("date_"), Window.partitionBy("half_life", "held_back")
+    is_held_back = F.col("age") <= F.col("held_back")
+    remembered = F.when(~is_held_back, F.col("part") * F.pow(0.5, F.col("age") / F.col("half_life")))
+    parts = (
+        past.withColumn("part", F.sum("lines").over(day) * F.try_divide("earned", F.sum(F.abs("earned")).over(day)))
+        .withColumn("half_life", F.explode(F.lit(list(HALF_LIVES))))
+        .withColumn("held_back", F.explode(F.lit([0, *HELD_BACK_DAYS])))
+        .groupBy(GENRE_ID, "half_life", "held_back")
+        .agg(F.sum(remembered).alias("share"), F.sum(F.when(is_held_back, F.col("part"))).alias("outcome"))
     )
-    days = past.select(*calendar.columns).union(calendar).groupBy("date_").agg(F.sum("earned").alias("earned"))
-    busy_day = days.agg(F.zeroifnull(F.percentile_approx(F.nullifzero(F.abs("earned")), 0.9))).scalar()
-    ordinary = days.where(F.abs("earned") <= FREAK_FACTOR * busy_day)
-    return ordinary.withColumn("earned", F.greatest("earned", F.lit(0.0)))
-
-
-def _fit_shape(totals: DataFrame, start: date) -> Column:
-    """The relative revenue of day ``date_``, from a Poisson regression that favours recent years."""
-    day, weight = F.col("date_"), _decay(start, SHAPE_HALF_LIFE_DAYS)
-    (mean,) = totals.agg(F.try_divide(F.sum(weight * F.col("earned")), F.sum(weight))).first()
-    if not mean:
-        return F.lit(1.0)
-    features = [
-        F.datediff(day, F.lit(start)) / 365,
-        *[F.weekday(day) == weekday for weekday in range(7)],
-        *[F.month(day) == month for month in range(1, 13)],
-    ]
-    training = totals.select(feature_vector(features), (F.col("earned") / mean).alias("label"), weight.alias("weight"))
-    model = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=0.001, tol=1e-4).fit(training)
-    return F.exp(linear_score(model, features))
+    names = ("share", "outcome")
+    shares = materialize(
+        parts.withColumns({name: F.zeroifnull(F.try_divide(name, F.sum(F.abs(name)).over(trial))) for name in names})
+    )
+    errors = shares.where("held_back > 0").groupBy("half_life").agg(F.sum((F.col("share") - F.col("outcome")) ** 2))
+    _, best = min([(error, half_life) for half_life, error in errors.collect()], default=(0, HALF_LIVES[-1]))
+    return shares.where((F.col("held_back") == 0) & (F.col("half_life") == best)).select(GENRE_ID, "share")

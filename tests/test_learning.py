@@ -125,6 +125,23 @@ def test_the_forecast_follows_a_weekly_pattern_despite_typos_and_a_one_off_rush(
     assert found == {day: pytest.approx(0.99 * sold_on(day), rel=0.1) for day in found} and len(found) == 28
 
 
+@pytest.mark.parametrize(("new_levels", "old_levels"), [([60], [30]), ([300], [30]), ([5, 40], [25, 10])])
+def test_the_forecast_follows_a_recent_change_of_level(spark, new_levels, old_levels):
+    sold = np.random.default_rng(0).poisson([old_levels] * 305 + [new_levels] * (25 + 28))
+    days = [datetime(2024, 6, 1) + timedelta(day - 330) for day in range(len(sold))]
+    sales = [place for place, count in np.ndenumerate(sold) for _ in range(count)]
+    tables = source_tables(
+        spark,
+        track=[track(genre, genre_id=genre) for genre in range(len(new_levels))],
+        web_customer=[customer(1)],
+        web_invoice=[invoice(id_, invoice_date=day) for id_, day in enumerate(days)],
+        web_invoice_line=[line(id_, invoice_id=day, track_id=genre) for id_, (day, genre) in enumerate(sales)],
+    )
+    found = rows_of(forecast_genre_revenue(spark, tables), "date_", "nk_genre_id", "forecast")
+    forecast, actual = np.reshape([row[2] for row in found], (28, -1)) / 0.99, sold[330:]
+    assert ((forecast - actual) ** 2).sum() < ((np.tile(sold[323:330], (4, 1)) - actual) ** 2).sum()
+
+
 EXACT_COLUMNS = {
     segment_customers: f"""
         SELECT customer_id AS nk_customer_id, (max(max(date_)) OVER () - max(date_))::INTEGER AS recency_days,
