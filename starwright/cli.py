@@ -8,7 +8,6 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from functools import cache
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -17,15 +16,16 @@ from starwright.history.replay import replay_history
 from starwright.model import MONEY, SOURCE_TABLES, WAREHOUSE_TABLES
 from starwright.plans import warehouse
 from starwright.plans.extracts import Extracts, open_extracts
-from starwright.plans.operational import update_history
+from starwright.plans.publishing import TextTooWide, publish_star
 from starwright.plans.reporting import log
 from starwright.plans.sales import StoredSales
 from starwright.plans.shop_database import shop_source
 from starwright.plans.staging import ExtractRefused
 from starwright.quality.star import check_star
-from starwright.session import materialize, session_builder
+from starwright.reports.export import export_sales
+from starwright.session import session_builder
 from starwright.sources.jdbc import Database
-from starwright.sources.tables import LazyTables, Tables, parquet_folder
+from starwright.sources.tables import Tables, parquet_folder
 
 DATA_REFUSED = 3
 """The exit status when the data is at fault: a refused extract or a failed audit."""
@@ -38,6 +38,13 @@ def init(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse.ensure_tables(_layers(spark, args).warehouse)
 
 
+def adopt(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Enter the folder's tables in a catalog that is new or has lost them."""
+    for layer in _layers(spark, args):
+        for name in layer.adopt():
+            print(layer.qualify(name))
+
+
 def reset(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drop the star, its price history included, and recreate it empty."""
     warehouse.reset_tables(_layers(spark, args).warehouse)
@@ -50,10 +57,8 @@ def ingest_web(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest_store(spark: SparkSession, args: argparse.Namespace) -> int | None:
     """Validate and stage the store source, and replace its operational tables."""
-    source = _source(spark, args)
-    held_still = LazyTables(cache(lambda name: materialize(source[name])))
     try:
-        warehouse.ingest_store(held_still, _layers(spark, args), args.run_time)
+        warehouse.ingest_store(_source(spark, args), _layers(spark, args), args.run_time)
     except ExtractRefused as refusal:
         log.error("%s", refusal)
         return DATA_REFUSED
@@ -64,13 +69,12 @@ def update_prices(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply a list of track prices to the operational store; the next build versions them."""
     schema = f"track_id bigint, unit_price {MONEY}"
     changes = spark.read.csv(args.changes, schema, header=True, enforceSchema=False, mode="FAILFAST")
-    update_history(_layers(spark, args).ods, "track", changes, "track_id")
+    warehouse.update_prices(_layers(spark, args), changes)
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the dimensions, the bridge and the web facts up to date."""
-    layers = _layers(spark, args)
-    warehouse.build_star(layers.ods, layers.warehouse, args.run_date, not args.erase_other_channels)
+    warehouse.build_web(_layers(spark, args), args.run_date, not args.erase_other_channels)
 
 
 def add_store(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,15 +96,25 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> int | None:
     return DATA_REFUSED if any(finding.violations for finding in findings) else None
 
 
-def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+def publish(spark: SparkSession, args: argparse.Namespace) -> int | None:
     """Copy the star into a relational database, for a dashboard tool."""
-    warehouse.publish_star(_layers(spark, args).warehouse, _database(spark, args.target, args))
+    try:
+        publish_star(_layers(spark, args).warehouse, _database(spark, args.target, args), args.strict)
+    except TextTooWide as refusal:
+        log.error("%s", refusal)
+        return DATA_REFUSED
+    return None
+
+
+def export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the CSV export of all stored sales."""
+    layers = _layers(spark, args)
+    export_sales(StoredSales(layers.ods, layers.warehouse), args.target)
 
 
 def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that no table uses any more, for a retention policy. No load may be running."""
-    layers = _layers(spark, args)
-    for layer in (layers.staging, layers.ods, layers.warehouse):
+    for layer in _layers(spark, args):
         for name, spec in (SOURCE_TABLES | WAREHOUSE_TABLES).items():
             for folder in layer.ensure(spec).superseded_folders() if name in layer else []:
                 print(folder)
@@ -138,7 +152,7 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    for command in (init, reset):
+    for command in (init, adopt, reset):
         add(command, stored)
     for command in (ingest_web, ingest_store):
         ingest = add(command, stored, connected)
@@ -152,7 +166,10 @@ def build_parser() -> argparse.ArgumentParser:
     add(add_store, stored)
     add(replay, stored).add_argument("extracts", help="folder of stamped <table>.parquet")
     add(audit, stored)
-    add(publish, stored, connected).add_argument("target", help="JDBC URL")
+    publishing = add(publish, stored, connected)
+    publishing.add_argument("target", help="JDBC URL")
+    publishing.add_argument("--strict", action="store_true", help="refuse text that is too wide; by default it is null")
+    add(export, stored).add_argument("target", help="folder for the CSV files")
     add(superseded, stored)
     add(report, stored, running)
     add(job, running).add_argument("extracts", help="folder of stamped <table>.parquet")

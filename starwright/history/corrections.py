@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starwright.defaults import RUN_DATE
 from starwright.model import MONEY, STORE, ids
 from starwright.operators.versions import AUDIT_FIELDS, upsert_loads
 from starwright.plans.extracts import Extracts, latest, open_extracts, per_load
+from starwright.plans.facts import has_fact_keys, load_fact_keys, merge_sales
 from starwright.plans.sales import INVOICE_COLUMNS, LINE_COLUMNS, LINE_ID, accepted_lines
 from starwright.schema import STAMP, Field, TableSpec
 from starwright.sources.catalog import Layer
@@ -25,7 +27,8 @@ def merge_corrections(extracts: Tables, warehouse: Layer) -> DataFrame:
     """Upsert the sales in one or many store extracts, and return the facts as stored.
 
     A line needs its invoice in the same extract and a known track and customer. Other lines change
-    nothing, and neither does an extract that has been merged before.
+    nothing, and neither does an extract that has been merged before. If the layer holds a star, the
+    extracts' sales are inserted or corrected in its facts too.
     """
     sold = accepted_lines(
         per_load(extracts, STORE.lines, LINE_COLUMNS),
@@ -36,9 +39,14 @@ def merge_corrections(extracts: Tables, warehouse: Layer) -> DataFrame:
     )
     facts = warehouse.ensure(CORRECTED_SALES)
     incoming = sold.select(LINE_ID, STAMP, *[column.name for column in _VALUES])
-    return facts.overwrite(upsert_loads(facts.read(), incoming, LINE_ID))
+    merged = facts.overwrite(upsert_loads(facts.read(), incoming, LINE_ID))
+    if has_fact_keys(warehouse):
+        merge_sales(merged.join(incoming, LINE_ID, "semi"), extracts, warehouse, correct=True)
+    return merged
 
 
 def store_corrections_merge(spark: SparkSession, extracts: Extracts) -> DataFrame:
-    """Merge all store extracts into an empty fact table, counting how often each sale was revised."""
-    return merge_corrections(open_extracts(spark, extracts), Layer.scratch(spark))
+    """Merge all store extracts into a star without facts, counting how often each sale was revised."""
+    tables, warehouse = open_extracts(spark, extracts), Layer.scratch(spark)
+    load_fact_keys(tables, warehouse, RUN_DATE)
+    return merge_corrections(tables, warehouse)

@@ -11,22 +11,21 @@ from starwright.model import DIM_TRACK, WEB
 from starwright.operators.joins import lookup
 from starwright.operators.snapshots import newest_stamp, one_per_load
 from starwright.operators.versions import classify_changes, compare_to_current
-from starwright.plans.dimensions import merge_loads
-from starwright.plans.extracts import Extracts, open_extracts, per_load
+from starwright.plans.extracts import Extracts, open_extracts
 from starwright.plans.sales import invoiced_lines
-from starwright.plans.tracks import TRACKED, price_versions
+from starwright.plans.tracks import backfill_tracks, price_versions
 from starwright.schema import STAMP
 from starwright.sources.catalog import Layer
 
 TRACK_ID = "nk_track_id"
 
 
-def scd2_backfill(spark: SparkSession, extracts: Extracts) -> DataFrame:
-    """Rebuild the track dimension's whole price history in one pass, as if each load had been merged in turn."""
-    dimension = Layer.scratch(spark).ensure(DIM_TRACK)
-    merge_loads(dimension, per_load(open_extracts(spark, extracts), "track"), TRACK_ID, TRACKED)
+def scd2_backfill(spark: SparkSession, extracts: Extracts, read_parents: bool = False) -> DataFrame:
+    """Rebuild the track dimension's whole price history, and return its versions without their parents' names."""
+    warehouse = Layer.scratch(spark)
+    backfill_tracks(open_extracts(spark, extracts), warehouse, read_parents)
     attributes = ["track_name", "nk_album_id", "nk_genre_id", "track_unitprice"]
-    return dimension.read().select("tk_track", TRACK_ID, *attributes, "start_date", "end_date", "is_active")
+    return warehouse[DIM_TRACK.name].select("tk_track", TRACK_ID, *attributes, "start_date", "end_date", "is_active")
 
 
 def point_in_time_keys(spark: SparkSession, extracts: Extracts) -> DataFrame:
@@ -73,7 +72,8 @@ def price_change_impact(spark: SparkSession, extracts: Extracts, days: int = 28)
     for side, on_side in {"before": offset < 0, "after": offset >= 0}.items():
         figures.append(F.zeroifnull(F.sum(F.when(on_side, F.col("lines")))).alias(f"lines_{side}"))
         figures.append(revenue(F.when(on_side, F.col("revenue"))).alias(f"revenue_{side}"))
-    nearby = lookup(changes, daily, TRACK_ID, where=offset.between(-days, days - 1))
+    is_nearby = (F.col(TRACK_ID) == F.col("sold_track")) & offset.between(-days, days - 1)
+    nearby = changes.join(daily.withColumnRenamed(TRACK_ID, "sold_track"), is_nearby, "left")
     return nearby.groupBy(*changes.columns).agg(*figures)
 
 

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.history.timeline import holds_at, sale_periods
-from starwright.model import CHANNEL, DIM_CUSTOMER, DIM_TRACK, STORE, WAREHOUSE_TABLES, WEB
-from starwright.operators.joins import lookup, union_by_name
+from starwright.model import CHANNEL, DIM_CUSTOMER, DIM_TRACK, STORE, WEB
+from starwright.operators.joins import union_by_name
 from starwright.operators.sequences import assign_surrogate_keys
 from starwright.operators.snapshots import keep_first
-from starwright.operators.versions import by_load, open_versions, validity_periods
+from starwright.operators.versions import by_load, open_versions
 from starwright.plans.customers import current_customers
 from starwright.plans.dates import add_new_dates, load_dates
 from starwright.plans.dimensions import version_order
@@ -26,7 +26,8 @@ from starwright.plans.facts import HEADER_COLUMNS, as_facts, key_maps, open_fact
 from starwright.plans.playlists import load_bridge, load_playlists
 from starwright.plans.sales import LINE_COLUMNS, LINE_ID, accepted_lines
 from starwright.plans.star import table_fingerprints
-from starwright.plans.tracks import TRACKED, track_parents
+from starwright.plans.tracks import TRACKED, named_as_of_their_load
+from starwright.plans.warehouse import require_empty
 from starwright.schema import STAMP
 from starwright.session import concurrently
 from starwright.sources.catalog import Layer
@@ -35,8 +36,7 @@ from starwright.sources.tables import Tables
 
 def replay_history(history: Tables, warehouse: Layer) -> None:
     """Fill an empty warehouse with the six tables that the loads in ``history`` would have produced."""
-    if filled := [name for name, spec in WAREHOUSE_TABLES.items() if not warehouse.ensure(spec).is_empty()]:
-        raise ValueError(f"a replay needs an empty warehouse; reset it first, as these tables have rows: {filled}")
+    require_empty(warehouse, "a replay")
     steps = (_replay_tracks, _replay_customers, _replay_dates, load_playlists)
     done = concurrently(warehouse.spark, {step: partial(step, history, warehouse) for step in steps})
     replay_facts = partial(_replay_facts, versions=done[_replay_tracks], customers=done[_replay_customers])
@@ -50,12 +50,9 @@ def _replay_dates(history: Tables, warehouse: Layer) -> None:
 
 def _replay_tracks(history: Tables, warehouse: Layer) -> DataFrame:
     """Store each version with its parents as its load saw them, and return the period in which each key was active."""
-    versions = open_versions(per_load(history, "track"), "nk_track_id", TRACKED)
-    for parent, key in track_parents(history, per_load):
-        states = validity_periods(parent, key, [name for name in parent.columns if name not in (key, STAMP)], "valid")
-        versions = lookup(versions, states, key, where=holds_at(F.col(STAMP))).drop("valid_from", "valid_until")
+    versions = named_as_of_their_load(open_versions(per_load(history, "track"), "nk_track_id", TRACKED), history)
     versions = assign_surrogate_keys(versions, "tk_track", version_order("nk_track_id"))
-    warehouse.ensure(DIM_TRACK).overwrite(versions.withColumn("album_name", F.col("album_title")))
+    warehouse.ensure(DIM_TRACK).overwrite(versions)
     replaced_at = F.lead(STAMP).over(by_load("nk_track_id")).alias("valid_until")
     return versions.select("nk_track_id", "tk_track", F.col(STAMP).alias("valid_from"), replaced_at)
 

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.defaults import RUN_DATE
 from starwright.functions.dates import wall_clock
 from starwright.history.timeline import runs_within, sale_periods
 from starwright.model import STORE, ids
@@ -22,10 +23,11 @@ from starwright.plans.extracts import (
     stamped_after,
     stamped_through,
 )
+from starwright.plans.facts import has_fact_keys, load_fact_keys, merge_sales
 from starwright.plans.sales import INVOICE_COLUMNS, LINE_COLUMNS, LINE_ID, resolve_lines
 from starwright.schema import STAMP, Field, TableSpec
 from starwright.session import materialize
-from starwright.sources.catalog import Layer
+from starwright.sources.catalog import Layer, Table
 from starwright.sources.tables import Tables
 
 _TRIED_LINE = [*renamed_fields(STORE.lines), Field("first_seen", "timestamp_ntz"), Field("attempts", "int")]
@@ -44,8 +46,15 @@ def retry_lines(tables: Tables, warehouse: Layer) -> None:
 
     A run sees the rows stamped up to its own time, and tries the parked lines and those of its
     extract. Loaded lines are stored before the parked ones are replaced, so a stop loses nothing.
+    If the layer holds a star, the loaded lines that its facts lack are added to them.
     """
-    loaded, parked = warehouse.ensure(LOADED_LINES), warehouse.ensure(PARKED_LINES)
+    loaded = warehouse.ensure(LOADED_LINES)
+    _make_due_runs(tables, loaded, warehouse.ensure(PARKED_LINES))
+    if has_fact_keys(warehouse):
+        merge_sales(loaded.read(), tables, warehouse, correct=False)
+
+
+def _make_due_runs(tables: Tables, loaded: Table, parked: Table) -> None:
     due = stamped_after(tables, parked.greatest("last_tried"))
     runs = load_times(due[STORE.invoices], due[STORE.lines])
     if not runs:
@@ -91,6 +100,7 @@ def retry_status(warehouse: Tables) -> DataFrame:
 
 def late_dimension_retry(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """Run every store extract with parking and retries, and return what became of each line."""
-    warehouse = Layer.scratch(spark)
-    retry_lines(open_extracts(spark, extracts), warehouse)
+    tables, warehouse = open_extracts(spark, extracts), Layer.scratch(spark)
+    load_fact_keys(tables, warehouse, RUN_DATE)
+    retry_lines(tables, warehouse)
     return retry_status(warehouse)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from starwright.schema import Field, TableSpec
+from starwright.schema import Field, TableSpec, month_of
 
 MONEY = "decimal(10,2)"
 CHANNEL = "canal_vente"
@@ -180,6 +180,7 @@ FACT_SALES = TableSpec(
     ],
     key=["tk_sales"],
     partition_by=CHANNEL,
+    slice_by=month_of("date_"),
 )
 
 # In load order: dimensions first, then the tables that point at them.

@@ -1,41 +1,51 @@
 """A condensed operational store, from which a build costs the same however many loads there have been.
 
-Every web load adds a full snapshot, and a build reads them all. But the latest of several rows is
+Every web load adds a full snapshot, and a build needs them all. But the latest of several rows is
 also the latest among the earlier winner and the new ones, so each snapshot needs reading only once.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.defaults import EARLIER_RUN_DATE
+from starwright.functions.dates import wall_clock
 from starwright.model import WEB, WEB_TABLES
 from starwright.operators.joins import union_by_name
 from starwright.operators.snapshots import keep_first, latest_per_key
-from starwright.plans.extracts import Extracts, open_extracts, stamped_after, stamped_before
-from starwright.schema import STAMP
+from starwright.plans.extracts import Extracts, open_extracts, stamped_before
+from starwright.schema import STAMP, conform
 from starwright.session import concurrently
 from starwright.sources.catalog import Layer
 from starwright.sources.tables import Tables
 
+_READ_THROUGH = "read_through"
 
-def condense_new_loads(ods: Tables, condensed: Layer) -> None:
+
+def condense_new_loads(ods: Tables, condensed: Layer, also: datetime | None = None) -> None:
     """Fold the web snapshots that ``condensed`` hasn't seen into it; ``build_star`` gives the same star from either.
 
-    It keeps each id's latest row, and each day's earliest invoice for the date dimension. Old
-    snapshots are not read again, so a price list must be applied to both layers.
+    It keeps each id's latest row, and each day's earliest invoice for the date dimension. Snapshots up to the
+    newest one folded before are not read, except the one stamped ``also``, which may have been loaded late.
     """
 
     def fold(name: str) -> None:
-        table = condensed.ensure(WEB_TABLES[name].stamped())
-        unseen = stamped_after(ods, table.greatest(STAMP))[name]
-        rows = union_by_name([table.read(), unseen]).select(*table.spec.columns)
+        table, rows = condensed.ensure(WEB_TABLES[name].stamped()), ods[name]
+        if folded := table.time_note(_READ_THROUGH):
+            is_late = F.col(STAMP) == wall_clock(also) if also else F.lit(False)
+            unseen = rows.where((F.col(STAMP) > wall_clock(folded)) | is_late)
+            if unseen.isEmpty():
+                return
+            rows = union_by_name([table.read(), unseen])
+        rows = conform(rows, table.spec.fields)
         kept = latest_per_key(rows, table.spec.key)
         table.overwrite(_with_day_openers(kept, rows) if name == WEB.invoices else kept)
+        if newest := also or table.greatest(STAMP):
+            table.keep_note(_READ_THROUGH, max(newest, folded or newest))
 
     concurrently(condensed.spark, {name: partial(fold, name) for name in WEB_TABLES})
 

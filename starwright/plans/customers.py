@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starwright.model import DIM_CUSTOMER
 from starwright.operators.joins import lookup
-from starwright.plans.dimensions import overwrite_members
+from starwright.plans.dimensions import overwrite_members, stored_attributes
 from starwright.plans.extracts import Extracts, latest, open_extracts
 from starwright.plans.reporting import Counts, report
-from starwright.sources.catalog import Layer
+from starwright.sources.catalog import Layer, Table
 from starwright.sources.tables import Tables
 
 EMPLOYEE_COLUMNS = ["employee_first_name", "employee_last_name", "employee_title"]
@@ -17,15 +18,34 @@ EMPLOYEE_COLUMNS = ["employee_first_name", "employee_last_name", "employee_title
 
 def current_customers(ods: Tables) -> DataFrame:
     """One row per customer with the dimension's attributes; an unknown support employee gives null names."""
-    customers = latest(ods, "web_customer").withColumnRenamed("address", "address_line")
-    with_employee = lookup(customers, latest(ods, "employee", EMPLOYEE_COLUMNS), "nk_employee_id")
-    return with_employee.select(*DIM_CUSTOMER.columns[1:])
+    return lookup(_own_details(ods), latest(ods, "employee", EMPLOYEE_COLUMNS), "nk_employee_id")
+
 
+def load_customers(ods: Tables, warehouse: Layer, read_employees: bool = True) -> Counts:
+    """Bring every customer up to date. Nobody is renumbered, so the facts of all channels stay valid.
 
-def load_customers(ods: Tables, warehouse: Layer) -> Counts:
-    """Bring every customer up to date. Nobody is renumbered, so the facts of all channels stay valid."""
+    Without ``read_employees`` only ``web_customer`` is read, and the stored names of employees stay.
+    """
     table = warehouse.ensure(DIM_CUSTOMER)
-    return report(table.name, {"loaded": overwrite_members(table, current_customers(ods), "nk_customer_id").count()})
+    customers = current_customers(ods) if read_employees else _with_stored_employees(ods, table)
+    return report(table.name, {"loaded": overwrite_members(table, customers, "nk_customer_id").count()})
+
+
+def _own_details(ods: Tables) -> DataFrame:
+    customers = latest(ods, "web_customer").withColumnRenamed("address", "address_line")
+    return customers.select(*[name for name in DIM_CUSTOMER.columns[1:] if name not in EMPLOYEE_COLUMNS])
+
+
+def _with_stored_employees(ods: Tables, table: Table) -> DataFrame:
+    """A customer keeps their employee's stored names; a new or reassigned one takes them from other customers."""
+    customers = _own_details(ods)
+    if table.is_empty():
+        return customers
+    stored, pair, names = table.read(), ["nk_customer_id", "nk_employee_id"], F.struct(*EMPLOYEE_COLUMNS)
+    employees = stored_attributes(stored, "nk_employee_id", EMPLOYEE_COLUMNS, "tk_customer")
+    customers = customers.join(stored.select(*pair, names.alias("own")), pair, "left")
+    named = lookup(customers, employees, "nk_employee_id").withColumn("own", F.coalesce("own", names))
+    return named.drop(*EMPLOYEE_COLUMNS).select("*", "own.*").drop("own")
 
 
 def dim_customer(spark: SparkSession, extracts: Extracts) -> DataFrame:

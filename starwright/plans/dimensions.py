@@ -18,10 +18,16 @@ from starwright.sources.catalog import Table
 
 
 def active_versions(dimension: DataFrame) -> DataFrame:
-    """The one version of each member that is still open. It is also the one with the greatest key."""
+    """The one version of each member that is still open."""
     return dimension.where(F.col("is_active") == 1)
 
 
+def stored_attributes(dimension: DataFrame, key: str, columns: Sequence[str], surrogate: str) -> DataFrame:
+    """A parent table as a dimension remembers it: for each ``key``, the ``columns`` of its newest member."""
+    newest = F.max_by(F.struct(*columns), surrogate).alias("newest")
+    return dimension.groupBy(key).agg(newest).select(key, "newest.*")
+
+
 def version_order(key: str) -> list[Column | str]:
     """The order in which opened versions get keys: by load, new members before changed ones, then by natural key."""
     return [STAMP, F.col("change") == "changed", key]

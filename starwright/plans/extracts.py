@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import wall_clock
 from starwright.model import SOURCE_TABLES, STORE_TABLES
 from starwright.operators.snapshots import latest_per_key, newest_stamp, one_per_load
-from starwright.schema import STAMP, Field, conform
+from starwright.schema import STAMP, Field
 from starwright.sources.tables import LazyTables, Tables, filtered, parquet_folder
 
 # The warehouse's names for source columns: ids in any table, then columns of particular tables.
@@ -45,15 +45,9 @@ def open_extracts(spark: SparkSession, extracts: Extracts) -> Tables:
     return parquet_folder(spark, str(extracts), _STAMPED_SPECS) if isinstance(extracts, str | PathLike) else extracts
 
 
-def restricted_to(tables: Tables, names: Sequence[str]) -> Tables:
-    """The named tables, with every other source table empty, for a job that has no use for their attributes."""
-
-    def read(name: str) -> DataFrame:
-        if name in names:
-            return tables[name]
-        return conform(tables[names[0]].select().limit(0), _STAMPED_SPECS[name].fields)
-
-    return LazyTables(read)
+def old_star(tables: Tables) -> Tables:
+    """The star that an earlier loader left among the extracts, as ``old_<name>``."""
+    return LazyTables(lambda name: tables[f"old_{name}"])
 
 
 def stamped_before(tables: Tables, moment: date | datetime) -> Tables:

@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.defaults import RUN_DATE
+from starwright.functions.money import line_amount
 from starwright.model import CHANNEL, DIM_CUSTOMER, DIM_TRACK, FACT_SALES, STORE, WEB, Channel
-from starwright.operators.joins import union_by_name, unseen
+from starwright.operators.joins import lookup, union_by_name, unseen
 from starwright.operators.sequences import assign_surrogate_keys
 from starwright.operators.versions import by_load
 from starwright.plans.customers import load_customers
+from starwright.plans.dates import add_new_dates
 from starwright.plans.dimensions import active_versions
-from starwright.plans.extracts import Extracts, latest, open_extracts, per_load, restricted_to
+from starwright.plans.extracts import Extracts, latest, open_extracts, per_load
 from starwright.plans.reporting import Counts, report
 from starwright.plans.sales import (
     BILLING_COLUMNS,
@@ -31,10 +33,10 @@ from starwright.plans.sales import (
     resolve_lines,
     unidentified_lines,
 )
-from starwright.plans.star import in_channel
+from starwright.plans.star import facts_with, in_channel, row_checksum
 from starwright.plans.tracks import load_tracks
 from starwright.schema import STAMP
-from starwright.session import concurrently
+from starwright.session import concurrently, materialize
 from starwright.sources.catalog import Layer, Table
 from starwright.sources.tables import Tables
 
@@ -58,23 +60,21 @@ def reload_facts(ods: Tables, warehouse: Layer, channel: Channel = WEB, keep_oth
     """Replace a channel's facts with its sales by the latest rows, and count its lines by outcome.
 
     A line that was loaded before keeps its key. The key of a line that is no longer a sale is
-    never issued again.
+    never issued again. Only the months in which something changed are written.
     """
     facts = open_facts(warehouse)
-    stored, last_key = facts.read(), facts.last_key()
+    stored, last_key, is_first_load = facts.read(), facts.last_key(), facts.is_empty()
     lines = latest(ods, channel.lines, LINE_COLUMNS)
-    if last_key:
+    if not is_first_load:
         lines = lines.join(stored.where(in_channel(channel)).select(LINE_ID, "tk_sales"), LINE_ID, "left")
     lines = resolve_lines(lines, latest(ods, channel.invoices, HEADER_COLUMNS), *key_maps(warehouse))
     lines = assign_surrogate_keys(lines, "tk_sales", [LINE_ID], after=last_key, where=is_accepted())
     rows = as_facts(lines.where(is_accepted()), channel)
 
-    if not keep_other_channels:
-        write = partial(facts.overwrite, rows)
-    elif facts.partition_column == CHANNEL:
-        write = partial(facts.overwrite_partition, rows, channel.name)
+    if keep_other_channels and not is_first_load:
+        write = partial(_replace_channel, facts, rows, channel)
     else:
-        write = partial(facts.overwrite, union_by_name([rows, stored.where(~in_channel(channel))]))
+        write = partial(facts.overwrite, rows)
     facts.reserve_keys(last_key)
     done = concurrently(warehouse.spark, {"write": write, "tally": partial(tally_lines, lines, ods, channel)})
     return report(f"{facts.name} {channel.name}", done["tally"][None])
@@ -105,6 +105,52 @@ def append_extracts(extracts: Tables, warehouse: Layer, channel: Channel = STORE
     return {stamp: report(f"{facts.name} {channel.name} {stamp}", tallies[stamp]) for stamp in sorted(tallies)}
 
 
+def merge_sales(sales: DataFrame, ods: Tables, warehouse: Layer, correct: bool, channel: Channel = STORE) -> Counts:
+    """Load sales that another job has accepted, one row per line with its natural keys, price, quantity and day.
+
+    They get the stored dimension keys, their invoice's latest billing address and the next ``tk_sales``. With
+    ``correct`` they also overwrite the facts of loaded lines, which keep their key and, for the same track,
+    its version. A sale whose track or customer the star lacks is left for a later call.
+    """
+    facts, (tracks, customers) = open_facts(warehouse), key_maps(warehouse)
+    if not correct:
+        sales = not_loaded(sales, facts.read(), channel)
+    rows = lookup(lookup(sales, tracks, "nk_track_id", "inner"), customers, "nk_customer_id", "inner")
+    rows = lookup(rows, latest(ods, channel.invoices, ["invoice_date", *BILLING_COLUMNS]), "nk_invoice_id")
+    loaded = facts_with(warehouse, track=["nk_track_id"]).where(in_channel(channel))
+    loaded = loaded.select(LINE_ID, "tk_sales", F.struct("nk_track_id", "tk_track").alias("was"))
+    version = F.expr("if(was.nk_track_id = nk_track_id, was.tk_track, tk_track)")
+    rows = rows.join(loaded, LINE_ID, "left").withColumns({"tk_track": version, "amount": line_amount()})
+    rows = assign_surrogate_keys(rows, "tk_sales", [LINE_ID], after=facts.last_key())
+
+    sold_at = F.expr("if(date(invoice_date) = date_, invoice_date, CAST(date_ AS timestamp_ntz))")
+    add_new_dates(rows.withColumn("invoice_date", sold_at), warehouse)
+    inserted, known = rows.agg(F.count_if(F.isnull("was")), F.count("was")).first()
+    if known:
+        others = facts.read().where(in_channel(channel)).join(rows, LINE_ID, "anti")
+        _replace_channel(facts, materialize(as_facts(rows, channel).unionByName(others)), channel)
+    elif inserted:
+        facts.append(as_facts(rows, channel))
+    return report(f"{facts.name} {channel.name}", {"inserted": inserted, "already_loaded": known})
+
+
+def has_fact_keys(warehouse: Layer) -> bool:
+    """Whether the layer holds the dimensions of a star that facts can be loaded into."""
+    return DIM_TRACK.name in warehouse and DIM_CUSTOMER.name in warehouse
+
+
+def _replace_channel(facts: Table, rows: DataFrame, channel: Channel) -> None:
+    """Months are compared by a checksum of their rows. A table from before there were channels is rewritten."""
+    stored = facts.read()
+    if CHANNEL not in facts.partition_columns:
+        facts.overwrite(union_by_name([rows, stored.where(~in_channel(channel))]))
+        return
+    checksum = row_checksum(FACT_SALES.columns).cast("decimal(38,0)")
+    both = rows.select(facts.slice, checksum).union(stored.where(in_channel(channel)).select(facts.slice, -checksum))
+    differences = both.toDF("month", "checksum").groupBy("month").sum("checksum").collect()
+    facts.overwrite_slices(rows, [month for month, difference in differences if difference], channel.name)
+
+
 def until_first_accepted(attempts: DataFrame) -> DataFrame:
     """Drop the resends that follow the extract from which a line is loaded."""
     accepted_so_far = F.count_if(is_accepted()).over(by_load(LINE_ID))
@@ -150,11 +196,10 @@ def tally_lines(
 
 
 def load_fact_keys(ods: Tables, warehouse: Layer, run_date: date) -> None:
-    """Load the two dimensions that facts take keys from, without the names that other tables would add."""
-    ods = restricted_to(ods, ["track", "web_customer"])
+    """Load the two dimensions that facts take keys from, reading only tracks and customers. Stored names stay."""
     loads = {
-        DIM_TRACK.name: partial(load_tracks, ods, warehouse, run_date),
-        DIM_CUSTOMER.name: partial(load_customers, ods, warehouse),
+        DIM_TRACK.name: partial(load_tracks, ods, warehouse, run_date, read_parents=False),
+        DIM_CUSTOMER.name: partial(load_customers, ods, warehouse, read_employees=False),
     }
     concurrently(warehouse.spark, loads)
 

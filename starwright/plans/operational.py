@@ -16,20 +16,31 @@ from starwright.model import STORE_TABLES, WEB_TABLES
 from starwright.operators.joins import update_by_key
 from starwright.plans.reporting import Counts, report
 from starwright.schema import STAMP, TableSpec
-from starwright.session import concurrently
+from starwright.session import concurrently, names_in
 from starwright.sources.catalog import Layer, Table, overwrite_together
 from starwright.sources.tables import Tables
 
+_STREAM_LOG = "_spark_metadata"
+
 
 def stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
     """``rows`` with the time of the load that brings them."""
     return rows.withColumn(STAMP, wall_clock(run_time))
 
 
-def history_table(ods: Layer, name: str, like: DataFrame) -> Table:
-    """The table that stacks snapshots with the columns of ``like``; it is created or widened as needed."""
+def history_table(ods: Layer, name: str, like: DataFrame, streamed: bool = False) -> Table:
+    """The table that stacks snapshots with the columns of ``like``; it is created or widened as needed.
+
+    Readers of a ``streamed`` table see only the files that its stream has logged. So a table is written either by
+    a stream or by batch loads, and asking for it the other way raises instead of hiding rows.
+    """
     spec = TableSpec.of(name, like.drop(STAMP), partition_by=STAMP).stamped()
-    table = ods.ensure(spec)
+    is_new, table = name not in ods, ods.ensure(spec)
+    if is_new:
+        return table
+    has_stream_log = _STREAM_LOG in names_in(ods.spark, table.location)
+    if has_stream_log != streamed and (has_stream_log or not table.is_empty()):
+        raise ValueError(f"{table.name} is written by {'a stream' if has_stream_log else 'batch loads'} only")
     table.add_columns(spec.fields)
     return table
 
@@ -69,7 +80,7 @@ def replace_snapshot(
     overwrite_together(ods.spark, {table: stamped(staging[name], run_time) for name, table in tables.items()})
 
     def count(name: str) -> Counts:
-        return report(tables[name].name, {"extracted": staging[name].count(), "loaded": ods[name].count()})
+        return report(tables[name].name, dict.fromkeys(("extracted", "loaded"), ods[name].count()))
 
     return concurrently(ods.spark, {name: partial(count, name) for name in tables})
 

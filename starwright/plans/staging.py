@@ -13,7 +13,7 @@ from starwright.operators.snapshots import load_times
 from starwright.plans.extracts import Extracts, open_extracts, stamped_at
 from starwright.plans.reporting import Counts, as_frame, log, report
 from starwright.schema import STAMP, TableSpec
-from starwright.session import concurrently
+from starwright.session import concurrently, materialize
 from starwright.sources.catalog import Layer, overwrite_together
 from starwright.sources.tables import Tables
 
@@ -46,9 +46,11 @@ def stage_validated(source: Tables, staging: Layer, specs: Mapping[str, TableSpe
     """Replace the rows of the declared staging tables with an extract, if all of it is valid.
 
     Returns each table's result of ``count_violations``. One bad row anywhere raises
-    ``ExtractRefused`` and leaves every table as it was. ``source`` is read twice, so it must hold still.
+    ``ExtractRefused`` and leaves every table as it was. The source is read once, so the
+    rows that are checked are the rows that are stored.
     """
     tables = {name: staging.ensure(spec) for name, spec in specs.items()}
+    source = concurrently(staging.spark, {name: partial(materialize, source[name]) for name in specs})
     checks = {name: count_violations(source[name], spec).first for name, spec in specs.items()}
     findings = concurrently(staging.spark, checks)
     if any(finding.bad_rows for finding in findings.values()):

@@ -94,6 +94,11 @@ def table_health(warehouse: Tables) -> DataFrame:
     return union_by_name(check(name) for name in WAREHOUSE_TABLES)
 
 
+def row_checksum(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of a row. The hash function skips nulls, so their positions are hashed as well."""
+    return F.xxhash64(*columns, *[F.isnull(column) for column in columns])
+
+
 def table_fingerprints(warehouse: Tables) -> DataFrame:
     """Each table's ``row_count``, greatest surrogate key and a ``checksum`` of all its values.
 
@@ -103,13 +108,11 @@ def table_fingerprints(warehouse: Tables) -> DataFrame:
     def fingerprint(name: str) -> DataFrame:
         spec = WAREHOUSE_TABLES[name]
         surrogate = F.col(spec.key[0]) if spec.key[0].startswith("tk_") else F.lit(None).cast("bigint")
-        # The hash skips nulls, so their positions are hashed as well.
-        row_hash = F.xxhash64(*spec.columns, *[F.isnull(column) for column in spec.columns])
         return warehouse[name].agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.max(surrogate).alias("greatest_key"),
-            F.zeroifnull(F.bit_xor(row_hash)).alias("checksum"),
+            F.zeroifnull(F.bit_xor(row_checksum(spec.columns))).alias("checksum"),
         )
 
     return union_by_name(fingerprint(name) for name in WAREHOUSE_TABLES)

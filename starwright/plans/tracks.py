@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from starwright.defaults import EARLIER_RUN_DATE, RUN_DATE
 from starwright.model import DIM_TRACK
-from starwright.operators.joins import flatten_snowflake
-from starwright.operators.versions import open_versions
-from starwright.plans.dimensions import merge_snapshot
+from starwright.operators.joins import flatten_snowflake, lookup
+from starwright.operators.versions import open_versions, validity_periods
+from starwright.plans.dimensions import merge_loads, merge_snapshot, stored_attributes
 from starwright.plans.extracts import Extracts, latest, open_extracts, per_load, stamped_before
 from starwright.plans.reporting import Counts
 from starwright.schema import STAMP
@@ -22,6 +22,13 @@ from starwright.sources.tables import Tables
 TRACKED = ["track_unitprice"]
 """Only a new price opens a version; other edits reach the dimension with the next price."""
 
+_PARENT_COLUMNS = {
+    "nk_album_id": ["album_title", "nk_artist_id"],
+    "nk_artist_id": ["artist_name"],
+    "nk_genre_id": ["genre_name"],
+    "nk_mediatype_id": ["mediatype_name"],
+}
+
 RowPicker = Callable[[Tables, str, Sequence[str]], DataFrame]
 """``latest`` or ``per_load``."""
 
@@ -46,9 +53,23 @@ def track_parents(ods: Tables, rows_of: RowPicker = latest) -> list[tuple[DataFr
     ]
 
 
-def current_tracks(ods: Tables) -> DataFrame:
-    """One row per track with the dimension's attributes. Each table is deduplicated before it is joined."""
-    tracks = flatten_snowflake(latest(ods, "track").drop(STAMP), track_parents(ods))
+def remembered_parents(dimension: DataFrame) -> list[tuple[DataFrame, str]]:
+    """Like ``track_parents``, from the names that the stored dimension holds."""
+    return [(stored_attributes(dimension, key, columns, "tk_track"), key) for key, columns in _PARENT_COLUMNS.items()]
+
+
+def current_tracks(ods: Tables, parents: Sequence[tuple[DataFrame, str]] | None = None) -> DataFrame:
+    """One row per track with the dimension's attributes, from ``parents`` or else from the parent tables of ``ods``."""
+    tracks = flatten_snowflake(latest(ods, "track").drop(STAMP), track_parents(ods) if parents is None else parents)
+    return tracks.withColumn("album_name", F.col("album_title")) if "album_title" in tracks.columns else tracks
+
+
+def named_as_of_their_load(tracks: DataFrame, history: Tables) -> DataFrame:
+    """Stamped track rows with the names that their parents had in ``history`` at that time."""
+    in_force = (F.col("valid_from") <= F.col(STAMP)) & ~(F.col("valid_until") <= F.col(STAMP)).eqNullSafe(True)
+    for parent, key in track_parents(history, per_load):
+        states = validity_periods(parent, key, _PARENT_COLUMNS[key], "valid")
+        tracks = lookup(tracks, states, key, where=in_force).drop("valid_from", "valid_until")
     return tracks.withColumn("album_name", F.col("album_title"))
 
 
@@ -57,9 +78,25 @@ def price_versions(ods: Tables) -> DataFrame:
     return open_versions(per_load(ods, "track", TRACKED), "nk_track_id", TRACKED)
 
 
-def load_tracks(ods: Tables, warehouse: Layer, run_date: date) -> Counts:
-    """Open a version for each new or repriced track, and close the versions that they replace."""
-    return merge_snapshot(warehouse.ensure(DIM_TRACK), current_tracks(ods), "nk_track_id", TRACKED, run_date)
+def load_tracks(ods: Tables, warehouse: Layer, run_date: date, read_parents: bool = True) -> Counts:
+    """Open a version for each new or repriced track, and close the versions that they replace.
+
+    Without ``read_parents`` only ``track`` is read, and new versions take the names that the dimension already has.
+    """
+    table, parents = warehouse.ensure(DIM_TRACK), None
+    if not read_parents:
+        parents = [] if table.is_empty() else remembered_parents(table.read())
+    return merge_snapshot(table, current_tracks(ods, parents), "nk_track_id", TRACKED, run_date)
+
+
+def backfill_tracks(history: Tables, warehouse: Layer, read_parents: bool = True) -> Counts:
+    """Open the versions of all loads in one pass, as if each load had been merged in turn.
+
+    Without ``read_parents`` only ``track`` is read, which suits a study of prices but leaves the versions unnamed.
+    """
+    tracks = per_load(history, "track")
+    incoming = named_as_of_their_load(tracks, history) if read_parents else tracks
+    return merge_loads(warehouse.ensure(DIM_TRACK), incoming, "nk_track_id", TRACKED)
 
 
 def scd2_initial(spark: SparkSession, extracts: Extracts, run_date: date = RUN_DATE) -> DataFrame:

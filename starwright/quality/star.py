@@ -44,7 +44,7 @@ def check_star(warehouse: Tables) -> DataFrame:
         _finding(name, f"unique {','.join(key)}", warehouse[name].groupBy(*key).count(), F.col("count") > 1)
         for name, key in UNIQUE_KEYS
     ]
-    next_start = F.lead("start_date").over(Window.partitionBy("nk_track_id").orderBy("tk_track"))
+    next_start = F.lead("start_date").over(Window.partitionBy("nk_track_id").orderBy("start_date", "tk_track"))
     chained = (
         (F.col("start_date") <= F.col("end_date"))
         & (F.col("end_date") == F.coalesce(next_start, F.lit(OPEN_END)))

@@ -25,7 +25,7 @@ def top_tracks_by_genre(spark: SparkSession, extracts: Extracts, places: int = 1
     tables = open_extracts(spark, extracts)
     dated = invoiced_lines(tables).where(F.isnotnull("date_"))
     earned = dated.groupBy(F.year("date_").alias("year_"), "nk_track_id").agg(revenue().alias("revenue"))
-    named = lookup(earned, latest(tables, "track", ["track_name", "nk_genre_id"]), "nk_track_id", "inner")
+    named = earned.join(latest(tables, "track", ["track_name", "nk_genre_id"]), "nk_track_id")
     chart = Window.partitionBy("year_", "nk_genre_id").orderBy(F.desc("revenue"), "nk_track_id")
     ranked = named.withColumn("place", F.row_number().over(chart)).where(F.col("place") <= places)
     return ranked.select("year_", "nk_genre_id", "place", "nk_track_id", "track_name", "revenue")

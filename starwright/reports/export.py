@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,12 @@ from starwright.model import CHANNEL, MONEY, ids, texts
 from starwright.operators.joins import flatten_snowflake, lookup
 from starwright.plans.extracts import Extracts, latest, open_extracts
 from starwright.plans.sales import LINE_ID, invoiced_lines
-from starwright.schema import Field
-from starwright.sources.catalog import Layer, Table
-from starwright.sources.delimited import delimited_table
+from starwright.schema import Field, TableSpec
+from starwright.session import shared_folder
+from starwright.sources.delimited import DelimitedFiles
 from starwright.sources.tables import Tables
 
-SALES_EXTRACT = delimited_table(
+SALES_EXTRACT = TableSpec(
     "sales_extract",
     [
         Field(CHANNEL),
@@ -28,19 +30,18 @@ SALES_EXTRACT = delimited_table(
 )
 
 
-def export_sales(ods: Tables, exports: Layer) -> Table:
-    """Replace the export with the sales of both channels. Its files are in the returned table's ``location``."""
+def export_sales(ods: Tables, folder: str) -> DataFrame:
+    """Replace the export in ``folder`` with the sales of both channels, and return its files read back."""
     parents = [
         (latest(ods, "album", ["album_title", "nk_artist_id"]), "nk_album_id"),
         (latest(ods, "artist", ["artist_name"]), "nk_artist_id"),
     ]
     tracks = flatten_snowflake(latest(ods, "track", ["track_name", "nk_album_id"]), parents)
     rows = lookup(invoiced_lines(ods, customer=["country"]), tracks, "nk_track_id", "inner")
-    table = exports.ensure(SALES_EXTRACT)
-    table.overwrite(rows.withColumns({"year_": F.year("date_"), "customer_country": F.col("country")}))
-    return table
+    rows = rows.withColumns({"year_": F.year("date_"), "customer_country": F.col("country")})
+    return DelimitedFiles(rows.sparkSession, folder, SALES_EXTRACT).overwrite(rows)
 
 
-def export_sales_extract(spark: SparkSession, extracts: Extracts) -> DataFrame:
-    """Export one line of delimited text per sale, and return the files read back."""
-    return export_sales(open_extracts(spark, extracts), Layer.scratch(spark, "exports")).read()
+def export_sales_extract(spark: SparkSession, extracts: Extracts, folder: str | None = None) -> DataFrame:
+    """Export one line of delimited text per sale, by default to a new shared folder, and return the files read back."""
+    return export_sales(open_extracts(spark, extracts), folder or f"{shared_folder(spark)}/export_{uuid.uuid4().hex}")

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -20,6 +20,16 @@ def quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def month_of(column: str) -> str:
+    """Slices by the month of a date or time, such as ``2024-05``, and one for ``undated`` rows."""
+    return f"coalesce(left(string(date({quoted(column)})), 7), 'undated')"
+
+
+def bucket_of(column: str, buckets: int) -> str:
+    """Slices by the hash of a key."""
+    return f"pmod(xxhash64({quoted(column)}), {buckets:d})"
+
+
 @dataclass(frozen=True)
 class Field:
     """One column. ``type`` and ``default`` are Spark SQL; ``width`` counts code points."""
@@ -37,15 +47,17 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns, its key and how it is laid out in files."""
+    """A table's columns, its key and how it is laid out in files.
+
+    ``slice_by`` is a Spark SQL expression with few values and no nulls, such as a month or a hash bucket.
+    It divides the table, or each partition, into slices that can be read and replaced by themselves.
+    """
 
     name: str
     fields: Sequence[Field]
     key: Sequence[str] = ()
     partition_by: str | None = None
-    file_format: str = "parquet"
-    write_options: Mapping[str, str] = field(default_factory=dict)
-    read_options: Mapping[str, str] = field(default_factory=dict)
+    slice_by: str | None = None
 
     @classmethod
     def of(cls, name: str, rows: DataFrame, **layout) -> TableSpec:

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from typing import TypeVar
 
 from py4j.java_gateway import JavaObject
@@ -82,6 +83,20 @@ def hadoop_path(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObjec
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it is absent."""
+    file_system, path = hadoop_path(spark, folder)
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Write a new, small file."""
+    file_system, path = hadoop_path(spark, file)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
 def concurrently(spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
     """Submit independent Spark actions together, so that small tables don't idle the cluster.
 

@@ -1,28 +1,40 @@
 """Layers of the warehouse as namespaces of external tables in Spark's catalog.
 
 Parquet has no transactions, and an overwrite in place deletes the old rows before the new ones
-exist. So new rows always go to a new folder, and one ``ALTER TABLE ... SET LOCATION`` publishes
-them. A load can therefore read the table that it replaces, a failed load leaves the table as it
-was, and readers never see half of an overwrite. Nothing here deletes a file: see
-``Table.superseded_folders``. Each table must have one writer at a time.
+exist. So new rows always go to a new folder, and ``ALTER TABLE ... SET LOCATION`` publishes
+them. A load can therefore read the table that it replaces, and a failed load leaves the table as it
+was. Nothing here deletes a file: see ``Table.superseded_folders``. Each table must have one writer
+at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
-from datetime import datetime, timezone
-from functools import partial
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from contextlib import ExitStack
+from dataclasses import replace
+from datetime import datetime
+from functools import cached_property, partial
+from urllib.parse import quote, unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.schema import NOW, Field, TableSpec, conform, quoted
-from starwright.session import concurrently, hadoop_path, shared_folder
+from starwright.session import concurrently, hadoop_path, names_in, shared_folder
+from starwright.sources import journal
+from starwright.sources.journal import Change
+
+SLICE = "slice_"
+"""The partition column that holds a table's ``slice_by``. SQL can filter on it; this module's readers leave it out."""
+
+_NOTE_PREFIX = "starwright."
+_LAST_KEY, _UNFINISHED, _DECLARATION, _SLICE_BY = "last_key", "unfinished", "declaration", "slice_by"
+
 
-_LAST_KEY_PROPERTY = "starwright.last_key"
+class UnknownData(RuntimeError):
+    """A table's folder holds data that the catalog knows nothing of."""
 
 
 class Layer:
@@ -42,7 +54,7 @@ class Layer:
         return cls(spark, name, f"{shared_folder(spark)}/{name}")
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.table(self.qualify(table))
+        return self.spark.table(self.qualify(table)).drop(SLICE)
 
     def __contains__(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.qualify(table))
@@ -57,24 +69,44 @@ class Layer:
         return f"{quoted(self.name)}.{quoted(table)}"
 
     def ensure(self, spec: TableSpec) -> Table:
-        """The declared table, created empty if absent and otherwise left alone."""
+        """The declared table, created empty if absent. A publication that stopped halfway is finished first.
+
+        Raises ``UnknownData`` rather than create an empty table over stored rows: ``adopt`` or ``drop`` those.
+        """
         table = Table(self, spec)
-        if spec.name not in self:
-            table.create(table.new_folder())
+        if spec.name in self:
+            table.reopen()
+        elif names_in(self.spark, table.root) and not journal.recorded_state(self.spark, table.root).dropped:
+            raise UnknownData(f"{table.root} holds data, but the catalog has no {table.name}; adopt it or drop it")
+        else:
+            table.declare(Change(spec, location=table.new_folder()))
         return table
 
+    def adopt(self) -> list[str]:
+        """Enter in the catalog the folder's tables that it lacks, as they were last published, and name them."""
+        missing = [name for name in names_in(self.spark, self.folder) if name.isidentifier() and name not in self]
+        states = {name: journal.recorded_state(self.spark, f"{self.folder}/{name}") for name in missing}
+        found = {name: state for name, state in states.items() if state.declared}
+        for state in found.values():
+            appended = _partitions_under(self.spark, state.location, _partition_columns(state.declared))
+            Table(self, state.declared).declare(replace(state, partitions=appended | state.partitions))
+        return list(found)
+
     def replace(self, spec: TableSpec, rows: DataFrame) -> Table:
-        """Store ``rows`` under ``spec``, replacing both the schema and the rows of any earlier table."""
+        """Store ``rows`` under ``spec``, replacing both the schema and the rows of any earlier table.
+
+        Only a new schema needs a new catalog entry. If the run stops between the two, ``adopt`` restores the table.
+        """
         table = Table(self, spec)
-        folder = table.write_folder(conform(rows, spec.fields), spec.partition_by)
-        self.drop(spec.name)
-        table.create(folder)
-        if spec.partition_by:
-            table.publish(folder)
+        if spec.name in self and table.note(_DECLARATION) == _declaration(spec):
+            table.overwrite(rows)
+        else:
+            table.declare(replace(table.write(conform(rows, spec.fields), _partition_columns(spec)), declared=spec))
         return table
 
     def drop(self, table: str) -> None:
-        """Remove a table from the catalog, if it is there."""
+        """Remove a table from the catalog, if it is there, and give up the data in its folder."""
+        journal.record(self.spark, f"{self.folder}/{table}", Change(dropped=True))
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualify(table)}")
 
 
@@ -85,40 +117,36 @@ class Table:
         self.spark = layer.spark
         self.spec = spec
         self.name = layer.qualify(spec.name)
-        self._root = f"{layer.folder}/{spec.name}"
+        self.root = f"{layer.folder}/{spec.name}"
 
-    def read(self) -> DataFrame:
-        """The stored rows."""
-        return self.spark.table(self.name)
+    def read(self, slices: Collection[str] | None = None) -> DataFrame:
+        """The stored rows, or only the files of some ``slices``."""
+        rows = self.spark.table(self.name)
+        is_whole = slices is None or not self.spec.slice_by
+        return (rows if is_whole else rows.where(F.col(SLICE).isin(*slices))).drop(SLICE)
 
     def is_empty(self) -> bool:
         """Whether the table has no rows. One that cannot be read raises instead."""
-        return self.read().isEmpty()
+        return self._was_never_written() or self.read().isEmpty()
 
     @property
     def location(self) -> str:
         """The folder that the catalog names for the table."""
         return self._describe()["location"]
 
+    @cached_property
+    def partition_columns(self) -> list[str]:
+        """The columns that the stored table is partitioned by; a table older than its spec may have fewer."""
+        return self._describe().get("partition_columns", [])
+
     @property
-    def partition_column(self) -> str | None:
-        """The column that the stored table is partitioned by; a table older than its spec may have none."""
-        return next(iter(self._describe().get("partition_columns", [])), None)
-
-    def create(self, folder: str) -> None:
-        """Declare the table over ``folder``. Constant defaults go in the catalog, so SQL inserts get them too."""
-        spec = self.spec
-        columns = [
-            column.ddl if column.default in (None, NOW) else f"{column.ddl} DEFAULT {column.default}"
-            for column in spec.fields
-        ]
-        options = [f"{_literal(name)} {_literal(value)}" for name, value in spec.read_options.items()]
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({', '.join(columns)}) USING {spec.file_format}"
-            + (f" OPTIONS ({', '.join(options)})" if options else "")
-            + (f" PARTITIONED BY ({quoted(spec.partition_by)})" if spec.partition_by else "")
-            + f" LOCATION {_literal(folder)}"
-        )
+    def slice(self) -> Column:
+        """The slice that a row belongs in. A table that was created without slices is a single one."""
+        return F.expr(self.spec.slice_by or "'all'").cast("string")
+
+    def slices_of(self, rows: DataFrame) -> list[str]:
+        """The slices that ``rows`` belong in."""
+        return [value for (value,) in rows.select(self.slice).distinct().collect()]
 
     def add_columns(self, fields: Sequence[Field]) -> list[str]:
         """Add the columns that the table lacks under any case, and name them. Stored files are not touched."""
@@ -126,120 +154,246 @@ class Table:
         missing = [column for column in fields if column.name.lower() not in stored]
         if missing:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({', '.join(column.ddl for column in missing)})")
+            state = journal.recorded_state(self.spark, self.root)
+            if state.declared:
+                widened = replace(state.declared, fields=[*state.declared.fields, *missing])
+                journal.record(self.spark, self.root, replace(state, declared=widened))
+                self._apply(Change(notes={_DECLARATION: _declaration(widened)}))
         return [column.name for column in missing]
 
     def append(self, rows: DataFrame, run_time: datetime | None = None) -> None:
         """Add rows. Columns that they omit take their declared default, or null."""
-        conform(rows, self._stored_fields(), run_time).write.insertInto(self.name)
+        conformed = conform(rows, self._stored_fields(), run_time)
+        self._with_slice(conformed, self.partition_columns).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace all rows, and return them as stored. ``rows`` may be derived from this table."""
-        self.publish(self.prepare(rows))
+        self.commit(self.prepare(rows))
         return self.read()
 
     def overwrite_partition(self, rows: DataFrame, value: object) -> DataFrame:
-        """Replace or add one partition, even with no rows, and return it as stored. The others are left alone."""
-        column, text = self.partition_column, _partition_text(value)
+        """Replace or add one partition of a table without slices, even with no rows, and return it as stored."""
+        (column,) = self.partition_columns
         fields = [stored for stored in self._stored_fields() if stored.name != column]
-        self._point_partitions(column, {text: self.write_folder(conform(rows, fields))})
-        return self.read().where(F.col(column) == text)
+        self.commit(Change(partitions={self._path(value): self.write(conform(rows, fields)).location}))
+        return self.read().where(F.col(column) == _partition_text(value))
+
+    def overwrite_slices(self, rows: DataFrame, slices: Collection[str], *partition: object) -> None:
+        """Replace the given slices, of the table or of one ``partition``, with those of ``rows``. Others stay."""
+        if not slices:
+            return
+        if self.spec.slice_by:
+            wanted = conform(rows, self._stored_fields()).where(self.slice.isin(*slices)).withColumn(SLICE, self.slice)
+            written = self.write(wanted.hint("rebalance", SLICE), self.partition_columns).partitions
+            # An emptied slice stays: if it were dropped, the next append would bring its old folder back.
+            paths = [self._path(*partition, value) for value in slices]
+            self.commit(Change(partitions={path: written.get(path) or self.new_folder() for path in paths}))
+        elif partition:
+            self.overwrite_partition(rows, *partition)
+        else:
+            self.overwrite(rows)
 
     def drop_partition(self, value: object) -> None:
         """Remove a partition from the table."""
-        clause = _partition_clause(self.partition_column, _partition_text(value))
-        self.spark.sql(f"ALTER TABLE {self.name} DROP {clause}")
+        self.commit(Change(partitions={self._path(value): None}))
 
     def has_partition(self, value: object) -> bool:
         """Whether a partition with this value has been published."""
-        return _partition_text(value) in self._partitions()
-
-    def prepare(self, rows: DataFrame) -> str:
-        """Write a full replacement where no reader sees it yet, and return its folder."""
-        return self.write_folder(conform(rows, self._stored_fields()), self.partition_column)
-
-    def publish(self, folder: str) -> None:
-        """Make a prepared folder the table's contents; a partitioned table switches partition by partition."""
-        column = self.partition_column
-        if column:
-            written = {_partition_value(name): f"{folder}/{name}" for name in _subfolders(self.spark, folder)}
-            self._point_partitions(column, written)
-            for value in self._partitions() - written.keys():
-                self.drop_partition(value)
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(folder)}")
-        self.spark.catalog.refreshTable(self.name)
+        return bool(self.partitions(self._path(value)))
+
+    def partitions(self, within: str = "") -> set[str]:
+        """The paths of the published partitions, such as ``kind=a``."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name} {_partition_clause(within)}").collect()
+        return {_canonical(path) for (path,) in listed}
+
+    def prepare(self, rows: DataFrame) -> Change:
+        """Write a full replacement where no reader sees it yet, and return the change that would publish it."""
+        change = self.write(conform(rows, self._stored_fields()), self.partition_columns)
+        earlier = self.partitions() if self.partition_columns else ()
+        return replace(change, partitions=dict.fromkeys(earlier) | change.partitions)
+
+    def commit(self, change: Change) -> None:
+        """Make a change. One of several partitions is first noted whole, so that ``Layer.ensure`` can finish it."""
+        takes_several_steps = len(change.partitions) > 1
+        if takes_several_steps:
+            self._apply(Change(notes={_UNFINISHED: change.to_json()}))
+        self._apply(change)
+        journal.record(self.spark, self.root, change)
+        if takes_several_steps:
+            self._apply(Change(notes={_UNFINISHED: ""}))
+
+    def declare(self, state: Change) -> None:
+        """Give the table a new catalog entry. Constant defaults go in it, so SQL inserts get them too."""
+        journal.record(self.spark, self.root, state)
+        declaration = _declaration(state.declared)
+        if self.spark.catalog.tableExists(self.name):
+            self.spark.sql(f"DROP TABLE {self.name}")
+        notes = _properties(state.notes | {_DECLARATION: declaration, _SLICE_BY: state.declared.slice_by or ""})
+        self.spark.sql(f"CREATE TABLE {self.name} {declaration} LOCATION {_literal(state.location)} {notes}")
+        self._apply(Change(partitions=state.partitions))
+
+    def reopen(self) -> None:
+        """Take up a stored table: keep to the slices that it was created with, and finish a stopped change."""
+        notes = self._notes()
+        self.spec = replace(self.spec, slice_by=notes.get(_SLICE_BY) or None)
+        if unfinished := notes.get(_UNFINISHED):
+            self.commit(Change.from_json(unfinished))
+
+    def note(self, name: str) -> str | None:
+        """A value that a load has left in the catalog."""
+        return self._notes().get(name)
+
+    def time_note(self, name: str) -> datetime | None:
+        """A time that a load has left in the catalog."""
+        text = self.note(name)
+        return datetime.fromisoformat(text) if text else None
+
+    def keep_note(self, name: str, value: object) -> None:
+        """Leave a value in the catalog for later loads."""
+        self.commit(Change(notes={name: str(value)}))
 
     def greatest(self, column: str) -> object | None:
         """The greatest stored value of a column, or ``None``."""
-        return self.read().agg(F.max(column)).first()[0]
+        return None if self._was_never_written() else self.read().agg(F.max(column)).first()[0]
 
     def last_key(self) -> int:
         """The greatest surrogate key issued so far, 0 if none was.
 
         Spark reads a table whose folder has vanished as empty, which would have keys issued twice.
         """
-        for folder in self._live_folders():
-            file_system, path = hadoop_path(self.spark, folder)
-            if not file_system.exists(path):
-                raise FileNotFoundError(f"{self.name} has lost its folder {folder}")
-        reserved = self._describe().get("table_properties", {}).get(_LAST_KEY_PROPERTY, 0)
-        return max(self.greatest(self.spec.key[0]) or 0, int(reserved))
+        if self._was_never_written():
+            return self.reserved_key()
+        found = self.spark.table(self.name).groupBy(*self.partition_columns).max(self.spec.key[0]).collect()
+        rowless = self.partitions() - {self._path(*row[:-1]) for row in found} if self.partition_columns else ()
+        for folder in self._folders_of(rowless):
+            self._require(folder)
+        return max([self.reserved_key(), *[row[-1] or 0 for row in found]])
+
+    def reserved_key(self) -> int:
+        """The key that ``reserve_keys`` last recorded. It costs no scan."""
+        return int(self.note(_LAST_KEY) or 0)
 
     def reserve_keys(self, last_key: int) -> None:
         """Record the issued keys before a load that may delete rows, so that none is ever issued again."""
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_LAST_KEY_PROPERTY}' = '{last_key:d}')")
+        if last_key:
+            self.keep_note(_LAST_KEY, last_key)
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier states and failed loads, oldest first, for a retention policy to expire.
 
-        Ask only while no load is running: a folder that is still being written is listed too.
+        A folder that another catalog has published is not among them. Ask only while no load is
+        running: a folder that is still being written is listed too.
         """
-        in_use = {part for folder in self._live_folders() for part in folder.split("/")}
-        return [f"{self._root}/{name}" for name in _subfolders(self.spark, self._root) if name not in in_use]
+        changes = [journal.recorded_state(self.spark, self.root)]
+        changes += [Change.from_json(text) for text in [self.note(_UNFINISHED)] if text]
+        live = self._folders_of(["", *(self.partitions() if self.partition_columns else ())])
+        live += [folder for change in changes for folder in (change.location, *change.partitions.values()) if folder]
+        in_use = {journal.FOLDER_NAME, *[part for folder in live for part in folder.split("/")]}
+        return [f"{self.root}/{name}" for name in names_in(self.spark, self.root) if name not in in_use]
 
     def new_folder(self) -> str:
         """Make an empty folder for one state of the table; names sort by time."""
-        folder = f"{self._root}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.root}/{journal.unique_name()}"
         file_system, path = hadoop_path(self.spark, folder)
         file_system.mkdirs(path)
         return folder
 
-    def write_folder(self, rows: DataFrame, partition_by: str | None = None) -> str:
-        """Write ``rows`` as they are to a new folder, in the table's file format."""
-        folder = self.new_folder()
-        writer = rows.write.format(self.spec.file_format).options(**self.spec.write_options)
-        writer.save(folder, mode="append", partitionBy=partition_by)
-        return folder
-
-    def _describe(self, partition_clause: str = "") -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} {partition_clause} AS JSON").collect()[0][0])
+    def write(self, rows: DataFrame, partition_columns: Sequence[str] = ()) -> Change:
+        """Write ``rows`` as they are to a new folder, and return it and its partitions."""
+        folder = f"{self.root}/{journal.unique_name()}"
+        self._with_slice(rows, partition_columns).write.parquet(folder, partitionBy=list(partition_columns))
+        return Change(location=folder, partitions=_partitions_under(self.spark, folder, partition_columns))
+
+    def _apply(self, change: Change) -> None:
+        steps = []
+        if change.partitions:
+            known = self.partitions(*change.partitions) if len(change.partitions) == 1 else self.partitions()
+            added = []
+            for path, folder in change.partitions.items():
+                clause = _partition_clause(path)
+                if path in known:
+                    steps.append(f"{clause} SET LOCATION {_literal(folder)}" if folder else f"DROP {clause}")
+                elif folder:
+                    added.append(f"{clause} LOCATION {_literal(folder)}")
+            steps += [f"ADD {' '.join(added)}"] if added else []
+        steps += [f"SET LOCATION {_literal(change.location)}"] if change.location else []
+        steps += [f"SET {_properties(change.notes)}"] if change.notes else []
+        for step in steps:
+            self.spark.sql(f"ALTER TABLE {self.name} {step}")
+
+    def _with_slice(self, rows: DataFrame, partition_columns: Sequence[str]) -> DataFrame:
+        return rows.withColumn(SLICE, self.slice) if SLICE in partition_columns and SLICE not in rows.columns else rows
+
+    def _path(self, *values: object) -> str:
+        pairs = zip(self.partition_columns, values)
+        return "/".join(f"{column}={quote(_partition_text(value), safe='')}" for column, value in pairs)
+
+    def _describe(self, partition: str = "") -> dict:
+        statement = f"DESCRIBE EXTENDED {self.name} {_partition_clause(partition)} AS JSON"
+        return json.loads(self.spark.sql(statement).collect()[0][0])
+
+    def _notes(self) -> dict[str, str]:
+        properties = self._describe().get("table_properties", {})
+        return {name.removeprefix(_NOTE_PREFIX): value for name, value in properties.items()}
+
+    def _folders_of(self, partitions: Iterable[str]) -> list[str]:
+        return [self._describe(path)["location"] for path in partitions]
+
+    def _require(self, folder: str) -> None:
+        file_system, path = hadoop_path(self.spark, folder)
+        if not file_system.exists(path):
+            raise FileNotFoundError(f"{self.name} has lost its folder {folder}")
 
-    def _live_folders(self) -> list[str]:
-        column = self.partition_column
-        partitions = [_partition_clause(column, value) for value in self._partitions()] if column else []
-        return [self._describe(clause)["location"] for clause in ["", *partitions]]
+    def _was_never_written(self) -> bool:
+        """Tells a new table from the catalog and one listing, which spares its first load several Spark jobs."""
+        folder = self.location
+        self._require(folder)
+        file_system, path = hadoop_path(self.spark, folder)
+        return not len(file_system.listStatus(path)) and not (self.partition_columns and self.partitions())
 
     def _stored_fields(self) -> list[Field]:
         defaults = {column.name.lower(): column.default for column in self.spec.fields}
         return [Field(name, kind, default=defaults.get(name.lower())) for name, kind in self.read().dtypes]
 
-    def _partitions(self) -> set[str]:
-        return {_partition_value(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
 
-    def _point_partitions(self, column: str, folders: Mapping[str, str]) -> None:
-        known = self._partitions()
-        for value, folder in folders.items():
-            clause = _partition_clause(column, value)
-            change = f"{clause} SET" if value in known else f"ADD {clause}"
-            self.spark.sql(f"ALTER TABLE {self.name} {change} LOCATION {_literal(folder)}")
-        self.spark.catalog.refreshTable(self.name)
+def overwrite_together(spark: SparkSession, contents: Mapping[Table, DataFrame]) -> None:
+    """Replace the rows of several unpartitioned tables, publishing none until all have been written.
 
+    If one of them then cannot be published, the others get their old rows back.
+    """
+    changes = concurrently(spark, {table: partial(table.prepare, rows) for table, rows in contents.items()})
+    with ExitStack() as undo:
+        for table, change in changes.items():
+            before = Change(location=table.location)
+            table.commit(change)
+            undo.callback(table.commit, before)
+        undo.pop_all()
 
-def overwrite_together(spark: SparkSession, contents: Mapping[Table, DataFrame]) -> None:
-    """Replace the rows of several tables, publishing none until all have been written."""
-    folders = concurrently(spark, {table: partial(table.prepare, rows) for table, rows in contents.items()})
-    for table, folder in folders.items():
-        table.publish(folder)
+
+def _partition_columns(spec: TableSpec) -> list[str]:
+    return [column for column in (spec.partition_by, spec.slice_by and SLICE) if column]
+
+
+def _partitions_under(spark: SparkSession, folder: str, columns: Sequence[str]) -> dict[str, str]:
+    paths = [""] if columns else []
+    for _ in columns:
+        paths = [f"{path}/{name}" for path in paths for name in names_in(spark, folder + path) if "=" in name]
+    return {_canonical(path[1:]): folder + path for path in paths}
+
+
+def _declaration(spec: TableSpec) -> str:
+    columns = [
+        column.ddl if column.default in (None, NOW) else f"{column.ddl} DEFAULT {column.default}"
+        for column in [*spec.fields, *([Field(SLICE)] if spec.slice_by else [])]
+    ]
+    partitioning = ", ".join(map(quoted, _partition_columns(spec)))
+    return f"({', '.join(columns)}) USING parquet" + (f" PARTITIONED BY ({partitioning})" if partitioning else "")
+
+
+def _properties(notes: Mapping[str, str]) -> str:
+    pairs = [f"{_literal(_NOTE_PREFIX + name)} = {_literal(value)}" for name, value in notes.items()]
+    return f"TBLPROPERTIES ({', '.join(pairs)})"
 
 
 def _literal(text: str) -> str:
@@ -251,14 +405,15 @@ def _partition_text(value: object) -> str:
     return str(value).rstrip("0") if isinstance(value, datetime) and value.microsecond else str(value)
 
 
-def _partition_value(folder_name: str) -> str:
-    return unquote(folder_name.partition("=")[2])
+def _partition_values(path: str) -> list[tuple[str, str]]:
+    return [(column, unquote(value)) for column, value in (part.split("=", 1) for part in path.split("/"))]
 
 
-def _partition_clause(column: str, value: str) -> str:
-    return f"PARTITION ({quoted(column)} = {_literal(value)})"
+def _canonical(path: str) -> str:
+    """A partition's path with one fixed way of escaping, so that equal partitions have equal paths."""
+    return "/".join(f"{column}={quote(value, safe='')}" for column, value in _partition_values(path))
 
 
-def _subfolders(spark: SparkSession, folder: str) -> list[str]:
-    file_system, path = hadoop_path(spark, folder)
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path) if entry.isDirectory())
+def _partition_clause(path: str) -> str:
+    pairs = [f"{quoted(column)} = {_literal(value)}" for column, value in _partition_values(path)] if path else []
+    return f"PARTITION ({', '.join(pairs)})" if pairs else ""

@@ -1,11 +1,15 @@
-"""Comma-separated files that keep text exactly as it is."""
+"""Comma-separated files at a fixed place, which keep text exactly as it is."""
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
+from dataclasses import dataclass
 
-from starwright.schema import Field, TableSpec
+from pyspark.sql import DataFrame, SparkSession
+
+from starwright.schema import TableSpec, conform
+from starwright.session import hadoop_path, names_in, write_text
 
 ROWS_PER_FILE = 1_000_000
 """Files whose values may hold line breaks cannot be split, so their size bounds a reader's task."""
@@ -19,16 +23,55 @@ _DIALECT = {
 }
 
 
-def delimited_table(name: str, fields: Sequence[Field]) -> TableSpec:
-    """A table of UTF-8 CSV files with headers and doubled quotes. Null is an empty field, and empty text is ``""``.
+@dataclass(frozen=True)
+class DelimitedFiles:
+    """A table as the UTF-8 files ``<folder>/<name>-000000.csv`` and so on, with headers and doubled quotes.
 
-    Spark reads any text that equals its ``nullValue`` as null, which by default includes ``""``. So
-    the reader gets a marker that is never written, and only unquoted empty fields become null.
+    Null is an empty field, and empty text is ``""``. Other files in the folder are left alone.
     """
-    return TableSpec(
-        name,
-        fields,
-        file_format="csv",
-        write_options={**_DIALECT, "maxRecordsPerFile": str(ROWS_PER_FILE)},
-        read_options={**_DIALECT, "multiLine": "true", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex},
-    )
+
+    spark: SparkSession
+    folder: str
+    spec: TableSpec
+
+    def overwrite(self, rows: DataFrame) -> DataFrame:
+        """Replace the files' rows, and return them as stored.
+
+        The new files are written beside the folder and take the old ones' names only when all are complete. If
+        there were more files before, the spare ones keep just their header, so that no path is ever deleted.
+        """
+        incoming = f"{self.folder.rstrip('/')}.incoming-{uuid.uuid4().hex}"
+        file_system, staged = hadoop_path(self.spark, incoming)
+        try:
+            conform(rows, self.spec.fields).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(incoming)
+            parts = [name for name in names_in(self.spark, incoming) if name.endswith(".csv")]
+            sources = {f"{self.spec.name}-{number:06d}.csv": part for number, part in enumerate(parts)}
+            for spare in set(self._names()) - set(sources):
+                write_text(self.spark, f"{incoming}/{spare}", ",".join(self.spec.columns) + "\n")
+                sources[spare] = spare
+            for name, source in sources.items():
+                self._put(f"{incoming}/{source}", f"{self.folder}/{name}")
+        finally:
+            file_system.delete(staged, True)
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """The rows of all files, with the declared schema.
+
+        Spark reads any text that equals its ``nullValue`` as null, which by default includes ``""``. So
+        the reader gets a marker that is never written, and only unquoted empty fields become null.
+        """
+        reader = self.spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
+        return reader.csv([f"{self.folder}/{name}" for name in self._names()], self.spec.ddl)
+
+    def _names(self) -> list[str]:
+        own = re.compile(rf"{re.escape(self.spec.name)}-\d{{6,}}\.csv")
+        return list(filter(own.fullmatch, names_in(self.spark, self.folder)))
+
+    def _put(self, source: str, target: str) -> None:
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        (file_system, old), (_, new) = hadoop_path(self.spark, source), hadoop_path(self.spark, target)
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        file_system.mkdirs(new.getParent())
+        hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(old, new, options)

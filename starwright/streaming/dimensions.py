@@ -1,7 +1,12 @@
-"""Dimensions kept current from streams. The stored table is the only state."""
+"""Dimensions kept current from streams. The stored table is the only state.
+
+Both tables are sliced by a hash of their natural key. A batch reads only the slices of its keys and rewrites
+only those that it changes. ``buckets`` counts when a table is created; choose it for the size to come.
+"""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +22,20 @@ from starwright.plans.customers import EMPLOYEE_COLUMNS
 from starwright.plans.dimensions import active_versions
 from starwright.plans.extracts import Extracts, latest, open_extracts, per_load, renamed, renamed_fields, stamped_after
 from starwright.plans.tracks import TRACKED
-from starwright.schema import STAMP, Field, TableSpec
+from starwright.schema import STAMP, Field, TableSpec, bucket_of
 from starwright.session import materialize
 from starwright.sources.catalog import Layer, Table
 from starwright.sources.tables import Tables
 from starwright.streaming.arrivals import writer_for
 from starwright.streaming.playback import play_in_any_order, play_in_load_order
 
+BUCKETS = 16
+
 LIVE_CUSTOMERS = TableSpec(
     "dim_customer_live",
     [*ids("tk_customer"), *renamed_fields("web_customer"), *texts(*EMPLOYEE_COLUMNS)],
     key=["tk_customer"],
+    slice_by=bucket_of("nk_customer_id", BUCKETS),
 ).stamped()
 PRICE_HISTORY = TableSpec(
     "track_price_history",
@@ -40,6 +48,7 @@ PRICE_HISTORY = TableSpec(
         *VALIDITY,
     ],
     key=["nk_track_id", "version_no"],
+    slice_by=bucket_of("nk_track_id", BUCKETS),
 ).stamped()
 
 
@@ -48,28 +57,33 @@ def upsert_customer_batch(table: Table, batch: DataFrame, employees: DataFrame)
 
     The dimension keeps every source column and the stamp, which is all that decides the latest row.
     """
-    arrived, stored = renamed({"web_customer": batch}, "web_customer"), table.read()
-    touched = arrived.select("nk_customer_id").distinct()
+    arrived = renamed({"web_customer": batch}, "web_customer")
+    stored, touched = table.read(table.slices_of(arrived)), arrived.select("nk_customer_id").distinct()
     rivals = union_by_name([arrived, stored.join(touched, "nk_customer_id", "semi")])
-    known_key = F.max("tk_customer").alias("tk_customer")
-    winners = latest_per_key(rivals, ["nk_customer_id"], arrived.columns[1:], also=[known_key])
-    winners = lookup(winners, employees, "nk_employee_id")
-    winners = assign_surrogate_keys(winners, "tk_customer", ["nk_customer_id"], after=table.last_key())
-    table.overwrite(union_by_name([winners, stored.join(winners, "nk_customer_id", "anti")]))
-
-
-def customer_writer(customers: DataFrame, ods: Tables, warehouse: Layer) -> DataStreamWriter:
+    row = F.struct(*arrived.columns)
+    known = [F.max("tk_customer").alias("tk_customer"), F.max(F.when(F.isnotnull("tk_customer"), row)).alias("stored")]
+    winners = latest_per_key(rivals, ["nk_customer_id"], arrived.columns[1:], also=known)
+    changed = lookup(winners.where(~row.eqNullSafe(F.col("stored"))).drop("stored"), employees, "nk_employee_id")
+    last_key = table.reserved_key() or table.last_key()
+    changed = assign_surrogate_keys(changed, "tk_customer", ["nk_customer_id"], after=last_key)
+    if greatest := dict(changed.groupBy(table.slice).max("tk_customer").collect()):
+        table.reserve_keys(max(last_key, *greatest.values()))
+        table.overwrite_slices(union_by_name([changed, stored.join(changed, "nk_customer_id", "anti")]), greatest)
+
+
+def customer_writer(customers: DataFrame, ods: Tables, warehouse: Layer, buckets: int = BUCKETS) -> DataStreamWriter:
     """Keep the customer dimension current from ``web_customer`` rows that arrive in any order."""
-    table, employees = warehouse.ensure(LIVE_CUSTOMERS), latest(ods, "employee", EMPLOYEE_COLUMNS)
+    table = warehouse.ensure(replace(LIVE_CUSTOMERS, slice_by=bucket_of("nk_customer_id", buckets)))
+    employees = materialize(latest(ods, "employee", EMPLOYEE_COLUMNS))
     writer = writer_for(customers, warehouse, LIVE_CUSTOMERS)
     return writer.foreachBatch(lambda batch, _: upsert_customer_batch(table, batch, employees))
 
 
 def merge_track_batch(table: Table, batch: DataFrame) -> None:
     """Store the versions that a batch of whole loads opens. Loads that already opened a version are skipped."""
-    stored = table.read()
-    active = active_versions(stored)
-    incoming = per_load(stamped_after({"track": batch}, table.greatest(STAMP)), "track", ["track_name", *TRACKED])
+    stored = table.read(table.slices_of(renamed({"track": batch}, "track")))
+    active, (newest,) = active_versions(stored), stored.agg(F.max(STAMP)).first()
+    incoming = per_load(stamped_after({"track": batch}, newest), "track", ["track_name", *TRACKED])
     earlier_versions = active.select("nk_track_id", F.col("version_no").alias("earlier_versions"))
     opened = materialize(
         open_versions(incoming, "nk_track_id", TRACKED, active)
@@ -77,12 +91,12 @@ def merge_track_batch(table: Table, batch: DataFrame) -> None:
         .withColumn("version_no", F.col("version_no") + F.zeroifnull("earlier_versions"))
         .withColumn("previous_price", F.col("previous.track_unitprice"))
     )
-    table.overwrite(apply_versions(stored, opened, "nk_track_id"))
+    table.overwrite_slices(apply_versions(stored, opened, "nk_track_id"), table.slices_of(opened))
 
 
-def track_history_writer(tracks: DataFrame, warehouse: Layer) -> DataStreamWriter:
+def track_history_writer(tracks: DataFrame, warehouse: Layer, buckets: int = BUCKETS) -> DataStreamWriter:
     """Keep the type-2 price history from ``track`` snapshots that arrive whole and in order."""
-    table = warehouse.ensure(PRICE_HISTORY)
+    table = warehouse.ensure(replace(PRICE_HISTORY, slice_by=bucket_of("nk_track_id", buckets)))
     return writer_for(tracks, warehouse, PRICE_HISTORY).foreachBatch(lambda batch, _: merge_track_batch(table, batch))
 
 

@@ -1,83 +1,111 @@
-"""Loading store lines as facts while they arrive."""
+"""Loading store lines into the star's facts while they arrive."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starwright.model import CHANNEL, MONEY, STORE, ids
-from starwright.operators.joins import lookup, unseen
+from starwright.defaults import RUN_DATE
+from starwright.model import CHANNEL, STORE, ids
+from starwright.operators.joins import unseen
 from starwright.operators.sequences import assign_surrogate_keys
 from starwright.plans.dates import add_new_dates
 from starwright.plans.extracts import Extracts, latest, open_extracts, per_load
-from starwright.plans.facts import tally_lines, until_first_accepted
+from starwright.plans.facts import (
+    HEADER_COLUMNS,
+    as_facts,
+    key_maps,
+    load_fact_keys,
+    not_loaded,
+    open_facts,
+    tally_lines,
+    until_first_accepted,
+)
 from starwright.plans.reporting import Counts, report
-from starwright.plans.sales import INVOICE_COLUMNS, LINE_COLUMNS, LINE_ID, is_accepted, resolve_lines
+from starwright.plans.sales import ACCEPTED, LINE_COLUMNS, LINE_ID, is_accepted, resolve_lines
+from starwright.plans.star import facts_with, in_channel
 from starwright.schema import STAMP, Field, TableSpec
-from starwright.session import concurrently
-from starwright.sources.catalog import Layer
+from starwright.session import concurrently, written
+from starwright.sources.catalog import Layer, Table
 from starwright.sources.tables import Tables
 from starwright.streaming.arrivals import writer_for
 from starwright.streaming.playback import play_in_load_order
 
-LIVE_STORE_SALES = TableSpec(
-    "fact_store_live",
-    [
-        *ids(LINE_ID, "tk_sales"),
-        Field(CHANNEL),
-        *ids("nk_invoice_id", "nk_track_id", "nk_customer_id"),
-        Field("quantity", "int"),
-        Field("amount", MONEY),
-        Field("date_", "date"),
-        Field("loaded_at", "timestamp_ntz"),
-    ],
-    key=["tk_sales"],
-)
+STREAMED_LINES = TableSpec("store_lines_streamed", [*ids(LINE_ID), Field("loaded_at", "timestamp_ntz")], key=[LINE_ID])
+
+
+@dataclass(frozen=True)
+class LineLoader:
+    """What the batches of one run share. Invoices, dimension keys and the last fact key are read when it starts."""
 
+    warehouse: Layer
+    facts: Table
+    invoices: DataFrame
+    keys: tuple[DataFrame, DataFrame]
 
-def load_line_batch(batch: DataFrame, ods: Tables, warehouse: Layer) -> Counts:
-    """Insert a batch's lines that are sales and not loaded yet, after their days, and count those tried by outcome."""
-    # Only the batch's own invoices are deduplicated, not the whole history for every batch.
-    invoices = lookup(ods[STORE.invoices], batch.select("invoice_id").distinct(), "invoice_id", "semi")
-    facts, arrived = warehouse.ensure(LIVE_STORE_SALES), {STORE.lines: batch, STORE.invoices: invoices}
-    lines = resolve_lines(
-        unseen(per_load(arrived, STORE.lines, LINE_COLUMNS), facts.read(), [LINE_ID]),
-        latest(arrived, STORE.invoices, INVOICE_COLUMNS),
-        latest(ods, "track", []),
-        latest(ods, "web_customer", []),
-    )
-    lines = until_first_accepted(lines).withColumns({CHANNEL: F.lit(STORE.name), "loaded_at": F.col(STAMP)})
-    lines = assign_surrogate_keys(lines, "tk_sales", [STAMP, LINE_ID], after=facts.last_key(), where=is_accepted())
-    sold = lines.where(is_accepted())
-    steps = {"days": partial(add_new_dates, sold, warehouse), "tally": partial(tally_lines, lines, arrived, STORE)}
-    counts = concurrently(warehouse.spark, steps)["tally"][None]
-    facts.append(sold)
-    return report(facts.name, counts)
+    @classmethod
+    def start(cls, ods: Tables, warehouse: Layer) -> LineLoader:
+        """The invoices are stored in the order of their ids, so that a batch skips the files outside its own."""
+        facts = open_facts(warehouse)
+        facts.reserve_keys(facts.last_key())
+        warehouse.ensure(STREAMED_LINES)
+        invoices = written(latest(ods, STORE.invoices, HEADER_COLUMNS).orderBy("nk_invoice_id"))
+        return cls(warehouse, facts, invoices, key_maps(warehouse))
+
+    def load(self, batch: DataFrame) -> Counts:
+        """Insert the lines that are sales and not loaded yet, after their days, and count those tried by outcome."""
+        arrived, log = {STORE.lines: batch}, self.warehouse.ensure(STREAMED_LINES)
+        least, greatest = batch.agg(F.min("invoice_id"), F.max("invoice_id")).first()
+        invoices = self.invoices.where(F.col("nk_invoice_id").between(least, greatest))
+        lines = not_loaded(per_load(arrived, STORE.lines, LINE_COLUMNS), self.facts.read(), STORE)
+        lines, last_key = until_first_accepted(resolve_lines(lines, invoices, *self.keys)), self.facts.reserved_key()
+        lines = assign_surrogate_keys(lines, "tk_sales", [STAMP, LINE_ID], after=last_key, where=is_accepted())
+        sold = lines.where(is_accepted())
+        steps = {
+            "days": partial(add_new_dates, sold, self.warehouse),
+            "log": partial(log.append, unseen(sold.withColumnRenamed(STAMP, "loaded_at"), log.read(), [LINE_ID])),
+            "tally": partial(tally_lines, lines, arrived, STORE),
+        }
+        counts = concurrently(self.warehouse.spark, steps)["tally"][None]
+        if counts[ACCEPTED]:
+            self.facts.reserve_keys(last_key + counts[ACCEPTED])
+            self.facts.append(as_facts(sold, STORE))
+        return report(f"{self.facts.name} {STORE.name}", counts)
 
 
 def store_fact_writer(
     lines: DataFrame, ods: Tables, warehouse: Layer, on_batch: Callable[[int, Counts], None] | None = None
 ) -> DataStreamWriter:
-    """Load store lines, which arrive in whole extracts and in order; ``on_batch`` receives each batch's counts.
+    """Load store lines, which arrive in whole extracts and in order, into a star that has its dimensions.
 
     The stored facts tell which lines are resends. A watermark would drop sales that are entered months late.
+    ``on_batch`` receives each batch's counts. No other load may write the facts while the stream runs.
     """
+    loader = LineLoader.start(ods, warehouse)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        counts = load_line_batch(batch, ods, warehouse)
+        counts = loader.load(batch)
         if on_batch:
             on_batch(batch_id, counts)
 
-    warehouse.ensure(LIVE_STORE_SALES)
-    return writer_for(lines, warehouse, LIVE_STORE_SALES).foreachBatch(load)
+    return writer_for(lines, warehouse, STREAMED_LINES).foreachBatch(load)
+
+
+def streamed_facts(warehouse: Tables) -> DataFrame:
+    """The facts that the stream loaded, with their natural keys and the stamp of the extract that brought them."""
+    facts = facts_with(warehouse, track=["nk_track_id"], customer=["nk_customer_id"]).where(in_channel(STORE))
+    keys = [LINE_ID, "tk_sales", CHANNEL, "nk_invoice_id", "nk_track_id", "nk_customer_id"]
+    return facts.join(warehouse[STREAMED_LINES.name], LINE_ID).select(*keys, "quantity", "amount", "date_", "loaded_at")
 
 
 def stream_store_facts(spark: SparkSession, extracts: Extracts) -> DataFrame:
-    """Stream the store's lines into a fact table, restarting between batches, and return the facts."""
+    """Stream the store's lines into a new star, restarting between batches, and return their facts."""
     tables, warehouse = open_extracts(spark, extracts), Layer.scratch(spark)
+    load_fact_keys(tables, warehouse, RUN_DATE)
     play_in_load_order(tables, [STORE.lines], warehouse, partial(store_fact_writer, ods=tables, warehouse=warehouse))
-    return warehouse[LIVE_STORE_SALES.name]
+    return streamed_facts(warehouse)

@@ -22,9 +22,9 @@ def ingest_writer(rows: DataFrame, ods: Layer, name: str) -> DataStreamWriter:
     """Append stamped rows, unchanged and exactly once, to an operational table that nothing else writes.
 
     Spark's file sink logs the files of each finished batch, and readers see only those. Read the
-    table with ``Layer.refreshed`` to see the newest batches.
+    table with ``Layer.refreshed`` to see the newest batches. A table that batch loads have filled is refused.
     """
-    table = history_table(ods, name, rows)
+    table = history_table(ods, name, rows, streamed=True)
     return writer_for(rows, ods, table.spec).format("parquet").partitionBy(STAMP).option("path", table.location)
 
 

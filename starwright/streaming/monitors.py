@@ -11,9 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from starwright.functions.dates import hour_start, weekday_name
 from starwright.functions.money import REVENUE_TYPE
 from starwright.model import MONEY, STORE, ids
-from starwright.operators.joins import lookup, union_by_name, unseen
+from starwright.operators.joins import union_by_name
 from starwright.plans.extracts import Extracts, first_seen, open_extracts
-from starwright.schema import STAMP, Field, TableSpec
+from starwright.schema import STAMP, Field, TableSpec, month_of
+from starwright.session import materialize
 from starwright.sources.catalog import Layer, Table
 from starwright.sources.tables import Tables
 from starwright.streaming.arrivals import BATCH_ID, writer_for
@@ -21,8 +22,8 @@ from starwright.streaming.playback import play_in_any_order
 
 RECEIPTS = TableSpec(
     "store_receipts",
-    [*ids("invoice_id"), Field("invoice_date", "timestamp_ntz"), Field("total", MONEY), *ids(BATCH_ID)],
-    partition_by=BATCH_ID,
+    [*ids("invoice_id"), Field("invoice_date", "timestamp_ntz"), Field("total", MONEY)],
+    slice_by=month_of("invoice_date"),
 )
 HOURLY_TAKINGS = TableSpec(
     "hourly_store_takings",
@@ -58,24 +59,19 @@ def add_takings(batch: DataFrame, batch_id: int, warehouse: Layer) -> None:
 
     A receipt is an invoice id, time and total, none of them null. It may be resent however late,
     so receipts are remembered in a table rather than in streaming state that could never expire.
+    Only the months of the batch are read, and only its hours are summed again, so a replay changes nothing.
     """
     receipts, hourly = warehouse.ensure(RECEIPTS), warehouse.ensure(HOURLY_TAKINGS)
-    if _includes(hourly, batch_id):
-        return
     arrived = batch.select("invoice_id", "invoice_date", F.col("total").try_cast(MONEY)).dropna().distinct()
-    earlier = receipts.read().where(F.col(BATCH_ID) < batch_id)
-    added = receipts.overwrite_partition(unseen(arrived, earlier, arrived.columns), batch_id).select(
-        hour_start(F.col("invoice_date")).alias("hour_start"),
-        F.lit(1).alias("receipts"),
-        F.col("total").alias("takings"),
-        F.col("total").alias("largest"),
-    )
-    hourly.overwrite(
-        union_by_name([hourly.read(), added])
-        .groupBy("hour_start")
-        .agg(*[F.sum(name).alias(name) for name in ("receipts", "takings")], F.max("largest").alias("largest"))
-        .withColumns({"weekday": weekday_name("hour_start"), BATCH_ID: F.lit(batch_id)})
-    )
+    if not (months := receipts.slices_of(arrived)):
+        return
+    receipts.append(arrived.join(receipts.read(months), arrived.columns, "anti"))
+    hour = hour_start(F.col("invoice_date")).alias("hour_start")
+    figures = [F.count("*").alias("receipts"), F.sum("total").alias("takings"), F.max("total").alias("largest")]
+    touched = arrived.select(hour).distinct()
+    summed = receipts.read(months).groupBy(hour).agg(*figures).join(touched, "hour_start", "semi")
+    summed = summed.withColumns({"weekday": weekday_name("hour_start"), BATCH_ID: F.lit(batch_id)})
+    hourly.overwrite(union_by_name([summed, hourly.read().join(touched, "hour_start", "anti")]))
 
 
 def takings_writer(invoices: DataFrame, warehouse: Layer) -> DataStreamWriter:
@@ -84,8 +80,8 @@ def takings_writer(invoices: DataFrame, warehouse: Layer) -> DataStreamWriter:
     return writer_for(invoices, warehouse, HOURLY_TAKINGS).foreachBatch(partial(add_takings, warehouse=warehouse))
 
 
-def add_orphan_counts(batch: DataFrame, batch_id: int, ods: Tables, warehouse: Layer) -> None:
-    """Add to each extract's counts of lines with no track, an unknown one, or one that is catalogued only later."""
+def add_orphan_counts(batch: DataFrame, batch_id: int, catalogue: DataFrame, warehouse: Layer) -> None:
+    """Add to each extract's counts of lines with no track, an unknown one, or one that is ``catalogued`` only later."""
     published = warehouse.ensure(ORPHAN_COUNTS)
     if _includes(published, batch_id):
         return
@@ -95,7 +91,7 @@ def add_orphan_counts(batch: DataFrame, batch_id: int, ods: Tables, warehouse: L
         F.isnotnull("nk_track_id") & F.isnull("catalogued"),
         F.col("catalogued") > F.col(STAMP),
     ]
-    arrived = lookup(per_track, first_seen(ods, "track", "catalogued"), "nk_track_id").withColumns(
+    arrived = per_track.join(catalogue, "nk_track_id", "left").withColumns(
         {name: F.when(condition, F.col("lines")).otherwise(0) for name, condition in zip(_PROBLEMS, conditions)}
     )
     published.overwrite(
@@ -109,7 +105,7 @@ def add_orphan_counts(batch: DataFrame, batch_id: int, ods: Tables, warehouse: L
 def orphan_writer(lines: DataFrame, ods: Tables, warehouse: Layer) -> DataStreamWriter:
     """Publish the orphan counts after each batch of ``store_invoice_line`` rows, which arrive in any order."""
     warehouse.ensure(ORPHAN_COUNTS)
-    add = partial(add_orphan_counts, ods=ods, warehouse=warehouse)
+    add = partial(add_orphan_counts, catalogue=materialize(first_seen(ods, "track", "catalogued")), warehouse=warehouse)
     return writer_for(lines, warehouse, ORPHAN_COUNTS).foreachBatch(add)
 
 

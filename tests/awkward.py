@@ -6,15 +6,15 @@ All content is made up for the tests, including the contact details and the deli
 from __future__ import annotations
 
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from starwright.model import SOURCE_TABLES, STORE_TABLES
-from starwright.schema import STAMP, Field
+from starwright.model import BRIDGE, DIM_CUSTOMER, DIM_TRACK, FACT_SALES, SOURCE_TABLES, STORE_TABLES
+from starwright.schema import STAMP, Field, TableSpec
 
 # Two loads share a day, two are exactly 130 days apart, one has microseconds, one is on the very
 # cutoff of the two-run jobs, and one falls in the hour that New York's clocks skip.
@@ -43,6 +43,7 @@ SIGN_UPS = [
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "date": pa.date32(),
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(10,2)": pa.decimal128(10, 2),
@@ -66,15 +67,37 @@ _ID_COUNTS = {
 
 
 def write_tables(folder: Path, seed: int | None) -> str:
-    """Write all source tables to ``folder``; without a seed they are empty."""
+    """Write all source tables and an old star to ``folder``; without a seed they are empty."""
     chance = random.Random(seed)
     for name, spec in SOURCE_TABLES.items():
         records = [] if seed is None else _history(chance, name)
         schema = pa.schema([(column.name, _ARROW_TYPES[column.type]) for column in spec.stamped().fields])
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+    for spec, count in [(DIM_TRACK, 70), (DIM_CUSTOMER, 70), (BRIDGE, 200), (FACT_SALES, 900)]:
+        records = [] if seed is None else _damaged_rows(chance, spec, count)
+        schema = pa.schema([(column.name, _ARROW_TYPES[column.type]) for column in spec.fields])
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"old_{spec.name}.parquet")
     return str(folder)
 
 
+def _damaged_rows(chance: random.Random, spec: TableSpec, count: int) -> list[dict]:
+    """A table of an old star, whose keys repeat, conflict and point nowhere."""
+    never_null = {spec.columns[0], "nk_track_id", "nk_customer_id", "nk_invoice_line_id", "start_date"}
+    choices = {"tk_sales": range(2**33, 2**33 + 2000), "tk_track": range(40), "tk_customer": range(40)}
+    choices |= dict.fromkeys(["amount", "track_unitprice"], [Decimal("0.99"), Decimal("0.49")])
+    choices |= {"canal_vente": ["web", "magasin"], **{f"nk_{name}": _ids(name) for name in _ID_COUNTS}}
+
+    def value(column: Field) -> object:
+        if column.name not in never_null and chance.random() < 0.1:
+            return None
+        if column.type == "date":
+            return date(2023, 1, 1) + timedelta(days=7 * chance.randrange(5))
+        return chance.choice(choices[column.name]) if column.name in choices else _value(chance, column)
+
+    rows = [{column.name: value(column) for column in spec.fields} for _ in range(count)]
+    return rows + chance.choices(rows, k=count // 10)
+
+
 def _ids(column: str) -> list[int]:
     return [-3, 0, 2**40, *range(2400, 2397 + _ID_COUNTS[column])]
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
@@ -34,6 +35,25 @@ def layer(spark: SparkSession) -> Layer:
     return Layer.scratch(spark, "test")
 
 
+@pytest.fixture
+def stop_at(spark: SparkSession) -> Callable[[str], AbstractContextManager]:
+    """Expect a block to be stopped by a made-up crash, just before the first SQL statement with some text in it."""
+    run = spark.sql
+
+    @contextmanager
+    def stopping(text: str) -> Iterator[None]:
+        def run_or_crash(statement: str) -> object:
+            if text in statement:
+                raise InterruptedError(statement)
+            return run(statement)
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(spark, "sql", run_or_crash)
+            yield
+
+    return stopping
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), seed=1)

@@ -47,14 +47,19 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
 
 
+def files_of(stored: DataFrame) -> set[str]:
+    """The files that hold a stored table's rows."""
+    return {path for (path,) in stored.select("_metadata.file_path").collect()}
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in SOURCE_TABLES:
-            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for file in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(file)).create_view(file.stem)
         return database.sql(statement).to_arrow_table()
 
 

@@ -13,14 +13,15 @@ from starwright.plans.facts import append_extracts, append_facts, load_fact_keys
 from starwright.plans.reporting import as_frame
 from starwright.plans.runs import BuildStopped
 from starwright.plans.star import table_fingerprints, table_health, version_usage
+from starwright.plans.tracks import backfill_tracks
 from starwright.plans.warehouse import add_channel, build_star, ensure_tables, reset_tables
 from starwright.quality.layers import table_inventory
 from starwright.quality.star import audit_warehouse, check_star
 from starwright.session import concurrently
-from starwright.sources.catalog import Layer
+from starwright.sources.catalog import SLICE, Layer
 from tests.awkward import WEB_LOADS
-from tests.shop import FEB, JAN, customer, invoice, line, track
-from tests.support import rows_of, source_table, source_tables
+from tests.shop import FEB, JAN, MAR, SOLD, customer, invoice, line, track
+from tests.support import files_of, rows_of, source_table, source_tables
 
 KEYS = ["tk_sales", CHANNEL, "nk_invoice_line_id"]
 
@@ -56,6 +57,38 @@ def test_a_web_reload_keeps_the_store_and_every_key_and_reuses_none(layer, shop)
     assert rows_of(layer["fact_sales"], *KEYS) == [(5, "web", 9)]
 
 
+def test_a_reload_rewrites_only_the_months_that_changed(spark, layer, shop):
+    def reload(*days):
+        invoices = [invoice(id_, invoice_date=day) for id_, day in enumerate(days)]
+        ods = shop(*[line(id_, invoice_id=id_) for id_ in range(len(days))])
+        reload_facts(ods | {"web_invoice": source_table(spark, "web_invoice", invoices)}, layer)
+        return files_of(layer["fact_sales"])
+
+    before = reload(JAN, FEB, None)
+    assert reload(JAN, FEB, None) == before
+    assert {file.split("/")[-2] for file in reload(JAN, MAR, None) ^ before} == {"slice_=2024-02", "slice_=2024-03"}
+    assert rows_of(layer["fact_sales"], "tk_sales", "date_") == [(1, JAN.date()), (2, MAR.date()), (3, None)]
+
+
+def test_loading_only_keys_changes_no_stored_name(spark, layer):
+    stamp = {"date_integration": JAN}
+    tables = source_tables(
+        spark,
+        artist=[{"artist_id": 7, "artist_name": "Ella", **stamp}],
+        album=[{"album_id": 3, "album_title": "Blue", "artist_id": 7, **stamp}],
+        employee=[{"employee_id": 5, "last_name": "Park", **stamp}],
+        track=[track(1, album_id=3), track(1, FEB, "0.49", album_id=3), track(2, FEB, album_id=3)],
+        web_customer=[customer(1, support_rep_id=5), customer(2, FEB, support_rep_id=5), customer(3, FEB)],
+    )
+    build_star(stamped_through(tables, JAN), layer, JAN.date())
+    load_fact_keys({name: tables[name] for name in ("track", "web_customer")}, layer, FEB.date())
+    assert rows_of(layer["dim_customer"], "tk_customer", "employee_last_name") == [(1, "Park"), (2, "Park"), (3, None)]
+    assert rows_of(layer["dim_track"], "album_name", "artist_name") == [("Blue", "Ella")] * 3
+    backfilled = Layer.scratch(spark)
+    backfill_tracks(tables, backfilled)
+    assert rows_of(backfilled["dim_track"]) == rows_of(layer["dim_track"])
+
+
 def test_a_reload_accounts_for_every_line_once(layer, shop):
     lost = [line(2, invoice_id=7), line(3, track_id=None), line(None)]
     lines = [line(1), line(1, FEB), line(4, quantity=2**31 - 1), *lost]
@@ -82,7 +115,7 @@ def test_unreadable_facts_are_not_taken_for_none(layer, shop):
 
 def test_facts_whose_folder_is_gone_are_not_taken_for_none(spark, layer, shop, tmp_path):
     append_facts(shop(), layer)
-    partition = f"{layer.qualify('fact_sales')} PARTITION ({CHANNEL} = 'magasin')"
+    partition = f"{layer.qualify('fact_sales')} PARTITION ({CHANNEL} = 'magasin', {SLICE} = '{SOLD:%Y-%m}')"
     spark.sql(f"ALTER TABLE {partition} SET LOCATION '{tmp_path / 'nowhere'}'")
     with pytest.raises(FileNotFoundError, match="has lost its folder"):
         append_facts(shop(), layer)

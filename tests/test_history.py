@@ -2,21 +2,23 @@
 
 import pytest
 
-from starwright.history.condense import condense_new_loads
-from starwright.history.corrections import merge_corrections, store_corrections_merge
+from starwright.history.corrections import CORRECTED_SALES, merge_corrections, store_corrections_merge
 from starwright.history.replay import replay_history, replay_warehouse_history
-from starwright.history.retries import PARKED_LINES, late_dimension_retry, retry_lines, retry_status
-from starwright.history.revenue import daily_revenue, refresh_daily_revenue
+from starwright.history.retries import LOADED_LINES, PARKED_LINES, late_dimension_retry, retry_lines, retry_status
 from starwright.history.snapshots import compact_history, restore_history
+from starwright.history.summary import daily_revenue, refresh_daily_revenue
 from starwright.model import STORE_TABLES, WAREHOUSE_TABLES
+from starwright.plans.condense import condense_new_loads
 from starwright.plans.extracts import open_extracts, stamped_at, stamped_through
-from starwright.plans.facts import open_facts
-from starwright.plans.star import table_fingerprints
+from starwright.plans.facts import load_fact_keys, open_facts
+from starwright.plans.star import facts_with, table_fingerprints
 from starwright.plans.warehouse import add_channel, build_star, ensure_tables
+from starwright.quality.star import check_star
 from starwright.session import materialize
 from starwright.sources.catalog import Layer
 from tests.awkward import STORE_LOADS, WEB_LOADS
-from tests.support import rows_of
+from tests.shop import FEB, JAN, MAR, customer, invoice, line, track
+from tests.support import files_of, rows_of, source_tables
 
 
 def test_a_replay_reproduces_the_warehouse_that_the_loads_built(spark, layer, awkward):
@@ -73,6 +75,38 @@ def test_a_refreshed_summary_equals_a_rebuilt_one(spark, layer, awkward):
     assert rows_of(layer["daily_revenue"]) == rows_of(daily_revenue(tables))
 
 
+def test_a_corrected_invoice_needs_no_old_load_and_leaves_other_months_untouched(spark, layer, stop_at):
+    invoices = [invoice(1, invoice_date=JAN), invoice(2, invoice_date=FEB), invoice(3, invoice_date=None)]
+    lines = [line(id_, invoice_id=id_) for id_ in (1, 2, 3)]
+    corrected = [invoice(1, FEB, invoice_date=JAN), invoice(2, FEB, invoice_date=MAR)]
+    tables = source_tables(
+        spark, track=[track(1)], web_customer=[customer(1)], web_invoice=invoices + corrected, web_invoice_line=lines
+    )
+    refresh_daily_revenue(stamped_at(tables, JAN), layer)
+    before = files_of(layer["daily_revenue"])
+    with stop_at("ADD PARTITION"):
+        refresh_daily_revenue(stamped_at(tables, FEB), layer)
+    refresh_daily_revenue(stamped_at(tables, FEB), layer)
+    rewritten = {file.split("/")[-2] for file in files_of(layer["daily_revenue"]) ^ before}
+    assert rewritten == {"slice_=2024-02", "slice_=2024-03"}
+    assert rows_of(layer["daily_revenue"]) == rows_of(daily_revenue(tables))
+
+
+@pytest.mark.parametrize(("job", "log"), [(retry_lines, LOADED_LINES), (merge_corrections, CORRECTED_SALES)])
+def test_retried_and_corrected_lines_reach_the_star(spark, layer, awkward, job, log):
+    tables, keys = open_extracts(spark, awkward), set()
+    ensure_tables(layer)
+    load_fact_keys(tables, layer, JAN.date())
+    catalogue = {name: tables[name] for name in ("track", "web_customer")}
+    for stamp in (STORE_LOADS[2], STORE_LOADS[-1]):
+        job({name: stamped_through(tables, stamp)[name] for name in STORE_TABLES} | catalogue, layer)
+        assert keys < (keys := set(rows_of(layer["fact_sales"], "nk_invoice_line_id", "tk_sales")))
+    columns = ["nk_invoice_line_id", "nk_invoice_id", "nk_track_id", "nk_customer_id", "quantity", "date_"]
+    facts = facts_with(layer, ["nk_track_id"], ["nk_customer_id"])
+    assert rows_of(facts, *columns) == rows_of(layer[log.name], *columns)
+    assert rows_of(check_star(layer).where("violations > 0")) == []
+
+
 def test_a_compacted_history_restores_every_distinct_row(spark, layer, awkward):
     invoices = open_extracts(spark, awkward)["web_invoice"]
     assert compact_history(invoices, layer, "invoices").count() < invoices.distinct().count()

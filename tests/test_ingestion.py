@@ -2,23 +2,26 @@
 
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from starwright.model import SOURCE_TABLES, STORE, STORE_STAGING
+from starwright.model import SOURCE_TABLES, STORE, STORE_STAGING, WEB_TABLES
 from starwright.plans.extracts import open_extracts
 from starwright.plans.operational import append_snapshot, import_history, replace_snapshot, update_history
 from starwright.plans.reporting import as_frame
 from starwright.plans.shop_database import shop_source
 from starwright.plans.staging import ExtractRefused, stage_tables, stage_validated
+from starwright.plans.warehouse import Layers, build_web, ingest_web
 from starwright.quality.layers import snapshot_audit, staging_audit
 from starwright.quality.rules import stage_with_quarantine
 from starwright.schema import STAMP
 from starwright.sources.catalog import Layer
-from tests.shop import FEB, JAN, invoice, line, track
-from tests.support import in_order, rows_of, source_tables
+from starwright.sources.tables import LazyTables
+from tests.shop import FEB, JAN, customer, invoice, line, track
+from tests.support import in_order, rows_of, source_table, source_tables
 
 
 def test_staging_replaces_schema_and_rows_and_keeps_repeats(spark, layer):
@@ -47,6 +50,30 @@ def test_one_bad_row_refuses_the_extract_and_leaves_both_tables_intact(spark, la
     assert dict(layer[STORE.invoices].dtypes)["total"] == "decimal(10,2)"
 
 
+def test_a_source_that_changes_between_two_reads_cannot_stage_bad_rows(spark, layer):
+    reads = iter([[line(1)], [line(1), line(1)]])
+    source = LazyTables(lambda name: source_table(spark, name, next(reads) if name == STORE.lines else []))
+    stage_validated(source, layer)
+    assert rows_of(layer[STORE.lines], "invoice_line_id") == [(1,)]
+
+
+def test_a_later_build_reads_no_old_snapshot(spark):
+    def ingest_and_build(run_time, *lines):
+        tables = source_tables(
+            spark, track=[track(1)], web_customer=[customer(1)], web_invoice=[invoice(1)], web_invoice_line=lines
+        )
+        ingest_web({name: rows.drop(STAMP) for name, rows in tables.items()}, layers, run_time)
+        build_web(layers, run_time.date())
+
+    layers = Layers.scratch(spark)
+    ingest_and_build(JAN, line(5), line(6))
+    for file in [file for name in WEB_TABLES for file in layers.ods[name].inputFiles()]:
+        Path(file.removeprefix("file:")).write_bytes(b"corrupted on purpose for the test")
+    ingest_and_build(FEB, line(1), line(6, quantity=2))
+    facts = rows_of(layers.warehouse["fact_sales"], "tk_sales", "nk_invoice_line_id", "quantity")
+    assert facts == [(1, 5, 1), (2, 6, 2), (3, 1, 1)]
+
+
 def test_staged_and_quarantined_rows_together_are_the_input(spark, layer, awkward):
     tables, quarantine = open_extracts(spark, awkward), Layer.scratch(spark)
     stage_with_quarantine(tables, layer, quarantine)

@@ -1,7 +1,7 @@
+import csv
 import uuid
 from datetime import date, datetime
 from decimal import Decimal
-from pathlib import Path
 from unittest.mock import Mock
 
 import duckdb
@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from starwright.plans.reporting import as_frame
 from starwright.schema import STAMP, Field, TableSpec
 from starwright.session import concurrently, shared_folder
-from starwright.sources.catalog import Layer, overwrite_together
-from starwright.sources.delimited import delimited_table
+from starwright.sources.catalog import Layer, UnknownData, overwrite_together
+from starwright.sources.delimited import DelimitedFiles
 from starwright.sources.jdbc import Database
 from tests.awkward import TEXTS
-from tests.support import in_order, rows_of
+from tests.support import files_of, in_order, rows_of
 
 ITEMS = TableSpec("items", [Field("id", "bigint"), Field("kind")], key=["id"])
 BY_KIND = TableSpec("items", ITEMS.fields, key=["id"], partition_by="kind")
+SLICED = TableSpec("items", ITEMS.fields, key=["id"], partition_by="kind", slice_by="id % 10")
 JOB_FAILURE = (PySparkException, Py4JJavaError)
 
 
@@ -112,21 +113,83 @@ def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
     assert finished == [5]
 
 
-def test_delimited_files_keep_any_text_for_spark_and_for_other_tools(spark, layer):
+def test_delimited_files_keep_any_text_for_spark_and_for_other_tools(spark, tmp_path):
     # Deliberately troublesome text, made up for the test.
     syntax = ['"', '""', ",", "\n", "\r", "\r\n", "\t", "\\", '\\"', "\\N", "null", "#x", "\N{BYTE ORDER MARK}x"]
     texts = [*TEXTS, *syntax, None, "y" * 50_000]
     records = [(text, number, date(1, 1, 1), text) for number, text in enumerate(texts)]
-    spec = delimited_table("export", [Field("first"), Field("number", "int"), Field("day", "date"), Field("last")])
-    table = layer.replace(spec, as_frame(spark, [("stale", 0, None, None)], spec.ddl))
+    spec = TableSpec("export", [Field("first"), Field("number", "int"), Field("day", "date"), Field("last")])
+    table = DelimitedFiles(spark, str(tmp_path / "export"), spec)
+    table.overwrite(as_frame(spark, [("stale", 0, None, None)], spec.ddl))
     assert rows_of(table.overwrite(as_frame(spark, records, spec.ddl))) == in_order(records)
 
-    files = Path(table.location.removeprefix("file:")) / "*.csv"
+    files = tmp_path / "export" / "*.csv"
     columns = "{'first': 'VARCHAR', 'number': 'INTEGER', 'day': 'DATE', 'last': 'VARCHAR'}"
     options = f"columns = {columns}, header = true, auto_detect = false, allow_quoted_nulls = false, escape = '\"'"
     assert in_order(duckdb.sql(f"FROM read_csv('{files}', {options})").fetchall()) == in_order(records)
 
 
+def test_after_a_smaller_and_a_failed_export_each_row_is_there_once_and_other_files_stay(spark, tmp_path):
+    table = DelimitedFiles(spark, str(tmp_path / "export"), ITEMS)
+    table.overwrite(items(spark, *[(id_, "old") for id_ in range(9)]).repartition(4))
+    (tmp_path / "export" / "notes.txt").write_text("not ours")
+    assert rows_of(table.overwrite(items(spark, (1, "new"), (2, "new")).coalesce(1))) == [(1, "new"), (2, "new")]
+    with pytest.raises(JOB_FAILURE, match="made-up failure"):
+        table.overwrite(failing(table.read()))
+    found = [row for file in tmp_path.rglob("*.csv") for row in csv.DictReader(file.read_text().splitlines())]
+    assert found == [{"id": "1", "kind": "new"}, {"id": "2", "kind": "new"}]
+    assert (tmp_path / "export" / "notes.txt").read_text() == "not ours"
+
+
+@pytest.mark.parametrize("spec", [ITEMS, SLICED], ids=["plain", "sliced"])
+def test_a_new_catalog_refuses_a_filled_folder_until_it_adopts_it(spark, layer, spec):
+    table = layer.replace(spec, items(spark, (1, "a"), (2, "b")))
+    table.reserve_keys(70)
+    table.append(items(spark, (3, "c")))
+    table.add_columns([Field("price", "int")])
+    layer.ensure(TableSpec("given_up", ITEMS.fields))
+    layer.drop("given_up")
+
+    other = Layer(spark, f"test_{uuid.uuid4().hex}", layer.folder)
+    with pytest.raises(UnknownData):
+        other.ensure(spec)
+    assert other.adopt() == ["items"]
+    adopted = other.ensure(spec)
+    assert rows_of(adopted.read(), "id", "kind", "price") == [(1, "a", None), (2, "b", None), (3, "c", None)]
+    assert adopted.last_key() == 70
+    adopted.overwrite(items(spark, (4, "d")))
+    assert table.superseded_folders() == [] and len(adopted.superseded_folders()) == 1
+
+
+def test_a_replacement_is_one_step_or_can_be_recovered(spark, layer, stop_at):
+    layer.replace(ITEMS, items(spark, (1, "old")))
+    with stop_at("CREATE TABLE"):
+        assert rows_of(layer.replace(ITEMS, items(spark, (2, "new"))).read()) == [(2, "new")]
+        layer.replace(TableSpec("items", ITEMS.fields[:1]), items(spark, (3, "narrower")))
+    with pytest.raises(UnknownData):
+        layer.ensure(ITEMS)
+    assert layer.adopt() == ["items"] and rows_of(layer["items"]) == [(3,)]
+
+
+def test_tables_get_their_old_rows_back_if_one_cannot_be_published(spark, layer, stop_at):
+    first = layer.replace(ITEMS, items(spark, (1, "old")))
+    second = layer.ensure(TableSpec("others", ITEMS.fields))
+    with stop_at("`others` SET LOCATION"):
+        overwrite_together(spark, {first: items(spark, (1, "new")), second: items(spark, (2, "new"))})
+    assert rows_of(first.read()) == [(1, "old")]
+
+
+def test_slices_are_replaced_alone_and_a_stop_between_two_is_made_good(spark, layer, stop_at):
+    table = layer.replace(SLICED, items(spark, (1, "a"), (2, "a"), (3, "a"), (1, "b")))
+    untouched = files_of(table.read(["3"]))
+    with stop_at("ADD PARTITION"):
+        table.overwrite_slices(items(spark, (14, "a")), ["1", "2", "4"], "a")
+    assert rows_of(layer.ensure(SLICED).read()) == [(1, "b"), (3, "a"), (14, "a")]
+    assert files_of(table.read(["3"])) == untouched
+    table.append(items(spark, (12, "a")))
+    assert rows_of(table.read(["2"])) == [(12, "a")]
+
+
 @pytest.fixture
 def database(spark):
     return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
@@ -177,3 +240,16 @@ def test_the_database_evaluates_a_query(spark, database):
         database.append(items(spark, (1, "a"), (9, "b")), "items")
     counted = database.scan_query('SELECT "id", COUNT(*) AS n FROM items GROUP BY "id"', split_by="id")
     assert rows_of(counted) == [(1, 2), (9, 2)]
+
+
+def test_publishing_declares_keys_and_widths_and_a_failure_leaves_every_table_as_it_was(spark, database):
+    first, second = [TableSpec(name, [Field("id", "bigint"), Field("kind", width=3)], key=["id"]) for name in "ab"]
+    published = database.publish([(first, items(spark, (2**40, "old"))), (second, items(spark, (1, None)))])
+    assert published == {"a": 1, "b": 1}
+    for refused in (items(spark, (5, "new"), (5, "new")), failing(items(spark, (5, "new")))):
+        with pytest.raises(JOB_FAILURE):
+            database.publish([(first, items(spark, (5, "new"))), (second, refused)])
+        assert (rows_of(database["a"]), rows_of(database["b"])) == ([(2**40, "old")], [(1, None)])
+    with pytest.raises(Py4JJavaError, match="truncation"):
+        database.execute("INSERT INTO a VALUES (9, 'four')")
+    assert rows_of(database.scan_query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")) == [("A",), ("B",)]

@@ -8,7 +8,11 @@ from pyspark.errors import StreamingQueryException
 from starwright.crosscheck import sql_for
 from starwright.model import STORE, WEB
 from starwright.plans.customers import EMPLOYEE_COLUMNS
-from starwright.plans.extracts import latest, open_extracts
+from starwright.plans.extracts import first_seen, latest, open_extracts
+from starwright.plans.operational import append_snapshot
+from starwright.plans.sales import StoredSales, sales
+from starwright.plans.warehouse import build_star
+from starwright.quality.star import check_star
 from starwright.schema import STAMP
 from starwright.session import materialize
 from starwright.streaming.arrivals import drain, read_arrivals, run_one_batch
@@ -21,13 +25,13 @@ from starwright.streaming.dimensions import (
     track_history_writer,
     upsert_customer_batch,
 )
-from starwright.streaming.facts import store_fact_writer
+from starwright.streaming.facts import store_fact_writer, streamed_facts
 from starwright.streaming.ingest import ingest_writer
 from starwright.streaming.matching import MATCHES, WAITING, match_batch, match_writer
 from starwright.streaming.monitors import HOURLY_TAKINGS, ORPHAN_COUNTS, add_orphan_counts, add_takings
 from starwright.streaming.playback import play_in_load_order
 from tests.shop import FEB, JAN, MAR, SOLD, customer, invoice, line, track
-from tests.support import assert_same_table, query_table, rows_of, run_sql, source_table, source_tables
+from tests.support import assert_same_table, files_of, query_table, rows_of, run_sql, source_table, source_tables
 
 
 @pytest.fixture
@@ -47,7 +51,9 @@ def test_ingestion_stops_with_input_left_and_resumes_without_loss_or_doubling(sp
 
 
 def test_a_batch_that_fails_after_its_insert_is_replayed_without_doubling(spark, layer, tmp_path, deliver):
-    ods = source_tables(spark, track=[track(1)], web_customer=[customer(1)], store_invoice=[invoice(1)])
+    web = {"web_invoice": [invoice(1)], "web_invoice_line": [line(1)]}
+    ods = source_tables(spark, track=[track(1)], web_customer=[customer(1)], store_invoice=[invoice(1)], **web)
+    build_star(ods, layer, JAN.date())
     reports = []
 
     def report_then_fail_once(batch_id, counts):
@@ -64,9 +70,37 @@ def test_a_batch_that_fails_after_its_insert_is_replayed_without_doubling(spark,
     deliver(STORE.lines, line(1, FEB, quantity=5), line(2, FEB))
     run()
     assert reports == [(0, {"accepted": 1, "unknown_track": 1}), (0, {"unknown_track": 1}), (1, {"accepted": 1})]
-    facts = rows_of(layer["fact_store_live"], "tk_sales", "nk_invoice_line_id", "quantity", "loaded_at")
-    assert facts == [(1, 1, 1, JAN), (2, 2, 1, FEB)]
+    facts = rows_of(streamed_facts(layer), "tk_sales", "nk_invoice_line_id", "quantity", "loaded_at")
+    assert facts == [(2, 1, 1, JAN), (3, 2, 1, FEB)]
     assert rows_of(layer["dim_date"], "invoice_date") == [(SOLD.date(),)]
+    assert rows_of(check_star(layer).where("violations > 0")) == []
+    assert rows_of(sales(StoredSales(ods, layer)), "canal_vente") == [("magasin",), ("magasin",), ("web",)]
+
+
+def test_a_table_is_written_by_a_stream_or_by_batch_loads_but_never_by_both(spark, layer, tmp_path, deliver):
+    staged = {name: source_table(spark, WEB.lines, [line(1)]).drop(STAMP) for name in ("loaded", "streamed")}
+    deliver(WEB.lines, line(2, FEB))
+    append_snapshot(staged, layer, JAN, ["loaded"])
+    drain(ingest_writer(read_arrivals(spark, str(tmp_path), WEB.lines), layer, "streamed"))
+    with pytest.raises(ValueError, match="written by batch loads only"):
+        ingest_writer(read_arrivals(spark, str(tmp_path), WEB.lines), layer, "loaded")
+    with pytest.raises(ValueError, match="written by a stream only"):
+        append_snapshot(staged, layer, MAR, ["streamed"])
+    assert layer["loaded"].count() == layer.refreshed("streamed").count() == 1
+
+
+@pytest.mark.parametrize("name", ["web_customer", "track"])
+def test_an_unchanged_batch_rewrites_nothing_and_one_change_only_its_bucket(spark, layer, name):
+    upsert = partial(upsert_customer_batch, employees=latest(source_tables(spark), "employee", EMPLOYEE_COLUMNS))
+    spec, merge, row, changed = {
+        "web_customer": (LIVE_CUSTOMERS, upsert, customer, customer(7, FEB)),
+        "track": (PRICE_HISTORY, merge_track_batch, track, track(7, FEB, "0.49")),
+    }[name]
+    table, everyone, files = layer.ensure(spec), [row(id_) for id_ in range(50)], []
+    for batch in (everyone, everyone, [changed]):
+        merge(table, source_table(spark, name, batch))
+        files.append(files_of(table.read()))
+    assert files[1] == files[0] and len(files[0]) > 10 and len(files[2] - files[1]) == len(files[1] - files[2]) == 1
 
 
 def test_a_late_older_customer_row_changes_neither_values_nor_keys(spark, layer):
@@ -117,7 +151,7 @@ def test_orphan_counts_are_published_after_each_batch_and_skip_a_replay(spark, l
     batch = source_table(spark, STORE.lines, [line(1, track_id=track_id) for track_id in (1, 2, 3, None)])
     published = []
     for batch_id in (0, 0, 1):
-        add_orphan_counts(batch, batch_id, ods, layer)
+        add_orphan_counts(batch, batch_id, first_seen(ods, "track", "catalogued"), layer)
         published += rows_of(layer[ORPHAN_COUNTS.name], "lines", "no_track", "unknown_track", "early_track")
     assert published == [(4, 1, 1, 1), (4, 1, 1, 1), (8, 2, 2, 2)]
 
