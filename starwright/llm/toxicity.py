@@ -61,7 +61,7 @@ class Ftrl:
 
     alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 6.0
+    l1: float = 4.0
     l2: float = 0.1
     rounds: int = 2
     epochs: int = 4
@@ -81,7 +81,7 @@ class Ftrl:
                 indices, values = shard.vectors[example]
                 old_z, old_n = z[indices], n[indices]
                 weights = self.weights(old_z, old_n)
-                gradient = values * np.float32(sigmoid(weights @ values) - shard.labels[example])
+                gradient = values * np.float32(sigmoid(_PRIOR_MARGIN + weights @ values) - shard.labels[example])
                 n[indices] = new_n = old_n + gradient**2
                 z[indices] = old_z + gradient - (np.sqrt(new_n) - np.sqrt(old_n)) / self.alpha * weights
         active = np.flatnonzero(np.abs(z) > self.l1)
