@@ -26,7 +26,7 @@ MEMO_BYTES = 80 << 20
 _BYTES_PER_ENTRY = 140
 _PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PLAIN_WORD = re.compile(f" ?[{_PLAIN_LETTERS}]+")
-_PROBE = "It's 2024, isn't it?  Tabs\tand\n\nlines,\r\nhere \n é. Ünï  code!! x.y #tag 中文。 end "
+_PROBE = "It's 2024, isn't it?  Tabs\tand\n\nlines,\r\nhere \n é. Ünï\u00a0 code!! x.y #tag 中文。 end "
 
 
 def _byte_set(members: bytes) -> np.ndarray:

@@ -15,7 +15,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import chain
+from itertools import chain, filterfalse
 from statistics import fmean
 
 from starwright.llm.html_tree import PROSE, TEXT, Node
@@ -23,11 +23,13 @@ from starwright.llm.html_tree import PROSE, TEXT, Node
 _CONSTANT_SHARE = 0.8
 _LEAST_PAGES_FOR_OPTIONAL_TEMPLATE = 3
 _LONGEST_UNFOLDED_RUN = 8
+_LAYOUT = frozenset({"div", "table", "tr", "td"})
 _LANDMARKS = frozenset({"article", "main", "h1"})
 _LANDMARK_BONUS = 4
 _DOMINANT_SHARE = 0.6
 _OWN_PROSE_SHARE = 0.15
 _LINK_LIST_SHARE = 0.7
+_RUNNING_TEXT = frozenset({"p", "pre", "blockquote", TEXT})
 
 
 @dataclass(eq=False)
@@ -48,7 +50,7 @@ class Slot:
         children = [child for node in nodes for child in node.children]
         counts, groups = Counter(child.label for child in children), {}
         for child in children:
-            is_layout = child.label in ("div", "table", "tr", "td") and counts[child.label] <= _LONGEST_UNFOLDED_RUN
+            is_layout = child.label in _LAYOUT and counts[child.label] <= _LONGEST_UNFOLDED_RUN
             groups.setdefault(child if is_layout and len(nodes) == 1 else child.label, []).append(child)
         return cls(nodes[0].label, {page: nodes}, [cls.of(page, group) for group in groups.values()])
 
@@ -116,13 +118,15 @@ class Wrapper:
         for layout in layouts:
             self.root.absorb(layout, simple_tree_matching(self.root, layout)[1])
         self._template: set[Node] = set()
+        self._fixed_lines: set[Node] = set()
+        self._fresh: Counter[Node] = Counter()
         self._weights: dict[Node, float] = {}
         self._weigh(self.root)
 
     @cached_property
     def texts(self) -> list[str]:
         """The article of each page, one block to a line."""
-        return ["\n".join(line for node in self._article(page) for line in self._lines(node)) for page in self._pages]
+        return ["\n".join(line.text for line in self._article(page)) for page in self._pages]
 
     def _measure(self, node: Node) -> None:
         for child in node.children:
@@ -144,57 +148,75 @@ class Wrapper:
         contents = {page: {tuple(map(self._contents.get, nodes))} for page, nodes in slot.fillers.items()}
         return not self._constants(contents)
 
-    def _weigh(self, slot: Slot) -> Counter[int]:
-        """Mark the template below a slot, and return how many characters of varying prose it has on each page."""
-        varying, characters = [child for child in slot.children if self._varies(child)], Counter()
+    def _weigh(self, slot: Slot) -> None:
+        """Mark the template below a slot, and weigh its nodes by the varying prose that the slot usually holds."""
+        varying = [child for child in slot.children if self._varies(child)]
         # A title, or a plain paragraph of an article, belongs to it even if many articles have the same.
         kept_labels = {child.label for child in varying} | PROSE | {TEXT}
         for child in slot.children:
             if child.label not in kept_labels and child.sample.tag not in _LANDMARKS:
                 self._template.update(*child.fillers.values())
         for child in varying:
-            if not child.sample.is_furniture:
-                characters += self._weigh(child)
-        if slot.label == TEXT:
-            fixed = self._constants({page: {node.text for node in nodes} for page, nodes in slot.fillers.items()})
-            for page, nodes in slot.fillers.items():
-                characters[page] = sum(self._prose[node] for node in nodes if node.text not in fixed)
-        witnessed = [characters[page] for page in slot.fillers if page in self._witnesses]
-        usual = fmean(witnessed or [characters[page] for page in slot.fillers])
-        for nodes in slot.fillers.values():
-            self._weights |= dict.fromkeys(nodes, usual / len(nodes))
-        return characters
-
-    def _article(self, node: Node) -> list[Node]:
-        """Go down while one container dominates and no running text is left behind. A title on the way is kept."""
-        titles: list[Node] = []
-        while node.tag != "article":
-            children = [child for child in node.children if not child.is_furniture and child not in self._template]
-            weights = {child: self._weights.get(child, 0) for child in children}
-            containers = [child for child in children if child.tag not in PROSE and child.tag != TEXT]
-            articles = [child for child in containers if child.tag in ("article", "main")]
-            loose = sum(weights[child] for child in children if child.tag in ("p", "pre", "blockquote", TEXT))
-            scores = {child: weights[child] * _LANDMARK_BONUS ** (child in self._landmarks) for child in containers}
-            best = articles[0] if len(articles) == 1 else max(scores, key=scores.get, default=None)
-            if best is None:
-                break
-            rivals = sum(scores.get(child, weights[child]) for child in children if child.tag != "h1")
-            dominates = scores[best] > _DOMINANT_SHARE * rivals and loose <= _OWN_PROSE_SHARE * sum(weights.values())
-            if len(articles) != 1 and not dominates:
-                break
-            before = [child for child in children[: children.index(best)] if child in self._landmarks]
-            titles = [title for child in before for title in self._titles(child)] or titles
-            node = best
-        return [node] if any(self._titles(node)) else [*titles[-1:], node]
+            self._weigh(child)
+        fixed = self._constants({page: {node.text for node in nodes} for page, nodes in slot.fillers.items()})
+        for node in chain(*slot.fillers.values()):
+            if node.tag != TEXT:
+                self._fresh[node] = 0 if node.is_furniture else sum(self._fresh[child] for child in node.children)
+            elif node.text in fixed:
+                self._fixed_lines.add(node)
+            else:
+                self._fresh[node] = self._prose[node]
+        fresh = {page: sum(self._fresh[node] for node in nodes) for page, nodes in slot.fillers.items()}
+        usual = fmean([fresh[page] for page in fresh.keys() & self._witnesses] or fresh.values())
+        for page, nodes in slot.fillers.items():
+            self._weights |= {node: usual * self._fresh[node] / max(fresh[page], 1) for node in nodes}
+
+    def _article(self, page: Node) -> list[Node]:
+        """The lines of the innermost container that holds the story, after the nearest title if it has none."""
+        node, titles = page, []
+        while node.tag != "article" and (inner := self._story_container(node)):
+            before = [child for child in node.children[: node.children.index(inner)] if child in self._landmarks]
+            titles += [title for child in before for title in self._titles(child)]
+            node = inner
+        parts = [*([] if any(self._titles(node)) else titles[-1:]), *self._without_discussion(node)]
+        lines = [line for part in parts for line in self._lines(part)]
+        # Where no container sets the article apart, nothing speaks for a line that all pages have.
+        return [line for line in lines if line not in self._fixed_lines] if node is page else lines
+
+    def _story_container(self, node: Node) -> Node | None:
+        """The child that is marked as the article, or that dominates without leaving running text behind."""
+        children = [child for child in node.children if not child.is_furniture and child not in self._template]
+        containers = [child for child in children if child.tag not in PROSE and child.tag != TEXT]
+        if len(marked := [child for child in containers if child.tag in ("article", "main")]) == 1:
+            return marked[0]
+        weights = {child: self._weights.get(child, 0) for child in children if child.tag != "h1"}
+        scores = {child: weight * _LANDMARK_BONUS ** (child in self._landmarks) for child, weight in weights.items()}
+        best = max(containers, key=scores.get, default=None)
+        if best is None or self._has_running_text(node) or scores[best] <= _DOMINANT_SHARE * sum(scores.values()):
+            return None
+        has_twins = best.label not in _LAYOUT and sum(child.label == best.label for child in containers) > 1
+        is_one_part = has_twins and (best.tag == "section" or best not in self._landmarks)
+        return None if is_one_part else best
+
+    def _has_running_text(self, node: Node) -> bool:
+        own = sum(self._weights.get(child, 0) for child in node.children if child.tag in _RUNNING_TEXT)
+        return own > _OWN_PROSE_SHARE * self._weights.get(node, 0)
+
+    def _without_discussion(self, node: Node) -> list[Node]:
+        """A list of records that follows an article's own paragraphs is what readers or editors added to it."""
+        ends = [place for place, child in enumerate(node.children, 1) if child.tag in _RUNNING_TEXT]
+        if len(ends) < 2 or not self._has_running_text(node):
+            return node.children
+        return [*node.children[: ends[-1]], *filterfalse(_holds_records, node.children[ends[-1] :])]
 
     def _titles(self, node: Node) -> Iterator[Node]:
         return (below for below in node.walk() if below.tag == "h1" and self._weights.get(below))
 
-    def _lines(self, node: Node) -> Iterator[str]:
-        for child in node.children:
-            if child.tag == TEXT:
-                yield child.text
-            elif not child.is_furniture and child not in self._template and not _is_link_list(child):
+    def _lines(self, node: Node) -> Iterator[Node]:
+        if node.tag == TEXT:
+            yield node
+        elif not node.is_furniture and node not in self._template and not _is_link_list(node):
+            for child in node.children:
                 yield from self._lines(child)
 
 
@@ -211,6 +233,15 @@ def _unmark_frames(page: Node) -> None:
             node.is_furniture = not ("main" in tags or holds_the_story)
 
 
+def _holds_records(node: Node) -> bool:
+    """Whether some element has several like children that each have parts, such as an author and a message."""
+    for parent in node.walk():
+        records = [child.label for child in parent.children if child.tag in ("div", "article") and child.children[1:]]
+        if len(set(records)) < len(records):
+            return True
+    return False
+
+
 def _is_link_list(node: Node) -> bool:
     if node.tag in PROSE and node.tag not in ("ul", "ol"):
         return False

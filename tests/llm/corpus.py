@@ -42,7 +42,8 @@ def odd_documents() -> list[Document]:
         (905, prose(905, 30_000)),
         (906, "z" * 20_000),
         (907, "汉字没有空格，所以很长。" * 200),
-        (908, "Café İSTANBUL ΣΑΣ ǅ ﬁn 👩‍👩‍👧 a b  c　\n\n\nd \x00 e\x85 it's WE'LL 12345 <|endoftext|> !"),
+        (908, "Cafe\u0301 İSTANBUL ΣΑΣ ǅ ﬁn 👩\u200d👩\u200d👧 a\u00a0b\u2003 c\u3000"),
+        (913, "\n\n\nd \x00 e\x85 it's WE'LL 12345 <|endoftext|> !"),
         (909, prose(909, 60)),
         (909, prose(909, 60)),
         (910, prose(1, 40)),

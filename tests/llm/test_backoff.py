@@ -16,7 +16,7 @@ from starwright.llm.queries import backoff_scores
 from tests.llm.corpus import assert_matches_its_sql, documents, odd_documents, prose
 from tests.support import assert_same_rows, data_folder, final_plan, rows_of
 
-WORD = re.compile(f"[^{re.escape(string.whitespace + string.punctuation)}\x80-\xbf -⿿]+")
+WORD = re.compile(f"[^{re.escape(string.whitespace + string.punctuation)}\x80-\xbf\u2000-\u2fff]+")
 ROWS = [*odd_documents(), *[(n, f"{prose(n, n)} {prose(n % 4, 30)}") for n in range(60)]]
 
 

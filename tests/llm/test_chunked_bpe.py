@@ -16,7 +16,8 @@ from starwright.llm.tokenizer import Codec, SharedCodec, tokenizer_path
 from tests.llm.corpus import documents, odd_documents, prose, sample
 from tests.support import data_folder, rows_of
 
-FRAGMENTS = [*"aeTtsÉßñÿ 019.,'!#\n\t\r ́ 　\x1c\x85İΣ中😀", "  ", "'re", " the", "ing", "<|endoftext|>", "<|"]
+FRAGMENTS = [*"aeTtsÉßñÿ 019.,'!#\n\t\r\u00a0\u0301\u2028\u3000\x1c\x85İΣ中😀"]
+FRAGMENTS += ["  ", "'re", " the", "ing", "<|endoftext|>", "<|"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=90).map("".join) | st.text(max_size=60), min_size=1)
 
 

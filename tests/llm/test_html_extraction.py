@@ -27,6 +27,10 @@ LAYOUTS = {
         <div class=u><p>{noise}</div></div></div>""",
     "bare divs": """{sometimes}<div>{links}</div><div><div><h1>{title}</h1>{first}{rest}<ul><li>{links}</ul></div>
         <div>{fixed}</div></div><div>{noise}</div>""",
+    "grid rows": """<div class=row>{links}<p>{noise}</div><div class=row><div class=col><h1>{title}</h1>{first}{rest}
+        </div><div class=col><p>{noise}</div></div><div class=row><p>{fixed}</div>""",
+    "no container": "<div>{links}</div><p>{fixed}<h1>{title}</h1>{first}{rest}<p>All rights reserved",
+    "sections": "<div><h1>{title}</h1><section>{first}</section><section>{rest}</section></div><div>{noise}</div>",
     "table in a form": """<form><table><tr><td>{links}<td><h1>{title}</h1>{first}{rest}<td>{noise}
         <tr><td>All rights reserved</table></form>""",
     "frame named after its sidebar": """<div class="content-sidebar-wrap">
@@ -97,10 +101,11 @@ def test_tree_matching_keeps_levels_and_order():
         ('<p>a<span class=ad><span>b</span>c</span>d<p hidden>e<p style="display: none">f<p>g', "ad\ng"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table><form>e</form></article>", "a\nb\nc\nd"),
         ("</div></p>stray<![if x]>text<div", "straytext"),
+        ("<article><p>one<p>two<div><div>A<p>a</div><div>B<p>b</div></div></article>", "one\ntwo"),
         ("<nav>only a menu</nav>", ""),
         ("<div>" * 5000 + "deep", "deep"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_markup_is_read_as_a_browser_shows_it(page, text):
     assert texts_of(page) == [text]
