@@ -1,6 +1,6 @@
 """Cross-polytope hashing with fast Hadamard rotations and multiprobe.
 
-After a random rotation, a direction's hash is the nearest of the points on the coordinate axes. Three rounds
+After a random rotation, a direction's hash is the nearest of the points on the coordinate axes. Three passes
 of sign flips and Hadamard transforms stand in for the rotation (Andoni et al., "Practical and Optimal LSH for
 Angular Distance", 2015).
 """

@@ -70,7 +70,7 @@ class Node:
 
 
 def parse_html(html: str) -> Node:
-    """The visible blocks of a page that hold any text. References are decoded and white space is collapsed."""
+    """The visible blocks of a page that hold any text. Entities are decoded and white space is collapsed."""
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()

@@ -68,10 +68,10 @@ def _shapes(spellings: pa.Array) -> pa.Array:
 
 @dataclass(frozen=True)
 class DualDescent:
-    """The ``cost`` of a unit of hinge loss, and the effort: each of the ``rounds`` has up to ``epochs`` passes."""
+    """The ``cost`` of a unit of hinge loss, and the effort: ``mixings`` of up to ``epochs`` passes each."""
 
     cost: float = 1.0
-    rounds: int = 3
+    mixings: int = 3
     epochs: int = 10
     tolerance: float = 0.01
 
@@ -127,7 +127,7 @@ def log_count_ratios(examples: Examples, smoothing: float) -> np.ndarray:
 def hinge_weights(examples: Examples, ratios: np.ndarray, descent: DualDescent) -> np.ndarray:
     """The weights of a linear support vector machine over the features scaled by ``ratios``."""
     weights, duals = np.zeros(_SIZE), {}
-    for _ in range(descent.rounds):
+    for _ in range(descent.mixings):
         shared = examples.rows.sparkSession.sparkContext.broadcast((ratios, weights, duals))
         improve = partial(descent.improve, shared)
         steps = written(examples.map_shards(ngram_features, improve, "shard int, duals array<double>, vector binary"))

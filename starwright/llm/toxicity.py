@@ -2,7 +2,7 @@
 
 The learner is FTRL-proximal (McMahan et al., "Ad Click Prediction: a View from the Trenches", 2013). Its
 per-coordinate rates let rare words learn fast, and its L1 term keeps almost every weight at exactly zero.
-Shards of the sample learn side by side, and their states are averaged after each round.
+Shards of the sample learn side by side, and their states are averaged from time to time.
 """
 
 from __future__ import annotations
@@ -57,13 +57,13 @@ def word_gram_features(texts: pa.Array) -> Features:
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The settings of FTRL-proximal, named as in the paper. Each of the ``rounds`` has ``epochs`` passes."""
+    """The settings of FTRL-proximal, named as in the paper. Each of the ``mixings`` follows ``epochs`` passes."""
 
     alpha: float = 1.0
     beta: float = 1.0
     l1: float = 4.0
     l2: float = 0.1
-    rounds: int = 2
+    mixings: int = 2
     epochs: int = 4
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -95,7 +95,7 @@ def fit_toxicity(examples: Examples, learner: Ftrl = Ftrl()) -> LinearModel:
     """
     state = None
     means = [(F.sum(name) / examples.shards).cast("float").alias(name) for name in ("z", "n")]
-    for number in range(learner.rounds):
+    for number in range(learner.mixings):
         learn = partial(learner.learn, state, number)
         states = examples.map_shards(word_gram_features, learn, "feature int, z float, n float")
         mixed = states.groupBy("feature").agg(*means).where(F.abs("z") > learner.l1)

@@ -63,9 +63,9 @@ def test_descent_on_shards_reaches_the_hinge_loss_of_descent_on_all_examples(spa
         margins = np.add.reduceat((weights * ratios)[indices] * values, offsets[:-1])
         return weights @ weights / 2 + 0.05 * np.maximum(0, 1 - signs * margins).sum()
 
-    best = hinge_weights(whole, ratios, DualDescent(cost=0.05, rounds=1, epochs=500, tolerance=1e-6))
+    best = hinge_weights(whole, ratios, DualDescent(cost=0.05, mixings=1, epochs=500, tolerance=1e-6))
     assert objective(best) < min(objective(0.9 * best), objective(1.1 * best))
-    assert objective(hinge_weights(split, ratios, DualDescent(cost=0.05, rounds=6))) < 1.05 * objective(best)
+    assert objective(hinge_weights(split, ratios, DualDescent(cost=0.05, mixings=6))) < 1.05 * objective(best)
 
 
 def test_the_sample_is_bounded_and_counts_copies_once(spark):
