@@ -100,11 +100,11 @@ def encode_documents(
     finder = _SharedChunks(chunk_bytes, _filter_of_shared_chunks(texts, chunk_bytes))
 
     def encode_chunks(batch: pa.RecordBatch) -> Columns:
-        return [_digests(batch["text"]), lists(*codec().encode(batch["text"]))]
+        return [_digests(batch["text"]), lists(*codec.local.encode(batch["text"]))]
 
     def finish(batch: pa.RecordBatch) -> Columns:
-        ids = _encode(codec(), Chunks.of(batch["text"], chunk_bytes), batch)
-        return [batch["doc_id"], ids, *([codec().decode(ids)] if decode else [])]
+        ids = _encode(codec.local, Chunks.of(batch["text"], chunk_bytes), batch)
+        return [batch["doc_id"], ids, *([codec.local.decode(ids)] if decode else [])]
 
     shared = map_texts(texts, finder.strings, "text string").distinct()
     encoded = map_texts(shared, encode_chunks, "chunk binary, ids array<int>", _SLICE_BYTES)
@@ -126,7 +126,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     def decode(batches):
         for batch in batches:
             for part in pa.table(batch).to_batches(_ROWS_PER_DECODE):
-                yield [part["doc_id"], codec().decode(part["ids"])]
+                yield [part["doc_id"], codec.local.decode(part["ids"])]
 
     return map_partitions(encoded.select("doc_id", "ids"), decode, "doc_id long, decoded string")
 

@@ -60,7 +60,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_LE
     codec = SharedCodec(docs.sparkSession, tokenizer_file)
 
     def cut(batch: pa.RecordBatch) -> Columns:
-        ids, offsets = codec().encode(batch["text"])
+        ids, offsets = codec.local.encode(batch["text"])
         ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
         firsts = offsets_of(-(-sizes // capacity))
         doc = owners(firsts)

@@ -118,7 +118,8 @@ def fit_quality(examples: Examples, descent: DualDescent = DualDescent(), smooth
 
 def log_count_ratios(examples: Examples, smoothing: float) -> np.ndarray:
     """For each feature, the log of its share among the features of label 1 over its share among those of label 0."""
-    counted = examples.map_shards(ngram_features, _class_counts, "vector binary")
+    # Stored, because summing in the same stage would take a second Python worker for each task.
+    counted = written(examples.map_shards(ngram_features, _class_counts, "vector binary"))
     counts = _total(counted, 2 * _SIZE).reshape(2, _SIZE) + np.float32(smoothing)
     negative, positive = np.log(counts / counts.sum(axis=1, keepdims=True))
     return np.append((positive - negative)[:_BIAS], np.float32(1))

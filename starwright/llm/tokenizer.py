@@ -62,9 +62,7 @@ class Codec:
     """A tokenizer with a memo of the words it has seen, which is emptied when it is full."""
 
     def __init__(self, definition: str):
-        self.library = Tokenizer.from_str(definition)
-        self.library.no_truncation()
-        self.library.no_padding()
+        self.library = _library(definition)
         self._model = self.library.model
         self._memo: dict[str, bytes] = {}
         self._memo_bytes = 0
@@ -104,39 +102,45 @@ class Codec:
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids, special tokens included. Unknown ids are skipped; null is empty."""
-        values, offsets = elements_of(ids)
-        known = (values >= 0) & (values < len(self._tokens))
+        (values, offsets), tokens = elements_of(ids), _tokens(self.library)
+        known = (values >= 0) & (values < len(tokens))
         if not known.all():
             values, offsets = values[known].astype(np.int32), offsets_of(known)[offsets]
         if self.library.decoder is None:
-            return pc.binary_join(lists(self._tokens.take(values), offsets), " ")
+            return pc.binary_join(lists(tokens.take(values), offsets), " ")
         decoded = self.library.decode_batch(lists(values, offsets).to_pylist(), skip_special_tokens=False)
         return pa.array(decoded, pa.string())
 
-    @cached_property
-    def _tokens(self) -> pa.Array:
-        return pa.array(map(self.library.id_to_token, range(self.library.get_vocab_size())), pa.string())
-
 
 class SharedCodec:
-    """A tokenizer file, read once and sent to the executors, where each worker keeps one ``Codec`` for it.
+    """A tokenizer file, read once and sent to the executors, where each task gets its own ``Codec``.
 
     A tokenizer whose ids change when a text is cut between words is refused.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         definition = Path(path).read_text(encoding="utf-8")
-        codec = _codec(definition)
+        codec = Codec(definition)
         probe = " ".join([_PROBE, *[f"{token['content']} a" for token in json.loads(definition)["added_tokens"]]])
         if codec.encode(pa.array([probe]))[0].tolist() != codec.library.encode(probe, add_special_tokens=False).ids:
             raise ValueError(f"{path} does not encode words independently of their neighbours")
         self._definition = spark.sparkContext.broadcast(definition)
 
-    def __call__(self) -> Codec:
-        return _codec(self._definition.value)
+    @cached_property
+    def local(self) -> Codec:
+        """The task's codec. Its memo ends with the task, and leaves the worker's memory to other operators."""
+        return Codec(self._definition.value)
 
 
 @lru_cache(maxsize=1)
-def _codec(definition: str) -> Codec:
+def _library(definition: str) -> Tokenizer:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core.
-    return Codec(definition)
+    library = Tokenizer.from_str(definition)
+    library.no_truncation()
+    library.no_padding()
+    return library
+
+
+@lru_cache(maxsize=1)
+def _tokens(library: Tokenizer) -> pa.Array:
+    return pa.array(map(library.id_to_token, range(library.get_vocab_size())), pa.string())

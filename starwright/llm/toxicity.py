@@ -84,7 +84,7 @@ class Ftrl:
                 gradient = values * np.float32(sigmoid(_PRIOR_MARGIN + weights @ values) - shard.labels[example])
                 n[indices] = new_n = old_n + gradient**2
                 z[indices] = old_z + gradient - (np.sqrt(new_n) - np.sqrt(old_n)) / self.alpha * weights
-        active = np.flatnonzero(np.abs(z) > self.l1)
+        active = np.flatnonzero((z > self.l1) | (z < -self.l1))
         return [active, z[active], n[active]]
 
 
