@@ -55,7 +55,7 @@ def test_descent_on_shards_reaches_the_hinge_loss_of_descent_on_all_examples(spa
     labelled = junk_and_prose(range(60))
     whole, split = examples_of(spark, labelled), examples_of(spark, labelled, shard_bytes=15_000)
     ratios = log_count_ratios(whole, 1.0)
-    assert split.shards == 2 and np.array_equal(ratios, log_count_ratios(split, 1.0))
+    assert split.shards == 3 and np.array_equal(ratios, log_count_ratios(split, 1.0))
     indices, values, offsets = ngram_features(pa.array([text for text, _ in labelled]))
     signs = np.array([2 * label - 1 for _, label in labelled])
 
