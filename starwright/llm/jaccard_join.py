@@ -29,6 +29,7 @@ from starwright.session import written
 
 _SLICE_BYTES = 2 << 20
 _PARITY_WORDS = 4
+_LEAST_STAR_YIELD = 0.05
 
 
 @dataclass(frozen=True)
@@ -90,19 +91,37 @@ def jaccard_pairs(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> tuple[D
     The pairs of a large group of near copies are many; ``jaccard_components`` finds groups without listing them.
     """
     index = _Index.build(docs, join)
-    crowded = index.matches_across(index.crowded.withColumn("group", F.col("node")))
+    crowded = index.matches_across(_mixed(_apart(index.crowded)))
     links = index.verified(_with_enough_matches(index.sparse_matches.union(crowded)))
     return links.toDF("class_a", "class_b", "similarity"), index.members.select("doc_id", F.col("node").alias("class"))
 
 
 def _grouped_members(docs: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Stars around central documents merge most of each crowd. Only pairs that they left apart are then joined."""
+    """Stars around central documents merge the crowds while that pays. Only pairs left apart are then joined."""
     index = _Index.build(docs, join)
-    first = _with_enough_matches(index.sparse_matches.union(index.matches_with_leaders()))
+    first = _with_enough_matches(index.sparse_matches.union(index.matches_with_leaders(_apart(index.crowded))))
     groups = connected_components(index.verified(first).select("a", "b"))
-    crowded = written(index.matches_across(_with_group(index.crowded, groups)))
-    second = _with_enough_matches(index.sparse_matches.join(crowded, ["a", "b"], "semi").union(crowded))
-    return _with_group(index.members, connected_components(index.verified(second).select("a", "b").union(groups)))
+    while not (mixed := _mixed(_with_group(index.crowded, groups))).isEmpty():
+        outsiders = mixed.where(F.expr("group != largest") & (F.col("outsiders") > join.crowd))
+        waiting = outsiders.select("group").distinct().count()
+        links = written(index.links(index.matches_with_leaders(outsiders))) if waiting else None
+        if not waiting or links.count() < _LEAST_STAR_YIELD * waiting:
+            groups = connected_components(index.links(index.matches_across(mixed)).union(groups))
+            break
+        groups = connected_components(links.union(groups))
+    return _with_group(index.members, groups)
+
+
+def _apart(postings: DataFrame) -> DataFrame:
+    return postings.withColumn("group", F.col("node"))
+
+
+def _mixed(postings: DataFrame) -> DataFrame:
+    """The postings of shingles that several groups hold, with the ``largest`` group and its number of ``outsiders``."""
+    largest = F.max_by("group", F.struct("count", "group")).alias("largest")
+    outsiders = (F.sum("count") - F.max("count")).alias("outsiders")
+    tokens = postings.groupBy("token", "group").count().groupBy("token").agg(largest, outsiders)
+    return written(lookup(postings, tokens.where("outsiders > 0"), "token", "inner"))
 
 
 def _with_group(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -156,26 +175,29 @@ class _Index:
         fetched = lookup(texts.drop("doc_id"), wanted, "text_key", "inner").select("node", "text").distinct()
         return cls(join, members.select("doc_id", "text_key", "n_shingles", "node"), matches, crowded, written(fetched))
 
-    def matches_with_leaders(self) -> DataFrame:
-        """Each holder of a crowded shingle against the one that has the smallest share of shingles to itself."""
-        centrality = F.struct(F.col("y.own") / F.col("y.size"), -F.col("y.size"), "y.node")
-        leaders = _as(self.crowded, "y").groupBy("token").agg(F.min_by("y", centrality).alias("y"))
-        possible = F.expr("x.node != y.node") & _may_match(self.join) & _parities_allow(self.join)
-        return _count_matches(lookup(_as(self.crowded, "x"), leaders, "token", "inner", possible), self.join)
+    def matches_with_leaders(self, postings: DataFrame) -> DataFrame:
+        """Each holder of a shingle against the most central one: that with the smallest share of uncommon shingles."""
+        centrality = F.struct(F.col("y.uncommon") / F.col("y.size"), -F.col("y.size"), "y.node")
+        leaders = _as(postings, "y").groupBy("token").agg(F.min_by("y", centrality).alias("y"))
+        possible = F.expr("x.group != y.group") & _may_match(self.join) & _parities_allow(self.join)
+        return _count_matches(lookup(_as(postings, "x"), leaders, "token", "inner", possible), self.join)
 
-    def matches_across(self, postings: DataFrame) -> DataFrame:
+    def matches_across(self, mixed: DataFrame) -> DataFrame:
         """All holders of a shingle that differ in ``group``. Its largest group is never paired within itself."""
-        sizes = postings.groupBy("token", "group").count()
-        largest = F.max_by("group", F.struct("count", "group")).alias("largest")
-        mixed = sizes.groupBy("token").agg(largest, F.count("*").alias("groups")).where("groups > 1").drop("groups")
-        rows, tiles = written(lookup(postings, mixed, "token", "inner")), F.ceil(F.col("holders") / self.join.tile)
-        outsiders = rows.where("group != largest").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        everyone = rows.withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
+        tiles = F.ceil(F.col("holders") / self.join.tile)
+        outsiders = mixed.where("group != largest").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        everyone = mixed.withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
         once = F.expr("y.group = y.largest OR x.group < y.group")
         possible = once & _may_match(self.join) & _parities_allow(self.join)
         pairs = lookup(_as(outsiders, "x", "tile"), _as(everyone, "y", "tile"), ["token", "tile"], "inner", possible)
         return _count_matches(pairs, self.join)
 
+    def links(self, crowded_matches: DataFrame) -> DataFrame:
+        """Those of the given pairs that have enough matches, with their sparse ones, and do link."""
+        crowded = written(crowded_matches)
+        matches = self.sparse_matches.join(crowded, ["a", "b"], "semi").union(crowded)
+        return self.verified(_with_enough_matches(matches)).select("a", "b")
+
     def verified(self, candidates: DataFrame) -> DataFrame:
         """The candidates ``a`` and ``b`` that link, with their ``similarity``."""
         with_first = lookup(candidates, self.texts.toDF("a", "text"), "a", "inner")
@@ -227,7 +249,7 @@ def _with_enough_matches(counted: DataFrame) -> DataFrame:
 
 
 def choose_matches(postings: DataFrame, join: JaccardJoin) -> DataFrame:
-    """For each node, the cheapest number of ``matches``, and how many leading shingles are its ``own``.
+    """For each node, the cheapest number of ``matches``, and how many leading shingles are ``own`` or ``uncommon``.
 
     Joining a prefix costs the lengths of its shingles' lists. A candidate must be in m of those lists, so in
     m - 1 besides the longest; that bounds the candidates, each of which costs a pass over both sets.
@@ -242,7 +264,8 @@ def choose_matches(postings: DataFrame, join: JaccardJoin) -> DataFrame:
         cost = probes + 2 * F.col("size") * F.floor(candidates)
         costs.append(F.struct(cost.alias("cost"), F.lit(matches).alias("matches")))
     cheapest = F.array_min(F.array(*costs))["matches"].alias("matches")
-    plans = postings.groupBy("node", "size").agg(cheapest, F.min("place").alias("own"))
+    uncommon = F.min(F.when(F.col("holders") > join.crowd, F.col("place"))).alias("uncommon")
+    plans = postings.groupBy("node", "size").agg(cheapest, F.min("place").alias("own"), uncommon)
     return plans.where(F.col("own") <= spare)
 
 

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from starwright.llm import jaccard_join
 from starwright.llm.jaccard_join import (
     JaccardJoin,
     choose_matches,
@@ -61,6 +62,22 @@ def test_components_equal_those_of_all_pairs(spark, join):
     assert rows_of(jaccard_components(documents(spark, rows), join)) == in_order(expected)
 
 
+def test_large_families_of_near_copies_are_merged_without_verifying_their_pairs(spark, monkeypatch):
+    def family(first_id, words):
+        return [(first_id + n, " ".join([*words[: n % 200], f"edit{n}", *words[n % 200 :]])) for n in range(300)]
+
+    def counting(index, candidates, verify=jaccard_join._Index.verified):
+        verified.append(candidates.count())
+        return verify(index, candidates)
+
+    words, verified = [f"w{n}" for n in range(400)], []
+    monkeypatch.setattr(jaccard_join._Index, "verified", counting)
+    rows = family(0, words) + family(1000, words[:340]) + family(2000, words[:290])
+    groups = jaccard_components(documents(spark, rows), JaccardJoin(3, 0.9))
+    assert rows_of(groups.groupBy("component_id").count()) == [(0, 300), (1000, 300), (2000, 300)]
+    assert sum(verified) < 8 * len(rows)
+
+
 def test_pairs_and_membership_lose_no_link(spark, at_scale):
     rows, join = edited_families(), JaccardJoin(3, 0.9, tile=8)
     pairs, members = jaccard_pairs(documents(spark, rows), join)
