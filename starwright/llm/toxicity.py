@@ -28,6 +28,7 @@ _BIAS = 2 * _RANGE
 # Most grams occur in one text only and could memorize it, so they need more evidence to pass the L1 term.
 _GRAM_VALUE = 0.3
 _FEATURES_OF_A_SHORT_TEXT = 500
+_LEAST_SCALE = 0.5
 # Learning starts from the belief that a text is harmless, which is all that a model without examples knows.
 _PRIOR_MARGIN = -2.0
 
@@ -35,7 +36,7 @@ _PRIOR_MARGIN = -2.0
 def word_gram_features(texts: pa.Array) -> Features:
     """What occurs in each text: lower-cased words, their stems, bigrams and skip-grams, and a bias.
 
-    Values fall slowly with a text's length: chance matches add up in a long text, yet an insult still counts.
+    Chance matches add up in a long text, so values fall with its length, but never so far that it hides an insult.
     """
     words = Words.of_letters(texts)
     owner, lower = words.texts, pc.utf8_lower(words.spellings)
@@ -49,7 +50,8 @@ def word_gram_features(texts: pa.Array) -> Features:
         found.append((_RANGE + (combined + np.uint64(places[-1])) % _RANGE, texts_of_grams))
     indices, offsets = indicators(found, len(texts))
     sizes = np.diff(offsets)
-    values = np.repeat(((1 + sizes / _FEATURES_OF_A_SHORT_TEXT) ** -0.25).astype(np.float32), sizes)
+    scales = np.maximum((1 + sizes / _FEATURES_OF_A_SHORT_TEXT) ** -0.25, _LEAST_SCALE)
+    values = np.repeat(scales.astype(np.float32), sizes)
     values[indices >= _RANGE] *= _GRAM_VALUE
     values[indices == _BIAS] = 1
     return Features(indices, values, offsets)
