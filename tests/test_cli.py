@@ -1,12 +1,16 @@
 """A shop's whole routine, from the command line."""
 
+import csv
 import json
 import uuid
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
+
 from starwright.cli import DATA_REFUSED, main
 from starwright.schema import STAMP
+from starwright.sources.catalog import UnknownData
 from starwright.sources.jdbc import Database
 from tests.shop import customer, invoice, line, track
 from tests.support import data_folder, rows_of, source_tables
@@ -43,10 +47,14 @@ def test_ingest_build_reprice_add_the_store_and_publish(spark, tmp_path, capsys)
         run("build", "--run-date", "2024-03-01"),
         run("audit"),
         run("report", "reports.revenue.daily_revenue_trend", "--output", tmp_path / "trend"),
-        run("publish", target),
+        run("publish", target, "--strict"),
+        run("export", tmp_path / "export"),
+        run("export", tmp_path / "export"),
         run("reset"),
     ]
-    assert statuses == [0] * 6 + [DATA_REFUSED] + [0] * 7
+    assert statuses == [0] * 6 + [DATA_REFUSED] + [0] * 9
+    exported = [row for file in (tmp_path / "export").rglob("*.csv") for row in csv.DictReader(file.open())]
+    assert sorted(row["canal_vente"] for row in exported) == ["magasin", "web"]
     assert rows_of(spark.read.parquet(str(tmp_path / "trend")), "canal_vente") == [("magasin",), ("web",)]
     published = Database(spark, target)
     prices = [(1, Decimal("0.99"), 0), (2, Decimal("0.49"), 0), (3, Decimal("0.99"), 1)]
@@ -78,6 +86,12 @@ def test_the_store_is_ingested_from_its_own_database(spark, tmp_path):
     stored = rows_of(spark.table(f"{name}_ods.store_invoice"), "invoice_id", "invoice_date", "total")
     assert stored == [(id_, datetime(2024, 5, 13, 8, 15), Decimal("0.99")) for id_ in range(20)]
 
+    arguments[3] = f"{name}_moved"
+    with pytest.raises(UnknownData):
+        main(["ingest-store", url, *arguments])
+    assert main(["adopt", *arguments[:4]]) == 0
+    assert spark.table(f"{name}_moved_ods.store_invoice").count() == 20
+
 
 def test_a_job_runs_by_name(spark, tmp_path):
     job, output = "quality.reconciliation.referential_integrity_audit", str(tmp_path / "result")
