@@ -91,25 +91,26 @@ def jaccard_pairs(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> tuple[D
     The pairs of a large group of near copies are many; ``jaccard_components`` finds groups without listing them.
     """
     index = _Index.build(docs, join)
-    crowded = index.matches_across(_mixed(_apart(index.crowded)))
-    links = index.verified(_with_enough_matches(index.sparse_matches.union(crowded)))
+    links = index.sparse_links().union(index.links(index.matches_across(_mixed(_apart(index.crowded))))).distinct()
     return links.toDF("class_a", "class_b", "similarity"), index.members.select("doc_id", F.col("node").alias("class"))
 
 
 def _grouped_members(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     """Stars around central documents merge the crowds while that pays. Only pairs left apart are then joined."""
     index = _Index.build(docs, join)
-    first = _with_enough_matches(index.sparse_matches.union(index.matches_with_leaders(_apart(index.crowded))))
-    groups = connected_components(index.verified(first).select("a", "b"))
-    while not (mixed := _mixed(_with_group(index.crowded, groups))).isEmpty():
+    links = index.sparse_links().union(index.links(index.matches_with_leaders(_apart(index.crowded))))
+    groups = connected_components(links.select("a", "b"))
+    while True:
+        mixed = _mixed(_with_group(index.crowded, groups))
         outsiders = mixed.where(F.expr("group != largest") & (F.col("outsiders") > join.crowd))
-        waiting = outsiders.select("group").distinct().count()
-        links = written(index.links(index.matches_with_leaders(outsiders))) if waiting else None
-        if not waiting or links.count() < _LEAST_STAR_YIELD * waiting:
-            groups = connected_components(index.links(index.matches_across(mixed)).union(groups))
+        if not (waiting := outsiders.select("group").distinct().count()):
             break
-        groups = connected_components(links.union(groups))
-    return _with_group(index.members, groups)
+        links = written(index.links(index.matches_with_leaders(outsiders)))
+        if links.count() < _LEAST_STAR_YIELD * waiting:
+            break
+        groups = connected_components(links.select("a", "b").union(groups))
+    links = index.links(index.matches_across(mixed))
+    return _with_group(index.members, connected_components(links.select("a", "b").union(groups)))
 
 
 def _apart(postings: DataFrame) -> DataFrame:
@@ -147,6 +148,7 @@ class _Index:
     join: JaccardJoin
     members: DataFrame
     sparse_matches: DataFrame
+    sparse_candidates: DataFrame
     crowded: DataFrame
     texts: DataFrame
 
@@ -158,22 +160,25 @@ class _Index:
         described = map_texts(texts, describe, schema, _SLICE_BYTES)
         signatures = written(described.withColumn("row", F.monotonically_increasing_id()))
         worded = signatures.where("n_shingles > 0")
-        classes = written(worded.groupBy("set_key").agg(F.min("row").alias("node")))
+        same_in_all = [F.first(name).alias(name) for name in ("text_key", "parity", "prefix")]
+        classes = worded.groupBy("set_key", F.col("n_shingles").alias("size"))
+        nodes = written(classes.agg(F.min("row").alias("node"), *same_in_all))
         wordless = signatures.where("n_shingles = 0").withColumn("node", F.col("row"))
-        members = lookup(worded, classes, "set_key").unionByName(wordless)
+        members = lookup(worded, nodes.select("set_key", "node"), "set_key").unionByName(wordless)
 
-        nodes = worded.withColumnsRenamed({"row": "node", "n_shingles": "size"})
-        postings = _postings(nodes.select("node", "size", "prefix").join(classes, "node", "semi"), join)
-        is_crowded = F.col("holders") > join.crowd
-        sparse = postings.where(~is_crowded)
+        postings = _postings(nodes, join)
+        is_crowded, parities = F.col("holders") > join.crowd, nodes.select("node", "size", "parity")
+        sparse = postings.where(~is_crowded).drop("uncommon")
         one_way = F.expr("x.node < y.node") & _may_match(join)
         matches = written(_count_matches(_as(sparse, "x").join(_as(sparse, "y"), "token").where(one_way), join))
-        crowded = written(lookup(postings.where(is_crowded), nodes.select("node", "parity"), "node", "inner"))
+        candidates = written(_with_close_parities(_with_enough_matches(matches), parities, join))
+        crowded = written(lookup(postings.where(is_crowded), parities.drop("size"), "node", "inner"))
 
-        ends = _with_enough_matches(matches).select(F.explode(F.array("a", "b")))
-        wanted = nodes.select("node", "text_key").join(crowded.select("node").union(ends).distinct(), "node", "semi")
-        fetched = lookup(texts.drop("doc_id"), wanted, "text_key", "inner").select("node", "text").distinct()
-        return cls(join, members.select("doc_id", "text_key", "n_shingles", "node"), matches, crowded, written(fetched))
+        ends = candidates.select(F.explode(F.array("a", "b")).alias("node"), F.lit(False).alias("crowded"))
+        wanted = ends.union(crowded.select("node", F.lit(True))).groupBy("node").agg(F.max("crowded").alias("crowded"))
+        fetched = lookup(texts, nodes.select("node", "text_key").join(wanted, "node"), "text_key", "inner")
+        stored = written(fetched.select("node", "text", "crowded").distinct())
+        return cls(join, members, matches, candidates, crowded, stored)
 
     def matches_with_leaders(self, postings: DataFrame) -> DataFrame:
         """Each holder of a shingle against the most central one: that with the smallest share of uncommon shingles."""
@@ -196,13 +201,19 @@ class _Index:
         """Those of the given pairs that have enough matches, with their sparse ones, and do link."""
         crowded = written(crowded_matches)
         matches = self.sparse_matches.join(crowded, ["a", "b"], "semi").union(crowded)
-        return self.verified(_with_enough_matches(matches)).select("a", "b")
+        return _verified(_with_enough_matches(matches), self.texts.where("crowded"), self.join)
+
+    def sparse_links(self) -> DataFrame:
+        """The links between nodes that have enough matches without any crowded shingle."""
+        return _verified(self.sparse_candidates, self.texts, self.join)
+
 
-    def verified(self, candidates: DataFrame) -> DataFrame:
-        """The candidates ``a`` and ``b`` that link, with their ``similarity``."""
-        with_first = lookup(candidates, self.texts.toDF("a", "text"), "a", "inner")
-        with_both = lookup(with_first, self.texts.toDF("b", "other"), "b", "inner")
-        return map_texts(with_both, partial(_verify, self.join), "a long, b long, similarity double")
+def _verified(candidates: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The candidates ``a`` and ``b`` that link, with their ``similarity``."""
+    texts = texts.select("node", "text")
+    with_first = lookup(candidates, texts.toDF("a", "text"), "a", "inner")
+    with_both = lookup(with_first, texts.toDF("b", "other"), "b", "inner")
+    return map_texts(with_both, partial(_verify, join), "a long, b long, similarity double")
 
 
 def _postings(prefixes: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -238,6 +249,12 @@ def _parities_allow(join: JaccardJoin) -> Column:
     return F.expr(f"x.size + y.size - ({differing})") >= 2 * _overlap_and_matches(join)[0]
 
 
+def _with_close_parities(candidates: DataFrame, parities: DataFrame, join: JaccardJoin) -> DataFrame:
+    for end, side in zip("ab", "xy"):
+        candidates = lookup(candidates, parities.select("node", F.struct("size", "parity")).toDF(end, side), end)
+    return candidates.where(_parities_allow(join)).select("a", "b")
+
+
 def _count_matches(pairs: DataFrame, join: JaccardJoin) -> DataFrame:
     ends = [F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")]
     return pairs.groupBy(*ends, _overlap_and_matches(join)[1].alias("needed")).count()

@@ -66,12 +66,12 @@ def test_large_families_of_near_copies_are_merged_without_verifying_their_pairs(
     def family(first_id, words):
         return [(first_id + n, " ".join([*words[: n % 200], f"edit{n}", *words[n % 200 :]])) for n in range(300)]
 
-    def counting(index, candidates, verify=jaccard_join._Index.verified):
+    def counting(candidates, *arguments, verify=jaccard_join._verified):
         verified.append(candidates.count())
-        return verify(index, candidates)
+        return verify(candidates, *arguments)
 
     words, verified = [f"w{n}" for n in range(400)], []
-    monkeypatch.setattr(jaccard_join._Index, "verified", counting)
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
     rows = family(0, words) + family(1000, words[:340]) + family(2000, words[:290])
     groups = jaccard_components(documents(spark, rows), JaccardJoin(3, 0.9))
     assert rows_of(groups.groupBy("component_id").count()) == [(0, 300), (1000, 300), (2000, 300)]
