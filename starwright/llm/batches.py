@@ -23,7 +23,9 @@ from starwright.session import hadoop_path, shared_folder
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
+BATCH_BYTES = 8 << 20
 SLICE_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _VECTOR_SEGMENTS = 256
 
 
@@ -32,9 +34,14 @@ def text_or_empty(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name), F.lit(""))).alias(name)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import this library, whether or not it is installed on them."""
+def prepare_session(spark: SparkSession) -> None:
+    """Let executors import this library, installed or not, and keep Arrow batches small unless a size was chosen.
+
+    Spark's default batches of texts take several hundred megabytes of an executor's memory outside its heap.
+    """
     _ship_once(spark.sparkContext, shared_folder(spark))
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 @lru_cache(maxsize=1)
@@ -90,7 +97,7 @@ def map_group_pairs(
 
 
 def _batch_maker(rows: DataFrame, schema: str) -> Callable[[Columns], pa.RecordBatch]:
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def as_array(column: pa.Array | pa.ChunkedArray | np.ndarray | list, kind: pa.DataType) -> pa.Array:
@@ -103,7 +110,7 @@ def _batch_maker(rows: DataFrame, schema: str) -> Callable[[Columns], pa.RecordB
 
 def text_function(spark: SparkSession, function: Callable[[pa.Array], pa.Array], kind: str) -> Callable[..., Column]:
     """A column function that applies ``function`` to slices of a text column."""
-    ship_library(spark)
+    prepare_session(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
         parts = [function(part["text"]) for part in slices([pa.record_batch({"text": texts})])]

@@ -75,12 +75,19 @@ class Examples:
     def map_shards(self, featurize: Featurizer, function: Callable[[Shard], Columns], schema: str) -> DataFrame:
         """Apply ``function`` to all shards in parallel."""
 
-        def apply(group: pa.Table) -> Columns:
+        def as_shard(group: pa.Table) -> Shard:
             group, vectors = group.sort_by("key"), []
             for part in slices(group.to_batches()):
                 indices, values, offsets = featurize(part["text"])
                 vectors += zip(np.split(indices, offsets[1:-1]), np.split(values, offsets[1:-1]))
-            return function(Shard(group["shard"][0].as_py(), vectors, group["label"].to_numpy()))
+            return Shard(group["shard"][0].as_py(), vectors, group["label"].to_numpy())
+
+        def apply(group: pa.Table) -> Columns:
+            result = function(as_shard(group))
+            # The worker outlives the task, and would otherwise hold on to a shard's worth of freed memory.
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
+            return result
 
         # Spare partitions make it rare that two shards hash to the same task.
         return map_groups(self.rows.repartition(4 * self.shards, "shard"), ["shard"], apply, schema)
