@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.joins import lookup
-from starwright.session import materialize, written
+from starwright.session import materialize, written, written_compactly
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
@@ -23,9 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    links = written(links.where(F.col("high") != F.col("low")).distinct())
+    links = written_compactly(links.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(links):
-        links = written(_link_lower_neighbours(_link_higher_neighbours(links)))
+        links = written_compactly(_link_lower_neighbours(_link_higher_neighbours(links)))
     return links.toDF("node", "component")
 
 
