@@ -25,7 +25,7 @@ from starwright.llm.batches import Columns, map_texts, slices, sum_vectors, text
 from starwright.llm.words import Words, chained, distinct, grams
 from starwright.operators.graphs import connected_components
 from starwright.operators.joins import lookup
-from starwright.session import written
+from starwright.session import written, written_compactly
 
 _SLICE_BYTES = 2 << 20
 _PARITY_WORDS = 4
@@ -105,7 +105,7 @@ def _grouped_members(docs: DataFrame, join: JaccardJoin) -> DataFrame:
         outsiders = mixed.where(F.expr("group != largest") & (F.col("outsiders") > join.crowd))
         if not (waiting := outsiders.select("group").distinct().count()):
             break
-        links = written(index.links(index.matches_with_leaders(outsiders)))
+        links = written_compactly(index.links(index.matches_with_leaders(outsiders)))
         if links.count() < _LEAST_STAR_YIELD * waiting:
             break
         groups = connected_components(links.select("a", "b").union(groups))
@@ -122,7 +122,7 @@ def _mixed(postings: DataFrame) -> DataFrame:
     largest = F.max_by("group", F.struct("count", "group")).alias("largest")
     outsiders = (F.sum("count") - F.max("count")).alias("outsiders")
     tokens = postings.groupBy("token", "group").count().groupBy("token").agg(largest, outsiders)
-    return written(lookup(postings, tokens.where("outsiders > 0"), "token", "inner"))
+    return written_compactly(lookup(postings, tokens.where("outsiders > 0"), "token", "inner"))
 
 
 def _with_group(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -162,22 +162,22 @@ class _Index:
         worded = signatures.where("n_shingles > 0")
         same_in_all = [F.first(name).alias(name) for name in ("text_key", "parity", "prefix")]
         classes = worded.groupBy("set_key", F.col("n_shingles").alias("size"))
-        nodes = written(classes.agg(F.min("row").alias("node"), *same_in_all))
+        nodes = written_compactly(classes.agg(F.min("row").alias("node"), *same_in_all))
         wordless = signatures.where("n_shingles = 0").withColumn("node", F.col("row"))
         members = lookup(worded, nodes.select("set_key", "node"), "set_key").unionByName(wordless)
 
         postings = _postings(nodes, join)
         is_crowded, parities = F.col("holders") > join.crowd, nodes.select("node", "size", "parity")
         sparse = postings.where(~is_crowded).drop("uncommon")
-        one_way = F.expr("x.node < y.node") & _may_match(join)
-        matches = written(_count_matches(_as(sparse, "x").join(_as(sparse, "y"), "token").where(one_way), join))
-        candidates = written(_with_close_parities(_with_enough_matches(matches), parities, join))
-        crowded = written(lookup(postings.where(is_crowded), parities.drop("size"), "node", "inner"))
+        pairs = _as(sparse, "x").join(_as(sparse, "y"), "token").where(F.expr("x.node < y.node") & _may_match(join))
+        matches = written_compactly(_count_matches(pairs, join))
+        candidates = written_compactly(_with_close_parities(_with_enough_matches(matches), parities, join))
+        crowded = written_compactly(lookup(postings.where(is_crowded), parities.drop("size"), "node", "inner"))
 
         ends = candidates.select(F.explode(F.array("a", "b")).alias("node"), F.lit(False).alias("crowded"))
         wanted = ends.union(crowded.select("node", F.lit(True))).groupBy("node").agg(F.max("crowded").alias("crowded"))
         fetched = lookup(texts, nodes.select("node", "text_key").join(wanted, "node"), "text_key", "inner")
-        stored = written(fetched.select("node", "text", "crowded").distinct())
+        stored = written_compactly(fetched.select("node", "text", "crowded").distinct())
         return cls(join, members, matches, candidates, crowded, stored)
 
     def matches_with_leaders(self, postings: DataFrame) -> DataFrame:
@@ -199,7 +199,7 @@ class _Index:
 
     def links(self, crowded_matches: DataFrame) -> DataFrame:
         """Those of the given pairs that have enough matches, with their sparse ones, and do link."""
-        crowded = written(crowded_matches)
+        crowded = written_compactly(crowded_matches)
         matches = self.sparse_matches.join(crowded, ["a", "b"], "semi").union(crowded)
         return _verified(_with_enough_matches(matches), self.texts.where("crowded"), self.join)
 
@@ -219,8 +219,8 @@ def _verified(candidates: DataFrame, texts: DataFrame, join: JaccardJoin) -> Dat
 def _postings(prefixes: DataFrame, join: JaccardJoin) -> DataFrame:
     entries = prefixes.select("node", "size", F.posexplode("prefix").alias("place", "token"))
     shared = entries.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
-    contested = written(lookup(entries, shared, "token", "inner"))
-    return lookup(contested, written(choose_matches(contested, join).drop("size")), "node", "inner")
+    contested = written_compactly(lookup(entries, shared, "token", "inner"))
+    return lookup(contested, written_compactly(choose_matches(contested, join).drop("size")), "node", "inner")
 
 
 def _as(postings: DataFrame, side: str, *keys: str) -> DataFrame:
