@@ -77,11 +77,6 @@ def written(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def written_compactly(rows: DataFrame) -> DataFrame:
-    """Like ``written``, for narrow rows: a couple of files per core, however many shuffle partitions there are."""
-    return written(rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism))
-
-
 def hadoop_path(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
     """The file system and the path of a folder, on any storage that Spark can reach."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
