@@ -16,6 +16,8 @@ _BLANK, _LETTER, _MARK = 0, 1, 2
 _CLASS_OF_BYTE = np.full(256, _LETTER, np.uint8)
 _CLASS_OF_BYTE[list(string.whitespace.encode())] = _BLANK
 _CLASS_OF_BYTE[list(string.punctuation.encode())] = _MARK
+_SHORT_WORD_BYTES = 24
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ class Words:
 
     def hashes(self, spellings: pa.Array) -> np.ndarray:
         """A hash of each word, after its spelling is replaced by the one at the same place in ``spellings``."""
-        return hash_each(spellings)[self.codes]
+        return hash_words(spellings)[self.codes]
 
     @property
     def texts(self) -> np.ndarray:
@@ -69,6 +71,20 @@ def hash_each(values: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(encoded))
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word. Short ones, which are nearly all, are hashed together, eight bytes at a time."""
+    data, offsets = bytes_of(words)
+    padded = np.pad(data, (0, _SHORT_WORD_BYTES))
+    eight_bytes_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    starts, lengths = offsets[:-1], np.diff(offsets)
+    hashes = lengths.astype(np.uint64)
+    for read in range(0, _SHORT_WORD_BYTES, 8):
+        hashes = chained(hashes, eight_bytes_from[starts + read] & _LOW_BYTES[np.clip(lengths - read, 0, 8)])
+    long = np.flatnonzero(lengths > _SHORT_WORD_BYTES)
+    hashes[long] = hash_each(words.take(long))
+    return hashes
+
+
 def chained(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
     """The hashes of sequences after one more element is appended to each."""
     mixed = hashes * np.uint64(0x9E3779B97F4A7C15) + following
