@@ -70,7 +70,7 @@ class Examples:
         chosen = written(voted.orderBy("key").limit(max_examples))
         shards = max(1, math.ceil((chosen.agg(F.sum("bytes")).first()[0] or 0) / shard_bytes))
         rows = texts.join(F.broadcast(chosen), "key").select("key", "label", "text").distinct()
-        return cls(written(rows.withColumn("shard", F.pmod("key", F.lit(shards)))), shards)
+        return cls(written(rows.withColumn("shard", F.pmod("key", F.lit(shards)).cast("int"))), shards)
 
     def map_shards(self, featurize: Featurizer, function: Callable[[Shard], Columns], schema: str) -> DataFrame:
         """Apply ``function`` to all shards in parallel."""
@@ -89,8 +89,8 @@ class Examples:
                 pool.release_unused()
             return result
 
-        # Spare partitions make it rare that two shards hash to the same task.
-        return map_groups(self.rows.repartition(4 * self.shards, "shard"), ["shard"], apply, schema)
+        # Placed by number: hashing would put two shards in one task, for which all the others then wait.
+        return map_groups(self.rows.repartitionById(self.shards, "shard"), ["shard"], apply, schema)
 
 
 @dataclass(frozen=True)

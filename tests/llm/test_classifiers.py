@@ -2,6 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starwright.llm.quality import DualDescent, fit_quality, hinge_weights, log_count_ratios, ngram_features
@@ -68,6 +69,16 @@ def test_descent_on_shards_reaches_the_hinge_loss_of_descent_on_all_examples(spa
     assert objective(hinge_weights(split, ratios, DualDescent(cost=0.05, mixings=6))) < 1.05 * objective(best)
 
 
+def test_every_shard_is_whole_and_has_a_task_of_its_own(spark):
+    def place(shard):
+        return [[shard.number], [TaskContext.get().partitionId()], [len(shard.labels)]]
+
+    examples = examples_of(spark, junk_and_prose(range(120)), shard_bytes=12_000)
+    placed = rows_of(examples.map_shards(ngram_features, place, "shard int, task int, size int"))
+    assert len(placed) == examples.shards > 4
+    assert placed == [(shard, shard, size) for shard, size in rows_of(examples.rows.groupBy("shard").count())]
+
+
 def test_the_sample_is_bounded_and_counts_copies_once(spark):
     labelled = [("a", 0), ("a", 0), ("a", 1), ("b", 0), ("b", 1), (None, 1), ("c", None), ("d", 7)]
     assert rows_of(examples_of(spark, labelled).rows, "text", "label") == [("", 1), ("a", 0), ("b", 1)]
