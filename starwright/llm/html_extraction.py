@@ -1,15 +1,16 @@
 """The main text of web pages, by wrappers that are induced from the pages of the same host.
 
-Pages are shuffled once, to their host, and sorted by address, which brings those of one template together. A
-wrapper is induced from each cohort of neighbours and applied to it, so every page is aligned and no task holds more
-than a cohort. A large host is dealt over several lanes.
+A first pass counts what stands in each slot over all distinct stories of a host, which decides its template. Only
+hashes are shuffled for that. Then pages are shuffled once, to their host, and sorted by address, which brings those
+of one layout together. Each cohort of neighbours is aligned to find where the rest of the prose usually lies, so no
+task holds more than a cohort and its host's template. A large host is dealt over several lanes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -18,7 +19,15 @@ from pyspark.sql import functions as F
 
 from starwright.llm.batches import Columns, map_partitions, slices, text_or_empty
 from starwright.llm.html_tree import parse_html
-from starwright.llm.wrappers import Wrapper
+from starwright.llm.wrappers import (
+    ANY_VALUE,
+    CONSTANT_SHARE,
+    LEAST_PAGES_FOR_OPTIONAL_TEMPLATE,
+    ROOT_PATH,
+    Page,
+    Wrapper,
+)
+from starwright.session import written
 
 COHORT_PAGES = 24
 COHORT_CHARACTERS = 4 << 20
@@ -38,18 +47,52 @@ def extract_main_text(pages: DataFrame, lane_pages: int = LANE_PAGES, cohort_pag
     host = F.coalesce(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")).alias("host")
     rows = pages.select("page_id", "url", text_or_empty("html"), host).withColumn("site", F.xxhash64("host"))
     sizes = rows.groupBy("site").agg(F.ceil(F.count("*") / lane_pages).alias("lanes")).where("lanes > 1")
-    largest = sizes.orderBy(F.desc("lanes"), "site").limit(MAX_SPLIT_HOSTS)
-    lane = F.pmod(F.xxhash64("url", "page_id", "html"), F.coalesce("lanes", F.lit(1))).alias("lane")
-    dealt = rows.join(F.broadcast(largest), "site", "left").select("host", lane, "url", "page_id", "html")
-    ordered = dealt.repartition("host", "lane").sortWithinPartitions(*dealt.columns)
+    largest = F.broadcast(sizes.orderBy(F.desc("lanes"), "site").limit(MAX_SPLIT_HOSTS))
+    lanes = F.coalesce("lanes", F.lit(1))
+    lane = F.pmod(F.xxhash64("url", "page_id", "html"), lanes).alias("lane")
+    dealt = rows.join(largest, "site", "left").select("host", lane, "url", "page_id", "html")
+    templates = _host_constants(rows).withColumn("site", F.xxhash64("host")).join(largest, "site", "left")
+    each_lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane")
+    both = dealt.unionByName(templates.select("host", each_lane, "constants"), allowMissingColumns=True)
+    template_first = ["host", "lane", F.isnull("constants"), "url", "page_id", "html"]
+    ordered = both.repartition("host", "lane").sortWithinPartitions(*template_first)
     return map_partitions(ordered, partial(_extract, cohort_pages), "page_id long, url string, text string")
 
 
+def _host_constants(rows: DataFrame) -> DataFrame:
+    """Each ``host`` that has a template, with its ``constants``: the ``constant_marks`` of all its pages."""
+    schema = "host string, story long, marks array<struct<path: long, value: long, is_beside: boolean>>"
+    evidence = map_partitions(rows.where("host != ''").select("host", "html"), _evidence, schema)
+    stories = evidence.groupBy("host", "story").agg(F.min("marks").alias("marks"))
+    marks = stories.select("host", F.inline("marks")).groupBy("host", "path", "value")
+    counts = written(marks.agg(F.count("*").alias("seen"), F.max("is_beside").alias("is_beside")).where("seen > 1"))
+    paths = counts.where(F.col("value") == ANY_VALUE).select("host", "path", F.col("seen").alias("peers"))
+    least = F.least("peers", F.lit(LEAST_PAGES_FOR_OPTIONAL_TEMPLATE)).alias("least")
+    hosts = paths.where(F.col("path") == ROOT_PATH).select("host", least)
+    common = counts.where("is_beside").join(paths, ["host", "path"])
+    constant = common.where(F.col("seen") >= CONSTANT_SHARE * F.col("peers")).join(hosts, "host")
+    listed = F.collect_list(F.array("path", "value")).alias("constants")
+    return constant.where("peers >= least").groupBy("host").agg(listed)
+
+
+def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in slices(batches, column="html"):
+        stories, marks = [], []
+        for html in batch["html"].to_pylist():
+            page = Page(parse_html(html))
+            stories.append(page.story())
+            marks.append(sorted((*mark, is_beside) for mark, is_beside in page.evidence().items()))
+        yield [batch["host"], stories, marks]
+
+
 def _extract(cohort_pages: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    pages = (page for batch in slices(batches, column="html") for page in batch.to_pylist())
-    for (host, _), lane in groupby(pages, itemgetter("host", "lane")):
-        for cohort in _cohorts(lane, cohort_pages) if host else ([page] for page in lane):
-            wrapper = Wrapper([parse_html(page["html"]) for page in cohort])
+    rows = (row for batch in slices(batches, column="html") for row in batch.to_pylist())
+    for (host, _), lane in groupby(rows, itemgetter("host", "lane")):
+        first = next(lane)
+        constants = set(map(tuple, first["constants"] or []))
+        pages = lane if constants else chain([first], lane)
+        for cohort in _cohorts(pages, cohort_pages) if host else ([page] for page in pages):
+            wrapper = Wrapper([parse_html(page["html"]) for page in cohort], constants)
             yield [[page["page_id"] for page in cohort], [page["url"] for page in cohort], wrapper.texts]
 
 

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 
 TEXT = "#text"
@@ -41,6 +42,10 @@ FURNITURE_WORDS = frozenset(
 _MAX_DEPTH = 100
 _MAX_OPEN_INLINE = 300
 _UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
+# Most tags are of these simple forms, which are read without the general parser.
+_COMMON_TAGS = "|".join(sorted(BLOCKS | {"a", "b", "br", "em", "i", "span", "strong"}))
+_PLAIN_START_TAG = re.compile(rf'<({_COMMON_TAGS})(?: href="[^"<>]*")?>')
+_PLAIN_END_TAG = re.compile(rf"</({_COMMON_TAGS})>")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # Classes such as has-sidebar or tag-social tell of an element's state or topic, not of what it is.
@@ -97,8 +102,10 @@ class _TreeBuilder(HTMLParser):
             return
         is_block = tag in BLOCKS
         if is_block:
-            self._end_implied({"p"}, CONTAINERS | UNSEEN)
-            self._end_implied(*IMPLIED_ENDS.get(tag, ((), ())))
+            if self._open_tags.get("p"):
+                self._end_implied({"p"}, CONTAINERS | UNSEEN)
+            if tag in IMPLIED_ENDS:
+                self._end_implied(*IMPLIED_ENDS[tag])
         elif tag == "a":
             self._end_implied({"a"}, BLOCKS)
         name, is_marked, is_hidden = _read_attributes(dict(attrs)) if attrs else ("", False, False)
@@ -124,6 +131,21 @@ class _TreeBuilder(HTMLParser):
             self._run.append(data)
             self._linked += len(data.strip()) if self._open_tags["a"] else 0
 
+    def parse_starttag(self, i: int) -> int:
+        if plain := _PLAIN_START_TAG.match(self.rawdata, i):
+            self.handle_starttag(plain[1], [])
+            return plain.end()
+        return super().parse_starttag(i)
+
+    def parse_endtag(self, i: int) -> int:
+        if plain := _PLAIN_END_TAG.match(self.rawdata, i):
+            self.handle_endtag(plain[1])
+            return plain.end()
+        return super().parse_endtag(i)
+
+    def updatepos(self, i: int, j: int) -> int:
+        return j  # Nothing asks for line numbers, so they are not counted.
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i)
 
@@ -135,7 +157,7 @@ class _TreeBuilder(HTMLParser):
         self._end_run()
 
     def _end_implied(self, tags: set[str], barriers: set[str]) -> bool:
-        if any(self._open_tags[tag] for tag in tags):
+        if any(map(self._open_tags.get, tags)):
             for count, (tag, _, _) in zip(range(1, _MAX_OPEN_INLINE), reversed(self._open)):
                 if tag in tags:
                     return all([self._end_element() for _ in range(count)])
@@ -170,8 +192,13 @@ class _TreeBuilder(HTMLParser):
 
 def _read_attributes(attributes: dict[str, str | None]) -> tuple[str, bool, bool]:
     """An element's name, whether it is marked as furniture, and whether it is hidden."""
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split()
-    telling = [name for name in names if not _DESCRIPTIVE_CLASS.match(name)]
-    words = [[word.lower() for word in _NAME_WORDS.findall(name)] for name in telling]
+    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
     is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-    return "-".join(words[0] if words else []), any(map(FURNITURE_WORDS.intersection, words)), is_hidden
+    return *_read_names(names), is_hidden
+
+
+@lru_cache(maxsize=1 << 12)
+def _read_names(names: str) -> tuple[str, bool]:
+    telling = [name for name in names.split() if not _DESCRIPTIVE_CLASS.match(name)]
+    words = [[word.lower() for word in _NAME_WORDS.findall(name)] for name in telling]
+    return "-".join(words[0] if words else []), any(map(FURNITURE_WORDS.intersection, words))

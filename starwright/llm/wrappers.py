@@ -1,9 +1,9 @@
 """Inducing a wrapper from pages of one site, and reading their articles with it.
 
-Each page's tree is aligned with the wrapper by simple tree matching (Yang, "Identifying Syntactic Differences
-Between Two Programs", 1991), and what finds no partner is added to it (Zhai and Liu, 2005). A slot whose text is
-the same from page to page is template. The varying slots are content, and the article is the part of the tree
-where their prose is concentrated.
+A slot whose text is the same from story to story, over the whole site, is template. The varying slots are content,
+and the article is the part of the tree where their prose is usually concentrated. To find that, each page's tree is
+aligned with the wrapper by simple tree matching (Yang, "Identifying Syntactic Differences Between Two Programs",
+1991), and what finds no partner is added to it (Zhai and Liu, 2005).
 
 Menus, adverts and comments vary too, so text in links and in elements that are marked as furniture does not count
 as prose. These signs alone decide for a page that has no peers.
@@ -11,17 +11,25 @@ as prose. These signs alone decide for a page that has no peers.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Container, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
-from itertools import chain, filterfalse
+from functools import cached_property, lru_cache
+from itertools import chain, dropwhile, filterfalse
 from statistics import fmean
 
+from xxhash import xxh3_64_intdigest
+
 from starwright.llm.html_tree import PROSE, TEXT, Node
 
-_CONSTANT_SHARE = 0.8
-_LEAST_PAGES_FOR_OPTIONAL_TEMPLATE = 3
+CONSTANT_SHARE = 0.8
+LEAST_PAGES_FOR_OPTIONAL_TEMPLATE = 3
+# The path that every page has, and the value by which a path is counted whatever it holds.
+ROOT_PATH = ANY_VALUE = 0
+
+_MAIN_PROSE_SHARE = 0.8
+_OPENING_CHARACTERS = 300
+_LONGEST_BYLINE = 80
 _LONGEST_UNFOLDED_RUN = 8
 _LAYOUT = frozenset({"div", "table", "tr", "td"})
 _LANDMARKS = frozenset({"article", "main", "h1"})
@@ -48,6 +56,8 @@ class Slot:
     def of(cls, page: int, nodes: list[Node]) -> Slot:
         """The layout of some nodes of one page that have the same label."""
         children = [child for node in nodes for child in node.children]
+        if all(child.tag == TEXT for child in children):
+            return cls(nodes[0].label, {page: nodes}, [cls(TEXT, {page: children})] if children else [])
         counts, groups = Counter(child.label for child in children), {}
         for child in children:
             is_layout = child.label in _LAYOUT and counts[child.label] <= _LONGEST_UNFOLDED_RUN
@@ -101,25 +111,180 @@ def simple_tree_matching(one: Slot, other: Slot) -> tuple[int, Alignment]:
     return size + 1, pairs[::-1]
 
 
+# The hashes of a slot's path and of a value that it holds.
+Mark = tuple[int, int]
+
+
+class Page:
+    """What one page tells by itself: which story it carries, and what stands in each of its slots."""
+
+    def __init__(self, root: Node, number: int = 0):
+        self.root, self._number = root, number
+        self.prose: dict[Node, int] = {}
+        self.landmarks: set[Node] = set()
+        self._contents: dict[Node, int] = {}
+        self._marks: dict[Node, list[Mark]] = {}
+        _unmark_frames(root)
+        self._measure(root)
+        self.layout = Slot.of(number, [root])
+        self._mark(self.layout, ROOT_PATH, ROOT_PATH)
+
+    def story(self) -> int:
+        """A hash of the titles and the telling lines of the main prose, which copies share whatever surrounds them."""
+        holder = self._main_path[-1]
+        titles = [node for node in self.prose if node.tag == "h1"]
+        lines = self._opening(holder) or self._longest_lines(holder)
+        return _hash(*map(self._contents.get, [*titles, *lines]))
+
+    def evidence(self) -> dict[Mark, bool]:
+        """The page's marks, and for each whether it stands beside the main prose."""
+        main = self._main_prose()
+        found = {(ROOT_PATH, ANY_VALUE): False}
+        for node, marks in self._marks.items():
+            for path, value in marks:
+                found[path, ANY_VALUE] = False
+                found[path, value] = found.get((path, value), False) or node not in main
+        return found
+
+    def fixed_lines(self, constants: Container[Mark]) -> list[Node]:
+        """The lines that nearly all pages of the site have in the same slot."""
+        return [node for node in self._marks if node.tag == TEXT and self._is_constant(node, constants)]
+
+    def template(self, slot: Slot, constants: Container[Mark]) -> Iterator[Node]:
+        """The nodes below a slot of ``layout`` that belong to the site. None of them holds a landmark."""
+        nodes = {child: own for child in slot.children if (own := self._counted(child))}
+        varying = [child for child, own in nodes.items() if not all(self._is_constant(one, constants) for one in own)]
+        # A plain paragraph of an article belongs to it even if many articles have the same.
+        kept_labels = {child.label for child in varying} | PROSE | {TEXT}
+        for child, own in nodes.items():
+            if child.label not in kept_labels:
+                yield from own
+        for child in varying:
+            yield from self.template(child, constants)
+
+    def _measure(self, node: Node) -> None:
+        if node.tag == TEXT:
+            self.prose[node], self._contents[node] = len(node.text) - node.linked, _hash(node.text)
+            return
+        counted = [child for child in node.children if not child.is_furniture]
+        for child in counted:
+            self._measure(child)
+        self.prose[node] = sum(map(self.prose.get, counted))
+        parts = [self._contents[child] for child in counted if self.prose[child]]
+        self._contents[node] = parts[0] if len(parts) == 1 else _hash(parts)
+        if node.tag in _LANDMARKS or not self.landmarks.isdisjoint(counted):
+            self.landmarks.add(node)
+
+    def _counted(self, slot: Slot) -> list[Node]:
+        return [node for node in slot.fillers[self._number] if node in self.prose]
+
+    def _mark(self, slot: Slot, by_label: int, by_position: int) -> None:
+        """Unnamed siblings have two paths: one tells them apart, and the other holds when a block is inserted."""
+        twins: dict[str, list[Slot]] = {}
+        for child in slot.children:
+            twins.setdefault(child.label, []).append(child)
+        for child in slot.children:
+            label, nodes = child.label, self._counted(child)
+            if not nodes:
+                continue
+            paths = _paths(by_label, by_position, label, twins[label].index(child), len(twins[label]))
+            if label == TEXT:
+                self._marks |= {node: [(path, self._contents[node]) for path in set(paths)] for node in nodes}
+                continue
+            if label not in PROSE and self.landmarks.isdisjoint(nodes):
+                value = _hash(*map(self._contents.get, nodes))
+                self._marks |= dict.fromkeys(nodes, [(path, value) for path in set(paths)])
+            self._mark(child, *paths)
+
+    def _is_constant(self, node: Node, constants: Container[Mark]) -> bool:
+        if node in self._marks:
+            return any(mark in constants for mark in self._marks[node])
+        parts = (child for child in node.children if self.prose.get(child))
+        return node not in self.landmarks and all(self._is_constant(part, constants) for part in parts)
+
+    @cached_property
+    def _main_path(self) -> list[Node]:
+        """The containers from the root down to the one that is marked as the article or dominates the prose."""
+        path, share = [self.root], _MAIN_PROSE_SHARE if self.landmarks else _DOMINANT_SHARE
+        while True:
+            children = [child for child in path[-1].children if self.prose.get(child) and child.tag != "h1"]
+            scores = {child: self.prose[child] * _LANDMARK_BONUS ** (child in self.landmarks) for child in children}
+            least = share * sum(scores.values())
+            containers = [child for child in children if child.tag not in PROSE and child.tag != TEXT]
+            if len(inner := [child for child in containers if self._holds_article(child)]) != 1:
+                inner = [child for child in containers if scores[child] >= least]
+            if not inner:
+                return path
+            path += inner
+
+    def _opening(self, holder: Node) -> list[Node]:
+        """The first paragraphs from a landmark on, or none if they are too short to tell stories apart."""
+        lines, missing = [], _OPENING_CHARACTERS
+        for node in dropwhile(lambda below: below.tag not in _LANDMARKS, filter(self.prose.get, holder.walk())):
+            if node.tag == TEXT and self.prose[node] > _LONGEST_BYLINE:
+                lines.append(node)
+                if (missing := missing - self.prose[node]) <= 0:
+                    return lines
+        return []
+
+    def _longest_lines(self, holder: Node) -> list[Node]:
+        """The fewest lines that make up nearly all of its prose."""
+        lines, missing = [], _MAIN_PROSE_SHARE * self.prose[holder]
+        for node in sorted(filter(self.prose.get, holder.walk()), key=self.prose.get, reverse=True):
+            if node.tag == TEXT and missing > 0:
+                lines.append(node)
+                missing -= self.prose[node]
+        return lines
+
+    def _holds_article(self, node: Node) -> bool:
+        if node not in self.landmarks:
+            return False
+        return node.tag in ("article", "main") or any(map(self._holds_article, node.children))
+
+    def _main_prose(self) -> set[Node]:
+        """The story's containers and running text. There are none if prose stands with the title elsewhere."""
+        *outer, holder = path = self._main_path
+        passed = [child for node in outer for child in node.children if child in self.landmarks and child not in path]
+        titles = [below for child in passed for below in child.walk() if below.tag == "h1" and below in self.prose]
+        if not outer or sum(map(self.prose.get, passed)) > sum(map(self.prose.get, titles)):
+            return set()
+        return {*path, *[below for child in holder.children if child.tag in _RUNNING_TEXT for below in child.walk()]}
+
+
+def constant_marks(pages: Sequence[Page]) -> set[Mark]:
+    """The marks that nearly all stories with their path have, unless they are the main prose wherever they stand.
+
+    Copies of a page would make its article look constant, so only one page of each story gives evidence.
+    """
+    stories: dict[int, list[tuple[Mark, bool]]] = {}
+    for page in pages:
+        story, evidence = page.story(), sorted(page.evidence().items())
+        stories[story] = min(evidence, stories.get(story, evidence))
+    counts = Counter(mark for mark, _ in chain(*stories.values()))
+    least = max(2, min(len(stories), LEAST_PAGES_FOR_OPTIONAL_TEMPLATE))
+    peers = {mark: counts[mark[0], ANY_VALUE] for mark, is_beside in chain(*stories.values()) if is_beside}
+    return {mark for mark, seen in peers.items() if seen >= least and counts[mark] >= CONSTANT_SHARE * seen}
+
+
 class Wrapper:
-    """What the aligned ``pages`` of one site tell about each of their nodes."""
+    """What the aligned ``pages`` of one site tell about each of their nodes.
+
+    ``constants`` are the constant marks of the whole site. Without them, these pages are taken to be all of it.
+    """
 
-    def __init__(self, pages: Sequence[Node]):
+    def __init__(self, pages: Sequence[Node], constants: Container[Mark] | None = None):
         self._pages = pages
-        self._prose: dict[Node, int] = {}
-        self._contents: dict[Node, int] = {}
-        self._landmarks: set[Node] = set()
-        for page in pages:
-            _unmark_frames(page)
-            self._measure(page)
-        # Copies of a page would make its article look constant, so only one of them gives evidence.
-        self._witnesses = set({self._contents[page]: number for number, page in enumerate(pages)}.values())
-        self.root, *layouts = [Slot.of(number, [page]) for number, page in enumerate(pages)]
+        read = [Page(page, number) for number, page in enumerate(pages)]
+        constants = constant_marks(read) if constants is None else constants
+        self._prose = {node: size for page in read for node, size in page.prose.items()}
+        self._landmarks = {node for page in read for node in page.landmarks}
+        self._template = {node for page in read for node in page.template(page.layout, constants)}
+        self._fixed_lines = {node for page in read for node in page.fixed_lines(constants)}
+        self._witnesses = set({page.story(): number for number, page in enumerate(read)}.values())
+        self.root, *layouts = [page.layout for page in read]
         for layout in layouts:
             self.root.absorb(layout, simple_tree_matching(self.root, layout)[1])
-        self._template: set[Node] = set()
-        self._fixed_lines: set[Node] = set()
-        self._fresh: Counter[Node] = Counter()
+        self._fresh: dict[Node, int] = defaultdict(int)
         self._weights: dict[Node, float] = {}
         self._weigh(self.root)
 
@@ -128,45 +293,18 @@ class Wrapper:
         """The article of each page, one block to a line."""
         return ["\n".join(line.text for line in self._article(page)) for page in self._pages]
 
-    def _measure(self, node: Node) -> None:
-        for child in node.children:
-            self._measure(child)
-        counted = [child for child in node.children if not child.is_furniture]
-        self._prose[node] = len(node.text) - node.linked + sum(self._prose[child] for child in counted)
-        self._contents[node] = hash((node.text, *[self._contents[child] for child in counted if self._prose[child]]))
-        if node.tag in _LANDMARKS or not self._landmarks.isdisjoint(counted):
-            self._landmarks.add(node)
-
-    def _constants(self, values: dict[int, set]) -> set:
-        """Those of the values, given by page, that nearly all of these pages have."""
-        seen = [own for page, own in values.items() if page in self._witnesses]
-        if len(seen) < max(2, min(len(self._witnesses), _LEAST_PAGES_FOR_OPTIONAL_TEMPLATE)):
-            return set()
-        return {value for value, pages in Counter(chain(*seen)).items() if pages >= _CONSTANT_SHARE * len(seen)}
-
-    def _varies(self, slot: Slot) -> bool:
-        contents = {page: {tuple(map(self._contents.get, nodes))} for page, nodes in slot.fillers.items()}
-        return not self._constants(contents)
-
     def _weigh(self, slot: Slot) -> None:
-        """Mark the template below a slot, and weigh its nodes by the varying prose that the slot usually holds."""
-        varying = [child for child in slot.children if self._varies(child)]
-        # A title, or a plain paragraph of an article, belongs to it even if many articles have the same.
-        kept_labels = {child.label for child in varying} | PROSE | {TEXT}
+        """Weigh the nodes of a slot, and of those below it, by the varying prose that the slot usually holds."""
+        content = list(filter(self._prose.get, chain(*slot.fillers.values())))
+        if not content:
+            return
         for child in slot.children:
-            if child.label not in kept_labels and child.sample.tag not in _LANDMARKS:
-                self._template.update(*child.fillers.values())
-        for child in varying:
             self._weigh(child)
-        fixed = self._constants({page: {node.text for node in nodes} for page, nodes in slot.fillers.items()})
-        for node in chain(*slot.fillers.values()):
-            if node.tag != TEXT:
-                self._fresh[node] = 0 if node.is_furniture else sum(self._fresh[child] for child in node.children)
-            elif node.text in fixed:
-                self._fixed_lines.add(node)
-            else:
-                self._fresh[node] = self._prose[node]
-        fresh = {page: sum(self._fresh[node] for node in nodes) for page, nodes in slot.fillers.items()}
+        fresh_in = self._fresh.__getitem__
+        for node in content:
+            if node not in self._template and node not in self._fixed_lines:
+                self._fresh[node] = self._prose[node] if node.tag == TEXT else sum(map(fresh_in, node.children))
+        fresh = {page: sum(map(fresh_in, nodes)) for page, nodes in slot.fillers.items()}
         usual = fmean([fresh[page] for page in fresh.keys() & self._witnesses] or fresh.values())
         for page, nodes in slot.fillers.items():
             self._weights |= {node: usual * self._fresh[node] / max(fresh[page], 1) for node in nodes}
@@ -220,6 +358,16 @@ class Wrapper:
                 yield from self._lines(child)
 
 
+def _hash(*parts: object) -> int:
+    """A signed 64-bit hash that is the same in every process."""
+    return xxh3_64_intdigest("\n".join(map(str, parts)).encode(errors="surrogatepass")) - (1 << 63)
+
+
+@lru_cache(maxsize=1 << 14)
+def _paths(by_label: int, by_position: int, label: str, position: int, twins: int) -> tuple[int, int]:
+    return _hash(by_label, label), _hash(by_position, label, *([position, twins] if twins > 1 else []))
+
+
 def _unmark_frames(page: Node) -> None:
     """An element around the main part, or around the title and most of the prose, is a frame whatever its name."""
 

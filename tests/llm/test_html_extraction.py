@@ -130,6 +130,56 @@ def test_every_row_gets_its_text_however_hosts_are_split(spark):
     assert rows_of(extract_main_text(pages_table(spark, []))) == []
 
 
+@pytest.mark.parametrize("others", [0, 40])
+def test_copies_with_varying_surroundings_keep_their_article(spark, others):
+    frames = [
+        "<div class=content><article>{story}</article></div><div class=more>{teaser}</div>",
+        "<div class=content>{story}</div><div class=more>{teaser}</div>",
+        "<main><div class=content>{story}</div><div class=more>{teaser}</div></main>",
+    ]
+    rows, expected = [], []
+    for host, frame in enumerate(frames):
+        for n, seed in enumerate([0] * 60 + list(range(1, others + 1))):
+            lines = [line(10 * seed + place, 50) for place in range(3)]
+            last = "<p>{}</p>" if seed else "<div class=facts>{}</div>"
+            page = frame.format(story=("<p>{}</p><p>{}</p>" + last).format(*lines), teaser=line(1000 + n, 8))
+            rows.append((len(rows), f"https://h{host}.test/{seed}?visit={n}", page))
+            expected.append((len(expected), "\n".join(lines)))
+    assert rows_of(extract_main_text(pages_table(spark, rows)), "page_id", "text") == expected
+
+
+@pytest.mark.parametrize("story", ["<article><p>{}</article>", "<p>{}"])
+def test_the_main_prose_is_no_template_when_copies_differ_in_their_title(story):
+    pages = [f"<h1>Page {n}</h1><div class=content>{story.format(line(1, 80))}</div>" for n in range(24)]
+    assert texts_of(*pages) == [f"Page {n}\n{line(1, 80)}" for n in range(24)]
+
+
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<div class=content><h1>Title</h1>{story}</div><div class=more><p>{remark}<p>{remark}</div>",
+        "<article><h1>Title</h1><p>{n} views</p><div class=b>{story}</div><div class=z><p>{remark}</div></article>",
+        "<h1>Title</h1>{story}<p>{n} views",
+        "<div class=content>{story}</div><div class=more>{remark}</div>",
+    ],
+    ids=range(4),
+)
+def test_remarks_and_counters_do_not_make_copies_into_different_stories(frame):
+    lines = [line(place, 50) for place in range(3)]
+    story = "".join(f"<p>{text}</p>" for text in lines)
+    pages = [frame.format(story=story, n=n, remark=line(100 + n, 60)) for n in range(30)]
+    assert all("\n".join(lines) in text for text in texts_of(*pages))
+
+
+@pytest.mark.parametrize("cohort_pages", [1, 24])
+def test_the_template_is_learned_from_the_whole_host(spark, cohort_pages):
+    first, *others = site("meaningless classes", 12)
+    pages = [first] * 150 + others
+    rows = [(n, f"https://one.test/{n:03}", page) for n, (page, _) in enumerate(pages)]
+    extracted = extract_main_text(pages_table(spark, rows), lane_pages=100, cohort_pages=cohort_pages)
+    assert rows_of(extracted, "page_id", "text") == [(n, text) for n, (_, text) in enumerate(pages)]
+
+
 def test_the_sample_gives_the_blocks_of_its_article_elements(spark):
     expected = []
     for page in sample("pages", "sf0.1"):
