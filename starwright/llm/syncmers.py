@@ -21,7 +21,7 @@ _HEX_DIGITS = 8
 
 @dataclass(frozen=True)
 class Syncmers:
-    """About 2 in k - s + 1 positions are anchors. A text shorter than ``k`` is its own anchor, unless it is empty."""
+    """About 2 in k - s + 1 positions are anchors. A text without a syncmer is its own anchor, unless it is empty."""
 
     k: int = 20
     s: int = 4
@@ -31,29 +31,47 @@ class Syncmers:
             raise ValueError("s must be positive and less than k")
 
     def explode(self, rows: DataFrame, text: Column, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns with each ``position`` and ``anchor`` of the text, after a row at -1 without an anchor.
+        """The ``keep`` columns with each ``position``, ``anchor`` and ``end``, after a row at -1 without an anchor.
 
         Positions are rows and not array elements because only then does Spark compile the comparisons. They stop at
         the first smaller substring, after three or four on average, and rejected positions never become real rows.
         """
         data, start = F.col("_bytes"), F.col("position") + 1
         rows = rows.select(*keep, F.coalesce(text, F.lit("")).cast("binary").alias("_bytes"))
-        last = F.greatest(F.length(data) - self.k, F.least(F.length(data) - 1, F.lit(0)))
+        rows, whole = rows.withColumn("_whole", self._has_no_syncmer(data)), F.col("_whole")
+        last = F.when(whole, F.least(F.length(data) - 1, F.lit(0))).otherwise(F.length(data) - self.k)
         rows = rows.withColumn("position", F.explode(F.sequence(F.lit(-1), last)))
-        first, *inner, final = [F.hash(F.substring(data, start + at, self.s)) for at in range(self.k - self.s + 1)]
+        first, *inner, final = self._substring_hashes(data, start)
         # As a plain column, the optimizer would copy the two hashes into every comparison.
         rows = rows.withColumn("_edge", F.explode(F.array(F.least(first, final))))
         closed = reduce(operator.and_, [F.col("_edge") <= other for other in inner], F.lit(True))
-        anchor = F.when(start > 0, F.hash(F.substring(data, start, self.k))).alias("anchor")
-        return rows.where(closed | (start == 0) | (F.length(data) < self.k)).select(*keep, "position", anchor)
+        width = F.when(whole, F.length(data)).otherwise(self.k)
+        anchor = F.when(start > 0, F.hash(F.substring(data, start, width))).alias("anchor")
+        end = (F.col("position") + width).alias("end")
+        return rows.where(closed | (start == 0) | whole).select(*keep, "position", anchor, end)
+
+    def _substring_hashes(self, data: Column, start: Column) -> list[Column]:
+        return [F.hash(F.substring(data, start + at, self.s)) for at in range(self.k - self.s + 1)]
+
+    def _has_no_syncmer(self, data: Column) -> Column:
+        """Only a text of fewer than k - s k-mers has to be searched."""
+
+        def is_closed(start: Column) -> Column:
+            hashes = self._substring_hashes(data, start)
+            return F.least(hashes[0], hashes[-1]) == F.least(*hashes)
+
+        k_mers = F.length(data) - self.k + 1
+        none_closed = ~F.exists(F.sequence(F.lit(1), k_mers), is_closed)
+        return F.when(k_mers < 1, True).when(k_mers < self.k - self.s, none_closed).otherwise(False)
 
 
 def find_anchors(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
     """The ``doc_id``, ``position`` (from 0) and 32-bit ``anchor`` of each closed syncmer of each whole text.
 
-    Null and empty texts give no rows, repeated rows give theirs again, and other columns are ignored.
+    A text without one gives the hash of all of it, at position 0. Null and empty texts give no rows, repeated rows
+    give theirs again, and other columns are ignored.
     """
-    return syncmers.explode(docs, F.col("text"), ["doc_id"]).where("position >= 0")
+    return syncmers.explode(docs, F.col("text"), ["doc_id"]).where("position >= 0").drop("end")
 
 
 def anchor_sets(
@@ -112,6 +130,7 @@ def align_pairs(pairs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
     anchors = syncmers.explode(sides, F.col("text"), ["pair_id", "side"]).where("position >= 0")
     here, there = [F.max(F.when(F.col("side") == side, F.col("position"))) for side in (0, 1)]
     places = [here.alias("position"), (there - here).alias("shift"), F.count("*").alias("seen")]
-    matched = anchors.groupBy("pair_id", "anchor").agg(*places).where("seen = 2 AND shift IS NOT NULL")
-    span = [F.min("position").alias("start"), (F.max("position") + syncmers.k).alias("end")]
+    end = F.max(F.when(F.col("side") == 0, F.col("end"))).alias("end")
+    matched = anchors.groupBy("pair_id", "anchor").agg(*places, end).where("seen = 2 AND shift IS NOT NULL")
+    span = [F.min("position").alias("start"), F.max("end").alias("end")]
     return matched.groupBy("pair_id", "shift").agg(F.count("*").alias("anchors"), *span)

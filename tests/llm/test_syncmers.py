@@ -1,4 +1,5 @@
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,10 +25,11 @@ def test_anchors_are_the_k_mers_whose_smallest_substring_is_at_an_edge(spark, sy
     order, expected = {bytes(part): value for part, value in hashed}, Counter()
     for doc_id, data in texts:
         values = [order[data[start : start + s]] for start in range(len(data))]
+        before = expected.total()
         for start in range(len(data) - k + 1):
             inside = values[start : start + k - s + 1]
             expected[doc_id, start] += min(inside) in (inside[0], inside[-1])
-        expected[doc_id, 0] += 0 < len(data) < k
+        expected[doc_id, 0] += len(data) > 0 and expected.total() == before
     anchors = find_anchors(documents(spark, odd_documents()), syncmers)
     assert Counter(rows_of(anchors, "doc_id", "position")) == +expected
 
@@ -47,6 +49,18 @@ def test_fingerprints_follow_the_whole_text_and_need_no_python(spark):
     assert same == both_empty == 1 and 0.98 < near < 1 and far < 0.01 and one_empty == 0
 
 
+def test_a_text_without_a_syncmer_is_its_own_anchor(spark):
+    texts = [sha256(bytes([size, n])).hexdigest()[:size] for size in range(19, 37) for n in range(20)]
+    docs = documents(spark, enumerate(texts))
+    prints = [found for _, found in rows_of(fingerprint_documents(docs))]
+    assert all(prints) and len(set(prints)) == len(texts)
+    anchors = find_anchors(docs).join(docs.select("doc_id", "text"), "doc_id")
+    whole = rows_of(anchors.where("anchor = hash(text) AND length(text) > 20"), "doc_id", "text")
+    assert whole and all(len(prints[doc_id]) == 8 for doc_id, _ in whole)
+    pairs = spark.createDataFrame([(n, text, text) for n, text in whole], "pair_id long, text string, other string")
+    assert rows_of(align_pairs(pairs)) == [(n, 0, 1, 0, len(text)) for n, text in whole]
+
+
 def test_no_documents_give_no_fingerprints(spark):
     assert rows_of(fingerprint_documents(documents(spark, []))) == []
 
