@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.model import CHANNELS, SOURCE_TABLES, WEB_TABLES
 from starwright.operators.joins import union_by_name
+from starwright.operators.sizing import tasks_for
 from starwright.plans.extracts import Extracts, open_extracts
 from starwright.schema import STAMP, quoted
+from starwright.session import concurrently
 
 SKETCH_BITS = 13
 """A distinct-count sketch has 2 ** 13 registers, for a standard error of about 1.2%."""
@@ -28,9 +32,7 @@ def load_counts(spark: SparkSession, extracts: Extracts) -> DataFrame:
     tables = open_extracts(spark, extracts)
 
     def count(name: str) -> DataFrame:
-        distinct_rows = tables[name].groupBy(*tables[name].columns).agg(F.count("*").alias("copies"))
-        per_id = distinct_rows.groupBy(STAMP, *WEB_TABLES[name].key)
-        per_id = per_id.agg(F.sum("copies").alias("rows"), F.count("*").alias("variants"))
+        per_id = _rows_and_variants(tables[name], [STAMP, *WEB_TABLES[name].key])
         return per_id.select(F.lit(name).alias("table_name"), STAMP, "rows", "variants")
 
     figures = {
@@ -39,7 +41,8 @@ def load_counts(spark: SparkSession, extracts: Extracts) -> DataFrame:
         "repeated_rows": F.sum("rows") - F.sum("variants"),
         "conflicting_ids": F.count_if(F.col("variants") > 1),
     }
-    present = union_by_name(count(name) for name in WEB_TABLES).groupBy("table_name", STAMP)
+    counted = concurrently(spark, {name: partial(count, name) for name in WEB_TABLES})
+    present = union_by_name(counted.values()).groupBy("table_name", STAMP)
     present = present.agg(F.struct(*[figure.alias(name) for name, figure in figures.items()]).alias("figures"))
     by_table = F.map_from_entries(F.collect_list(F.struct("table_name", "figures")))
     loads = present.groupBy(STAMP).agg(by_table.alias("found"))
@@ -53,6 +56,19 @@ def load_counts(spark: SparkSession, extracts: Extracts) -> DataFrame:
     return grid.withColumn("row_change", rows - F.last(rows, ignorenulls=True).over(earlier))
 
 
+def _rows_and_variants(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Each key's number of ``rows`` and of different ones, its ``variants``, in tasks of a bounded size.
+
+    Equal rows have the same ``_share``, while the variants of a hot key are spread over the tasks.
+    """
+    tasks = tasks_for(rows)
+    shares = rows.withColumn("_share", F.pmod(F.xxhash64(*rows.columns), tasks)).repartition(tasks, *key, "_share")
+    distinct_rows = shares.groupBy(*shares.columns).agg(F.count("*").alias("copies"))
+    per_share = distinct_rows.groupBy(*key, "_share").agg(F.sum("copies").alias("rows"), F.count("*").alias("variants"))
+    per_key = per_share.drop("_share").repartition(tasks, *key).groupBy(*key)
+    return per_key.agg(F.sum("rows").alias("rows"), F.sum("variants").alias("variants"))
+
+
 def profile_columns(history: DataFrame) -> DataFrame:
     """Per load and column, in one scan: rows, nulls, empty texts, the longest text and estimated distinct values."""
 

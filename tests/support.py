@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import inspect
+import io
 import os
 import pkgutil
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from importlib import import_module
 from pathlib import Path
 
@@ -104,6 +106,14 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffles_of(frame: DataFrame, column: str) -> list[str]:
+    """How each planned shuffle that carries ``column`` deals out its rows. Ask before any action on ``frame``."""
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain("formatted")
+    exchanges = re.findall(r"\) Exchange\nInput (.*)\nArguments: (.*)", plan.getvalue())
+    return [partitioning for columns, partitioning in exchanges if re.search(rf"\b{column}#", columns)]
+
+
 def library_jobs() -> list[Callable]:
     """Every one-call job: the functions that take a session and extracts, and return a DataFrame."""
     modules = [import_module(found.name) for found in pkgutil.walk_packages(starwright.__path__, "starwright.")]
