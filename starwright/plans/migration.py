@@ -1,4 +1,9 @@
-"""Taking over the damaged star of an earlier loader, with its keys and price history."""
+"""Taking over the damaged star of an earlier loader, with its keys and price history.
+
+Rows keep their old values until they are stored: mending gives them a ``reason`` to be dropped, or a ``new_<column>``.
+Damage is looked for in the key columns alone. Lists of it are ``written``, so that Spark knows their true size and
+broadcasts the short ones instead of shuffling whole rows.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.model import BRIDGE, CHANNEL, DIM_CUSTOMER, DIM_DATE, DIM_PLAYLIST, DIM_TRACK, FACT_SALES, WEB
-from starwright.operators.joins import lookup
+from starwright.operators.joins import lookup, union_by_name
 from starwright.operators.versions import OPEN_END
 from starwright.plans.dates import add_new_dates
 from starwright.plans.extracts import Extracts, old_star, open_extracts
@@ -19,7 +24,7 @@ from starwright.plans.sales import LINE_ID
 from starwright.plans.star import facts_with, playlists_per_version
 from starwright.plans.warehouse import require_empty
 from starwright.schema import Field, TableSpec, conform
-from starwright.session import concurrently, materialize
+from starwright.session import concurrently, materialize, written
 from starwright.sources.catalog import Layer
 from starwright.sources.tables import Tables
 
@@ -33,26 +38,26 @@ def migrate_star(old: Tables, ods: Tables, warehouse: Layer) -> dict[str, Counts
     """
     require_empty(warehouse, "a migration")
     store = partial(_store, warehouse)
-    customers = materialize(_mend_customers(_distinct(old, DIM_CUSTOMER)))
+    customers = materialize(_mend_customers(_one_per_key(old, DIM_CUSTOMER)))
     dimensions = {
         DIM_PLAYLIST.name: partial(load_playlists, ods, warehouse),
-        DIM_TRACK.name: partial(store, DIM_TRACK, _mend_tracks(_distinct(old, DIM_TRACK))),
+        DIM_TRACK.name: partial(store, DIM_TRACK, _mend_tracks(_one_per_key(old, DIM_TRACK))),
         DIM_CUSTOMER.name: partial(store, DIM_CUSTOMER, customers),
     }
     counts = concurrently(warehouse.spark, dimensions)
+    links = _distinct(conform(old[BRIDGE.name], BRIDGE.fields))
     dependants = {
-        BRIDGE.name: partial(store, BRIDGE, _mend_bridge(_distinct(old, BRIDGE), warehouse)),
-        FACT_SALES.name: partial(store, FACT_SALES, _mend_facts(_distinct(old, FACT_SALES), customers, warehouse)),
+        BRIDGE.name: partial(store, BRIDGE, _mend_bridge(links, warehouse)),
+        FACT_SALES.name: partial(store, FACT_SALES, _mend_facts(_one_per_key(old, FACT_SALES), customers, warehouse)),
     }
     counts |= concurrently(warehouse.spark, dependants)
     days = warehouse[FACT_SALES.name].select(F.col("date_").cast("timestamp_ntz").alias("invoice_date"))
     return counts | {DIM_DATE.name: add_new_dates(days, warehouse)}
 
 
-def _distinct(old: Tables, spec: TableSpec) -> DataFrame:
-    """Each distinct row with its number of ``copies``, its ``original`` values and no ``reason`` yet to drop it."""
-    rows = conform(old[spec.name], spec.fields).groupBy(*spec.columns).agg(F.count("*").alias("copies"))
-    return rows.withColumns({"original": F.struct(*spec.columns), "reason": F.lit(None).cast("string")})
+def _distinct(rows: DataFrame) -> DataFrame:
+    """Each distinct row with its number of ``copies`` and no ``reason`` yet to drop it."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"), F.lit(None).cast("string").alias("reason"))
 
 
 def _drop(rows: DataFrame, condition: Column, reason: str) -> DataFrame:
@@ -62,12 +67,18 @@ def _drop(rows: DataFrame, condition: Column, reason: str) -> DataFrame:
 def _with_best(rows: DataFrame, key: Sequence[str], best: Column) -> DataFrame:
     """Add the ``best`` value among the rows of each key that are still kept."""
     found = rows.where(F.isnull("reason")).groupBy(*key).agg(best.alias("best"))
-    return lookup(rows.drop("best"), found, key)
+    return lookup(rows, found, key)
 
 
-def _one_per_key(rows: DataFrame, key: str) -> DataFrame:
-    rows = _with_best(rows, [key], F.max("original"))
-    return _drop(rows, ~F.col("original").eqNullSafe(F.col("best")), "repeated_key")
+def _one_per_key(old: Tables, spec: TableSpec) -> DataFrame:
+    """Like ``_distinct``, with all but the greatest row of each key dropped. Only repeated keys' rows are compared."""
+    rows, (key,), whole = conform(old[spec.name], spec.fields), spec.key, F.struct(*spec.columns)
+    keyed = rows.where(F.isnotnull(key))
+    repeated = written(keyed.groupBy(key).count().where("count > 1").select(key))
+    rivals = _distinct(lookup(keyed, repeated, key, "semi").unionByName(rows.where(F.isnull(key))))
+    rivals = _drop(_with_best(rivals, [key], F.max(whole)), ~whole.eqNullSafe(F.col("best")), "repeated_key")
+    unrivalled = lookup(keyed, repeated, key, "anti").withColumn("copies", F.lit(1))
+    return union_by_name([unrivalled, written(rivals.drop("best"))])
 
 
 def _drop_unknown(rows: DataFrame, members: DataFrame, key: str, reason: str) -> DataFrame:
@@ -78,12 +89,12 @@ def _drop_unknown(rows: DataFrame, members: DataFrame, key: str, reason: str) ->
 def _mend_tracks(rows: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("nk_track_id", "reason").orderBy("start_date", "tk_track")
     next_start = F.lead("start_date").over(in_order)
-    chained = {"end_date": F.coalesce(next_start, F.lit(OPEN_END)), "is_active": next_start.isNull().cast("int")}
-    return _one_per_key(rows, "tk_track").withColumns(chained)
+    end, is_active = F.coalesce(next_start, F.lit(OPEN_END)), next_start.isNull().cast("int")
+    return rows.withColumns({"new_end_date": end, "new_is_active": is_active})
 
 
 def _mend_customers(rows: DataFrame) -> DataFrame:
-    rows = _with_best(_one_per_key(rows, "tk_customer"), ["nk_customer_id"], F.max("tk_customer"))
+    rows = _with_best(rows, ["nk_customer_id"], F.max("tk_customer"))
     return _drop(rows, F.col("tk_customer") != F.col("best"), "second_customer_key")
 
 
@@ -93,12 +104,26 @@ def _mend_bridge(rows: DataFrame, warehouse: Tables) -> DataFrame:
 
 
 def _mend_facts(rows: DataFrame, customers: DataFrame, warehouse: Tables) -> DataFrame:
+    channel = F.coalesce(CHANNEL, F.lit(WEB.name))
+    keys = rows.select("tk_sales", "tk_track", "tk_customer", channel.alias(CHANNEL), LINE_ID, "reason")
+    rows = lookup(rows, _damaged_facts(keys.where(F.isnull("reason")), customers, warehouse), "tk_sales")
+    customer, reason = F.coalesce("moved_to", "tk_customer"), F.coalesce("reason", "fault")
+    mended = {"new_tk_customer": customer, f"new_{CHANNEL}": channel, "reason": reason}
+    return rows.withColumns(mended).drop("moved_to", "fault")
+
+
+def _damaged_facts(keys: DataFrame, customers: DataFrame, warehouse: Tables) -> DataFrame:
+    """The ``tk_sales`` of the facts that are dropped for a ``fault``, or are ``moved_to`` another customer key."""
     moves = customers.where("reason IS DISTINCT FROM 'repeated_key'").selectExpr("tk_customer", "best AS moved_to")
-    rows = _drop_unknown(_one_per_key(rows, "tk_sales"), warehouse[DIM_TRACK.name], "tk_track", "unknown_track")
-    rows = _drop(lookup(rows.drop("best"), moves, "tk_customer"), F.isnull("moved_to"), "unknown_customer")
-    rows = rows.withColumns({"tk_customer": F.col("moved_to"), CHANNEL: F.coalesce(CHANNEL, F.lit(WEB.name))})
-    rows = _with_best(materialize(rows), [CHANNEL, LINE_ID], F.min("tk_sales"))
-    return _drop(rows, F.col("tk_sales") != F.col("best"), "repeated_line")
+    keys = _drop_unknown(keys, warehouse[DIM_TRACK.name], "tk_track", "unknown_track")
+    keys = _drop(lookup(keys, moves, "tk_customer"), F.isnull("moved_to"), "unknown_customer")
+    line, moved_to = [CHANNEL, LINE_ID], F.nullif("moved_to", "tk_customer").alias("moved_to")
+    keys = written(keys.select("tk_sales", *line, "reason", moved_to))
+    lines = keys.where(F.isnull("reason")).groupBy(*line).agg(F.min("tk_sales").alias("best"), F.count("*").alias("n"))
+    keys = lookup(keys, written(lines.where("n > 1").drop("n")), line)
+    keys = _drop(keys, F.col("tk_sales") != F.col("best"), "repeated_line")
+    damaged = keys.where(F.isnotnull("reason") | F.isnotnull("moved_to"))
+    return written(damaged.selectExpr("tk_sales", "reason AS fault", "moved_to"))
 
 
 def _store(warehouse: Layer, spec: TableSpec, rows: DataFrame) -> Counts:
@@ -106,13 +131,14 @@ def _store(warehouse: Layer, spec: TableSpec, rows: DataFrame) -> Counts:
     dropped = (F.col("copies") - is_kept.cast("int")).cast("int")
     reasons = F.explode(F.array_repeat(F.coalesce("reason", F.lit("repeated_row")), dropped)).alias("reason")
     quarantine = TableSpec(f"quarantined_{spec.name}", [*spec.fields, Field("reason")])
-    warehouse.replace(quarantine, rows.select("original.*", reasons))
-    is_same = F.struct(*spec.columns).eqNullSafe(F.col("original"))
+    warehouse.replace(quarantine, rows.select(*spec.columns, reasons))
+    mended = [F.col(f"new_{name}" if f"new_{name}" in rows.columns else name).alias(name) for name in spec.columns]
+    is_same = F.struct(*mended).eqNullSafe(F.struct(*spec.columns))
     figures = [F.count_if(is_kept & is_same), F.count_if(is_kept & ~is_same), F.zeroifnull(F.sum(dropped))]
     last_key, *counts = rows.agg(F.max(spec.key[0]), *figures).first()
     if spec != BRIDGE:
         table.reserve_keys(max(last_key or 0, 0))
-    kept = rows.where(is_kept)
+    kept = rows.where(is_kept).select(*mended)
     table.overwrite(kept.repartitionByRange(CHANNEL, "date_", "tk_sales") if spec == FACT_SALES else kept)
     return report(table.name, dict(zip(("kept", "changed", "dropped"), counts)))
 
@@ -122,8 +148,9 @@ def migrate_warehouse(spark: SparkSession, extracts: Extracts) -> DataFrame:
     tables, warehouse = open_extracts(spark, extracts), Layer.scratch(spark)
     migrate_star(old_star(tables), tables, warehouse)
     version = ["nk_track_id", "start_date", "end_date", "is_active"]
-    facts = facts_with(warehouse, track=version, customer=["nk_customer_id"], day=["weekday"])
+    versions = warehouse[DIM_TRACK.name].select("tk_track", *version)
+    facts = facts_with(warehouse, customer=["nk_customer_id"], day=["weekday"])
     own = ["tk_sales", CHANNEL, LINE_ID, "tk_track", "tk_customer", "date_", "amount"]
-    return lookup(facts, playlists_per_version(warehouse), "tk_track").select(
+    return lookup(facts, versions.join(playlists_per_version(warehouse), "tk_track", "left"), "tk_track").select(
         *own, "nk_customer_id", *version, F.zeroifnull("playlists").alias("playlists"), "weekday"
     )

@@ -64,7 +64,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, for loops: the rows are written as Parquet and read back, and removed at exit.
+    """Like ``materialize``, for loops and lookups: the rows are written as Parquet, read back, and removed at exit.
 
     A checkpoint keeps the planner's size estimate. Every self-join multiplies that by itself, and after
     a dozen iterations planning stalls on numbers with millions of digits. Files have their true size.

@@ -6,6 +6,7 @@ import pytest
 
 from starwright.defaults import RUN_DATE
 from starwright.model import BRIDGE, DIM_CUSTOMER, DIM_PLAYLIST, DIM_TRACK, FACT_SALES
+from starwright.plans import migration
 from starwright.plans.extracts import old_star, open_extracts
 from starwright.plans.migration import migrate_star
 from starwright.plans.publishing import TextTooWide, publish_star
@@ -13,8 +14,9 @@ from starwright.plans.reporting import as_frame
 from starwright.plans.warehouse import build_star, ensure_tables
 from starwright.quality.facts import compare_facts
 from starwright.quality.star import check_star
+from starwright.session import materialize
 from starwright.sources.jdbc import Database
-from tests.support import rows_of
+from tests.support import rows_of, shuffles_of
 
 
 def test_a_migrated_star_accounts_for_every_old_row_and_can_be_loaded_further(spark, layer, awkward):
@@ -36,6 +38,18 @@ def test_a_migrated_star_accounts_for_every_old_row_and_can_be_loaded_further(sp
     assert rows_of(compare_facts(layer, tables).where("canal_vente = 'web'")) == []
 
 
+def test_whole_facts_are_shuffled_at_most_once_to_be_mended(spark, layer, awkward, monkeypatch):
+    tables, shuffles = open_extracts(spark, awkward), []
+
+    def noting_shuffles(rows):
+        shuffles.extend(shuffles_of(rows, "billing_address"))
+        return materialize(rows)
+
+    monkeypatch.setattr(migration, "materialize", noting_shuffles)
+    assert migrate_star(old_star(tables), tables, layer)[FACT_SALES.name]["dropped"] > 0
+    assert len(shuffles) <= 1
+
+
 def test_text_that_is_too_wide_is_refused_or_published_as_null(spark, layer):
     database = Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2)
     ensure_tables(layer)
