@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +14,12 @@ from starwright.operators.sequences import assign_surrogate_keys
 from starwright.operators.versions import apply_versions, open_versions, upsert_loads
 from starwright.plans.reporting import Counts, report
 from starwright.schema import STAMP
+from starwright.session import written
 from starwright.sources.catalog import Table
 
+Describer = Callable[[DataFrame], DataFrame]
+"""Adds untracked attributes to rows, one for one."""
+
 
 def active_versions(dimension: DataFrame) -> DataFrame:
     """The one version of each member that is still open."""
@@ -33,22 +37,33 @@ def version_order(key: str) -> list[Column | str]:
     return [STAMP, F.col("change") == "changed", key]
 
 
-def merge_snapshot(table: Table, snapshot: DataFrame, key: str, tracked: Sequence[str], run_date: date) -> Counts:
+def merge_snapshot(
+    table: Table,
+    snapshot: DataFrame,
+    key: str,
+    tracked: Sequence[str],
+    run_date: date,
+    describe: Describer | None = None,
+) -> Counts:
     """Type 2: merge a snapshot with one row per ``key`` into the dimension, as of ``run_date``."""
-    return merge_loads(table, snapshot.withColumn(STAMP, wall_clock(run_date)), key, tracked)
+    return merge_loads(table, snapshot.withColumn(STAMP, wall_clock(run_date)), key, tracked, describe)
 
 
-def merge_loads(table: Table, incoming: DataFrame, key: str, tracked: Sequence[str]) -> Counts:
+def merge_loads(
+    table: Table, incoming: DataFrame, key: str, tracked: Sequence[str], describe: Describer | None = None
+) -> Counts:
     """Type 2: merge any number of stamped snapshots, each as of its own day.
 
     Closed versions and their successors are published together. Without a change nothing is written.
+    ``describe`` gets only the rows that open a version, so unchanged members are spared its joins.
     """
     stored, is_first_load = table.read(), table.is_empty()
     opened = open_versions(incoming, key, tracked, None if is_first_load else active_versions(stored))
+    opened = describe(opened) if describe else opened
     opened = assign_surrogate_keys(opened, table.spec.key[0], version_order(key), after=table.last_key())
     inserted, closed = opened.agg(F.count("*"), F.count_if(F.col("change") == "changed")).first()
     if inserted:
-        table.overwrite(opened if is_first_load else apply_versions(stored, opened, key))
+        table.overwrite(opened if is_first_load else apply_versions(stored, written(opened), key))
     return report(table.name, {"inserted": inserted, "closed": closed})
 
 

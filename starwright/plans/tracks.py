@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +61,11 @@ def remembered_parents(dimension: DataFrame) -> list[tuple[DataFrame, str]]:
 
 def current_tracks(ods: Tables, parents: Sequence[tuple[DataFrame, str]] | None = None) -> DataFrame:
     """One row per track with the dimension's attributes, from ``parents`` or else from the parent tables of ``ods``."""
-    tracks = flatten_snowflake(latest(ods, "track").drop(STAMP), track_parents(ods) if parents is None else parents)
+    return _named(latest(ods, "track").drop(STAMP), track_parents(ods) if parents is None else parents)
+
+
+def _named(tracks: DataFrame, parents: Sequence[tuple[DataFrame, str]]) -> DataFrame:
+    tracks = flatten_snowflake(tracks, parents)
     return tracks.withColumn("album_name", F.col("album_title")) if "album_title" in tracks.columns else tracks
 
 
@@ -83,10 +88,13 @@ def load_tracks(ods: Tables, warehouse: Layer, run_date: date, read_parents: boo
 
     Without ``read_parents`` only ``track`` is read, and new versions take the names that the dimension already has.
     """
-    table, parents = warehouse.ensure(DIM_TRACK), None
-    if not read_parents:
+    table = warehouse.ensure(DIM_TRACK)
+    if read_parents:
+        parents = track_parents(ods)
+    else:
         parents = [] if table.is_empty() else remembered_parents(table.read())
-    return merge_snapshot(table, current_tracks(ods, parents), "nk_track_id", TRACKED, run_date)
+    tracks = latest(ods, "track")
+    return merge_snapshot(table, tracks, "nk_track_id", TRACKED, run_date, partial(_named, parents=parents))
 
 
 def backfill_tracks(history: Tables, warehouse: Layer, read_parents: bool = True) -> Counts:
