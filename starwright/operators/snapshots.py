@@ -16,6 +16,9 @@ from starwright.functions.labels import differing_fields
 from starwright.operators.joins import union_by_name
 from starwright.schema import STAMP, quoted
 
+BITMAP_WORDS = 1 << 19
+"""The most words that ``drop_superseded`` broadcasts, whatever the size of the table."""
+
 
 def keep_last(
     rows: DataFrame,
@@ -55,6 +58,23 @@ def latest_per_key(
     return keep_last(history, key, [STAMP], columns, also)
 
 
+def drop_superseded(history: DataFrame, key: str) -> DataFrame:
+    """Thin out, without shuffling them, the older rows of the integer keys that the newest load holds.
+
+    The keys that it lacks keep all their rows, so every latest row stays. They are found as bits, 64 neighbouring
+    keys to a word, and broadcast as a bitmap of bounded size. A key that shares a bit with one keeps its rows too.
+    """
+    word, bit = F.shiftright(key, 6), F.expr(f"shiftleft(1L, int({quoted(key)} & 63))")
+    is_newest = F.col(STAMP).eqNullSafe(newest_stamp(history))
+    rows = history.withColumns({"_word": word, "_bit": bit, "_newest": is_newest})
+    absent = F.bit_or("_bit").bitwiseXOR(F.bit_or(F.expr("if(_newest, _bit, 0L)"))).alias("_absent")
+    place = F.pmod(F.xxhash64("_word"), BITMAP_WORDS)
+    words = rows.groupBy("_word").agg(absent).where("_absent != 0")
+    bitmap = words.groupBy(place.alias("_place")).agg(F.bit_or("_absent").alias("_absent"))
+    marked = rows.withColumn("_place", place).join(F.broadcast(bitmap), "_place", "left")
+    return marked.where("_newest OR _bit IS NULL OR (_absent & _bit) != 0").select(*map(quoted, history.columns))
+
+
 def one_per_load(history: DataFrame, key: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key and load; the greatest counts where a load repeats a key."""
     return keep_last(history, [*key, STAMP], columns=columns)

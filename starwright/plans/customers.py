@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from starwright.model import DIM_CUSTOMER
 from starwright.operators.joins import lookup
 from starwright.plans.dimensions import overwrite_members, stored_attributes
-from starwright.plans.extracts import Extracts, latest, open_extracts
+from starwright.plans.extracts import Extracts, latest, latest_thinned, open_extracts
 from starwright.plans.reporting import Counts, report
+from starwright.session import written
 from starwright.sources.catalog import Layer, Table
 from starwright.sources.tables import Tables
 
@@ -32,7 +33,7 @@ def load_customers(ods: Tables, warehouse: Layer, read_employees: bool = True) -
 
 
 def _own_details(ods: Tables) -> DataFrame:
-    customers = latest(ods, "web_customer").withColumnRenamed("address", "address_line")
+    customers = latest_thinned(ods, "web_customer").withColumnRenamed("address", "address_line")
     return customers.select(*[name for name in DIM_CUSTOMER.columns[1:] if name not in EMPLOYEE_COLUMNS])
 
 
@@ -41,11 +42,12 @@ def _with_stored_employees(ods: Tables, table: Table) -> DataFrame:
     customers = _own_details(ods)
     if table.is_empty():
         return customers
-    stored, pair, names = table.read(), ["nk_customer_id", "nk_employee_id"], F.struct(*EMPLOYEE_COLUMNS)
-    employees = stored_attributes(stored, "nk_employee_id", EMPLOYEE_COLUMNS, "tk_customer")
-    customers = customers.join(stored.select(*pair, names.alias("own")), pair, "left")
-    named = lookup(customers, employees, "nk_employee_id").withColumn("own", F.coalesce("own", names))
-    return named.drop(*EMPLOYEE_COLUMNS).select("*", "own.*").drop("own")
+    stored, names = table.read(), F.struct(*EMPLOYEE_COLUMNS)
+    employees = written(stored_attributes(stored, "nk_employee_id", EMPLOYEE_COLUMNS, "tk_customer"))
+    before = stored.select("nk_customer_id", F.col("nk_employee_id").alias("was"), names.alias("own"))
+    named = lookup(customers.join(before, "nk_customer_id", "left"), employees, "nk_employee_id")
+    named = named.withColumn("own", F.when(F.col("was") == F.col("nk_employee_id"), F.col("own")).otherwise(names))
+    return named.drop(*EMPLOYEE_COLUMNS).select("*", "own.*").drop("own", "was")
 
 
 def dim_customer(spark: SparkSession, extracts: Extracts) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import wall_clock
 from starwright.model import SOURCE_TABLES, STORE_TABLES
-from starwright.operators.snapshots import latest_per_key, newest_stamp, one_per_load
+from starwright.operators.snapshots import drop_superseded, latest_per_key, newest_stamp, one_per_load
 from starwright.schema import STAMP, Field
 from starwright.sources.tables import LazyTables, Tables, filtered, parquet_folder
 
@@ -107,6 +107,12 @@ def latest(tables: Tables, name: str, columns: Sequence[str] | None = None) -> D
     return latest_per_key(identified(tables, name), natural_key(name), columns)
 
 
+def latest_thinned(tables: Tables, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """``latest`` for a large table with one id column: a pass over the ids keeps old snapshots out of the shuffle."""
+    (key,) = natural_key(name)
+    return latest_per_key(drop_superseded(identified(tables, name), key), [key], columns)
+
+
 def per_load(tables: Tables, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Each id and load stamp with ``columns``, or all columns, of the row that counts in that load."""
     return one_per_load(identified(tables, name), natural_key(name), columns)

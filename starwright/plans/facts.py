@@ -22,7 +22,7 @@ from starwright.operators.versions import by_load
 from starwright.plans.customers import load_customers
 from starwright.plans.dates import add_new_dates
 from starwright.plans.dimensions import active_versions
-from starwright.plans.extracts import Extracts, latest, open_extracts, per_load
+from starwright.plans.extracts import Extracts, latest, latest_thinned, open_extracts, per_load
 from starwright.plans.reporting import Counts, report
 from starwright.plans.sales import (
     BILLING_COLUMNS,
@@ -64,10 +64,11 @@ def reload_facts(ods: Tables, warehouse: Layer, channel: Channel = WEB, keep_oth
     """
     facts = open_facts(warehouse)
     stored, last_key, is_first_load = facts.read(), facts.last_key(), facts.is_empty()
-    lines = latest(ods, channel.lines, LINE_COLUMNS)
+    lines = latest_thinned(ods, channel.lines, LINE_COLUMNS)
     if not is_first_load:
         lines = lines.join(stored.where(in_channel(channel)).select(LINE_ID, "tk_sales"), LINE_ID, "left")
-    lines = resolve_lines(lines, latest(ods, channel.invoices, HEADER_COLUMNS), *key_maps(warehouse))
+    lines = resolve_lines(lines, latest_thinned(ods, channel.invoices, HEADER_COLUMNS), *key_maps(warehouse))
+    lines = lines.drop("nk_track_id", *INVOICE_COLUMNS)
     lines = assign_surrogate_keys(lines, "tk_sales", [LINE_ID], after=last_key, where=is_accepted())
     rows = as_facts(lines.where(is_accepted()), channel)
 

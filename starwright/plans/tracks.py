@@ -14,7 +14,7 @@ from starwright.model import DIM_TRACK
 from starwright.operators.joins import flatten_snowflake, lookup
 from starwright.operators.versions import open_versions, validity_periods
 from starwright.plans.dimensions import merge_loads, merge_snapshot, stored_attributes
-from starwright.plans.extracts import Extracts, latest, open_extracts, per_load, stamped_before
+from starwright.plans.extracts import Extracts, latest, latest_thinned, open_extracts, per_load, stamped_before
 from starwright.plans.reporting import Counts
 from starwright.schema import STAMP
 from starwright.sources.catalog import Layer
@@ -93,7 +93,7 @@ def load_tracks(ods: Tables, warehouse: Layer, run_date: date, read_parents: boo
         parents = track_parents(ods)
     else:
         parents = [] if table.is_empty() else remembered_parents(table.read())
-    tracks = latest(ods, "track")
+    tracks = latest_thinned(ods, "track")
     return merge_snapshot(table, tracks, "nk_track_id", TRACKED, run_date, partial(_named, parents=parents))
 
 
