@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.money import line_amount
-from starwright.model import CHANNEL, CHANNELS, Channel
+from starwright.model import CHANNEL, CHANNELS, FACT_SALES, Channel
 from starwright.operators.joins import lookup, union_by_name
+from starwright.operators.sizing import tasks_for
 from starwright.plans.extracts import latest, renamed
 from starwright.plans.star import facts_with, in_channel
 from starwright.sources.tables import Tables
@@ -77,6 +78,13 @@ def sales(
     return _known(lines, latest(tables, "track", track), "nk_track_id")
 
 
+def tasks_for_sales(tables: Tables) -> int:
+    """The number of tasks for a shuffle of all ``sales``, from the stored rows that they are made of."""
+    if isinstance(tables, StoredSales):
+        return tasks_for(tables.warehouse[FACT_SALES.name])
+    return tasks_for(*[tables[channel.lines] for channel in CHANNELS])
+
+
 def dated_sales(tables: Tables, channels: Sequence[Channel] = CHANNELS, **columns: Sequence[str]) -> DataFrame:
     """The ``sales`` whose invoice has a date."""
     return sales(tables, channels, **columns).where(F.isnotnull("date_"))

@@ -7,23 +7,25 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import month_start
 from starwright.functions.money import revenue
-from starwright.model import CHANNEL, STORE, WEB, Channel
+from starwright.model import CHANNEL, STORE, WEB
 from starwright.plans.extracts import Extracts, latest, open_extracts
-from starwright.plans.sales import dated_sales, sales
+from starwright.plans.sales import dated_sales, sales, tasks_for_sales
+
+_TRACK = "track"
 
 
 def customer_channel_summary(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """Every customer, buyer or not: invoices per channel, first and last day, distinct tracks and revenue."""
     tables = open_extracts(spark, extracts)
     bought = (
-        sales(tables)
+        _invoices_and_tracks(sales(tables), tasks_for_sales(tables))
         .groupBy("nk_customer_id")
         .agg(
-            _invoices_in(WEB).alias("web_invoices"),
-            _invoices_in(STORE).alias("store_invoices"),
-            F.min("date_").alias("first_day"),
-            F.max("date_").alias("last_day"),
-            F.count_distinct("nk_track_id").alias("tracks"),
+            _number_of(WEB.name).alias("web_invoices"),
+            _number_of(STORE.name).alias("store_invoices"),
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+            _number_of(_TRACK).alias("tracks"),
             revenue().alias("revenue"),
         )
     )
@@ -38,9 +40,21 @@ def customer_channel_summary(spark: SparkSession, extracts: Extracts) -> DataFra
     )
 
 
-def _invoices_in(channel: Channel) -> Column:
-    """Aggregate: a channel's distinct invoices. With ``FILTER``, both channels share one deduplication."""
-    return F.expr(f"count(DISTINCT nk_invoice_id) FILTER (WHERE {CHANNEL} = '{channel.name}')")
+def _invoices_and_tracks(sold: DataFrame, tasks: int) -> DataFrame:
+    """Each customer's distinct tracks, and their distinct invoices with days and amount, by ``kind`` and ``id``.
+
+    An invoice's kind is its channel. Distinct aggregates would hold all of these in the tasks of the last join.
+    """
+    key = ["nk_customer_id", "kind", "id"]
+    both = f"stack(2, {CHANNEL}, nk_invoice_id, date_, amount, '{_TRACK}', nk_track_id, NULL, NULL)"
+    items = sold.selectExpr("nk_customer_id", f"{both} AS (kind, id, date_, amount)").repartition(tasks, *key)
+    days = [F.min("date_").alias("first_day"), F.max("date_").alias("last_day")]
+    return items.groupBy(*key).agg(*days, F.sum("amount").alias("amount"))
+
+
+def _number_of(kind: str) -> Column:
+    """Aggregate: the known ids of one kind."""
+    return F.count(F.when(F.col("kind") == kind, F.col("id")))
 
 
 def cohort_retention(spark: SparkSession, extracts: Extracts) -> DataFrame:
