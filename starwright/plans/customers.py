reprice_and_rebuild: find the unchanged latest rows only once

Symptom: Only tracks change between its three warehouse loads, yet each load read every snapshot of the lines, invoices, customers and playlist links again.
Evidence: On 0.09 GB it read 85.6 million rows in 125 Parquet scans, 40.1 million of them in nine passes over the invoice lines.
Fix: SettledRows checkpoints the latest rows of those four tables once, and the customer, bridge and fact loads accept them. Every load still runs and stores its table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2392 -> 2153 s, shuffle 8.14 -> 7.14 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 4.53 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 467 -> 433 MB; at 6 GB of input CPU 8531 -> 8362 s, shuffle 60.93 -> 54.85 GB, spill 0.40 -> 0.40 GB, read 38.92 -> 27.13 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 841 -> 841 MB; with hot keys, at 1 GB of input CPU 2014 -> 2344 s, shuffle 8.06 -> 7.00 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 4.43 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -17,29 +17,34 @@ from starwright.sources.tables import Tables
 EMPLOYEE_COLUMNS = ["employee_first_name", "employee_last_name", "employee_title"]
 
 
-def current_customers(ods: Tables) -> DataFrame:
+def current_customers(ods: Tables, details: DataFrame | None = None) -> DataFrame:
     """One row per customer with the dimension's attributes; an unknown support employee gives null names."""
-    return lookup(_own_details(ods), latest(ods, "employee", EMPLOYEE_COLUMNS), "nk_employee_id")
+    details = customer_details(ods) if details is None else details
+    return lookup(details, latest(ods, "employee", EMPLOYEE_COLUMNS), "nk_employee_id")
 
 
-def load_customers(ods: Tables, warehouse: Layer, read_employees: bool = True) -> Counts:
+def load_customers(
+    ods: Tables, warehouse: Layer, read_employees: bool = True, details: DataFrame | None = None
+) -> Counts:
     """Bring every customer up to date. Nobody is renumbered, so the facts of all channels stay valid.
 
     Without ``read_employees`` only ``web_customer`` is read, and the stored names of employees stay.
+    ``details`` takes ``customer_details`` from a caller that already has them.
     """
     table = warehouse.ensure(DIM_CUSTOMER)
-    customers = current_customers(ods) if read_employees else _with_stored_employees(ods, table)
+    details = customer_details(ods) if details is None else details
+    customers = current_customers(ods, details) if read_employees else _with_stored_employees(details, table)
     return report(table.name, {"loaded": overwrite_members(table, customers, "nk_customer_id").count()})
 
 
-def _own_details(ods: Tables) -> DataFrame:
+def customer_details(ods: Tables) -> DataFrame:
+    """One row per customer with the dimension's attributes, other than the names of the support employee."""
     customers = latest_thinned(ods, "web_customer").withColumnRenamed("address", "address_line")
     return customers.select(*[name for name in DIM_CUSTOMER.columns[1:] if name not in EMPLOYEE_COLUMNS])
 
 
-def _with_stored_employees(ods: Tables, table: Table) -> DataFrame:
+def _with_stored_employees(customers: DataFrame, table: Table) -> DataFrame:
     """A customer keeps their employee's stored names; a new or reassigned one takes them from other customers."""
-    customers = _own_details(ods)
     if table.is_empty():
         return customers
     stored, names = table.read(), F.struct(*EMPLOYEE_COLUMNS)

@@ -56,18 +56,37 @@ def key_maps(warehouse: Tables) -> tuple[DataFrame, DataFrame]:
     return tracks, warehouse[DIM_CUSTOMER.name].select("nk_customer_id", "tk_customer")
 
 
-def reload_facts(ods: Tables, warehouse: Layer, channel: Channel = WEB, keep_other_channels: bool = True) -> Counts:
+def latest_lines(ods: Tables, channel: Channel = WEB) -> DataFrame:
+    """One row per invoice line, with what a fact takes from it."""
+    return latest_thinned(ods, channel.lines, LINE_COLUMNS)
+
+
+def latest_invoices(ods: Tables, channel: Channel = WEB) -> DataFrame:
+    """One row per invoice, with what a fact takes from it."""
+    return latest_thinned(ods, channel.invoices, HEADER_COLUMNS)
+
+
+def reload_facts(
+    ods: Tables,
+    warehouse: Layer,
+    channel: Channel = WEB,
+    keep_other_channels: bool = True,
+    lines: DataFrame | None = None,
+    invoices: DataFrame | None = None,
+) -> Counts:
     """Replace a channel's facts with its sales by the latest rows, and count its lines by outcome.
 
     A line that was loaded before keeps its key. The key of a line that is no longer a sale is
     never issued again. Only the months in which something changed are written.
+    ``lines`` and ``invoices`` take ``latest_lines`` and ``latest_invoices`` from a caller that already has them.
     """
     facts = open_facts(warehouse)
     stored, last_key, is_first_load = facts.read(), facts.last_key(), facts.is_empty()
-    lines = latest_thinned(ods, channel.lines, LINE_COLUMNS)
+    lines = latest_lines(ods, channel) if lines is None else lines
+    invoices = latest_invoices(ods, channel) if invoices is None else invoices
     if not is_first_load:
         lines = lines.join(stored.where(in_channel(channel)).select(LINE_ID, "tk_sales"), LINE_ID, "left")
-    lines = resolve_lines(lines, latest_thinned(ods, channel.invoices, HEADER_COLUMNS), *key_maps(warehouse))
+    lines = resolve_lines(lines, invoices, *key_maps(warehouse))
     lines = lines.drop("nk_track_id", *INVOICE_COLUMNS)
     lines = assign_surrogate_keys(lines, "tk_sales", [LINE_ID], after=last_key, where=is_accepted())
     rows = as_facts(lines.where(is_accepted()), channel)
@@ -196,11 +215,14 @@ def tally_lines(
     return tallies
 
 
-def load_fact_keys(ods: Tables, warehouse: Layer, run_date: date) -> None:
-    """Load the two dimensions that facts take keys from, reading only tracks and customers. Stored names stay."""
+def load_fact_keys(ods: Tables, warehouse: Layer, run_date: date, customers: DataFrame | None = None) -> None:
+    """Load the two dimensions that facts take keys from, reading only tracks and customers. Stored names stay.
+
+    ``customers`` takes ``customer_details`` from a caller that already has them.
+    """
     loads = {
         DIM_TRACK.name: partial(load_tracks, ods, warehouse, run_date, read_parents=False),
-        DIM_CUSTOMER.name: partial(load_customers, ods, warehouse, read_employees=False),
+        DIM_CUSTOMER.name: partial(load_customers, ods, warehouse, read_employees=False, details=customers),
     }
     concurrently(warehouse.spark, loads)
 

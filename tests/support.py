@@ -17,6 +17,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 import starwright
@@ -44,6 +45,19 @@ def source_tables(spark: SparkSession, **records: Iterable[Mapping]) -> dict[str
     return {name: source_table(spark, name, records.get(name, [])) for name in SOURCE_TABLES}
 
 
+def counting_scans(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows in one partition, and the number of times that Spark has read it."""
+    spark = rows.sparkSession
+    scans = spark.sparkContext.accumulator(0)
+
+    def counted(partition: Iterable) -> Iterable:
+        scans.add(1)
+        return partition
+
+    records = spark.sparkContext.parallelize(rows.collect(), 1).mapPartitions(counted)
+    return spark.createDataFrame(records, rows.schema), scans
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     return in_order(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
