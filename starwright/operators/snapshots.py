@@ -58,14 +58,17 @@ def latest_per_key(
     return keep_last(history, key, [STAMP], columns, also)
 
 
-def drop_superseded(history: DataFrame, key: str) -> DataFrame:
+def drop_superseded(history: DataFrame, key: str, since: Column | None = None) -> DataFrame:
     """Thin out, without shuffling them, the older rows of the integer keys that the newest load holds.
 
     The keys that it lacks keep all their rows, so every latest row stays. They are found as bits, 64 neighbouring
     keys to a word, and broadcast as a bitmap of bounded size. A key that shares a bit with one keeps its rows too.
+
+    With ``since``, the rows from that stamp on count as the newest load, which spares the pass that finds it.
+    Every latest row stays whatever the stamp; one that misses the newest load only thins out less.
     """
     word, bit = F.shiftright(key, 6), F.expr(f"shiftleft(1L, int({quoted(key)} & 63))")
-    is_newest = F.col(STAMP).eqNullSafe(newest_stamp(history))
+    is_newest = F.col(STAMP).eqNullSafe(newest_stamp(history)) if since is None else F.col(STAMP) >= since
     rows = history.withColumns({"_word": word, "_bit": bit, "_newest": is_newest})
     absent = F.bit_or("_bit").bitwiseXOR(F.bit_or(F.expr("if(_newest, _bit, 0L)"))).alias("_absent")
     place = F.pmod(F.xxhash64("_word"), BITMAP_WORDS)

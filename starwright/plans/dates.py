@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import calendar_parts
@@ -37,10 +37,17 @@ def load_dates(ods: Tables, warehouse: Layer, keep_other_days: bool = True) -> C
     table = warehouse.ensure(DIM_DATE)
     days = invoice_days(ods[WEB.invoices])
     if keep_other_days and not table.is_empty():
-        days = days.unionByName(table.read().join(days, "invoice_date", "anti"))
+        days = _with_other_days(days, table.read())
     return report(table.name, {"loaded": table.overwrite(days).count()})
 
 
+def _with_other_days(days: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add the stored rows of the days that ``days`` lacks. An anti join would read the invoices a second time."""
+    both = days.withColumn("_fresh", F.lit(True)).unionByName(stored.withColumn("_fresh", F.lit(False)))
+    rebuilt = F.bool_or("_fresh").over(Window.partitionBy("invoice_date"))
+    return both.withColumn("_rebuilt", rebuilt).where("_fresh OR NOT _rebuilt").drop("_fresh", "_rebuilt")
+
+
 def add_new_dates(invoices: DataFrame, warehouse: Layer, by_extract: bool = False) -> Counts:
     """Append the days of ``invoices`` that the dimension lacks. Existing rows never change."""
     table = warehouse.ensure(DIM_DATE)

@@ -107,10 +107,12 @@ def latest(tables: Tables, name: str, columns: Sequence[str] | None = None) -> D
     return latest_per_key(identified(tables, name), natural_key(name), columns)
 
 
-def latest_thinned(tables: Tables, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+def latest_thinned(
+    tables: Tables, name: str, columns: Sequence[str] | None = None, since: Column | None = None
+) -> DataFrame:
     """``latest`` for a large table with one id column: a pass over the ids keeps old snapshots out of the shuffle."""
     (key,) = natural_key(name)
-    return latest_per_key(drop_superseded(identified(tables, name), key), [key], columns)
+    return latest_per_key(drop_superseded(identified(tables, name), key, since), [key], columns)
 
 
 def per_load(tables: Tables, name: str, columns: Sequence[str] | None = None) -> DataFrame:

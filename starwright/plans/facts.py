@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.defaults import RUN_DATE
@@ -18,6 +18,7 @@ from starwright.functions.money import line_amount
 from starwright.model import CHANNEL, DIM_CUSTOMER, DIM_TRACK, FACT_SALES, STORE, WEB, Channel
 from starwright.operators.joins import lookup, union_by_name, unseen
 from starwright.operators.sequences import assign_surrogate_keys
+from starwright.operators.snapshots import newest_stamp
 from starwright.operators.versions import by_load
 from starwright.plans.customers import load_customers
 from starwright.plans.dates import add_new_dates
@@ -56,14 +57,14 @@ def key_maps(warehouse: Tables) -> tuple[DataFrame, DataFrame]:
     return tracks, warehouse[DIM_CUSTOMER.name].select("nk_customer_id", "tk_customer")
 
 
-def latest_lines(ods: Tables, channel: Channel = WEB) -> DataFrame:
-    """One row per invoice line, with what a fact takes from it."""
-    return latest_thinned(ods, channel.lines, LINE_COLUMNS)
+def latest_lines(ods: Tables, channel: Channel = WEB, since: Column | None = None) -> DataFrame:
+    """One row per invoice line, with what a fact takes from it. For ``since``, see ``drop_superseded``."""
+    return latest_thinned(ods, channel.lines, LINE_COLUMNS, since)
 
 
-def latest_invoices(ods: Tables, channel: Channel = WEB) -> DataFrame:
-    """One row per invoice, with what a fact takes from it."""
-    return latest_thinned(ods, channel.invoices, HEADER_COLUMNS)
+def latest_invoices(ods: Tables, channel: Channel = WEB, since: Column | None = None) -> DataFrame:
+    """One row per invoice, with what a fact takes from it. For ``since``, see ``drop_superseded``."""
+    return latest_thinned(ods, channel.invoices, HEADER_COLUMNS, since)
 
 
 def reload_facts(
@@ -82,8 +83,10 @@ def reload_facts(
     """
     facts = open_facts(warehouse)
     stored, last_key, is_first_load = facts.read(), facts.last_key(), facts.is_empty()
-    lines = latest_lines(ods, channel) if lines is None else lines
-    invoices = latest_invoices(ods, channel) if invoices is None else invoices
+    # A load gives its lines and invoices one stamp, so the smaller table tells the newest for both.
+    since = newest_stamp(ods[channel.invoices])
+    lines = latest_lines(ods, channel, since) if lines is None else lines
+    invoices = latest_invoices(ods, channel, since) if invoices is None else invoices
     if not is_first_load:
         lines = lines.join(stored.where(in_channel(channel)).select(LINE_ID, "tk_sales"), LINE_ID, "left")
     lines = resolve_lines(lines, invoices, *key_maps(warehouse))

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from starwright.operators import snapshots
 from starwright.operators.snapshots import drop_superseded
@@ -28,3 +29,12 @@ def test_thinning_changes_no_latest_row_however_full_the_bitmap(spark, monkeypat
     lines = [line(id_, chance.choice(stamps), quantity=chance.randrange(9)) for id_ in ids * 3]
     tables = {LINES: source_table(spark, LINES, lines)}
     assert rows_of(latest_thinned(tables, LINES)) == rows_of(latest(tables, LINES))
+
+
+@pytest.mark.parametrize("since", [None, "2000-01-01", FEB.isoformat(), MAR.isoformat(), "2030-01-01"])
+def test_thinning_changes_no_latest_row_whichever_stamp_is_taken_for_the_newest(spark, since):
+    chance, ids = random.Random(5), [*range(-130, 130), None]
+    lines = [line(id_, chance.choice([JAN, FEB, MAR, None]), quantity=chance.randrange(9)) for id_ in ids * 3]
+    tables = {LINES: source_table(spark, LINES, lines)}
+    thinned = latest_thinned(tables, LINES, since=F.lit(since).cast("timestamp_ntz"))
+    assert rows_of(thinned) == rows_of(latest(tables, LINES))
