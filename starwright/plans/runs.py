@@ -69,10 +69,10 @@ def reload_web_channel(spark: SparkSession, extracts: Extracts, first_run: date
 
     reload_web(warehouse, stamped_before(tables, first_run))
     last_of_run_1 = facts.last_key()
-    add_channel(warehouse, tables)
+    add_channel(warehouse, tables, last_key=last_of_run_1)
     last_of_run_2 = facts.last_key()
     before = materialize(facts.read().select(CHANNEL, LINE_ID, F.col("tk_sales").alias("tk_before")))
-    reload_web(warehouse, tables)
+    reload_web(warehouse, tables, last_key=last_of_run_2)
 
     key = F.col("tk_sales")
     run = F.when(key <= last_of_run_1, 1).when(key <= last_of_run_2, 2).otherwise(3).alias("first_run")

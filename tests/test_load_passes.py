@@ -2,10 +2,12 @@ from datetime import date
 
 import pytest
 
-from starwright.model import DIM_DATE
+from starwright.model import CHANNEL, DIM_DATE
 from starwright.plans.dates import load_dates
-from starwright.plans.facts import load_fact_keys, reload_facts
+from starwright.plans.facts import append_facts, load_fact_keys, reload_facts
 from starwright.plans.reporting import as_frame
+from starwright.plans.runs import reload_web_channel
+from starwright.sources.catalog import Table
 from tests.shop import FEB, JAN, MAR, SOLD, customer, invoice, line, track
 from tests.support import counting_scans, rows_of, source_table, source_tables
 
@@ -45,3 +47,39 @@ def test_days_are_rebuilt_in_one_pass_and_other_stored_rows_stay_as_they_are(spa
     load_dates({"web_invoice": invoices}, layer)
     assert rows_of(layer["dim_date"], "invoice_date", "hour_") == [*others, (SOLD.date(), SOLD.hour)]
     assert scans.value == 1
+
+
+def test_a_new_channel_makes_no_pass_over_its_lines_to_compare_them_with_no_facts(spark, keyed):
+    tables = source_tables(spark, web_invoice=[invoice(1)], web_invoice_line=[line(1)], store_invoice=[invoice(1)])
+    lines = source_table(spark, "store_invoice_line", [line(1), line(1), line(2, track_id=None), line(None)])
+    tables["store_invoice_line"], scans = counting_scans(lines)
+    reload_facts(tables, keyed)
+    assert append_facts(tables, keyed) == {"accepted": 1, "unknown_track": 1, "no_id": 1}
+    assert scans.value == 2
+    assert append_facts(tables, keyed) == {"unknown_track": 1, "no_id": 1}
+
+
+def test_three_runs_look_up_the_last_fact_key_once_each(spark, monkeypatch):
+    tables = source_tables(
+        spark,
+        track=[track(1)],
+        web_customer=[customer(1)],
+        web_invoice=[invoice(1)],
+        web_invoice_line=[line(1), line(1), line(5), line(5, MAR, track_id=None), line(2, MAR)],
+        store_invoice=[invoice(1, invoice_date=None)],
+        store_invoice_line=[line(1), line(1), line(None)],
+    )
+    asked, last_key = [], Table.last_key
+
+    def noting_table(table):
+        asked.append(table.spec.name)
+        return last_key(table)
+
+    monkeypatch.setattr(Table, "last_key", noting_table)
+    facts = reload_web_channel(spark, tables)
+    assert rows_of(facts, "tk_sales", CHANNEL, "nk_invoice_line_id", "first_run", "tk_before") == [
+        (1, "web", 1, 1, 1),
+        (3, "magasin", 1, 2, 3),
+        (4, "web", 2, 3, None),
+    ]
+    assert asked.count("fact_sales") == 3
